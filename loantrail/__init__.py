@@ -61,8 +61,10 @@ from loantrail.reports.arrears import (
 from loantrail.reports.data_quality import (
     contract_history_gaps,
     contract_terms_history,
+    dropped_exposure,
     feature_reconciliation,
     late_row_impact,
+    repeated_row_impact,
 )
 from loantrail.reports.exposure import exposure_concentration, linked_borrower_groups, top_exposures
 from loantrail.reports.migration import (
@@ -118,6 +120,7 @@ __all__ = [
     "default_survival_curve",
     "default_term_structure",
     "delinquency_episodes",
+    "dropped_exposure",
     "exposure_concentration",
     "feature_components",
     "feature_correlation",
@@ -152,6 +155,7 @@ __all__ = [
     "points_scorecard",
     "portfolio_rollup",
     "prev_month_ratio",
+    "repeated_row_impact",
     "rerun_month_slice",
     "restate_features",
     "resume_interrupted_runs",

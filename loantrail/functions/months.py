@@ -25,6 +25,11 @@ def month_number(day: str) -> str:
     return f"(year({day}) * 12 + month({day}))"
 
 
+def months_before(root: date) -> str:
+    """How many calendar months a row's snapshot lies before the root."""
+    return f"({month_number(date_literal(root))} - {month_number('snapshot_date')})"
+
+
 def month_end_after(day: str, months: int | str) -> str:
     """The month-end some months later; ``add_months`` alone takes 30 November to 30 December."""
     return f"last_day(add_months({day}, {months}))"
@@ -40,6 +45,12 @@ def timeline(key: str = "customer_id") -> str:
     return f"PARTITION BY {key} ORDER BY snapshot_date"
 
 
+def last_months(count: int) -> str:
+    """Window over a customer's month-ends in the ``count`` calendar months up to the row's own."""
+    # The bound falls inside the first of these months, so it admits just that month's end.
+    return f"{timeline()} RANGE INTERVAL {count - 1} MONTH PRECEDING"
+
+
 def month_before(value: str, key: str = "customer_id") -> str:
     """The key's value in the previous calendar month; an older month never stands in."""
     return _adjacent_month("lag", value, key)

@@ -18,6 +18,7 @@ BEST_CLASS, LAST_PERFORMING_CLASS, WORST_CLASS = 1, 2, 5
 
 # A snapshot row's days past due. A row that has only one of the two figures has none.
 ROW_DAYS = greater_of_both("instr_dpd_no", "instr_dpd_max_no")
+ROW_IN_DEFAULT = f"{ROW_DAYS} > {DEFAULT_DAYS}"
 
 
 def overdue_bucket(days: str) -> str:

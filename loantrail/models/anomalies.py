@@ -12,7 +12,7 @@ from loantrail.operators.borrowers import with_segment_and_region
 from loantrail.operators.contracts import CUSTOMER_MONTH
 from loantrail.operators.frames import aggregate, extend, feature_name, melt
 from loantrail.operators.monthly import monthly_measures
-from loantrail.operators.ranking import running_totals
+from loantrail.operators.ranking import grid_percentiles, running_totals
 from loantrail.operators.skew import looked_up
 from loantrail.periods import DEFAULT_ROOT, as_root, months_ending
 from loantrail.plans.families import active_contracts
@@ -28,6 +28,7 @@ UNUSUAL_SCORE = 3.0
 
 # The interquartile range of a normal distribution, in standard deviations.
 _NORMAL_QUARTILE_RANGE = 1.349
+_QUARTILE_BOUND = 10.0
 
 _EVIDENCE = ("feature", "feature_value", "usual_value", "own_z", "peer_z")
 
@@ -88,12 +89,13 @@ def _own_departures(monthly: DataFrame, root: date) -> DataFrame:
 
 def _with_z_scores(departures: DataFrame) -> DataFrame:
     peers = ["segment", "feature_no"]
-    quartiles = aggregate(departures, peers, q="percentile_approx(departure, array(.25, .5, .75))")
-    ordinary = f"array({', '.join(f'{spread}D' for spread in ORDINARY_SPREAD.values())})[feature_no]"
-    peer_spread = f"(q[2] - q[0]) / {_NORMAL_QUARTILE_RANGE}"
+    quartiles = grid_percentiles(departures, peers, "departure", [0.25, 0.5, 0.75], _QUARTILE_BOUND)
+    spreads = ", ".join(f"{spread}D" for spread in ORDINARY_SPREAD.values())
+    ordinary = f"array({spreads})[feature_no]"
+    peer_spread = f"(percentiles[2] - percentiles[0]) / {_NORMAL_QUARTILE_RANGE}"
     return extend(
         looked_up(departures, quartiles, peers),
         feature=feature_name(ORDINARY_SPREAD),
         own_z=f"departure / greatest(spread, {ordinary})",
-        peer_z=f"(departure - q[1]) / greatest({peer_spread}, {ordinary})",
+        peer_z=f"(departure - percentiles[1]) / greatest({peer_spread}, {ordinary})",
     )

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from loantrail.functions.arithmetic import flag, nonzero, ratio
-from loantrail.functions.months import date_literal, month_after, month_before, timeline
+from loantrail.functions.months import date_literal, last_months, month_after, month_before
 from loantrail.functions.risk import OVERDUE_THRESHOLDS, is_bad_debt
 from loantrail.models.logistic import LogisticModel
 from loantrail.operators.contracts import CUSTOMER_MONTH, customer_totals, latest_month
@@ -18,8 +18,6 @@ from loantrail.sources.scratch import checkpoint
 TRAINED_BEFORE = date(2023, 7, 1)
 PENALTY = 0.005
 
-_HALF_YEAR = f"{timeline()} RANGE INTERVAL 5 MONTH PRECEDING"
-
 # What is known about the customer at the end of the month, and never null.
 _SIGNALS = {
     "log_days": "log1p(greatest(dpd, 0))",
@@ -27,7 +25,7 @@ _SIGNALS = {
     "settled_by_month_end": flag("closing_days <= 0"),
     "log_closing_days": "log1p(greatest(closing_days, 0))",
     "log_days_before": f"log1p(greatest({month_before('dpd')}, 0))",
-    "recent_overdue_months": f"sum({flag('dpd > 0')}) OVER ({_HALF_YEAR})",
+    "recent_overdue_months": f"sum({flag('dpd > 0')}) OVER ({last_months(6)})",
     "paid": flag("payment > 0"),
     "share_paid": f"least(1, greatest({ratio('payment', nonzero('balance'))}, 0))",
     "bad_by_bureau": flag(is_bad_debt("bureau_class")),

@@ -10,13 +10,15 @@ from pyspark.sql import functions as F
 from loantrail.functions.months import date_literal, month_after, month_before
 from loantrail.functions.risk import overdue_bucket
 from loantrail.operators.contracts import CUSTOMER_MONTH, customer_totals
-from loantrail.operators.frames import aggregate, extend
+from loantrail.operators.frames import extend
+from loantrail.operators.ranking import grid_percentiles
 from loantrail.periods import as_root
 from loantrail.plans.families import active_contracts
 from loantrail.sources.scratch import checkpoint
 
 FIRST_FORECAST_MONTH = date(2023, 7, 31)
 FEWEST_EXAMPLES = 10
+LARGEST_MULTIPLE = 2.0
 
 _SITUATION = ["bucket", "direction"]
 
@@ -49,12 +51,10 @@ def balance_forecast(
             "coalesce(string(signum(rise)), 'unknown') AS direction",
         )
     )
-    multiples = aggregate(
-        months.where(f"snapshot_date < {first_day} AND actual IS NOT NULL AND step != 0"),
-        _SITUATION,
-        examples="count(*)",
-        multiple="percentile_approx((actual - closing) / step, 0.5)",
-    ).where(f"examples >= {FEWEST_EXAMPLES}")
+    seen = "(actual - closing) / nullif(step, 0)"
+    past = months.where(f"snapshot_date < {first_day}")
+    medians = grid_percentiles(past, _SITUATION, seen, [0.5], LARGEST_MULTIPLE)
+    multiples = extend(medians.where(f"n >= {FEWEST_EXAMPLES}"), multiple="percentiles[0]")
     # Six buckets and four directions: the model has at most 24 rows.
     return (
         months.where(f"snapshot_date >= {first_day}")

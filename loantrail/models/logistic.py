@@ -16,7 +16,7 @@ from loantrail.sources.tables import small_table
 
 INTERCEPT = "1"
 MAX_PASSES = 50
-TOLERANCE = 1e-5
+TOLERANCE = 1e-4
 
 _COLUMNS = {"model": "string", "term": "string", "weight": "double"}
 

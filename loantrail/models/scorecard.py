@@ -59,7 +59,8 @@ def default_scorecard(
     """
     store = FeatureStore(spark, store_dir)
     reviews = with_training_mark(reviews_with_features(spark, data_dir), trained_before)
-    reviews = checkpoint(reviews.selectExpr("review_id", "is_training", "defaulted", *YEAR_NAMES))
+    features = (f"double({name}) AS {name}" for name in YEAR_NAMES)
+    reviews = checkpoint(reviews.selectExpr("review_id", "is_training", "defaulted", *features))
 
     model = LogisticModel.load(store, MODEL_NAME)
     if relearn or not model.weights:

@@ -109,7 +109,7 @@ def _centres(points: DataFrame, groups: int) -> list[Point]:
     vectors = points.select("weight", array_to_vector(F.array(*_SCALED)).alias("features"))
     # A search can end with an empty group; the next seed is then tried.
     for seed in _SEEDS:
-        search = KMeans(k=groups, weightCol="weight", seed=seed, tol=0.0, maxIter=_MAX_PASSES)
+        search = KMeans(k=groups, weightCol="weight", seed=seed, tol=1e-12, maxIter=_MAX_PASSES)
         model = search.fit(vectors)
         if sum(size > 0 for size in model.summary.clusterSizes) == groups:
             return sorted(tuple(map(float, centre)) for centre in model.clusterCenters())

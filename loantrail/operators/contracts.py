@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 
@@ -18,14 +19,14 @@ END_DATES = ("loan_maturity_date", "instr_maturity_date", "instr_withdraw_date")
 IN_FORCE = " AND ".join(
     f"({end} IS NULL OR {end} >= trunc(snapshot_date, 'month'))" for end in END_DATES
 )
-IS_ACTIVE = f"customer_id IS NOT NULL AND {is_month_end('snapshot_date')} AND {IN_FORCE}"
+IS_USABLE = f"customer_id IS NOT NULL AND {is_month_end('snapshot_date')}"
 
 _CREDIT_LIMIT = "coalesce(nullif(authorised, 0), disbursed, balance)"
 
 
 def active_rows(snapshots: DataFrame) -> DataFrame:
     """Month-end rows of known customers whose contract had not ended before that month."""
-    return snapshots.where(IS_ACTIVE)
+    return snapshots.where(f"{IS_USABLE} AND {IN_FORCE}")
 
 
 def latest_month(active: DataFrame) -> Column:
@@ -33,6 +34,11 @@ def latest_month(active: DataFrame) -> Column:
     return active.selectExpr("max(snapshot_date)").scalar()
 
 
+def months_in(rows: DataFrame) -> set[date]:
+    """The distinct snapshot dates. The calendar bounds their number, so they can be collected."""
+    return {row.snapshot_date for row in rows.select("snapshot_date").distinct().collect()}
+
+
 def _totals(rules: Rules) -> dict[str, tuple[str, str]]:
     """Each total's aggregate and row value. All can be aggregated again at a coarser level."""
     return {

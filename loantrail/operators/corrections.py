@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from loantrail.operators.contracts import CUSTOMER_MONTH, active_rows
 from loantrail.operators.frames import aggregate, extend
-from loantrail.operators.skew import matching
+from loantrail.operators.skew import matching, not_matching
 from loantrail.sources.schemas import LOAN_COLUMNS
 
 CORRECTED_KEY = ("snapshot_date", "instr_nbr")
@@ -31,9 +31,9 @@ def winning_corrections(corrections: DataFrame, /, **aggregates: str) -> DataFra
     return flat.selectExpr(*WINNER_COLUMNS, *aggregates)
 
 
-def restated_rows(winners: DataFrame) -> DataFrame:
-    """The snapshot rows that the winning corrections bring."""
-    return winners.where("change_type = 'U'").drop("change_type")
+def restated_rows(corrections: DataFrame) -> DataFrame:
+    """The snapshot rows that the corrections bring."""
+    return corrections.where("change_type = 'U'").drop("change_type")
 
 
 def apply_corrections(snapshots: DataFrame, winners: DataFrame) -> DataFrame:
@@ -41,13 +41,16 @@ def apply_corrections(snapshots: DataFrame, winners: DataFrame) -> DataFrame:
 
     Rows that come from a correction carry its ``correction_id``.
     """
-    corrected = winners.selectExpr(*CORRECTED_KEY)
-    kept = snapshots.join(corrected, list(CORRECTED_KEY), "left_anti").selectExpr(*LOAN_COLUMNS)
+    kept = not_matching(snapshots.selectExpr(*LOAN_COLUMNS), winners.selectExpr(*CORRECTED_KEY))
     return extend(kept, correction_id="bigint(NULL)").unionByName(restated_rows(winners))
 
 
+def restated_months(corrections: DataFrame) -> DataFrame:
+    """The customer-month of every active row that the corrections bring."""
+    return active_rows(restated_rows(corrections)).selectExpr(*CUSTOMER_MONTH)
+
+
 def touched_months(snapshots: DataFrame, winners: DataFrame) -> DataFrame:
     """The customer-months that lose or gain an active row; a transfer touches both customers."""
     removed = matching(active_rows(snapshots), winners.selectExpr(*CORRECTED_KEY))
-    added = active_rows(restated_rows(winners))
-    return removed.selectExpr(*CUSTOMER_MONTH).union(added.selectExpr(*CUSTOMER_MONTH)).distinct()
+    return removed.selectExpr(*CUSTOMER_MONTH).union(restated_months(winners)).distinct()

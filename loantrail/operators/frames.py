@@ -19,6 +19,11 @@ def extend(rows: DataFrame, /, **columns: str) -> DataFrame:
     return rows.selectExpr("*", *(f"{value} AS {name}" for name, value in columns.items()))
 
 
+def each_of(numbers: Iterable[int]) -> str:
+    """A column that repeats its row once for each distinct number."""
+    return f"explode(array({', '.join(map(str, sorted(set(numbers))))}))"
+
+
 def union(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 

@@ -1,4 +1,4 @@
-"""Exact order statistics within groups that are far too large for one task."""
+"""Order statistics within groups that are far too large for one task."""
 
 from __future__ import annotations
 
@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame
 from loantrail.operators.frames import aggregate, extend
 from loantrail.sources.scratch import checkpoint
 
+GRID_STEPS = 10_000
+
 
 def _sum_before(weight: str, within: Sequence[str], order: str) -> str:
     frame = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -16,6 +18,26 @@ def _sum_before(weight: str, within: Sequence[str], order: str) -> str:
     return f"coalesce(sum({weight}) OVER ({window}), 0)"
 
 
+def grid_percentiles(
+    rows: DataFrame, groups: Sequence[str], value: str, fractions: Sequence[float], bound: float
+) -> DataFrame:
+    """Per group, the count ``n`` and the ``percentiles`` of a value that lies within ``bound``.
+
+    Values are counted on a fixed grid from ``-bound`` to ``bound``; outliers count at its ends.
+    A group's histogram is thus of constant size and, unlike a sketch, the same in any row order.
+    """
+    step = f"{bound / GRID_STEPS!r}D"
+    cell = f"least({GRID_STEPS}, greatest(-{GRID_STEPS}, rint(({value}) / {step})))"
+    cells = extend(rows.where(f"({value}) IS NOT NULL"), cell=cell)
+    wanted = ", ".join(f"{fraction}D" for fraction in fractions)
+    return aggregate(
+        aggregate(cells, [*groups, "cell"], hits="count(*)"),
+        groups,
+        n="sum(hits)",
+        percentiles=f"percentile(cell * {step}, array({wanted}), hits)",
+    )
+
+
 def running_totals(
     counts: DataFrame, groups: Sequence[str], order: Sequence[str], weights: Sequence[str]
 ) -> DataFrame:

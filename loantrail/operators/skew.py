@@ -17,6 +17,11 @@ def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return _splittable_join(rows, keys, keys.columns, "left_semi")
 
 
+def not_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that ``matching`` leaves out."""
+    return _splittable_join(rows, keys, keys.columns, "left_anti")
+
+
 def looked_up(rows: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFrame:
     """Add the columns of a table with one row per key; null where it has none."""
     return _splittable_join(rows, table, key, "left")

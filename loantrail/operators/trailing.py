@@ -1,95 +1,33 @@
-"""The 33 trailing measures over a customer's last months.
+"""Trailing measures from monthly rows.
 
-One set of definitions feeds two plans, and each shuffles the monthly rows once, by customer:
-
-* for a few roots, every month is handed to the spans it falls in, which are then grouped;
-* for all roots, the measures are window aggregates over calendar ranges.
+Every plan shuffles the monthly rows once, by customer, whatever the number of horizons. For chosen
+roots the months are grouped; for all roots the aggregates slide along the calendar. The monthly
+rows must reach one month further back than the spans, for the first month's growth.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 
-from loantrail.catalogue import HORIZONS, STACKED_NAMES, published_names
-from loantrail.functions.arithmetic import PUBLISHED, Rules, flag
-from loantrail.functions.months import date_literal, month_before, month_number, timeline
+from loantrail.catalogue import HORIZONS, MONTHLY_NAMES, STACKED_NAMES, published_names
+from loantrail.functions.arithmetic import PUBLISHED, Rules
+from loantrail.functions.months import (
+    date_literal,
+    last_months,
+    month_before,
+    month_number,
+    timeline,
+)
 from loantrail.operators.contracts import CUSTOMER_MONTH
-from loantrail.operators.frames import aggregate, extend
+from loantrail.operators.frames import aggregate, each_of, extend
+from loantrail.operators.span_measures import SpanMeasures
 from loantrail.periods import Span
 
 CUSTOMER_SPAN = (*CUSTOMER_MONTH, "period_window")
 
-# A month holds if its average balance is at least that of the month before. Holding months are
-# kept as the bits of one bigint, each at its month number modulo this width.
-LONGEST_SPAN = 64
-
-# Each measure's statistic and the monthly value it summarises. An average divides by the length
-# of the span, however many of its months the customer was active in.
-_STATISTICS = {
-    # Balances and payments
-    "d1": ("average", "d1_d4"),
-    "d5": ("max", "d1_d4"),
-    "d107": ("average", "d159"),
-    "d119": ("average", "overpaid"),
-    "d123": ("average", "paid"),
-    # Use of credit limits
-    "d23": ("min", "d156"),
-    "d27": ("max", "d156"),
-    "d31": ("average", "d156"),
-    "d128": ("average", "d127"),
-    "d132": ("max", "d127"),
-    "d136": ("min", "d127"),
-    "d140": ("average", "d140_d143"),
-    "d144": ("average", "d144_d147"),
-    # Arrears
-    "d35": ("max", "d148"),
-    "d39": ("min", "d148"),
-    "d43": ("sum", "d43_d46"),
-    "d47": ("sum", "d63"),
-    "d51": ("sum", "d64"),
-    "d55": ("sum", "d65"),
-    "d59": ("sum", "d66"),
-    "d67": ("sum", "d67_d70"),
-    "d71": ("sum", "d71_d74"),
-    "d75": ("sum", "d75_d78"),
-    "d79": ("sum", "d79_d82"),
-    # Debt classes
-    "d83": ("max", "d158"),
-    "d87": ("max", "d87_d90"),
-    "d91": ("sum", "d91_d94"),
-    "d95": ("sum", "d95_d98"),
-    # Loan-to-value
-    "d160": ("max", "ltv_ratio"),
-    "d161": ("min", "ltv_ratio"),
-    "d162": ("average", "ltv_ratio"),
-    # Growth
-    "d19": ("growth", "ltv_growth"),
-    "d103": ("longest_gap", "holding_bit"),
-    "holding_months": ("sum", "holds"),
-}
-
-# The aggregate underneath each statistic that is not itself a Spark aggregate.
-_AGGREGATE = {"average": "sum", "growth": "sum", "longest_gap": "bit_or"}
-
-# Monthly values that are not stored: the stored measure each comes from, and how.
-_DERIVED = {
-    "overpaid": ("d159", flag("d159 > 1")),
-    "paid": ("d123_d126", flag("d123_d126 > 0")),
-    "holds": ("d149", flag("d149 >= 1")),
-    "holding_bit": (
-        "d149",
-        f"if(d149 >= 1, shiftleft(1L, {month_number('snapshot_date')} % {LONGEST_SPAN}), 0L)",
-    ),
-}
-
-
-def monthly_inputs(measures: Iterable[str]) -> list[str]:
-    """The monthly measures that the given trailing measures are computed from."""
-    stored = {name: source for name, (source, _) in _DERIVED.items()} | {"ltv_growth": "ltv_ratio"}
-    return list(dict.fromkeys(stored.get(value, value) for value in _values(measures)))
-
 
 def trailing_measures(
     monthly: DataFrame,
@@ -97,22 +35,24 @@ def trailing_measures(
     measures: Sequence[str] = STACKED_NAMES,
     rules: Rules = PUBLISHED,
 ) -> DataFrame:
-    """One row per span and customer who is active at its root.
-
-    ``monthly`` must reach one month further back than the spans, for the first month's growth.
-    """
-    pairs = [(date_literal(root), length) for root, length in sorted(set(spans))]
-    return _group_by_span(_with_values(monthly, measures, rules), pairs, measures, rules)
+    """One row per span and customer who is active at its root."""
+    spans = sorted(set(spans))
+    sql = SpanMeasures(measures, (span.length for span in spans), rules)
+    listed = ", ".join(f"struct({month_number(date_literal(root))}, {t})" for root, t in spans)
+    months = _with_values(monthly, sql)
+    return _group_spans(
+        months.selectExpr("*", f"inline(array({listed})) AS (root_no, period_window)"), sql
+    )
 
 
 def latest_measures(
     monthly: DataFrame, horizons: Iterable[int] = HORIZONS, rules: Rules = PUBLISHED
 ) -> DataFrame:
     """One row per customer and horizon, with the customer's own last active month as the root."""
-    whole = f"{timeline()} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
-    history = extend(monthly, last_month=f"max(snapshot_date) OVER ({whole})")
-    pairs = [("last_month", horizon) for horizon in sorted(set(horizons))]
-    return _group_by_span(_with_values(history, STACKED_NAMES, rules), pairs, STACKED_NAMES, rules)
+    sql = SpanMeasures(STACKED_NAMES, horizons, rules)
+    last_month = "max(month_no) OVER (PARTITION BY customer_id)"
+    months = extend(_with_values(monthly, sql), root_no=last_month)
+    return _group_spans(extend(months, period_window=each_of(sql.lengths)), sql)
 
 
 def rolling_measures(
@@ -122,26 +62,40 @@ def rolling_measures(
     rules: Rules = PUBLISHED,
 ) -> DataFrame:
     """One row per customer-month and horizon, with every month as a root."""
-    horizons = sorted(set(horizons))
-    names = list(_aggregates(measures))
-    rows = ", ".join(f"{t}, " + ", ".join(f"{name}_{t}m" for name in names) for t in horizons)
-    stacked = _with_rolling_aggregates(monthly, horizons, measures, rules).selectExpr(
-        *CUSTOMER_MONTH, f"stack({len(horizons)}, {rows}) AS (period_window, {', '.join(names)})"
+    sql = SpanMeasures(measures, horizons, rules)
+    rows = (f"{t}, " + ", ".join(f"{name}_{t}" for name in sql.aggregates) for t in sql.lengths)
+    stacked = _slide(monthly, sql).selectExpr(
+        *CUSTOMER_MONTH,
+        f"stack({len(sql.lengths)}, {', '.join(rows)})"
+        f" AS (period_window, {', '.join(sql.aggregates)})",
     )
-    return _finish_stacked(stacked, measures, rules)
+    return _stacked_results(stacked, sql)
 
 
-def with_rolling_features(
-    monthly: DataFrame, horizons: Sequence[int] = HORIZONS, rules: Rules = PUBLISHED
+def rolling_vectors(
+    monthly: DataFrame, horizons: Iterable[int] = HORIZONS, rules: Rules = PUBLISHED
 ) -> DataFrame:
-    """Add the horizons' measures to every monthly row, under their published names."""
-    published = (
-        f"{_finish(name, str(horizon), rules, suffix=f'_{horizon}m')} AS {published_name}"
-        for horizon in horizons
-        for name, published_name in zip(STACKED_NAMES, published_names(horizon))
+    """Every monthly row with the horizons' measures beside it, under their published names."""
+    sql = SpanMeasures(STACKED_NAMES, horizons, rules)
+    return _slide(monthly, sql).selectExpr(*monthly.columns, *_published_results(sql))
+
+
+def vectors_at(monthly: DataFrame, root: date, rules: Rules = PUBLISHED) -> DataFrame:
+    """The root's monthly rows with all horizons' measures beside them."""
+    sql = SpanMeasures(STACKED_NAMES, HORIZONS, rules)
+    at_root = ["snapshot_date", *MONTHLY_NAMES]
+    customers = aggregate(
+        extend(_with_values(monthly, sql), root_no=month_number(date_literal(root))),
+        ["customer_id"],
+        **{name: f"max({name}) FILTER (WHERE month_no = root_no)" for name in at_root},
+        **{
+            f"{name}_{t}": f"{total} FILTER (WHERE {_within(t)})"
+            for t in sql.lengths
+            for name, total in sql.aggregates.items()
+        },
     )
-    aggregated = _with_rolling_aggregates(monthly, horizons, STACKED_NAMES, rules)
-    return aggregated.selectExpr(*monthly.columns, *published)
+    present = customers.where("snapshot_date IS NOT NULL")
+    return present.selectExpr("customer_id", *at_root, *_published_results(sql))
 
 
 def under_published_names(stacked: DataFrame, horizon: int) -> DataFrame:
@@ -156,90 +110,44 @@ def under_stacked_names(published: DataFrame, horizon: int) -> DataFrame:
     return published.selectExpr(*CUSTOMER_SPAN, *renamed)
 
 
-def _with_helpers(measures: Iterable[str]) -> list[str]:
-    """The measures plus the count of holding months, which the growth figure is scaled by."""
-    measures = list(measures)
-    return list(dict.fromkeys([*measures, "holding_months"] if "d19" in measures else measures))
-
-
-def _values(measures: Iterable[str]) -> list[str]:
-    return [_STATISTICS[name][1] for name in _with_helpers(measures)]
-
-
-def _with_values(monthly: DataFrame, measures: Iterable[str], rules: Rules) -> DataFrame:
-    values = _values(measures)
-    derived = {name: formula for name, (_, formula) in _DERIVED.items() if name in values}
-    if "ltv_growth" in values:
+def _with_values(monthly: DataFrame, sql: SpanMeasures) -> DataFrame:
+    if "ltv_growth" in sql.values:
         monthly = extend(monthly, ltv_before=month_before("ltv_ratio"))
-        derived["ltv_growth"] = rules.growth("ltv_ratio", "ltv_before")
-    return extend(monthly, **derived)
-
+    return extend(monthly, month_no=month_number("snapshot_date"), **sql.values)
 
-def _aggregates(measures: Iterable[str]) -> dict[str, str]:
-    chosen = {name: _STATISTICS[name] for name in _with_helpers(measures)}
-    return {name: f"{_AGGREGATE.get(how, how)}({value})" for name, (how, value) in chosen.items()}
 
+def _within(length: int | str) -> str:
+    return f"month_no <= root_no AND month_no > root_no - {length}"
 
-def _check_length(length: int) -> int:
-    if not 1 <= length <= LONGEST_SPAN:
-        raise ValueError(f"a span must be 1 to {LONGEST_SPAN} months long, not {length}")
-    return length
 
-
-def _group_by_span(
-    history: DataFrame, spans: Sequence[tuple[str, int]], measures: Sequence[str], rules: Rules
-) -> DataFrame:
-    """Aggregate over spans given as a root expression and a length."""
-    listed = ", ".join(
-        f"struct({month_number(root)} AS root_no, {_check_length(length)} AS period_window)"
-        for root, length in spans
-    )
-    members = (
-        extend(history, month_no=month_number("snapshot_date"))
-        .selectExpr("*", f"inline(array({listed}))")
-        .where("month_no <= root_no AND month_no > root_no - period_window")
-    )
-    grouped = aggregate(
-        members,
+def _group_spans(months: DataFrame, sql: SpanMeasures) -> DataFrame:
+    """Aggregate months that were handed to spans, given by ``root_no`` and ``period_window``."""
+    spans = aggregate(
+        months.where(_within("period_window")),
         ["customer_id", "root_no", "period_window"],
         snapshot_date="max(snapshot_date)",
-        **_aggregates(measures),
+        **sql.aggregates,
     )
-    active_at_root = grouped.where(f"{month_number('snapshot_date')} = root_no")
-    return _finish_stacked(active_at_root, measures, rules)
+    return _stacked_results(spans.where(f"{month_number('snapshot_date')} = root_no"), sql)
 
 
-def _with_rolling_aggregates(
-    monthly: DataFrame, horizons: Sequence[int], measures: Sequence[str], rules: Rules
-) -> DataFrame:
-    columns = {}
-    for horizon in horizons:
-        # The bound falls inside the span's first month, so it admits just that month's end.
-        frame = f"{timeline()} RANGE INTERVAL {_check_length(horizon) - 1} MONTH PRECEDING"
-        for name, total in _aggregates(measures).items():
-            columns[f"{name}_{horizon}m"] = f"{total} OVER ({frame})"
-    return extend(_with_values(monthly, measures, rules), **columns)
-
-
-def _finish_stacked(aggregated: DataFrame, measures: Sequence[str], rules: Rules) -> DataFrame:
-    finished = (f"{_finish(name, 'period_window', rules)} AS {name}" for name in measures)
-    return aggregated.selectExpr(*CUSTOMER_SPAN, *finished)
-
-
-def _finish(name: str, length: str, rules: Rules, suffix: str = "") -> str:
-    """Turn a measure's aggregate, found in the column ``name + suffix``, into the measure."""
-    statistic, total = _STATISTICS[name][0], name + suffix
-    if statistic == "growth" and rules.growth_factor:
-        return f"(holding_months{suffix} + 2) * {total} / {length}"
-    if statistic in ("average", "growth"):
-        return f"double({total}) / {length}"
-    if statistic == "longest_gap":
-        return _longest_gap(total, length)
-    return total
-
-
-def _longest_gap(bits: str, length: str) -> str:
-    """Spell the span's holding months as a pattern like 010011 and find its longest run of 0s."""
-    first = f"pmod({month_number('snapshot_date')} - {length} + 1, {LONGEST_SPAN})"
-    rotated = f"shiftrightunsigned({bits}, {first}) | shiftleft({bits}, {LONGEST_SPAN} - {first})"
-    return f"bigint(length(array_max(split(lpad(bin({rotated}), {length}, '0'), '1'))))"
+def _slide(monthly: DataFrame, sql: SpanMeasures) -> DataFrame:
+    sliding = {
+        f"{name}_{t}": f"{total} OVER ({last_months(t)})"
+        for t in sql.lengths
+        for name, total in sql.aggregates.items()
+    }
+    return extend(_with_values(monthly, sql), **sliding)
+
+
+def _stacked_results(aggregated: DataFrame, sql: SpanMeasures) -> DataFrame:
+    results = (f"{sql.result(name, 'period_window')} AS {name}" for name in sql.names)
+    return aggregated.selectExpr(*CUSTOMER_SPAN, *results)
+
+
+def _published_results(sql: SpanMeasures) -> list[str]:
+    return [
+        f"{sql.result(name, t, suffix=f'_{t}')} AS {published_name}"
+        for t in sql.lengths
+        for name, published_name in zip(STACKED_NAMES, published_names(t))
+    ]

@@ -13,7 +13,8 @@ from loantrail.functions.arithmetic import PUBLISHED, Rules
 from loantrail.operators.contracts import active_rows, contract_limits
 from loantrail.operators.history import growth_by_lag
 from loantrail.operators.monthly import BUCKET_FLAGS, OVERDUE_FLAGS, monthly_measures
-from loantrail.operators.trailing import monthly_inputs, rolling_measures
+from loantrail.operators.span_measures import monthly_inputs
+from loantrail.operators.trailing import rolling_measures
 from loantrail.sources.tables import read_snapshots
 
 GROWTH_LAGS = (1, 3, 6)

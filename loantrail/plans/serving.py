@@ -14,8 +14,8 @@ from loantrail.operators.frames import feature_name, melt
 from loantrail.operators.history import history_lengths
 from loantrail.operators.monthly import monthly_measures
 from loantrail.operators.point_in_time import join_as_of
-from loantrail.operators.trailing import with_rolling_features
-from loantrail.periods import DEFAULT_ROOT, as_root, months_ending
+from loantrail.operators.trailing import rolling_vectors
+from loantrail.periods import DEFAULT_ROOT, as_root
 from loantrail.plans.families import active_contracts
 from loantrail.plans.steps import FeatureSteps
 from loantrail.sources.store import MONTH_KEY
@@ -32,18 +32,11 @@ _LONG_COLUMNS = {
 }
 
 
-def vectors_at(steps: FeatureSteps, root: date, horizons: Sequence[int] = HORIZONS) -> DataFrame:
-    """One row per customer active at the root, with the monthly and the horizons' features."""
-    root = as_root(root)
-    monthly = steps.history(months_ending(root, max(horizons) + 1))
-    return with_rolling_features(monthly, horizons, steps.rules).where(dated([root]))
-
-
 def all_vectors(
     spark: SparkSession, data_dir: str, horizons: Sequence[int] = HORIZONS
 ) -> DataFrame:
     """One row per active customer-month, with the monthly and the horizons' features."""
-    return with_rolling_features(monthly_measures(active_contracts(spark, data_dir)), horizons)
+    return rolling_vectors(monthly_measures(active_contracts(spark, data_dir)), horizons)
 
 
 def reviews_with_features(
@@ -58,7 +51,7 @@ def customer_feature_vector(
     spark: SparkSession, data_dir: str, root: date = DEFAULT_ROOT, store_dir: str | None = None
 ) -> DataFrame:
     """All 164 features side by side, one row per customer active at the root."""
-    return vectors_at(FeatureSteps.open(spark, data_dir, store_dir), root)
+    return FeatureSteps.open(spark, data_dir, store_dir).vectors(as_root(root))
 
 
 def feature_long_table(
@@ -67,7 +60,7 @@ def feature_long_table(
     """Store and return the root's 164 features as one row per customer and feature."""
     root, steps = as_root(root), FeatureSteps.open(spark, data_dir, store_dir)
     windows = ", ".join(str(feature.period_window) for feature in FEATURES.values())
-    rows = melt(vectors_at(steps, root), CUSTOMER_MONTH, FEATURES).selectExpr(
+    rows = melt(steps.vectors(root), CUSTOMER_MONTH, FEATURES).selectExpr(
         *CUSTOMER_MONTH,
         f"{feature_name(FEATURES)} AS feature",
         f"array({windows})[feature_no] AS period_window",

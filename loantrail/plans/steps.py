@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from loantrail.catalogue import HORIZONS, MONTHLY_NAMES, STACKED_NAMES
 from loantrail.functions.arithmetic import PUBLISHED, Rules
 from loantrail.functions.months import dated
-from loantrail.operators.contracts import CUSTOMER_MONTH, active_rows
+from loantrail.operators.contracts import CUSTOMER_MONTH, active_rows, months_in
 from loantrail.operators.frames import union
 from loantrail.operators.monthly import (
     MONTH_ON_MONTH,
@@ -25,6 +25,7 @@ from loantrail.operators.trailing import (
     trailing_measures,
     under_published_names,
     under_stacked_names,
+    vectors_at,
 )
 from loantrail.periods import Span, months_ending, shift_months
 from loantrail.session import run_together
@@ -95,6 +96,10 @@ class FeatureSteps:
         monthly = self.history(months_behind(spans))
         return trailing_measures(monthly, spans, list(measures), self.rules)
 
+    def vectors(self, root: date) -> DataFrame:
+        """All features side by side for the customers active at the root."""
+        return vectors_at(self.history(months_behind(spans_at(root))), root, self.rules)
+
     def publish(self, spans: Iterable[Span]) -> None:
         """Replace the spans' slices of the horizon tables, from one pass over the monthly rows."""
         spans = list(spans)
@@ -118,15 +123,34 @@ class FeatureSteps:
         monthly = monthly_measures(active_rows(self.snapshots), rules=self.rules)
         self.store.monthly.replace_all(monthly)
 
-    def rebuild_horizons(self, horizons: Iterable[int] = HORIZONS) -> None:
-        """Replace whole horizon tables from the stored monthly table."""
+    def rebuild_horizons(self) -> None:
+        """Replace the whole horizon tables from the stored monthly table."""
+        months = self.store.monthly.slices()
+        self._roll_horizons({t: months | self.store.horizon(t).slices() for t in HORIZONS})
+
+    def complete_monthly(self) -> None:
+        """Store every month with active rows that the monthly table lacks."""
+        self.fill_months(months_in(active_rows(self.snapshots)))
+
+    def complete_horizons(self) -> None:
+        """Store every month of the monthly table that a horizon table lacks."""
+        months = self.store.monthly.slices()
+        self._roll_horizons({t: months - self.store.horizon(t).slices() for t in HORIZONS})
+
+    def _roll_horizons(self, roots: Mapping[int, set[date]]) -> None:
+        """Replace many slices per horizon.
+
+        Each table is computed straight from the monthly rows. Reading those four times is cheaper
+        than keeping a result of four times their size until all tables are written.
+        """
         monthly = self.store.monthly.read()
 
-        def rebuild(horizon: int) -> None:
+        def roll(horizon: int) -> None:
             stacked = rolling_measures(monthly, [horizon], rules=self.rules)
-            self.store.horizon(horizon).replace_all(under_published_names(stacked, horizon))
+            rows = under_published_names(stacked, horizon).where(dated(roots[horizon]))
+            self.store.horizon(horizon).replace(rows, roots[horizon])
 
-        run_together(self.store.spark, [partial(rebuild, horizon) for horizon in horizons])
+        run_together(self.store.spark, [partial(roll, t) for t in roots if roots[t]])
 
 
 def _roots_by_horizon(spans: Iterable[Span]) -> dict[int, set[date]]:

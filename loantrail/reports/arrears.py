@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loantrail.functions.months import month_after, month_end_after, month_number, timeline
-from loantrail.functions.risk import DEFAULT_DAYS, ROW_DAYS
+from loantrail.functions.risk import ROW_IN_DEFAULT
 from loantrail.operators.borrowers import with_segment_and_region
 from loantrail.operators.contracts import CUSTOMER_MONTH, customer_standing, latest_month
 from loantrail.operators.frames import aggregate, extend
@@ -16,8 +16,6 @@ from loantrail.sources.tables import read_table
 
 WARNING_FLAGS = (*OVERDUE_FLAGS, "d91_d94", "d95_d98", "d140_d143", "d144_d147")
 
-_IN_DEFAULT = f"{ROW_DAYS} > {DEFAULT_DAYS}"
-
 
 def delinquency_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every unbroken spell of overdue months, with its length, peak and how it ended."""
@@ -66,7 +64,7 @@ def vintage_curves(spark: SparkSession, data_dir: str) -> DataFrame:
         active_contracts(spark, data_dir),
         ["instr_nbr", "snapshot_date"],
         paid_out="min(instr_disburse_date)",
-        bad=f"bool_or({_IN_DEFAULT})",
+        bad=f"bool_or({ROW_IN_DEFAULT})",
     )
     contract = "OVER (PARTITION BY instr_nbr)"
     marked = extend(
@@ -95,12 +93,12 @@ def vintage_curves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def default_survival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """By segment, the Kaplan-Meier chance of staying clear of default as months pass."""
-    end = f"coalesce(min(snapshot_date) FILTER (WHERE {_IN_DEFAULT}), max(snapshot_date))"
+    end = f"coalesce(min(snapshot_date) FILTER (WHERE {ROW_IN_DEFAULT}), max(snapshot_date))"
     customers = aggregate(
         active_contracts(spark, data_dir),
         ["customer_id"],
         duration=f"{month_number(end)} - {month_number('min(snapshot_date)')}",
-        defaulted=f"bool_or({_IN_DEFAULT})",
+        defaulted=f"bool_or({ROW_IN_DEFAULT})",
     )
     durations = aggregate(
         with_segment_and_region(customers, read_table(spark, data_dir, "borrowers")),

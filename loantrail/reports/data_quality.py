@@ -1,11 +1,11 @@
-"""Holes, late rows and restatements in the snapshots, and what they do to the features."""
+"""Holes, repeats, late rows and restatements in the snapshots, and what they do to features."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loantrail.catalogue import MONTHLY_MEASURES, MONTHLY_NAMES, MonthlyMeasure
-from loantrail.functions.arithmetic import flag
+from loantrail.catalogue import MONTHLY_MEASURES, MONTHLY_NAMES
+from loantrail.functions.arithmetic import flag, money, money_total
 from loantrail.functions.months import (
     is_month_end,
     month_before,
@@ -13,14 +13,21 @@ from loantrail.functions.months import (
     month_number,
     timeline,
 )
-from loantrail.functions.risk import ROW_DAYS
-from loantrail.operators.contracts import CONTRACT_MONTH, CUSTOMER_MONTH, active_rows
+from loantrail.functions.risk import ROW_DAYS, ROW_IN_DEFAULT
+from loantrail.operators.contracts import (
+    CONTRACT_MONTH,
+    CUSTOMER_MONTH,
+    IN_FORCE,
+    IS_USABLE,
+    active_rows,
+)
 from loantrail.operators.corrections import apply_corrections, touched_months, winning_corrections
-from loantrail.operators.frames import aggregate, extend
+from loantrail.operators.frames import aggregate, extend, feature_name
 from loantrail.operators.history import shifted_months
 from loantrail.operators.monthly import monthly_measures
 from loantrail.operators.skew import matching
 from loantrail.plans.families import active_contracts
+from loantrail.sources.schemas import LOAN_COLUMNS
 from loantrail.sources.scratch import checkpoint
 from loantrail.sources.tables import read_snapshots, read_table
 
@@ -91,6 +98,51 @@ def late_row_impact(
     ).where("late_rows > 0")
 
 
+def repeated_row_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customer-months whose sums are inflated by rows that were staged more than once.
+
+    The features count every copy. Beside them stand the values with each row counted once.
+    """
+    rows = aggregate(active_contracts(spark, data_dir), list(LOAN_COLUMNS), copies="count(*)")
+    return aggregate(
+        rows,
+        CUSTOMER_MONTH,
+        distinct_rows="count(*)",
+        repeated_rows="sum(copies - 1)",
+        d154=money("sum(instr_avg_oustanding_lcy_amt * copies)"),
+        d154_once="sum(instr_avg_oustanding_lcy_amt)",
+        d123_d126=money("sum(instr_payment_lcy_amt * copies)"),
+        d123_d126_once="sum(instr_payment_lcy_amt)",
+    ).where("repeated_rows > 0")
+
+
+def dropped_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month, the debt that the features miss because its contract has formally ended.
+
+    A contract past maturity leaves the features even while it is unpaid. ``unseen_customers``
+    owe such debt and have no features at all that month; ``hidden_defaults`` are over 90 days
+    past due on it, but on none of their active contracts.
+    """
+    rows = read_snapshots(spark, data_dir).where(IS_USABLE)
+    dropped = f"FILTER (WHERE NOT ({IN_FORCE}) AND instr_oustanding_lcy_amt > 0)"
+    customers = aggregate(
+        rows,
+        CUSTOMER_MONTH,
+        owed=f"sum(instr_oustanding_lcy_amt) {dropped}",
+        seen=f"bool_or({IN_FORCE})",
+        dropped_default=f"bool_or({ROW_IN_DEFAULT}) {dropped}",
+        seen_default=f"bool_or({ROW_IN_DEFAULT}) FILTER (WHERE {IN_FORCE})",
+    )
+    return aggregate(
+        customers,
+        ["snapshot_date"],
+        customers="count(owed)",
+        balance=money_total("owed"),
+        unseen_customers="count_if(owed > 0 AND NOT seen)",
+        hidden_defaults="count_if(dropped_default AND seen_default IS NOT TRUE)",
+    )
+
+
 def feature_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every monthly feature that corrections change, and every customer-month they add or remove.
 
@@ -101,32 +153,32 @@ def feature_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     before = checkpoint(matching(active, shifted_months(touched_months(active, winners), -1, 1)))
     after = active_rows(apply_corrections(before, winners))
 
-    measures = f"struct({', '.join(MONTHLY_NAMES)})"
-    old = monthly_measures(before).selectExpr(*CUSTOMER_MONTH, f"{measures} AS old")
-    new = monthly_measures(after).selectExpr(*CUSTOMER_MONTH, f"{measures} AS new")
-    changes = f"""
-        CASE
-            WHEN old IS NULL THEN array({_change("row", "added")})
-            WHEN new IS NULL THEN array({_change("row", "removed")})
-            ELSE array({", ".join(map(_change_of, MONTHLY_MEASURES))})
-        END"""
-    return (
-        old.join(new, list(CUSTOMER_MONTH), "full")
-        .where("NOT old <=> new")
-        .selectExpr(*CUSTOMER_MONTH, f"inline({changes})")
-        .where("feature IS NOT NULL")
+    sides = _as_arrays(monthly_measures(before), "old").join(
+        _as_arrays(monthly_measures(after), "new"), list(CUSTOMER_MONTH), "full"
+    )
+    kind = "CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed' ELSE 'changed' END"
+    whole_row = len(MONTHLY_NAMES)
+    places = f"if(change_kind = 'changed', sequence(0, {whole_row - 1}), array({whole_row}))"
+    values = extend(
+        extend(extend(sides, change_kind=kind), feature_no=f"explode({places})"),
+        feature=feature_name([*MONTHLY_NAMES, "row"]),
+        old_value="get(old, feature_no)",
+        new_value="get(new, feature_no)",
+    )
+    noise = f"{RELATIVE_TOLERANCE} * greatest(abs(old_value), abs(new_value))"
+    differs = f"""
+        feature_no = {whole_row}
+        OR NOT get(old_exact, feature_no) <=> get(new_exact, feature_no)
+        OR coalesce(abs(old_value - new_value) > {noise}, NOT old_value <=> new_value)"""
+    return values.where(differs).select(
+        *CUSTOMER_MONTH, "feature", "change_kind", "old_value", "new_value"
     )
 
 
-def _change(feature: str, kind: str, old: str = "NULL", new: str = "NULL") -> str:
-    values = f"double({old}) AS old_value, double({new}) AS new_value"
-    return f"struct('{feature}' AS feature, '{kind}' AS change_kind, {values})"
-
-
-def _change_of(measure: MonthlyMeasure) -> str:
-    """The measure's change, or null if there is none."""
-    old, new = f"old.{measure.name}", f"new.{measure.name}"
-    same = f"{old} <=> {new}"
-    if measure.data_type == "double":
-        same += f" OR abs({old} - {new}) <= {RELATIVE_TOLERANCE} * greatest(abs({old}), abs({new}))"
-    return f"if({same}, NULL, {_change(measure.name, 'changed', old, new)})"
+def _as_arrays(monthly: DataFrame, side: str) -> DataFrame:
+    """The measures as doubles and, in the same places, the counts and amounts as they are."""
+    doubles = ", ".join(f"double({name})" for name in MONTHLY_NAMES)
+    exact = ", ".join("NULL" if m.data_type == "double" else m.name for m in MONTHLY_MEASURES)
+    return monthly.selectExpr(
+        *CUSTOMER_MONTH, f"array({doubles}) AS {side}", f"array({exact}) AS {side}_exact"
+    )

@@ -10,7 +10,7 @@ from loantrail.catalogue import FEATURES, HORIZONS
 from loantrail.functions.months import date_literal, month_end_after
 from loantrail.functions.risk import ROW_DAYS, SERIOUS_DAYS
 from loantrail.operators.banding import comparable_values, decile_cuts, with_band
-from loantrail.operators.frames import aggregate, extend, feature_name, melt
+from loantrail.operators.frames import aggregate, each_of, extend, feature_name, melt
 from loantrail.operators.monthly import monthly_measures
 from loantrail.periods import as_root
 from loantrail.plans.families import active_contracts
@@ -116,8 +116,7 @@ def approx_window_customers(spark: SparkSession, data_dir: str) -> DataFrame:
         row_count="count(*)",
         **{name: f"hll_sketch_agg({value}, {SKETCH_BITS})" for name, value in counted.items()},
     )
-    lengths = ", ".join(map(str, (1, *HORIZONS)))
-    windows = extend(months, period_window=f"explode(array({lengths}))")
+    windows = extend(months, period_window=each_of([1, *HORIZONS]))
     members = extend(windows, age="explode(sequence(0, period_window - 1))")
     merged = aggregate(
         extend(members, root=month_end_after("snapshot_date", "age")),

@@ -8,7 +8,7 @@ from loantrail.catalogue import HORIZONS, STACKED_NAMES
 from loantrail.functions.months import date_literal, dated
 from loantrail.functions.risk import OVERDUE_THRESHOLDS, ROW_DAYS
 from loantrail.operators.contracts import CUSTOMER_MONTH, active_rows
-from loantrail.operators.frames import aggregate, extend
+from loantrail.operators.frames import aggregate, each_of, extend
 from loantrail.operators.history import shifted_months
 from loantrail.operators.monthly import monthly_measures
 from loantrail.operators.trailing import latest_measures
@@ -38,10 +38,9 @@ def stream_monthly_features(
     ledger = batch_table(store, "monthly_ledger", LOAN_COLUMNS, "snapshot_date")
 
     def on_batch(rows: DataFrame, batch_id: int) -> None:
-        arrival = record(ledger, rows, batch_id)
-        if not (dates := arrival.dates()):
+        if not (arrival := record(ledger, rows, batch_id)):
             return
-        touched = arrival.keys(*CUSTOMER_MONTH)
+        touched, dates = arrival.keys(*CUSTOMER_MONTH), arrival.dates()
         revised, months = shifted_months(touched, 0, 1), shift_months(dates, [0, 1])
         history = arrival.history(shifted_months(touched, -1, 1), shift_months(dates, [-1, 0, 1]))
         measures = arrival.within(monthly_measures(history).where(dated(months)), revised)
@@ -63,14 +62,13 @@ def stream_latest_features(
     serving = bucketed_table(store, "latest_features", HORIZON_KEY | feature_columns(STACKED_NAMES))
 
     def on_batch(rows: DataFrame, batch_id: int) -> None:
-        arrival = record(ledger, rows, batch_id)
-        if not (dates := arrival.dates()):
+        if not (arrival := record(ledger, rows, batch_id)):
             return
         customers = arrival.keys("customer_id")
         history = arrival.history(customers)
         if not arrival.rebuild:
             # No customer of this batch has a last month before the batch's first.
-            oldest = min(months_ending(min(dates), max(HORIZONS) + 1))
+            oldest = min(months_ending(min(arrival.dates()), max(HORIZONS) + 1))
             history = history.where(f"snapshot_date >= {date_literal(oldest)}")
         arrival.publish_bucketed(serving, latest_measures(monthly_measures(history)), customers)
 
@@ -90,9 +88,9 @@ def stream_delinquency_alerts(
     table = bucketed_table(store, "delinquency_alerts", _ALERT_COLUMNS)
 
     def on_batch(rows: DataFrame, batch_id: int) -> None:
-        arrival = record(ledger, _worst_days(rows), batch_id)
-        customers = arrival.keys("customer_id")
-        arrival.publish_bucketed(table, _alerts(arrival.history(customers)), customers)
+        if arrival := record(ledger, _worst_days(rows), batch_id):
+            customers = arrival.keys("customer_id")
+            arrival.publish_bucketed(table, _alerts(arrival.history(customers)), customers)
 
     active = _active_stream(spark, data_dir, files_per_batch)
     days = active.selectExpr(*CUSTOMER_MONTH, f"{ROW_DAYS} AS dpd")
@@ -110,9 +108,9 @@ def _worst_days(rows: DataFrame) -> DataFrame:
 
 
 def _alerts(overdue: DataFrame) -> DataFrame:
-    thresholds = f"explode(array({', '.join(map(str, OVERDUE_THRESHOLDS))}))"
+    months = extend(_worst_days(overdue), threshold=each_of(OVERDUE_THRESHOLDS))
     return aggregate(
-        extend(_worst_days(overdue), threshold=thresholds).where("dpd > threshold"),
+        months.where("dpd > threshold"),
         ["customer_id", "threshold"],
         first_date="min(snapshot_date)",
         last_date="max(snapshot_date)",

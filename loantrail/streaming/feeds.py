@@ -76,7 +76,8 @@ def stream_apply_corrections(
 
     def on_batch(messages: DataFrame, batch_id: int) -> None:
         record(quarantined_messages(store), messages.where(f"NOT {IS_UNDERSTOOD}"), batch_id)
-        arrival = record(ledger, messages.where(IS_UNDERSTOOD), batch_id)
+        if not (arrival := record(ledger, messages.where(IS_UNDERSTOOD), batch_id)):
+            return
         keys, dates = arrival.keys(*CORRECTED_KEY), arrival.dates()
         winners = winning_corrections(
             arrival.history(keys, dates), corrections="count(DISTINCT correction_id)"
@@ -105,7 +106,8 @@ def stream_extract_intake(
     def update_receipts(lines: DataFrame, batch_id: int) -> None:
         total = money_total("instr_oustanding_lcy_amt")
         counted = aggregate(lines, ["file_name"], **_LINE_COUNTS, control_total=total)
-        arrival = record(ledger, counted, batch_id)
+        if not (arrival := record(ledger, counted, batch_id)):
+            return
         names = arrival.keys("file_name")
         receipts = aggregate(
             arrival.history(names),
@@ -140,7 +142,8 @@ def stream_load_monitor(
     table = bucketed_table(store, "load_monitor", columns)
 
     def on_batch(rows: DataFrame, batch_id: int) -> None:
-        arrival = record(ledger, rows, batch_id)
+        if not (arrival := record(ledger, rows, batch_id)):
+            return
         changed = record(changes, _count_changes(arrival), batch_id)
         dates = changed.keys("snapshot_date")
         changed.publish_bucketed(table, _load_counts(changed.history(dates)), dates)

@@ -10,8 +10,9 @@ nor depends on how far the stopped attempt got.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
@@ -35,11 +36,17 @@ def bucketed_table(store: FeatureStore, name: str, columns: Columns) -> SlicedTa
     return store.table(name, {**columns, "bucket": "int"}, "bucket")
 
 
-def record(table: SlicedTable, rows: DataFrame, batch_id: int) -> Arrival:
-    """Write a micro-batch to its slices of a batch table, replacing any earlier attempt."""
-    recorded = {name[0] if isinstance(name, tuple) else name for name in table.slices()}
+def record(table: SlicedTable, rows: DataFrame, batch_id: int) -> Arrival | None:
+    """Write a micro-batch to its slices, replacing any earlier attempt; None if it has no rows."""
+    earlier = _batches_in(table)
     table.replace(extend(rows, batch_id=str(batch_id)))
-    return Arrival(table, batch_id, rebuild=not recorded or batch_id in recorded)
+    if batch_id not in _batches_in(table):
+        return None
+    return Arrival(table, batch_id, rebuild=not earlier or batch_id in earlier)
+
+
+def _batches_in(table: SlicedTable) -> set[int]:
+    return replace(table, slice_by=("batch_id",)).slices()
 
 
 def consume(
@@ -70,8 +77,12 @@ class Arrival:
     batch_id: int
     rebuild: bool
 
+    @cached_property
+    def _recorded(self) -> DataFrame:
+        return self.ledger.read()
+
     def rows(self) -> DataFrame:
-        return self.ledger.read().where(f"batch_id = {self.batch_id}")
+        return self._recorded.where(f"batch_id = {self.batch_id}")
 
     def keys(self, *columns: str) -> DataFrame:
         return self.rows().selectExpr(*columns).distinct()
@@ -86,8 +97,8 @@ class Arrival:
 
     def history(self, keys: DataFrame, dates: Iterable[date] | None = None) -> DataFrame:
         """All that has arrived for the keys so far, this batch included."""
-        rows = self.ledger.read()
-        return self.within(rows if dates is None else rows.where(dated(dates)), keys)
+        rows = self._recorded if dates is None else self._recorded.where(dated(dates))
+        return self.within(rows, keys)
 
     def publish(
         self, table: SlicedTable, rows: DataFrame, keys: DataFrame, slices: Iterable[Slice]

@@ -9,7 +9,7 @@ import pytest
 from loantrail.operators import linkage
 from loantrail.operators.banding import decile_cuts
 from loantrail.operators.moments import pairwise_moments
-from loantrail.operators.ranking import running_totals
+from loantrail.operators.ranking import GRID_STEPS, grid_percentiles, running_totals
 from loantrail.operators.skew import with_group_totals
 from loantrail.sources.tables import small_table
 from tests.support import rows_of, settings
@@ -35,6 +35,14 @@ def test_running_totals_continue_across_ranges(spark):
     assert rows_of(running_totals(counts, ["grp"], ["value"], ["n"])) == expected
 
 
+def test_grid_percentiles_are_within_a_step_whatever_the_outliers(spark):
+    values = [*np.random.default_rng(4).normal(size=999).tolist(), -1e300, 1e300]
+    rows = small_table(spark, [(1, v) for v in [*values, None]], {"grp": "int", "x": "double"})
+    found = grid_percentiles(rows, ["grp"], "x", [0.25, 0.5], bound=2).first()
+    assert found.n == len(values)
+    assert found.percentiles == pytest.approx(np.quantile(values, [0.25, 0.5]), abs=2 / GRID_STEPS)
+
+
 def test_decile_cuts_are_the_distinct_values_at_the_decile_positions(spark):
     pick = random.Random(5)
     features = [sorted(pick.choices(range(n), k=n)) for n in (1, 2, 9, 10, 11, 20, 137)]

@@ -180,6 +180,25 @@ def test_restated_tables_equal_a_full_rebuild_however_often_it_runs(spark, odd_b
         assert_same(published, rebuilt("backfill_all_roots"))
 
 
+def test_a_later_restatement_takes_back_what_a_superseded_one_gave(spark, book, store):
+    transfers = [correction(n, "U", loan(0, customer=n), issued_day=n) for n in (2, 3)]
+    for known in (transfers[:1], transfers):
+        data_dir = book(loan_snapshots=[loan(0, customer=1)], loan_corrections=known)
+        loantrail.restate_features(spark, data_dir, store.path)
+    for table in [store.monthly, *map(store.horizon, HORIZONS)]:
+        assert rows_of(table.read(), "customer_id") == [(3,)]
+
+
+def test_restating_a_partly_filled_store_leaves_no_partial_month(spark, book, store):
+    data_dir = book(
+        loan_snapshots=[loan(when, n, n, average=3) for when in (-1, 0, 1) for n in (1, 2)],
+        loan_corrections=[correction(1, "U", loan(0, 1, 1, average=6))],
+    )
+    loantrail.main_all_horizons(spark, data_dir, month(-1), store.path)
+    loantrail.restate_features(spark, data_dir, store.path)
+    assert rows_of(store.horizon(3).read([month(1)]), "customer_id", "d1") == [(1, 4.0), (2, 3.0)]
+
+
 def test_unknown_change_types_are_quarantined_once(spark, book, store):
     kinds = ["U", "u", None, "D ", ""]
     data_dir = book(loan_corrections=[correction(n, kind, loan()) for n, kind in enumerate(kinds)])
