@@ -44,7 +44,8 @@ class LogisticModel:
             labelCol=label, regParam=penalty, maxIter=MAX_PASSES, tol=TOLERANCE
         )
         fitted = regression.fit(examples)
-        return cls({INTERCEPT: fitted.intercept} | dict(zip(terms, map(float, fitted.coefficients))))
+        weights = dict(zip(terms, map(float, fitted.coefficients)))
+        return cls({INTERCEPT: fitted.intercept, **weights})
 
     def probability(self) -> str:
         if not self.weights:

@@ -65,13 +65,22 @@ class _Moments:
 
     def summary(self) -> pa.RecordBatch:
         a, b = np.nonzero(np.triu(self.n))
-        columns = {"a": a.astype("int32"), "b": b.astype("int32"), "n": self.n[a, b].astype("int64")}
-        columns |= {"mean_a": self.mean[a, b], "mean_b": self.mean[b, a]}
-        columns |= {"squares_a": self.squares[a, b], "squares_b": self.squares[b, a]}
-        columns |= {"products": self.products[a, b]}
-        columns |= {"min_a": self.low[a, b], "min_b": self.low[b, a]}
-        columns |= {"max_a": self.high[a, b], "max_b": self.high[b, a]}
-        return pa.record_batch(columns)
+        return pa.record_batch(
+            {
+                "a": a.astype("int32"),
+                "b": b.astype("int32"),
+                "n": self.n[a, b].astype("int64"),
+                "mean_a": self.mean[a, b],
+                "mean_b": self.mean[b, a],
+                "squares_a": self.squares[a, b],
+                "squares_b": self.squares[b, a],
+                "products": self.products[a, b],
+                "min_a": self.low[a, b],
+                "min_b": self.low[b, a],
+                "max_a": self.high[a, b],
+                "max_b": self.high[b, a],
+            }
+        )
 
 
 def _summarise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

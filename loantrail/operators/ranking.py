@@ -12,9 +12,9 @@ from loantrail.sources.scratch import checkpoint
 GRID_STEPS = 10_000
 
 
-def _sum_before(weight: str, within: Sequence[str], order: str) -> str:
+def _sum_before(weight: str, within: Sequence[str], order: Sequence[str]) -> str:
     frame = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    window = f"PARTITION BY {', '.join(within)} ORDER BY {order} {frame}"
+    window = f"PARTITION BY {', '.join(within)} ORDER BY {', '.join(order)} {frame}"
     return f"coalesce(sum({weight}) OVER ({window}), 0)"
 
 
@@ -55,11 +55,11 @@ def running_totals(
     subtotals = aggregate(ranged, in_range, **{weight: f"sum({weight})" for weight in weights})
     offsets = subtotals.selectExpr(
         *in_range,
-        *(f"{_sum_before(w, groups, 'range_no')} AS {w}_offset" for w in weights),
+        *(f"{_sum_before(w, groups, ['range_no'])} AS {w}_offset" for w in weights),
         *(f"sum({w}) OVER (PARTITION BY {', '.join(groups)}) AS {w}_total" for w in weights),
     )
     return ranged.join(offsets, in_range).selectExpr(
         *counts.columns,
-        *(f"{w}_offset + {_sum_before(w, in_range, ', '.join(order))} AS {w}_below" for w in weights),
+        *(f"{w}_offset + {_sum_before(w, in_range, order)} AS {w}_below" for w in weights),
         *(f"{w}_total" for w in weights),
     )

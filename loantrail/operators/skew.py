@@ -50,9 +50,8 @@ def with_group_totals(
     per_salt = aggregate(
         salted, [key, "salt"], **{name: f"{how}({value})" for name, (how, value) in totals.items()}
     )
+    group = f"OVER (PARTITION BY {key})"
     per_group = per_salt.selectExpr(
-        key,
-        "salt",
-        *(f"{how}({name}) OVER (PARTITION BY {key}) AS {name}" for name, (how, _) in totals.items()),
+        key, "salt", *(f"{how}({name}) {group} AS {name}" for name, (how, _) in totals.items())
     )
     return salted.join(per_group, [key, "salt"]).drop("salt")

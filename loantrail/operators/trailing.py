@@ -14,13 +14,7 @@ from pyspark.sql import DataFrame
 
 from loantrail.catalogue import HORIZONS, MONTHLY_NAMES, STACKED_NAMES, published_names
 from loantrail.functions.arithmetic import PUBLISHED, Rules
-from loantrail.functions.months import (
-    date_literal,
-    last_months,
-    month_before,
-    month_number,
-    timeline,
-)
+from loantrail.functions.months import date_literal, last_months, month_before, month_number
 from loantrail.operators.contracts import CUSTOMER_MONTH
 from loantrail.operators.frames import aggregate, each_of, extend
 from loantrail.operators.span_measures import SpanMeasures

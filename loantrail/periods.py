@@ -1,4 +1,4 @@
-"""Reporting months as job parameters. A month is named by its last day; a run's month is its root."""
+"""Reporting months. A month is named by its last day; the month of a run is its root."""
 
 from __future__ import annotations
 

@@ -8,7 +8,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from loantrail.catalogue import FEATURES, HORIZONS, published_names
-from loantrail.functions.months import dated
 from loantrail.operators.contracts import CUSTOMER_MONTH
 from loantrail.operators.frames import feature_name, melt
 from loantrail.operators.history import history_lengths

@@ -3,7 +3,9 @@ WITH closing AS (
     FROM {active_contracts}
     GROUP BY ALL
 ),
-opening AS (SELECT instr_nbr, last_day(snapshot_date + 1) AS snapshot_date, now AS was FROM closing),
+opening AS (
+    SELECT instr_nbr, last_day(snapshot_date + 1) AS snapshot_date, now AS was FROM closing
+),
 calendar AS (
     SELECT last_day(unnest(range(min(snapshot_date) + 1, max(snapshot_date), INTERVAL 1 MONTH)))
                AS snapshot_date

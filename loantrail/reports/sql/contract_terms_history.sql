@@ -13,7 +13,8 @@ numbered AS (
     FROM terms
 ),
 runs AS (
-    SELECT * EXCLUDE (snapshot_date), min(snapshot_date) AS valid_from, max(snapshot_date) AS valid_to
+    SELECT * EXCLUDE (snapshot_date),
+           min(snapshot_date) AS valid_from, max(snapshot_date) AS valid_to
     FROM numbered
     GROUP BY ALL
 )

@@ -11,7 +11,8 @@ sorted AS (
 ),
 deciles AS (
     SELECT feature,
-           list_distinct([ascending[ceil(k * len(ascending) / 10)::INT] FOR k IN range(1, 10)]) AS cuts
+           list_distinct([ascending[ceil(k * len(ascending) / 10)::INT] FOR k IN range(1, 10)])
+               AS cuts
     FROM sorted
 ),
 banded AS (

@@ -1,6 +1,7 @@
 WITH RECURSIVE holdings AS (
     SELECT customer_id, instr_nbr,
-           sum(if(snapshot_date = DATE '2024-02-29', coalesce(instr_oustanding_lcy_amt, 0), 0)) AS owed
+           sum(if(snapshot_date = DATE '2024-02-29', coalesce(instr_oustanding_lcy_amt, 0), 0))
+               AS owed
     FROM {active_contracts}
     WHERE snapshot_date <= DATE '2024-02-29'
     GROUP BY ALL

@@ -56,7 +56,7 @@ class SlicedTable:
         return reader.parquet(*folders).selectExpr(*self.columns)
 
     def replace(self, rows: DataFrame, slices: Iterable[Slice] = ()) -> None:
-        """Replace the slices that the rows fall in; those of ``slices`` without rows are emptied."""
+        """Replace the slices that the rows fall in, and empty the rest of ``slices``."""
         slices = set(slices)
         old_files = {name: self._any_file(name) for name in slices & self.slices()}
         writer = self._writer(rows, gather=len(slices) != 1).mode("overwrite")

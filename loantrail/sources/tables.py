@@ -31,7 +31,7 @@ def read_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_loan_columns(spark: SparkSession, data_dir: str) -> None:
-    """Fail on a missing or mistyped loan column; a declared schema would read the former as null."""
+    """Fail on a missing or mistyped loan column; a missing one would silently read as null."""
     found = dict(spark.read.parquet(table_path(data_dir, "loan_snapshots")).dtypes)
     found = {name.lower(): data_type for name, data_type in found.items()}
     faults = [

@@ -1,5 +1,7 @@
 WITH firsts AS (
-    SELECT * EXCLUDE (loaded_at), min(loaded_at)::DATE AS first_load FROM loan_snapshots GROUP BY ALL
+    SELECT * EXCLUDE (loaded_at), min(loaded_at)::DATE AS first_load
+    FROM loan_snapshots
+    GROUP BY ALL
 ),
 days AS (
     SELECT snapshot_date, loaded_at::DATE AS load_date, count(*) AS rows_loaded

@@ -31,8 +31,12 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
         "loan_corrections": _corrections(pick, loans),
         "loan_extract_lines": _extract_lines(pick),
         "borrowers": [
-            {"customer_id": c, "segment_code": pick.choice(_CODES), "region_code": pick.choice(_CODES)}
-            for c in [*CUSTOMERS[3:], 999]
+            {
+                "customer_id": customer,
+                "segment_code": pick.choice(_CODES),
+                "region_code": pick.choice(_CODES),
+            }
+            for customer in [*CUSTOMERS[3:], 999]
         ],
         "credit_reviews": [
             {
@@ -44,8 +48,8 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
             for number in range(300)
         ],
         "run_requests": [
-            {"request_id": number, "requested_at": datetime(2024, 1, 1), "root_date": _root(pick, 12)}
-            for number in pick.sample(range(-20, 100), 40)
+            {"request_id": n, "requested_at": datetime(2024, 1, 1), "root_date": _root(pick, 12)}
+            for n in pick.sample(range(-20, 100), 40)
         ],
         "run_log": [_log_entry(pick, number) for number in pick.sample(range(1000), 250)],
     }
@@ -116,7 +120,8 @@ def extract_line(row: dict) -> str:
 
 def _extract_lines(pick: random.Random) -> list[dict]:
     # Deliberately corrupted fields, made up for the tests.
-    faults = ["N/A", "1e3", "1,000", "+5", "5.", ".5", "1.234567", "٣", "9" * 25, "2024-02-30", "\t1"]
+    faults = ["N/A", "1e3", "1,000", "+5", "5.", ".5", "1.234567"]
+    faults += ["٣", "9" * 25, "2024-02-30", "\t1"]
     texts = [None, "", "   ", "|".join(LOAN_COLUMNS).upper(), " SNAPSHOT_DATE ", "snapshot_date|x"]
     for contract in range(90):
         when = pick.choice([EXTRACT_MONTH] * 9 + [LAST_MONTH])
@@ -128,8 +133,8 @@ def _extract_lines(pick: random.Random) -> list[dict]:
     pick.shuffle(texts)
     names = ["a.psv", "A.psv", "a.psv ", "in/b=c.psv", ""]
     return [
-        {"line_id": number, "file_name": pick.choice(names), "line_no": number + 1, "line_text": text}
-        for number, text in enumerate(texts)
+        {"line_id": n, "file_name": pick.choice(names), "line_no": n + 1, "line_text": text}
+        for n, text in enumerate(texts)
     ]
 
 

@@ -71,15 +71,13 @@ def arrow_table(table: str, rows: list[dict]) -> pa.Table:
     columns = INPUT_TABLES[table]
     assert all(set(row) <= set(columns) for row in rows), "unknown column"
 
-    def typed(value, data_type):
-        return Decimal(str(value)) if value is not None and "decimal" in data_type else value
-
-    return pa.table(
-        {
-            name: pa.array([typed(row.get(name), data_type) for row in rows], _ARROW_TYPES[data_type])
-            for name, data_type in columns.items()
-        }
-    )
+    def column(name, data_type):
+        values = [row.get(name) for row in rows]
+        if data_type.startswith("decimal"):
+            values = [None if value is None else Decimal(str(value)) for value in values]
+        return pa.array(values, _ARROW_TYPES[data_type])
+
+    return pa.table({name: column(name, data_type) for name, data_type in columns.items()})
 
 
 def snapshots(spark, *rows: dict) -> DataFrame:

@@ -23,7 +23,8 @@ def test_quantiles_are_values_of_nearly_the_right_rank(spark, data_dir):
         GROUP BY ALL"""
     exact = query(data_dir, listed).to_pandas().set_index(["snapshot_date", "feature"]).found
     reported = defaultdict(list)
-    for *key, percentile, n, quantile in rows_of(loantrail.approx_feature_quantiles(spark, data_dir)):
+    estimates = loantrail.approx_feature_quantiles(spark, data_dir)
+    for *key, percentile, n, quantile in rows_of(estimates):
         values, noise = exact[tuple(key)], 1e-12 * abs(quantile)
         below, up_to = (values < quantile - noise).sum(), (values <= quantile + noise).sum()
         assert n == len(values) and below < up_to

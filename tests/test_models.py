@@ -46,7 +46,7 @@ def test_the_scorecard_is_calibrated_and_beats_days_past_due(spark, large_book,
     scored = loantrail.default_scorecard(spark, large_book, store_dir=store.path)
     reviews = with_review_facts(large_book, scored)
     training, later = reviews[reviews.is_training], reviews[reviews.held_out]
-    assert training.default_probability.mean() == pytest.approx(training.defaulted.mean(), abs=0.002)
+    assert abs(training.default_probability.mean() - training.defaulted.mean()) <= 0.002
     achieved = auc(later.default_probability, later.defaulted)
     assert achieved > auc(later.d32.fillna(0), later.defaulted)
     assert model_validation(store).read().first().auc == pytest.approx(achieved)
@@ -106,11 +106,11 @@ def test_bands_are_pooled_until_large_enough_and_monotonic():
 def test_cure_outcomes_are_those_of_the_next_calendar_month(spark, odd_book):
     moves = rows_of(defined(odd_book, "bucket_moves"), "customer_id", "snapshot_date", "to_bucket")
     cured = {(customer, day): int(bucket == 0) for customer, day, bucket in moves}
-    standing = rows_of(defined(odd_book, "customer_standing"), "customer_id", "snapshot_date", "dpd")
+    standing = defined(odd_book, "customer_standing")
     result = rows_of(loantrail.cure_probability(spark, odd_book))
     assert [row[:4] for row in result] == [
         (customer, day, day < date(2023, 7, 1), cured.get((customer, day)))
-        for customer, day, dpd in standing
+        for customer, day, dpd in rows_of(standing, "customer_id", "snapshot_date", "dpd")
         if dpd > 0
     ]
     assert all(0 <= row[4] <= 1 for row in result)
@@ -133,7 +133,7 @@ def test_the_forecast_beats_repeating_the_balance(spark, medium_book):
 
 def test_forecasts_sit_beside_next_months_balance(spark, odd_book):
     months = defined(odd_book, "monthly_balance_payment")
-    balance = {(c, day): d154 for c, day, d154 in rows_of(months, "customer_id", "snapshot_date", "d154")}
+    balance = {row[:2]: row[2] for row in rows_of(months, "customer_id", "snapshot_date", "d154")}
     following = {month(n): month(n + 1) for n in range(-7, 9)}
     assert [row[:4] for row in rows_of(loantrail.balance_forecast(spark, odd_book))] == [
         (customer, day, d154, balance.get((customer, following[day])))

@@ -50,7 +50,7 @@ def test_the_limit_falls_back_to_the_amount_disbursed_and_then_the_balance(spark
 
 
 def test_a_row_with_one_overdue_figure_counts_only_in_the_separate_maxima(spark):
-    rows = [loan(contract=1, dpd=95), loan(contract=2, dpd=3, peak_dpd=12), loan(customer=2, dpd=95)]
+    rows = [loan(dpd=95), loan(contract=2, dpd=3, peak_dpd=12), loan(customer=2, dpd=95)]
     assert measured(spark, rows, "d32_d35", "d148", "d66", "d71_d74") == [
         (12, 95, 0, 1),
         (None, None, 0, 0),

@@ -47,7 +47,7 @@ def test_decile_cuts_are_the_distinct_values_at_the_decile_positions(spark):
     pick = random.Random(5)
     features = [sorted(pick.choices(range(n), k=n)) for n in (1, 2, 9, 10, 11, 20, 137)]
     features.append([0] * 95 + [1] * 5)
-    rows = [(n, float(v), values.count(v)) for n, values in enumerate(features) for v in set(values)]
+    rows = [(n, float(v), seen.count(v)) for n, seen in enumerate(features) for v in set(seen)]
     columns = {"feature_no": "int", "value": "double", "n": "int"}
     cuts = decile_cuts(small_table(spark, [*rows, (0, None, 7)], columns), "n")
     assert dict(cuts.collect()) == {

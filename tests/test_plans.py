@@ -76,7 +76,7 @@ def test_all_horizons_of_a_root_shuffle_the_stored_months_once(spark, small_book
 
 
 def test_the_top_list_is_cut_before_it_is_shuffled(spark, small_book, plan):
-    assert re.search(r"row_number\(\), 20, Partial", plan(loantrail.top_exposures(spark, small_book)))
+    assert "row_number(), 20, Partial" in plan(loantrail.top_exposures(spark, small_book))
 
 
 def test_a_hot_key_is_split_even_between_aggregations_on_it(spark, plan):

@@ -164,7 +164,8 @@ def test_rerunning_a_month_again_changes_nothing(spark, odd_book, store):
 
 
 def test_withdrawing_a_whole_month_clears_its_slice(spark, book):
-    data_dir = book(loan_snapshots=[loan(-1), loan(0)], loan_corrections=[correction(1, "D", loan(0))])
+    withdrawal = correction(1, "D", loan(0))
+    data_dir = book(loan_snapshots=[loan(-1), loan(0)], loan_corrections=[withdrawal])
     assert rows_of(loantrail.rerun_month_slice(spark, data_dir), "snapshot_date") == [(month(-1),)]
 
 
@@ -205,7 +206,12 @@ def test_unknown_change_types_are_quarantined_once(spark, book, store):
     for _ in range(2):
         merged = loantrail.merge_corrections(spark, data_dir, store.path)
     assert rows_of(merged, "correction_id") == [(0,)]
-    assert rows_of(quarantined_corrections(store).read(), "correction_id") == [(1,), (2,), (3,), (4,)]
+    quarantined = rows_of(quarantined_corrections(store).read(), "correction_id")
+    assert quarantined == [(1,), (2,), (3,), (4,)]
+
+
+# A deliberately corrupted extract line, made up for the tests.
+CUT_SHORT = "cut|short"
 
 
 def extract(file_name, *texts):
@@ -216,8 +222,7 @@ def extract(file_name, *texts):
 
 
 def test_extracts_add_up_and_loading_one_again_adds_nothing(spark, book, store):
-    # The lines "cut|short" are deliberately corrupted, made up for the test.
-    june = extract("june", extract_line(loan(4)), extract_line(loan(4)), "cut|short")
+    june = extract("june", extract_line(loan(4)), extract_line(loan(4)), CUT_SHORT)
     july = extract("july", extract_line(loan(5)), extract_line(loan(4, contract=11)), None)
     for lines in (june, july, july, june):
         loantrail.load_snapshot_extract(spark, book(loan_extract_lines=lines), store.path)
@@ -227,11 +232,11 @@ def test_extracts_add_up_and_loading_one_again_adds_nothing(spark, book, store):
         (month(4), 11),
         (month(5), 10),
     ]
-    assert rows_of(quarantined_lines(store).read()) == [(3, "june", 3, "cut|short", "field_count")]
+    assert rows_of(quarantined_lines(store).read()) == [(3, "june", 3, CUT_SHORT, "field_count")]
 
 
 def test_closing_a_month_takes_the_root_from_the_extract_alone(spark, book, store):
-    lines = [extract_line(loan(5, average=9)), extract_line(loan(4, average=999)), "cut|short"]
+    lines = [extract_line(loan(5, average=9)), extract_line(loan(4, average=999)), CUT_SHORT]
     data_dir = book(
         loan_snapshots=[loan(4, average=3), loan(5, average=555), loan(5, customer=2)],
         loan_extract_lines=extract("july", *lines),

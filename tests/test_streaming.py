@@ -1,6 +1,7 @@
 """The streaming jobs give the same tables however their input is cut, ordered or interrupted."""
 
 import random
+from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -36,7 +37,9 @@ def publish_and_lose_the_slices(self, table, rows, keys, slices):
 
 
 @pytest.mark.parametrize("name", INPUT_OF)
-def test_batches_order_and_a_stop_change_nothing(spark, odd_book, store, tmp_path, monkeypatch, name):
+def test_batches_order_and_a_stop_change_nothing(
+    spark, odd_book, store, tmp_path, monkeypatch, name
+):
     table, landing = INPUT_OF[name], tmp_path / "landing"
     rows = odd_tables()[table]
     random.Random(1).shuffle(rows)
@@ -90,4 +93,4 @@ def test_a_copy_loaded_earlier_but_read_later_moves_the_first_arrival(spark, sto
         land(tmp_path, "loan_snapshots", [copy])
         result = loantrail.stream_load_monitor(spark, str(tmp_path), store.path)
     counts = rows_of(result, "load_date", "rows_loaded", "new_rows", "completeness")
-    assert counts == [(earlier["loaded_at"].date(), 1, 1, 1.0), (row["loaded_at"].date(), 2, 0, 1.0)]
+    assert counts == [(date(2024, 2, 1), 1, 1, 1.0), (date(2024, 3, 1), 2, 0, 1.0)]

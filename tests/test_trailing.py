@@ -68,7 +68,8 @@ def test_the_longest_gap_is_right_for_every_pattern_in_every_calendar_position(s
         for length in lengths
     )
     columns = {"customer_id": "bigint", "snapshot_date": "date", "d149": "double"}
-    assert rows_of(rolling_measures(small_table(spark, rows, columns), lengths, ["d103"])) == expected
+    monthly = small_table(spark, rows, columns)
+    assert rows_of(rolling_measures(monthly, lengths, ["d103"])) == expected
 
 
 def test_the_plans_for_some_roots_and_for_all_roots_agree(spark, odd_book):
