@@ -114,6 +114,11 @@ def published_names(horizon: int) -> tuple[str, ...]:
     return tuple(measure.names[HORIZONS.index(horizon)] for measure in HORIZON_MEASURES)
 
 
+# The 12-month features, on which most models and reports work.
+YEAR = 12
+YEAR_NAMES = published_names(YEAR)
+
+
 class Feature(NamedTuple):
     period_window: int
     data_type: str

@@ -7,11 +7,10 @@ from datetime import date
 import numpy as np
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from loantrail.catalogue import STACKED_NAMES
+from loantrail.catalogue import STACKED_NAMES, YEAR, YEAR_NAMES
 from loantrail.operators.frames import extend
 from loantrail.operators.moments import SMALLEST_RANGE, pairwise_moments
 from loantrail.periods import DEFAULT_ROOT, Span, as_root
-from loantrail.plans.serving import YEAR, YEAR_NAMES
 from loantrail.plans.steps import FeatureSteps
 from loantrail.sources.tables import small_table
 

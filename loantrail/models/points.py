@@ -123,7 +123,8 @@ def points_scorecard(
     the best band. Scores are null if no feature tells defaults from the rest.
     """
     store = FeatureStore(spark, store_dir)
-    reviews = with_training_mark(reviews_with_features(spark, data_dir, HORIZONS), trained_before)
+    reviews = reviews_with_features(spark, data_dir, store_dir, HORIZONS)
+    reviews = with_training_mark(reviews, trained_before)
     features = (f"{comparable(name)} AS {name}" for name in FEATURES)
     reviews = checkpoint(reviews.selectExpr("review_id", "is_training", "defaulted", *features))
 

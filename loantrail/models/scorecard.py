@@ -7,12 +7,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loantrail.catalogue import YEAR_NAMES
 from loantrail.functions.arithmetic import signed_log
 from loantrail.functions.months import date_literal
 from loantrail.models.logistic import LogisticModel
 from loantrail.operators.evidence import LABELLED, count_labels, discrimination
 from loantrail.operators.frames import extend, melt
-from loantrail.plans.serving import YEAR_NAMES, reviews_with_features
+from loantrail.plans.serving import reviews_with_features
 from loantrail.sources.scratch import checkpoint
 from loantrail.sources.slices import SlicedTable
 from loantrail.sources.store import FeatureStore
@@ -58,7 +59,7 @@ def default_scorecard(
     later reviews goes to ``model_validation``.
     """
     store = FeatureStore(spark, store_dir)
-    reviews = with_training_mark(reviews_with_features(spark, data_dir), trained_before)
+    reviews = with_training_mark(reviews_with_features(spark, data_dir, store_dir), trained_before)
     features = (f"double({name}) AS {name}" for name in YEAR_NAMES)
     reviews = checkpoint(reviews.selectExpr("review_id", "is_training", "defaulted", *features))
 

@@ -10,11 +10,10 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loantrail.catalogue import STACKED_NAMES
+from loantrail.catalogue import STACKED_NAMES, YEAR, YEAR_NAMES
 from loantrail.functions.months import date_literal
 from loantrail.operators.frames import aggregate, extend
 from loantrail.periods import DEFAULT_ROOT, Span, as_root
-from loantrail.plans.serving import YEAR, YEAR_NAMES
 from loantrail.plans.steps import FeatureSteps
 from loantrail.sources.scratch import checkpoint
 from loantrail.sources.slices import SlicedTable

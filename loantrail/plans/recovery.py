@@ -33,7 +33,7 @@ _REFUSAL = f"""
 
 def refused_requests(store: FeatureStore) -> SlicedTable:
     columns = {**INPUT_TABLES["run_requests"], "reason": "string"}
-    return store.table("refused_requests", columns, "reason")
+    return store.table("refused_requests", columns, "reason", gather=False)
 
 
 def run_requested_months(

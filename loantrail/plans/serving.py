@@ -7,11 +7,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loantrail.catalogue import FEATURES, HORIZONS, published_names
+from loantrail.catalogue import FEATURES, HORIZONS, YEAR, YEAR_NAMES
 from loantrail.operators.contracts import CUSTOMER_MONTH
 from loantrail.operators.frames import feature_name, melt
 from loantrail.operators.history import history_lengths
-from loantrail.operators.monthly import monthly_measures
 from loantrail.operators.point_in_time import join_as_of
 from loantrail.operators.trailing import rolling_vectors
 from loantrail.periods import DEFAULT_ROOT, as_root
@@ -20,9 +19,6 @@ from loantrail.plans.steps import FeatureSteps
 from loantrail.sources.store import MONTH_KEY
 from loantrail.sources.tables import read_table
 
-YEAR = 12
-YEAR_NAMES = published_names(YEAR)
-
 _LONG_COLUMNS = {
     **MONTH_KEY,
     "feature": "string",
@@ -31,19 +27,17 @@ _LONG_COLUMNS = {
 }
 
 
-def all_vectors(
-    spark: SparkSession, data_dir: str, horizons: Sequence[int] = HORIZONS
-) -> DataFrame:
-    """One row per active customer-month, with the monthly and the horizons' features."""
-    return rolling_vectors(monthly_measures(active_contracts(spark, data_dir)), horizons)
-
-
 def reviews_with_features(
-    spark: SparkSession, data_dir: str, horizons: Sequence[int] = (YEAR,), how: str = "inner"
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None,
+    horizons: Sequence[int] = (YEAR,),
+    how: str = "inner",
 ) -> DataFrame:
     """Credit reviews with the features known before them; ``left`` keeps those without any."""
     reviews = read_table(spark, data_dir, "credit_reviews")
-    return join_as_of(reviews, "review_date", all_vectors(spark, data_dir, horizons), how)
+    monthly = FeatureSteps.open(spark, data_dir, store_dir).whole_history()
+    return join_as_of(reviews, "review_date", rolling_vectors(monthly, horizons), how)
 
 
 def customer_feature_vector(
@@ -70,9 +64,11 @@ def feature_long_table(
     return table.read([root])
 
 
-def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def point_in_time_features(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """Every credit review with the 12-month features of the last active month-end before it."""
-    return reviews_with_features(spark, data_dir, how="left").selectExpr(
+    return reviews_with_features(spark, data_dir, store_dir, how="left").selectExpr(
         "review_id", "customer_id", "review_date", "snapshot_date", *YEAR_NAMES
     )
 

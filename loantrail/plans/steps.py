@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -38,9 +38,13 @@ def spans_at(root: date, lengths: Iterable[int] = HORIZONS) -> list[Span]:
     return [Span(root, length) for length in lengths]
 
 
+def months_within(spans: Iterable[Span]) -> set[date]:
+    return {month for root, length in spans for month in months_ending(root, length)}
+
+
 def months_behind(spans: Iterable[Span]) -> set[date]:
     """The months that the spans' measures depend on: their own and the one before."""
-    return {month for root, length in spans for month in months_ending(root, length + 1)}
+    return shift_months(months_within(spans), [-1, 0])
 
 
 @dataclass(frozen=True)
@@ -63,16 +67,7 @@ class FeatureSteps:
         A previous month that was never stored is measured too, so order of runs does not matter.
         """
         months = set(months)
-        before = shift_months(months, [-1]) - months
-        stored = before & self.store.monthly.slices()
-        active = active_rows(self.snapshots.where(dated(months | (before - stored))))
-        rows = monthly_measures(active, SINGLE_MONTH_NAMES, self.rules)
-        if stored:
-            bases = [*CUSTOMER_MONTH, *MONTH_ON_MONTH.values()]
-            earlier = self.store.monthly.read(stored).selectExpr(*bases)
-            rows = rows.unionByName(earlier, allowMissingColumns=True)
-        compared = with_month_on_month(rows, rules=self.rules).where(dated(months))
-        return compared.selectExpr(*CUSTOMER_MONTH, *MONTHLY_NAMES)
+        return self._derive(months).where(dated(months))
 
     def replace_months(self, months: Iterable[date]) -> None:
         """Run the monthly step for these months, in one pass, whatever was stored for them."""
@@ -84,21 +79,32 @@ class FeatureSteps:
         self.replace_months(set(months) - self.store.monthly.slices())
 
     def history(self, months: Iterable[date]) -> DataFrame:
-        """Monthly rows as stored; months never stored are derived without being written."""
-        months = set(months)
-        stored = self.store.monthly.read(months)
-        missing = months - self.store.monthly.slices()
-        return stored.unionByName(self.derive_months(missing)) if missing else stored
+        """Monthly rows as stored; months never stored are derived without being written.
 
-    def measure(self, spans: Iterable[Span], measures: Iterable[str] = STACKED_NAMES) -> DataFrame:
+        The month before each is included as a base for growth, possibly without its own ratios.
+        """
+        months, stored = set(months), self.store.monthly.slices()
+        needed = shift_months(months, [-1, 0])
+        rows = self.store.monthly.read(needed)
+        if needed <= stored:
+            return rows
+        return rows.unionByName(self._derive(months - stored, uncompared=needed - stored))
+
+    def whole_history(self, measures: Sequence[str] = MONTHLY_NAMES) -> DataFrame:
+        """Some measures of all months, as stored or else as derived."""
+        active, stored = active_rows(self.snapshots), self.store.monthly.slices()
+        if not stored:
+            return monthly_measures(active, measures, self.rules)
+        return self.history(stored | months_in(active)).selectExpr(*CUSTOMER_MONTH, *measures)
+
+    def measure(self, spans: Iterable[Span], measures: Sequence[str] = STACKED_NAMES) -> DataFrame:
         """The trailing measures of the spans, stacked."""
         spans = list(spans)
-        monthly = self.history(months_behind(spans))
-        return trailing_measures(monthly, spans, list(measures), self.rules)
+        return trailing_measures(self.history(months_within(spans)), spans, measures, self.rules)
 
     def vectors(self, root: date) -> DataFrame:
         """All features side by side for the customers active at the root."""
-        return vectors_at(self.history(months_behind(spans_at(root))), root, self.rules)
+        return vectors_at(self.history(months_within(spans_at(root))), root, self.rules)
 
     def publish(self, spans: Iterable[Span]) -> None:
         """Replace the spans' slices of the horizon tables, from one pass over the monthly rows."""
@@ -137,6 +143,20 @@ class FeatureSteps:
         months = self.store.monthly.slices()
         self._roll_horizons({t: months - self.store.horizon(t).slices() for t in HORIZONS})
 
+    def _derive(self, months: set[date], uncompared: Iterable[date] = ()) -> DataFrame:
+        """Measure the months, the unstored months before them and the ``uncompared`` ones."""
+        before = shift_months(months, [-1]) - months
+        stored = before & self.store.monthly.slices()
+        measured = dated(months.union(before - stored, uncompared))
+        active = active_rows(self.snapshots.where(measured))
+        rows = monthly_measures(active, SINGLE_MONTH_NAMES, self.rules)
+        if stored:
+            bases = [*CUSTOMER_MONTH, *MONTH_ON_MONTH.values()]
+            earlier = self.store.monthly.read(stored).selectExpr(*bases)
+            rows = rows.unionByName(earlier, allowMissingColumns=True)
+        compared = with_month_on_month(rows, rules=self.rules).where(measured)
+        return compared.selectExpr(*CUSTOMER_MONTH, *MONTHLY_NAMES)
+
     def _roll_horizons(self, roots: Mapping[int, set[date]]) -> None:
         """Replace many slices per horizon.
 

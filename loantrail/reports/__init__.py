@@ -1 +1,4 @@
-"""Reports on the loan book, on the quality of its data and on the features built from it."""
+"""Reports on the loan book, on the quality of its data and on the features built from it.
+
+Those on the features take a ``store_dir``. They use the months stored there and derive the rest.
+"""

@@ -10,8 +10,9 @@ from loantrail.functions.risk import ROW_IN_DEFAULT
 from loantrail.operators.borrowers import with_segment_and_region
 from loantrail.operators.contracts import CUSTOMER_MONTH, customer_standing, latest_month
 from loantrail.operators.frames import aggregate, extend
-from loantrail.operators.monthly import OVERDUE_FLAGS, monthly_measures
+from loantrail.operators.monthly import OVERDUE_FLAGS
 from loantrail.plans.families import active_contracts
+from loantrail.plans.steps import FeatureSteps
 from loantrail.sources.tables import read_table
 
 WARNING_FLAGS = (*OVERDUE_FLAGS, "d91_d94", "d95_d98", "d140_d143", "d144_d147")
@@ -40,9 +41,9 @@ def delinquency_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return ended.drop("spell", "cured", "last_month")
 
 
-def flag_onsets(spark: SparkSession, data_dir: str) -> DataFrame:
+def flag_onsets(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Early warnings: every month in which a flag is on that was off in the month before."""
-    monthly = monthly_measures(active_contracts(spark, data_dir), WARNING_FLAGS)
+    monthly = FeatureSteps.open(spark, data_dir, store_dir).whole_history(WARNING_FLAGS)
     earlier = f"OVER ({timeline()} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     recalled = extend(
         monthly,

@@ -6,15 +6,15 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loantrail.catalogue import FEATURES, HORIZONS
+from loantrail.catalogue import FEATURES, HORIZONS, YEAR, YEAR_NAMES
 from loantrail.functions.months import date_literal, month_end_after
 from loantrail.functions.risk import ROW_DAYS, SERIOUS_DAYS
 from loantrail.operators.banding import comparable_values, decile_cuts, with_band
 from loantrail.operators.frames import aggregate, each_of, extend, feature_name, melt
-from loantrail.operators.monthly import monthly_measures
+from loantrail.operators.trailing import rolling_vectors
 from loantrail.periods import as_root
 from loantrail.plans.families import active_contracts
-from loantrail.plans.serving import YEAR, YEAR_NAMES, all_vectors
+from loantrail.plans.steps import FeatureSteps
 from loantrail.sources.scratch import checkpoint
 
 DEFAULT_BASE_MONTH = date(2022, 7, 31)
@@ -29,10 +29,11 @@ QUANTILE_ACCURACY = 2000
 SKETCH_BITS = 14
 
 
-def feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_profile(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Nulls, range, mean and spread of all 164 features in every month."""
+    monthly = FeatureSteps.open(spark, data_dir, store_dir).whole_history()
     profile = aggregate(
-        melt(all_vectors(spark, data_dir), ["snapshot_date"], FEATURES),
+        melt(rolling_vectors(monthly), ["snapshot_date"], FEATURES),
         ["snapshot_date", "feature_no"],
         customers="count(*)",
         null_values="count(*) - count(value)",
@@ -47,11 +48,15 @@ def feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_stability(
-    spark: SparkSession, data_dir: str, base_month: date = DEFAULT_BASE_MONTH
+    spark: SparkSession,
+    data_dir: str,
+    base_month: date = DEFAULT_BASE_MONTH,
+    store_dir: str | None = None,
 ) -> DataFrame:
     """Population stability index of each 12-month feature, every month against a base month."""
     base_day = date_literal(as_root(base_month))
-    vectors = all_vectors(spark, data_dir, [YEAR]).where(f"snapshot_date >= {base_day}")
+    monthly = FeatureSteps.open(spark, data_dir, store_dir).whole_history()
+    vectors = rolling_vectors(monthly, [YEAR]).where(f"snapshot_date >= {base_day}")
     values = comparable_values(
         checkpoint(vectors.selectExpr("snapshot_date", *YEAR_NAMES)), ["snapshot_date"], YEAR_NAMES
     )
@@ -80,9 +85,11 @@ def feature_stability(
     )
 
 
-def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_feature_quantiles(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """Approximate percentiles of the main monthly measures in every month, for caps."""
-    monthly = monthly_measures(active_contracts(spark, data_dir), CAPPED_MEASURES)
+    monthly = FeatureSteps.open(spark, data_dir, store_dir).whole_history(CAPPED_MEASURES)
     percentiles = ", ".join(map(str, PERCENTILES))
     fractions = ", ".join(f"{percentile / 100}D" for percentile in PERCENTILES)
     sketched = aggregate(

@@ -8,10 +8,9 @@ from loantrail.functions.arithmetic import money
 from loantrail.operators.borrowers import with_segment_and_region
 from loantrail.operators.contracts import CUSTOMER_MONTH
 from loantrail.operators.frames import aggregate
-from loantrail.operators.monthly import monthly_measures
 from loantrail.operators.ranking import running_totals
 from loantrail.operators.skew import looked_up
-from loantrail.plans.families import active_contracts
+from loantrail.plans.steps import FeatureSteps
 from loantrail.sources.scratch import checkpoint
 from loantrail.sources.tables import read_table
 
@@ -19,9 +18,11 @@ _RANKED = {"balance_rank": "d154", "payment_rank": "d123_d126", "dpd_rank": "d14
 _PEERS = ("snapshot_date", "segment")
 
 
-def peer_percentile_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+def peer_percentile_ranks(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """Each customer-month's exact percent rank in its segment by balance, payment and arrears."""
-    monthly = monthly_measures(active_contracts(spark, data_dir), list(_RANKED.values()))
+    monthly = FeatureSteps.open(spark, data_dir, store_dir).whole_history(list(_RANKED.values()))
     customers = checkpoint(
         with_segment_and_region(monthly, read_table(spark, data_dir, "borrowers")).selectExpr(
             *CUSTOMER_MONTH, "segment", *(f"{money(m)} AS {m}" for m in _RANKED.values())

@@ -6,17 +6,19 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loantrail.catalogue import FEATURES
+from loantrail.catalogue import FEATURES, YEAR_NAMES
 from loantrail.operators.evidence import LABELLED, band_evidence, discrimination, label_counts
 from loantrail.operators.frames import feature_name
 from loantrail.operators.moments import SMALLEST_RANGE, pairwise_moments
 from loantrail.periods import DEFAULT_ROOT
-from loantrail.plans.serving import YEAR_NAMES, customer_feature_vector, reviews_with_features
+from loantrail.plans.serving import customer_feature_vector, reviews_with_features
 
 
-def default_rate_by_band(spark: SparkSession, data_dir: str) -> DataFrame:
+def default_rate_by_band(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """For each 12-month feature, default rate and weight of evidence by decile band."""
-    return band_evidence(_year_counts(spark, data_dir)).selectExpr(
+    return band_evidence(_year_counts(spark, data_dir, store_dir)).selectExpr(
         f"{feature_name(YEAR_NAMES)} AS feature",
         "band",
         "reviews",
@@ -27,10 +29,12 @@ def default_rate_by_band(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def feature_discrimination(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_discrimination(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """How well each 12-month feature alone separates defaults: area under the ROC curve and KS."""
     features = spark.range(len(YEAR_NAMES), numPartitions=1).selectExpr("int(id) AS feature_no")
-    measured = discrimination(_year_counts(spark, data_dir))
+    measured = discrimination(_year_counts(spark, data_dir, store_dir))
     return features.join(measured, "feature_no", "left").selectExpr(
         f"{feature_name(YEAR_NAMES)} AS feature",
         "coalesce(reviews, 0) AS reviews",
@@ -40,11 +44,13 @@ def feature_discrimination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def feature_correlation(spark: SparkSession, data_dir: str, root: date = DEFAULT_ROOT) -> DataFrame:
+def feature_correlation(
+    spark: SparkSession, data_dir: str, root: date = DEFAULT_ROOT, store_dir: str | None = None
+) -> DataFrame:
     """Pearson correlation of every two horizon features, over the customers that have both."""
     names = [name for name, feature in FEATURES.items() if feature.period_window > 1]
     names.sort(key=lambda name: int(name.removeprefix("d")))
-    moments = pairwise_moments(customer_feature_vector(spark, data_dir, root), names)
+    moments = pairwise_moments(customer_feature_vector(spark, data_dir, root, store_dir), names)
     # The cells of the correlation matrix; their number depends on the catalogue, not on the data.
     cells = spark.range(len(names) - 1, numPartitions=1).selectExpr(
         "int(id) AS a", f"explode(sequence(int(id) + 1, {len(names) - 1})) AS b"
@@ -58,5 +64,6 @@ def feature_correlation(spark: SparkSession, data_dir: str, root: date = DEFAULT
     )
 
 
-def _year_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return label_counts(reviews_with_features(spark, data_dir).where(LABELLED), YEAR_NAMES)
+def _year_counts(spark: SparkSession, data_dir: str, store_dir: str | None) -> DataFrame:
+    reviews = reviews_with_features(spark, data_dir, store_dir)
+    return label_counts(reviews.where(LABELLED), YEAR_NAMES)

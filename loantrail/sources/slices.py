@@ -24,12 +24,16 @@ class SlicedTable:
     Replacing uses Spark's dynamic partition overwrite: tasks write to a staging folder and whole
     slices are moved in only after every task has succeeded. A run that fails or loses executors
     therefore leaves no half-written slice, and running it again doubles nothing.
+
+    Rows that come out of a shuffle are gathered by slice before they are written. A table that
+    takes rows straight from landed files, which each hold few slices, does without ``gather``.
     """
 
     spark: SparkSession
     path: str
     columns: Columns
     slice_by: tuple[str, ...] = ("snapshot_date",)
+    gather: bool = True
 
     def slices(self) -> set[Slice]:
         """The slices that have been written, from folder names alone."""
@@ -58,17 +62,11 @@ class SlicedTable:
     def replace(self, rows: DataFrame, slices: Iterable[Slice] = ()) -> None:
         """Replace the slices that the rows fall in, and empty the rest of ``slices``."""
         slices = set(slices)
-        old_files = {name: self._any_file(name) for name in slices & self.slices()}
-        writer = self._writer(rows, gather=len(slices) != 1).mode("overwrite")
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path)
-        for name, old_file in old_files.items():
-            # File names are unique per write, so a surviving file marks a slice that got no rows.
-            if old_file and files.exists(self.spark, old_file):
-                no_rows = self._no_rows().drop(*self.slice_by)
-                no_rows.write.mode("overwrite").parquet(self._folder(name))
+        self._overwrite(self._writer(rows, one_slice=len(slices) == 1), slices & self.slices())
 
     def replace_all(self, rows: DataFrame) -> None:
-        self.replace(rows, self.slices())
+        """Make the rows the table's whole content."""
+        self._overwrite(self._writer(rows), self.slices())
 
     def upsert(self, rows: DataFrame, keys: DataFrame, slices: Iterable[Slice]) -> None:
         """Within the slices, put ``rows`` in place of the stored rows that match ``keys``.
@@ -83,11 +81,20 @@ class SlicedTable:
         """Append the rows whose key is not stored yet, so that a repeated load adds nothing."""
         if self.slices():
             rows = rows.join(self.read().selectExpr(*key), list(key), "left_anti")
-        self._writer(rows, gather=True).mode("append").parquet(self.path)
+        self._writer(rows).mode("append").parquet(self.path)
+
+    def _overwrite(self, writer: DataFrameWriter, outgoing: set[Slice]) -> None:
+        old_files = {name: self._any_file(name) for name in outgoing}
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        for name, old_file in old_files.items():
+            # File names are unique per write, so a surviving file marks a slice that got no rows.
+            if old_file and files.exists(self.spark, old_file):
+                no_rows = self._no_rows().drop(*self.slice_by)
+                no_rows.write.mode("overwrite").parquet(self._folder(name))
 
-    def _writer(self, rows: DataFrame, gather: bool) -> DataFrameWriter:
+    def _writer(self, rows: DataFrame, one_slice: bool = False) -> DataFrameWriter:
         typed = rows.selectExpr(*(f"CAST({n} AS {t}) AS {n}" for n, t in self.columns.items()))
-        if gather:
+        if self.gather and not one_slice:
             # Without this every task writes a small file to every slice. Unlike a repartition,
             # a rebalance splits a large slice over as many tasks as its size calls for.
             typed = typed.hint("rebalance", *self.slice_by)

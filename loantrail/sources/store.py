@@ -26,10 +26,12 @@ class FeatureStore:
         self.spark = spark
         self.path = str(path).rstrip("/") if path else new_folder(spark)
 
-    def table(self, name: str, columns: Columns, *slice_by: str) -> SlicedTable:
+    def table(
+        self, name: str, columns: Columns, *slice_by: str, gather: bool = True
+    ) -> SlicedTable:
         """A table in the store, sliced by snapshot date unless other columns are named."""
         path = f"{self.path}/{name}"
-        return SlicedTable(self.spark, path, columns, slice_by or ("snapshot_date",))
+        return SlicedTable(self.spark, path, columns, slice_by or ("snapshot_date",), gather)
 
     @property
     def monthly(self) -> SlicedTable:

@@ -21,13 +21,17 @@ def table_path(data_dir: str, table: str) -> str:
     return f"{data_dir}/{table}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return spark.read.schema(ddl(INPUT_TABLES[table])).parquet(table_path(data_dir, table))
+def read_table(
+    spark: SparkSession, data_dir: str, table: str, columns: Columns | None = None
+) -> DataFrame:
+    """A table under its declared schema, in that column order even if it is partitioned."""
+    columns = columns or INPUT_TABLES[table]
+    return spark.read.schema(ddl(columns)).parquet(table_path(data_dir, table)).selectExpr(*columns)
 
 
 def read_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loan columns of the staged snapshots, which are all that the features depend on."""
-    return spark.read.schema(ddl(LOAN_COLUMNS)).parquet(table_path(data_dir, "loan_snapshots"))
+    return read_table(spark, data_dir, "loan_snapshots", LOAN_COLUMNS)
 
 
 def check_loan_columns(spark: SparkSession, data_dir: str) -> None:

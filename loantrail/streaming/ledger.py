@@ -29,7 +29,7 @@ BUCKETS = 8
 
 def batch_table(store: FeatureStore, name: str, columns: Columns, *slice_by: str) -> SlicedTable:
     """A table to which each micro-batch adds slices of its own."""
-    return store.table(name, {**columns, "batch_id": "bigint"}, "batch_id", *slice_by)
+    return store.table(name, {**columns, "batch_id": "bigint"}, "batch_id", *slice_by, gather=False)
 
 
 def bucketed_table(store: FeatureStore, name: str, columns: Columns) -> SlicedTable:

@@ -5,9 +5,8 @@ from collections import defaultdict
 import pytest
 
 import loantrail
-from loantrail.definitions import plain_sql
 from loantrail.reports.monitoring import CAPPED_MEASURES, PERCENTILES
-from tests.support import query, rows_of
+from tests.support import defined, rows_of
 
 
 @pytest.fixture(params=["odd_book", "large_book"])
@@ -16,12 +15,9 @@ def data_dir(request):
 
 
 def test_quantiles_are_values_of_nearly_the_right_rank(spark, data_dir):
-    listed = f"""
-        SELECT snapshot_date, feature, list(feature_value) AS found
-        FROM ({plain_sql("monthly_values")})
-        WHERE feature IN {CAPPED_MEASURES} AND feature_value IS NOT NULL
-        GROUP BY ALL"""
-    exact = query(data_dir, listed).to_pandas().set_index(["snapshot_date", "feature"]).found
+    values = defined(data_dir, "monthly_values").to_pandas().dropna()
+    features = values[values.feature.isin(CAPPED_MEASURES)].groupby(["snapshot_date", "feature"])
+    exact = {key: found.to_numpy() for key, found in features.feature_value}
     reported = defaultdict(list)
     estimates = loantrail.approx_feature_quantiles(spark, data_dir)
     for *key, percentile, n, quantile in rows_of(estimates):
@@ -31,22 +27,14 @@ def test_quantiles_are_values_of_nearly_the_right_rank(spark, data_dir):
         assert below <= (percentile / 100 + 0.002) * n + 1
         assert up_to >= (percentile / 100 - 0.002) * n - 1
         reported[tuple(key)].append(quantile)
-    assert set(reported) == set(exact.index)
+    assert set(reported) == set(exact)
     assert all(len(q) == len(PERCENTILES) and q == sorted(q) for q in reported.values())
 
 
 def test_distinct_counts_are_within_five_percent(spark, data_dir):
-    exact = f"""
-        WITH active AS ({plain_sql("rows_with_days")}),
-        roots AS (SELECT DISTINCT snapshot_date AS root, unnest([1, 3, 6, 9, 12]) AS t FROM active),
-        months AS (SELECT root, t, last_day(root - to_months(unnest(range(t)))) AS day FROM roots)
-        SELECT root, t, count(*) AS n, count(DISTINCT customer_id) AS customers,
-               count(DISTINCT customer_id) FILTER (days > 30) AS overdue,
-               count(DISTINCT instr_nbr) AS contracts
-        FROM months JOIN active ON snapshot_date = day
-        GROUP BY ALL"""
+    exact = rows_of(defined(data_dir, "exact_window_customers"))
     estimates = rows_of(loantrail.approx_window_customers(spark, data_dir))
-    for estimated, true in zip(estimates, rows_of(query(data_dir, exact)), strict=True):
+    for estimated, true in zip(estimates, exact, strict=True):
         assert estimated[:3] == true[:3]
         for estimate, count in zip(estimated[3:], true[3:]):
             assert abs(estimate - count) <= (max(0.05 * count, 2) if count else 0)

@@ -7,11 +7,11 @@ import pandas as pd
 import pytest
 
 import loantrail
+from loantrail.catalogue import YEAR_NAMES
 from loantrail.models.logistic import LogisticModel
 from loantrail.models.points import Band, monotone_bands, points_card
 from loantrail.models.scorecard import model_validation
 from loantrail.models.segments import BEHAVIOUR, assign_groups, segment_profiles
-from loantrail.plans.serving import YEAR_NAMES
 from loantrail.sources.tables import small_table
 from tests.odd_book import odd_tables
 from tests.support import assert_same, defined, loan, month, query, rows_of, settings

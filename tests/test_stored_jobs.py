@@ -65,6 +65,20 @@ def test_earlier_months_come_from_the_store_and_stay_untouched(spark, book, stor
     assert stored < files_in(store.path)
 
 
+@pytest.mark.parametrize("name", ["features_12m", "time_window", "point_in_time_features"])
+def test_stored_and_derived_months_fit_together(spark, odd_book, store, name):
+    FeatureSteps.open(spark, odd_book, store.path).fill_months(map(month, [-13, -11, -4, -3, 0]))
+    result = getattr(loantrail, name)(spark, odd_book, store_dir=store.path)
+    assert_same(result, defined(odd_book, name))
+
+
+def test_reports_take_stored_months_as_they_are(spark, book, store):
+    loantrail.monthly_features(spark, book(loan_snapshots=[loan(0, average=7)]), ROOT, store.path)
+    since = book(loan_snapshots=[loan(0, average=999), loan(1, average=8)])
+    medians = loantrail.approx_feature_quantiles(spark, since, store.path).where("percentile = 50")
+    assert rows_of(medians, "snapshot_date", "quantile_value") == [(ROOT, 7.0), (month(1), 8.0)]
+
+
 def test_a_month_that_has_become_empty_is_cleared_everywhere(spark, book, store):
     loantrail.backfill_all_roots(spark, book(loan_snapshots=[loan(-1), loan(0)]), store.path)
     loantrail.main_all_horizons(spark, book(loan_snapshots=[loan(-1)]), ROOT, store.path)
