@@ -24,7 +24,10 @@ from loantrail.sources.tables import read_table
 ORDINARY_SPREAD = {"d154": 0.25, "d123_d126": 1.0, "d127": 0.08, "d148": 0.75, "ltv_ratio": 0.05}
 HISTORY_MONTHS = 12
 FEWEST_HISTORY_MONTHS = 3
+
+# A customer is put forward for manual review from this score, within this top percent of the book.
 UNUSUAL_SCORE = 3.0
+UNUSUAL_PERCENT = 2
 
 # The interquartile range of a normal distribution, in standard deviations.
 _NORMAL_QUARTILE_RANGE = 1.349
@@ -55,12 +58,13 @@ def unusual_behaviour(spark: SparkSession, data_dir: str, root: date = DEFAULT_R
     )
     ordered = extend(customers, descending="-coalesce(worst.score, 0)", n="1")
     ranked = running_totals(ordered, ["snapshot_date"], ["descending", "customer_id"], ["n"])
+    at_the_top = f"100 * n_below < {UNUSUAL_PERCENT} * n_total"
     return ranked.selectExpr(
         *CUSTOMER_MONTH,
         "segment",
         "n_below + 1 AS rank_no",
         "abs(descending) AS score",
-        f"abs(descending) >= {UNUSUAL_SCORE} AS is_unusual",
+        f"abs(descending) >= {UNUSUAL_SCORE} AND {at_the_top} AS is_unusual",
         *(f"worst.{name}" for name in _EVIDENCE),
     )
 

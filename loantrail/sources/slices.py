@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from loantrail.sources import files
 from loantrail.sources.schemas import Columns, ddl
+from loantrail.sources.tables import append
 
 # A slice is named by its value of the slice column, or by a tuple if there are several columns.
 Slice = date | int | str | tuple
@@ -81,7 +82,7 @@ class SlicedTable:
         """Append the rows whose key is not stored yet, so that a repeated load adds nothing."""
         if self.slices():
             rows = rows.join(self.read().selectExpr(*key), list(key), "left_anti")
-        self._writer(rows).mode("append").parquet(self.path)
+        append(self._writer(rows), self.path)
 
     def _overwrite(self, writer: DataFrameWriter, outgoing: set[Slice]) -> None:
         old_files = {name: self._any_file(name) for name in outgoing}

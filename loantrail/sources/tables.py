@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import random
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -61,6 +62,15 @@ def stream_table(
     return reader.parquet(path)
 
 
+def append(writer: DataFrameWriter, path: str) -> None:
+    """Append Parquet files under an attempt number of their own.
+
+    Under the usual shared number, the commit would also take in what a killed append left behind.
+    """
+    attempt = random.randrange(1, 2**31)
+    writer.mode("append").option("mapreduce.job.application.attempt.id", attempt).parquet(path)
+
+
 def small_table(spark: SparkSession, rows: Sequence[Sequence], columns: Columns) -> DataFrame:
     """A few rows, such as log entries or model weights, as a table that needs no Python worker."""
     schema = StructType.fromDDL(ddl(columns))
