@@ -20,6 +20,7 @@ from loantrail.functions.months import month_before
 from loantrail.functions.risk import is_bad_debt, overdue_bucket
 from loantrail.operators.contracts import CUSTOMER_MONTH, customer_totals
 from loantrail.operators.frames import extend
+from loantrail.operators.skew import matching, not_matching
 
 # Flags for having reached overdue bucket 1 to 5, and for being in exactly bucket 1 to 4.
 OVERDUE_FLAGS = ("d43_d46", "d63", "d64", "d65", "d66")
@@ -84,6 +85,18 @@ def monthly_measures(
     return with_month_on_month(months, compared, rules).selectExpr(*CUSTOMER_MONTH, *measures)
 
 
+def remeasured(
+    monthly: DataFrame, active: DataFrame, outdated: DataFrame, rules: Rules = PUBLISHED
+) -> DataFrame:
+    """Monthly rows with the outdated customer-months measured anew from the active rows.
+
+    All ratios to the month before are taken afresh, within the rows at hand.
+    """
+    kept = not_matching(monthly, outdated).drop(*MONTH_ON_MONTH)
+    measured = monthly_measures(matching(active, outdated), SINGLE_MONTH_NAMES, rules)
+    return with_month_on_month(kept.unionByName(measured), rules=rules)
+
+
 def with_month_on_month(
     months: DataFrame, measures: Sequence[str] = tuple(MONTH_ON_MONTH), rules: Rules = PUBLISHED
 ) -> DataFrame:

@@ -112,7 +112,7 @@ def resume_interrupted_runs(
     spans = sorted(Span(root, horizon_of[step]) for step, root in unfinished if step in horizon_of)
 
     with log.running((MONTHLY_STEP, root) for root in months):
-        steps.replace_months((months_behind(spans) - steps.store.monthly.slices()).union(months))
+        steps.replace_months(steps.unstored(months_behind(spans)).union(months))
     if spans:
         with log.running((horizon_step(length), root) for root, length in spans):
             steps.publish(spans)

@@ -74,9 +74,12 @@ class FeatureSteps:
         if months := set(months):
             self.store.monthly.replace(self.derive_months(months), months)
 
+    def unstored(self, months: Iterable[date]) -> set[date]:
+        return set(months) - self.store.monthly.slices()
+
     def fill_months(self, months: Iterable[date]) -> None:
         """Run the monthly step for those of the months that were never stored."""
-        self.replace_months(set(months) - self.store.monthly.slices())
+        self.replace_months(self.unstored(months))
 
     def history(self, months: Iterable[date]) -> DataFrame:
         """Monthly rows as stored; months never stored are derived without being written.

@@ -15,6 +15,9 @@ from loantrail.sources.tables import append
 # A slice is named by its value of the slice column, or by a tuple if there are several columns.
 Slice = date | int | str | tuple
 
+# Up to this many slices, a file per task and slice costs less than another shuffle.
+_FEW_SLICES = 3
+
 _FROM_FOLDER_NAME = {"date": date.fromisoformat, "int": int, "bigint": int, "string": str}
 
 
@@ -63,7 +66,8 @@ class SlicedTable:
     def replace(self, rows: DataFrame, slices: Iterable[Slice] = ()) -> None:
         """Replace the slices that the rows fall in, and empty the rest of ``slices``."""
         slices = set(slices)
-        self._overwrite(self._writer(rows, one_slice=len(slices) == 1), slices & self.slices())
+        writer = self._writer(rows, few_slices=0 < len(slices) <= _FEW_SLICES)
+        self._overwrite(writer, slices & self.slices())
 
     def replace_all(self, rows: DataFrame) -> None:
         """Make the rows the table's whole content."""
@@ -93,9 +97,9 @@ class SlicedTable:
                 no_rows = self._no_rows().drop(*self.slice_by)
                 no_rows.write.mode("overwrite").parquet(self._folder(name))
 
-    def _writer(self, rows: DataFrame, one_slice: bool = False) -> DataFrameWriter:
+    def _writer(self, rows: DataFrame, few_slices: bool = False) -> DataFrameWriter:
         typed = rows.selectExpr(*(f"CAST({n} AS {t}) AS {n}" for n, t in self.columns.items()))
-        if self.gather and not one_slice:
+        if self.gather and not few_slices:
             # Without this every task writes a small file to every slice. Unlike a repartition,
             # a rebalance splits a large slice over as many tasks as its size calls for.
             typed = typed.hint("rebalance", *self.slice_by)

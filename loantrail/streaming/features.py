@@ -10,13 +10,15 @@ from loantrail.functions.risk import OVERDUE_THRESHOLDS, ROW_DAYS
 from loantrail.operators.contracts import CUSTOMER_MONTH, active_rows
 from loantrail.operators.frames import aggregate, each_of, extend
 from loantrail.operators.history import shifted_months
-from loantrail.operators.monthly import monthly_measures
+from loantrail.operators.monthly import monthly_measures, remeasured
+from loantrail.operators.skew import matching
 from loantrail.operators.trailing import latest_measures
 from loantrail.periods import months_ending, shift_months
 from loantrail.sources.schemas import LOAN_COLUMNS
+from loantrail.sources.slices import SlicedTable
 from loantrail.sources.store import HORIZON_KEY, MONTH_KEY, FeatureStore, feature_columns
 from loantrail.sources.tables import stream_table
-from loantrail.streaming.ledger import batch_table, bucketed_table, consume, record
+from loantrail.streaming.ledger import Arrival, batch_table, bucketed_table, consume, record
 
 _ALERT_COLUMNS = {
     "customer_id": "bigint",
@@ -38,13 +40,8 @@ def stream_monthly_features(
     ledger = batch_table(store, "monthly_ledger", LOAN_COLUMNS, "snapshot_date")
 
     def on_batch(rows: DataFrame, batch_id: int) -> None:
-        if not (arrival := record(ledger, rows, batch_id)):
-            return
-        touched, dates = arrival.keys(*CUSTOMER_MONTH), arrival.dates()
-        revised, months = shifted_months(touched, 0, 1), shift_months(dates, [0, 1])
-        history = arrival.history(shifted_months(touched, -1, 1), shift_months(dates, [-1, 0, 1]))
-        measures = arrival.within(monthly_measures(history).where(dated(months)), revised)
-        arrival.publish(store.monthly, measures, revised, months)
+        if arrival := record(ledger, rows, batch_id):
+            _revise_months(arrival, store.monthly)
 
     consume(_active_stream(spark, data_dir, files_per_batch), store, "monthly", on_batch)
     return store.monthly.read()
@@ -59,18 +56,20 @@ def stream_latest_features(
     """Keep a serving table with each customer's horizon features at their last active month."""
     store = FeatureStore(spark, store_dir)
     ledger = batch_table(store, "latest_ledger", LOAN_COLUMNS, "snapshot_date")
+    monthly = store.table("latest_months", store.monthly.columns)
     serving = bucketed_table(store, "latest_features", HORIZON_KEY | feature_columns(STACKED_NAMES))
 
     def on_batch(rows: DataFrame, batch_id: int) -> None:
         if not (arrival := record(ledger, rows, batch_id)):
             return
+        _revise_months(arrival, monthly)
         customers = arrival.keys("customer_id")
-        history = arrival.history(customers)
+        history = arrival.within(monthly.read(), customers)
         if not arrival.rebuild:
             # No customer of this batch has a last month before the batch's first.
             oldest = min(months_ending(min(arrival.dates()), max(HORIZONS) + 1))
             history = history.where(f"snapshot_date >= {date_literal(oldest)}")
-        arrival.publish_bucketed(serving, latest_measures(monthly_measures(history)), customers)
+        arrival.publish_bucketed(serving, latest_measures(history), customers)
 
     consume(_active_stream(spark, data_dir, files_per_batch), store, "latest", on_batch)
     return serving.read().drop("bucket")
@@ -103,6 +102,19 @@ def _active_stream(spark: SparkSession, data_dir: str, files_per_batch: int | No
     return active_rows(snapshots).drop("loaded_at")
 
 
+def _revise_months(arrival: Arrival, monthly: SlicedTable) -> None:
+    """Measure the batch's customer-months anew, and with them the ratios of the months after."""
+    touched, dates = arrival.keys(*CUSTOMER_MONTH), arrival.dates()
+    around = shift_months(dates, [-1, 0, 1])
+    if arrival.rebuild:
+        rows = monthly_measures(arrival.recorded.where(dated(around)))
+    else:
+        neighbours = matching(monthly.read(around), shifted_months(touched, -1, 1))
+        rows = remeasured(neighbours, arrival.recorded.where(dated(dates)), touched)
+    revised, months = shifted_months(touched, 0, 1), shift_months(dates, [0, 1])
+    arrival.publish(monthly, arrival.within(rows.where(dated(months)), revised), revised, months)
+
+
 def _worst_days(rows: DataFrame) -> DataFrame:
     return aggregate(rows, CUSTOMER_MONTH, dpd="max(dpd)")
 

@@ -78,11 +78,13 @@ class Arrival:
     rebuild: bool
 
     @cached_property
-    def _recorded(self) -> DataFrame:
+    def recorded(self) -> DataFrame:
+        """The whole ledger, this batch included."""
         return self.ledger.read()
 
     def rows(self) -> DataFrame:
-        return self._recorded.where(f"batch_id = {self.batch_id}")
+        """This batch alone."""
+        return self.recorded.where(f"batch_id = {self.batch_id}")
 
     def keys(self, *columns: str) -> DataFrame:
         return self.rows().selectExpr(*columns).distinct()
@@ -97,7 +99,7 @@ class Arrival:
 
     def history(self, keys: DataFrame, dates: Iterable[date] | None = None) -> DataFrame:
         """All that has arrived for the keys so far, this batch included."""
-        rows = self._recorded if dates is None else self._recorded.where(dated(dates))
+        rows = self.recorded if dates is None else self.recorded.where(dated(dates))
         return self.within(rows, keys)
 
     def publish(
