@@ -105,7 +105,11 @@ def growth_gap_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
 def lagged_growth(
     spark: SparkSession, data_dir: str, lags: Sequence[int] = GROWTH_LAGS
 ) -> DataFrame:
-    """Growth of balance, payment, utilisation and loan-to-value against earlier months."""
+    """Growth of balance, payment, utilisation and loan-to-value against earlier months.
+
+    One row per customer-month and lag. ``has_earlier`` says whether the customer was active
+    exactly that many months before; if not, the growth is null.
+    """
     return growth_by_lag(_monthly(spark, data_dir, list(_GROWTH_OF.values())), _GROWTH_OF, lags)
 
 

@@ -50,7 +50,10 @@ def customer_feature_vector(
 def feature_long_table(
     spark: SparkSession, data_dir: str, root: date = DEFAULT_ROOT, store_dir: str | None = None
 ) -> DataFrame:
-    """Store and return the root's 164 features as one row per customer and feature."""
+    """Store and return the root's 164 features as one row per customer and feature.
+
+    ``period_window`` is 1 for the monthly measures. A null feature keeps its row.
+    """
     root, steps = as_root(root), FeatureSteps.open(spark, data_dir, store_dir)
     windows = ", ".join(str(feature.period_window) for feature in FEATURES.values())
     rows = melt(steps.vectors(root), CUSTOMER_MONTH, FEATURES).selectExpr(
@@ -67,7 +70,11 @@ def feature_long_table(
 def point_in_time_features(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Every credit review with the 12-month features of the last active month-end before it."""
+    """Every credit review with the 12-month features of the last active month-end before it.
+
+    A review never sees a snapshot of its own day or later, so the rows are safe to learn from.
+    Reviews without an earlier active month keep their row, with nulls.
+    """
     return reviews_with_features(spark, data_dir, store_dir, how="left").selectExpr(
         "review_id", "customer_id", "review_date", "snapshot_date", *YEAR_NAMES
     )

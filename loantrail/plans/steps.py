@@ -67,7 +67,7 @@ class FeatureSteps:
         A previous month that was never stored is measured too, so order of runs does not matter.
         """
         months = set(months)
-        return self._derive(months).where(dated(months))
+        return self._derive(months | self.unstored(shift_months(months, [-1]))).where(dated(months))
 
     def replace_months(self, months: Iterable[date]) -> None:
         """Run the monthly step for these months, in one pass, whatever was stored for them."""
@@ -86,12 +86,9 @@ class FeatureSteps:
 
         The month before each is included as a base for growth, possibly without its own ratios.
         """
-        months, stored = set(months), self.store.monthly.slices()
         needed = shift_months(months, [-1, 0])
-        rows = self.store.monthly.read(needed)
-        if needed <= stored:
-            return rows
-        return rows.unionByName(self._derive(months - stored, uncompared=needed - stored))
+        stored, missing = self.store.monthly.read(needed), self.unstored(needed)
+        return stored.unionByName(self._derive(missing)) if missing else stored
 
     def whole_history(self, measures: Sequence[str] = MONTHLY_NAMES) -> DataFrame:
         """Some measures of all months, as stored or else as derived."""
@@ -146,25 +143,21 @@ class FeatureSteps:
         months = self.store.monthly.slices()
         self._roll_horizons({t: months - self.store.horizon(t).slices() for t in HORIZONS})
 
-    def _derive(self, months: set[date], uncompared: Iterable[date] = ()) -> DataFrame:
-        """Measure the months, the unstored months before them and the ``uncompared`` ones."""
-        before = shift_months(months, [-1]) - months
-        stored = before & self.store.monthly.slices()
-        measured = dated(months.union(before - stored, uncompared))
-        active = active_rows(self.snapshots.where(measured))
-        rows = monthly_measures(active, SINGLE_MONTH_NAMES, self.rules)
-        if stored:
-            bases = [*CUSTOMER_MONTH, *MONTH_ON_MONTH.values()]
-            earlier = self.store.monthly.read(stored).selectExpr(*bases)
-            rows = rows.unionByName(earlier, allowMissingColumns=True)
-        compared = with_month_on_month(rows, rules=self.rules).where(measured)
+    def _derive(self, months: set[date]) -> DataFrame:
+        """Measure the months, each against the one before if that is among them or stored."""
+        active = active_rows(self.snapshots.where(dated(months)))
+        before = self.store.monthly.read(shift_months(months, [-1]) - months)
+        rows = monthly_measures(active, SINGLE_MONTH_NAMES, self.rules).unionByName(
+            before.select(*CUSTOMER_MONTH, *MONTH_ON_MONTH.values()), allowMissingColumns=True
+        )
+        compared = with_month_on_month(rows, rules=self.rules).where(dated(months))
         return compared.selectExpr(*CUSTOMER_MONTH, *MONTHLY_NAMES)
 
     def _roll_horizons(self, roots: Mapping[int, set[date]]) -> None:
         """Replace many slices per horizon.
 
-        Each table is computed straight from the monthly rows. Reading those four times is cheaper
-        than keeping a result of four times their size until all tables are written.
+        Each table is its own write and slides only its own horizon over the stored monthly rows,
+        so nothing of the size of the whole history has to be cached in between.
         """
         monthly = self.store.monthly.read()
 

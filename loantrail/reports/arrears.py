@@ -19,7 +19,11 @@ WARNING_FLAGS = (*OVERDUE_FLAGS, "d91_d94", "d95_d98", "d140_d143", "d144_d147")
 
 
 def delinquency_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every unbroken spell of overdue months, with its length, peak and how it ended."""
+    """Every unbroken spell of overdue months, with its length, peak and how it ended.
+
+    A missing month breaks a spell. It is ``cured`` if the customer is active and in order the
+    month after, ``open`` if it lasts into the book's last month, and otherwise ``left``.
+    """
     active = active_contracts(spark, data_dir)
     months = extend(customer_standing(active), next_dpd=month_after("dpd"))
     # Month number and row number rise together exactly while overdue months are consecutive.
@@ -42,7 +46,11 @@ def delinquency_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flag_onsets(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Early warnings: every month in which a flag is on that was off in the month before."""
+    """Early warnings: every month in which a flag is on that was off in the month before.
+
+    The flags are those for arrears, bad debt and high utilisation. A first month or a return
+    after a gap is no onset. ``last_on_date`` tells a relapse from a first occurrence.
+    """
     monthly = FeatureSteps.open(spark, data_dir, store_dir).whole_history(WARNING_FLAGS)
     earlier = f"OVER ({timeline()} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     recalled = extend(
@@ -60,7 +68,11 @@ def flag_onsets(spark: SparkSession, data_dir: str, store_dir: str | None = None
 
 
 def vintage_curves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """By month of pay-out and age, the share of contracts that have ever been in default."""
+    """By month of pay-out and age, the share of contracts that have ever been in default.
+
+    A contract's vintage is the month of its earliest pay-out, whoever holds it. It stays in
+    ``ever_bad`` after it closes, so vintages can be compared at equal ``months_on_book``.
+    """
     contract_months = aggregate(
         active_contracts(spark, data_dir),
         ["instr_nbr", "snapshot_date"],
@@ -93,7 +105,11 @@ def vintage_curves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def default_survival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """By segment, the Kaplan-Meier chance of staying clear of default as months pass."""
+    """By segment, the Kaplan-Meier chance of staying clear of default as months pass.
+
+    Time runs from a customer's first active month to their first over 90 days past due. Those who
+    never get there are at risk until their last active month; gaps count as time.
+    """
     end = f"coalesce(min(snapshot_date) FILTER (WHERE {ROW_IN_DEFAULT}), max(snapshot_date))"
     customers = aggregate(
         active_contracts(spark, data_dir),

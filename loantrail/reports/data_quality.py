@@ -36,7 +36,11 @@ RELATIVE_TOLERANCE = 1e-6
 
 
 def contract_history_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Runs of months missing from a contract's snapshots, which lower its trailing averages."""
+    """Runs of months missing from a contract's snapshots, which lower its trailing averages.
+
+    Any month-end row makes a contract present, active or not. One row per run of absent months
+    between two present ones.
+    """
     present = (
         read_snapshots(spark, data_dir)
         .where(is_month_end("snapshot_date"))
@@ -53,7 +57,11 @@ def contract_history_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def contract_terms_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly snapshots condensed into periods of unchanged limit and maturity."""
+    """Monthly snapshots condensed into periods of unchanged limit and maturity.
+
+    One row per customer, contract and period, numbered in time. A missing month ends a period
+    too. ``is_extended`` marks a maturity later than that of the period before.
+    """
     key = "customer_id, instr_nbr"
     months = aggregate(
         active_contracts(spark, data_dir),
@@ -81,7 +89,11 @@ def contract_terms_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_row_impact(
     spark: SparkSession, data_dir: str, cut_off_days: int = CUT_OFF_DAYS
 ) -> DataFrame:
-    """The customer-months that a run at the cut-off got wrong because rows came later."""
+    """The customer-months that a run at the cut-off got wrong because rows came later.
+
+    A row is late if it was staged more than ``cut_off_days`` after its snapshot date. Average
+    balance and days past due are given over all rows and over the rows that were on time.
+    """
     rows = extend(
         active_rows(read_table(spark, data_dir, "loan_snapshots")),
         on_time=f"datediff(date(loaded_at), snapshot_date) <= {cut_off_days}",
@@ -146,7 +158,9 @@ def dropped_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every monthly feature that corrections change, and every customer-month they add or remove.
 
-    Only touched customer-months and their neighbours are measured; no other can differ.
+    An added or removed customer-month is one row with the feature ``row``. Counts and amounts
+    change when unequal, ratios when they move by more than a millionth. Only touched
+    customer-months and their neighbours are measured; no other can differ.
     """
     active = active_contracts(spark, data_dir)
     winners = checkpoint(winning_corrections(read_table(spark, data_dir, "loan_corrections")))

@@ -23,7 +23,8 @@ TOP_CUSTOMERS = 20
 def top_exposures(spark: SparkSession, data_dir: str, top: int = TOP_CUSTOMERS) -> DataFrame:
     """Each month's largest customers by balance, with their shares of the book.
 
-    Spark applies the rank limit within every task before it shuffles by month.
+    Only positive balances take part, and ties go to the lower customer number. Spark cuts lists
+    of up to a thousand within every task, so no month's customers ever meet in one.
     """
     contracts = aggregate(
         active_contracts(spark, data_dir), CONTRACT_MONTH, balance="sum(instr_oustanding_lcy_amt)"
@@ -47,7 +48,10 @@ def top_exposures(spark: SparkSession, data_dir: str, top: int = TOP_CUSTOMERS)
 
 
 def exposure_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per month, the Herfindahl index, the top percent's share and the Gini coefficient."""
+    """Per month, the Herfindahl index, the top percent's share and the Gini coefficient.
+
+    All three are exact and taken over the customers with a positive balance.
+    """
     exposures = customer_standing(active_contracts(spark, data_dir)).where("balance > 0")
     sizes = aggregate(exposures, ["snapshot_date", "balance"], n="count(*)")
     ranked = running_totals(sizes, ["snapshot_date"], ["balance"], ["n"])
@@ -75,7 +79,12 @@ def exposure_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
 def linked_borrower_groups(
     spark: SparkSession, data_dir: str, root: date = DEFAULT_ROOT
 ) -> DataFrame:
-    """Groups of customers tied by shared or transferred contracts, with their joint balance."""
+    """Groups of customers tied by shared or transferred contracts, with their joint balance.
+
+    Two customers are linked if they held the same contract in any months up to the root, and a
+    group is everyone reachable through links. One row per customer active by then; ``group_id``
+    is the group's smallest customer and ``group_balance`` its balance at the root.
+    """
     root_day = date_literal(as_root(root))
     holdings = checkpoint(
         aggregate(

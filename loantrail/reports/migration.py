@@ -21,7 +21,12 @@ PROJECTED_MONTHS = 36
 
 
 def roll_rate_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per month, how customers and their balances roll between overdue buckets or leave."""
+    """Per month, how customers and their balances roll between overdue buckets or leave.
+
+    Buckets run from 0 (in order) to 5 (over 90 days); ``to_bucket`` -1 means not active the next
+    month. ``balance`` is that at the start, and ``share`` is of the month's ``from_bucket``. The
+    book's last month has no moves yet.
+    """
     cells = aggregate(
         _moves(active_contracts(spark, data_dir)),
         ["snapshot_date", "from_bucket", "to_bucket"],
@@ -32,7 +37,11 @@ def roll_rate_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def credit_class_migration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per month, where the customers of each bureau class stand a year later; 0 is unrated."""
+    """Per month, where the customers of each bureau class stand a year later; 0 is unrated.
+
+    Only customers rated 1 to 5 are followed, from the months that have a full year after them.
+    ``to_class`` -1 means no longer active; ``share`` is of the month's ``from_class``.
+    """
     active = active_contracts(spark, data_dir)
     rating = f"int(if({is_rated('bureau_class')}, bureau_class, 0))"
     rated = extend(customer_standing(active), from_class=rating)
@@ -47,7 +56,11 @@ def credit_class_migration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def observed_default_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per month and overdue bucket, the share of performing customers who default within a year."""
+    """Per month and overdue bucket, the share of performing customers who default within a year.
+
+    A default is any of the next twelve months over 90 days past due, even if cured since; leaving
+    the book is none. Only months with a full year after them are reported.
+    """
     active = active_contracts(spark, data_dir)
     buckets = extend(customer_standing(active), bucket=overdue_bucket("dpd"))
     followed = extend(buckets, worst=f"max(bucket) OVER ({_months_ahead(1, OUTCOME_MONTHS)})")

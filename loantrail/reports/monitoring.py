@@ -30,7 +30,11 @@ SKETCH_BITS = 14
 
 
 def feature_profile(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Nulls, range, mean and spread of all 164 features in every month."""
+    """Nulls, range, mean and spread of all 164 features in every month.
+
+    One row per month and feature, over the month's active customers and with nothing capped, so
+    that a broken feed shows as a jump.
+    """
     monthly = FeatureSteps.open(spark, data_dir, store_dir).whole_history()
     profile = aggregate(
         melt(rolling_vectors(monthly), ["snapshot_date"], FEATURES),
@@ -53,7 +57,11 @@ def feature_stability(
     base_month: date = DEFAULT_BASE_MONTH,
     store_dir: str | None = None,
 ) -> DataFrame:
-    """Population stability index of each 12-month feature, every month against a base month."""
+    """Population stability index of each 12-month feature, every month against a base month.
+
+    The bands are the base month's exact deciles, plus one for nulls. One row per later month and
+    feature; an index above 0.25 is commonly read as a shift that calls for a new model.
+    """
     base_day = date_literal(as_root(base_month))
     monthly = FeatureSteps.open(spark, data_dir, store_dir).whole_history()
     vectors = rolling_vectors(monthly, [YEAR]).where(f"snapshot_date >= {base_day}")
@@ -88,7 +96,10 @@ def feature_stability(
 def approx_feature_quantiles(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Approximate percentiles of the main monthly measures in every month, for caps."""
+    """Approximate percentiles of the main monthly measures in every month, for caps.
+
+    Each is a value that occurs, at a rank within 0.05% of the exact one.
+    """
     monthly = FeatureSteps.open(spark, data_dir, store_dir).whole_history(CAPPED_MEASURES)
     percentiles = ", ".join(map(str, PERCENTILES))
     fractions = ", ".join(f"{percentile / 100}D" for percentile in PERCENTILES)

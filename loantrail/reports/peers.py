@@ -21,7 +21,11 @@ _PEERS = ("snapshot_date", "segment")
 def peer_percentile_ranks(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Each customer-month's exact percent rank in its segment by balance, payment and arrears."""
+    """Each customer-month's exact percent rank in its segment by balance, payment and arrears.
+
+    A rank is the share of the other customers of that month and segment with a smaller value.
+    Ties share a rank, and null values neither get one nor count.
+    """
     monthly = FeatureSteps.open(spark, data_dir, store_dir).whole_history(list(_RANKED.values()))
     customers = checkpoint(
         with_segment_and_region(monthly, read_table(spark, data_dir, "borrowers")).selectExpr(

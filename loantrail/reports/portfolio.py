@@ -16,7 +16,11 @@ from loantrail.sources.tables import read_table
 
 
 def portfolio_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customers, arrears and bad debt per month, segment and region, with subtotals as ``all``."""
+    """Customers, arrears and bad debt per month, segment and region, with subtotals as ``all``.
+
+    Overdue customers are over 30 days past due. ``bad_balance`` is the whole balance of the
+    customers whom the bureau classes as bad debt. Missing codes are reported as ``UNKNOWN``.
+    """
     customers = with_segment_and_region(
         customer_standing(active_contracts(spark, data_dir)),
         read_table(spark, data_dir, "borrowers"),
@@ -45,7 +49,11 @@ def portfolio_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bureau_class_gap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per month, where the bureau's class differs from the lender's, and what turns bad by it."""
+    """Per month, where the bureau's class differs from the lender's, and what turns bad by it.
+
+    Each customer's worst classes are compared, where both are known. A wide gap points to trouble
+    with other lenders that this book does not show yet.
+    """
     bad_by_bureau = f"{is_bad_debt('bureau_class')} AND NOT {is_bad_debt('own_class')}"
     return aggregate(
         customer_standing(active_contracts(spark, data_dir)),
@@ -60,7 +68,11 @@ def bureau_class_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def balance_movement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each month's change in the total balance, by contracts that entered, grew, shrank or left."""
+    """Each month's change in the total balance, by contracts that entered, grew, shrank or left.
+
+    One row per calendar month after the first, in which exactly opening + entered + increased -
+    decreased - exited = closing. A transfer between customers is no movement.
+    """
     contracts = aggregate(
         active_contracts(spark, data_dir),
         ["instr_nbr", "snapshot_date"],

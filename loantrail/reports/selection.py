@@ -17,7 +17,11 @@ from loantrail.plans.serving import customer_feature_vector, reviews_with_featur
 def default_rate_by_band(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """For each 12-month feature, default rate and weight of evidence by decile band."""
+    """For each 12-month feature, default rate and weight of evidence by decile band.
+
+    Taken over the labelled reviews with the features known before them; band -1 holds the nulls.
+    A positive ``woe`` means safer than average. ``information_value`` is the whole feature's.
+    """
     return band_evidence(_year_counts(spark, data_dir, store_dir)).selectExpr(
         f"{feature_name(YEAR_NAMES)} AS feature",
         "band",
@@ -32,7 +36,11 @@ def default_rate_by_band(
 def feature_discrimination(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """How well each 12-month feature alone separates defaults: area under the ROC curve and KS."""
+    """How well each 12-month feature alone separates defaults: area under the ROC curve and KS.
+
+    Taken over the labelled reviews in which the feature is known. An area below 0.5 means that
+    defaults have the smaller values. Both figures are null unless both labels occur.
+    """
     features = spark.range(len(YEAR_NAMES), numPartitions=1).selectExpr("int(id) AS feature_no")
     measured = discrimination(_year_counts(spark, data_dir, store_dir))
     return features.join(measured, "feature_no", "left").selectExpr(
@@ -47,7 +55,10 @@ def feature_discrimination(
 def feature_correlation(
     spark: SparkSession, data_dir: str, root: date = DEFAULT_ROOT, store_dir: str | None = None
 ) -> DataFrame:
-    """Pearson correlation of every two horizon features, over the customers that have both."""
+    """Pearson correlation of every two horizon features, over the customers that have both.
+
+    It is null where fewer than two customers have both or either feature is constant among them.
+    """
     names = [name for name, feature in FEATURES.items() if feature.period_window > 1]
     names.sort(key=lambda name: int(name.removeprefix("d")))
     moments = pairwise_moments(customer_feature_vector(spark, data_dir, root, store_dir), names)

@@ -53,7 +53,11 @@ def stream_latest_features(
     store_dir: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Keep a serving table with each customer's horizon features at their last active month."""
+    """Keep a serving table with each customer's horizon features at their last active month.
+
+    Four rows per customer ever active, under the 3-month names. A late row of an earlier month
+    revises the measures it reaches but never moves the customer's month back.
+    """
     store = FeatureStore(spark, store_dir)
     ledger = batch_table(store, "latest_ledger", LOAN_COLUMNS, "snapshot_date")
     monthly = store.table("latest_months", store.monthly.columns)
@@ -81,7 +85,11 @@ def stream_delinquency_alerts(
     store_dir: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Keep one alert per customer and overdue threshold crossed, with its first and last month."""
+    """Keep one alert per customer and overdue threshold crossed, with its first and last month.
+
+    The thresholds are 0, 10, 30, 60 and 90 days. Months are those of the snapshots, not of their
+    arrival, so a late row can move ``first_date`` back.
+    """
     store = FeatureStore(spark, store_dir)
     ledger = batch_table(store, "alerts_ledger", {**MONTH_KEY, "dpd": "bigint"})
     table = bucketed_table(store, "delinquency_alerts", _ALERT_COLUMNS)

@@ -133,7 +133,11 @@ def stream_load_monitor(
     store_dir: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Keep, per snapshot date and day of arrival, the rows loaded, repeats and completeness."""
+    """Keep, per snapshot date and day of arrival, the rows loaded, repeats and completeness.
+
+    A row is new on the day that its loan columns first arrived, and a repeat after that.
+    ``completeness`` is the share of the date's new rows that had arrived by the day.
+    """
     store = FeatureStore(spark, store_dir)
     loaded_row = {**LOAN_COLUMNS, "load_date": "date"}
     ledger = batch_table(store, "load_ledger", loaded_row, "snapshot_date")
