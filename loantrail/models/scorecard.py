@@ -69,6 +69,6 @@ def default_scorecard(
         model = LogisticModel.fit(reviews.where("is_training"), "defaulted", terms, PENALTY)
         model.save(store, MODEL_NAME)
 
-    scored = extend(reviews, default_probability=model.probability())
+    scored = checkpoint(extend(reviews, default_probability=model.probability()).drop(*YEAR_NAMES))
     report_validation(store, MODEL_NAME, scored)
-    return scored.select("review_id", "is_training", "default_probability")
+    return scored.drop("defaulted")

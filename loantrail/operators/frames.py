@@ -34,7 +34,10 @@ def melt(rows: DataFrame, keys: Sequence[str], values: Iterable[str]) -> DataFra
     Features travel by position, which is cheaper to hash and shuffle than their names.
     """
     doubles = ", ".join(f"double({value})" for value in values)
-    return rows.selectExpr(*keys, f"posexplode(array({doubles})) AS (feature_no, value)")
+    # In two steps, so that the explode sees a narrow row and stays in whole-stage codegen.
+    # The array is never empty; the outer form only spares Catalyst computing it twice to check.
+    listed = rows.selectExpr(*keys, f"array({doubles}) AS listed")
+    return listed.selectExpr(*keys, "posexplode_outer(listed) AS (feature_no, value)")
 
 
 def feature_name(names: Iterable[str], position: str = "feature_no") -> str:

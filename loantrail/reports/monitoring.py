@@ -103,18 +103,22 @@ def approx_feature_quantiles(
     monthly = FeatureSteps.open(spark, data_dir, store_dir).whole_history(CAPPED_MEASURES)
     percentiles = ", ".join(map(str, PERCENTILES))
     fractions = ", ".join(f"{percentile / 100}D" for percentile in PERCENTILES)
-    sketched = aggregate(
-        melt(monthly, ["snapshot_date"], CAPPED_MEASURES).where("value IS NOT NULL"),
-        ["snapshot_date", "feature_no"],
-        value_count="count(*)",
-        quantiles=f"percentile_approx(value, array({fractions}), {QUANTILE_ACCURACY})",
+    sketches = ", ".join(
+        f"struct('{name}' AS feature, count({name}) AS value_count,"
+        f" percentile_approx(double({name}), array({fractions}), {QUANTILE_ACCURACY}) AS quantiles)"
+        for name in CAPPED_MEASURES
     )
-    return sketched.selectExpr("*", "posexplode(quantiles) AS (place, quantile_value)").selectExpr(
-        "snapshot_date",
-        f"{feature_name(CAPPED_MEASURES)} AS feature",
-        f"array({percentiles})[place] AS percentile",
-        "value_count",
-        "quantile_value",
+    return (
+        aggregate(monthly, ["snapshot_date"], sketches=f"array({sketches})")
+        .selectExpr("snapshot_date", "inline(sketches)")
+        .selectExpr("*", "posexplode(quantiles) AS (place, quantile_value)")
+        .selectExpr(
+            "snapshot_date",
+            "feature",
+            f"array({percentiles})[place] AS percentile",
+            "value_count",
+            "quantile_value",
+        )
     )
 
 
