@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loantrail.catalogue import HORIZONS, STACKED_NAMES
+from loantrail.functions.arithmetic import PUBLISHED, Rules
 from loantrail.functions.months import date_literal, dated
 from loantrail.functions.risk import OVERDUE_THRESHOLDS, ROW_DAYS
 from loantrail.operators.contracts import CUSTOMER_MONTH, active_rows
@@ -34,6 +35,7 @@ def stream_monthly_features(
     data_dir: str,
     store_dir: str | None = None,
     files_per_batch: int | None = None,
+    rules: Rules = PUBLISHED,
 ) -> DataFrame:
     """Keep the monthly table current; a row revises its month and the next month's ratios."""
     store = FeatureStore(spark, store_dir)
@@ -41,7 +43,7 @@ def stream_monthly_features(
 
     def on_batch(rows: DataFrame, batch_id: int) -> None:
         if arrival := record(ledger, rows, batch_id):
-            _revise_months(arrival, store.monthly)
+            _revise_months(arrival, store.monthly, rules)
 
     consume(_active_stream(spark, data_dir, files_per_batch), store, "monthly", on_batch)
     return store.monthly.read()
@@ -52,6 +54,7 @@ def stream_latest_features(
     data_dir: str,
     store_dir: str | None = None,
     files_per_batch: int | None = None,
+    rules: Rules = PUBLISHED,
 ) -> DataFrame:
     """Keep a serving table with each customer's horizon features at their last active month.
 
@@ -66,14 +69,14 @@ def stream_latest_features(
     def on_batch(rows: DataFrame, batch_id: int) -> None:
         if not (arrival := record(ledger, rows, batch_id)):
             return
-        _revise_months(arrival, monthly)
+        _revise_months(arrival, monthly, rules)
         customers = arrival.keys("customer_id")
         history = arrival.within(monthly.read(), customers)
         if not arrival.rebuild:
             # No customer of this batch has a last month before the batch's first.
             oldest = min(months_ending(min(arrival.dates()), max(HORIZONS) + 1))
             history = history.where(f"snapshot_date >= {date_literal(oldest)}")
-        arrival.publish_bucketed(serving, latest_measures(history), customers)
+        arrival.publish_bucketed(serving, latest_measures(history, rules=rules), customers)
 
     consume(_active_stream(spark, data_dir, files_per_batch), store, "latest", on_batch)
     return serving.read().drop("bucket")
@@ -110,15 +113,15 @@ def _active_stream(spark: SparkSession, data_dir: str, files_per_batch: int | No
     return active_rows(snapshots).drop("loaded_at")
 
 
-def _revise_months(arrival: Arrival, monthly: SlicedTable) -> None:
+def _revise_months(arrival: Arrival, monthly: SlicedTable, rules: Rules) -> None:
     """Measure the batch's customer-months anew, and with them the ratios of the months after."""
     touched, dates = arrival.keys(*CUSTOMER_MONTH), arrival.dates()
     around = shift_months(dates, [-1, 0, 1])
     if arrival.rebuild:
-        rows = monthly_measures(arrival.recorded.where(dated(around)))
+        rows = monthly_measures(arrival.recorded.where(dated(around)), rules=rules)
     else:
         neighbours = matching(monthly.read(around), shifted_months(touched, -1, 1))
-        rows = remeasured(neighbours, arrival.recorded.where(dated(dates)), touched)
+        rows = remeasured(neighbours, arrival.recorded.where(dated(dates)), touched, rules)
     revised, months = shifted_months(touched, 0, 1), shift_months(dates, [0, 1])
     arrival.publish(monthly, arrival.within(rows.where(dated(months)), revised), revised, months)
 

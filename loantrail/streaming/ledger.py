@@ -39,6 +39,8 @@ def bucketed_table(store: FeatureStore, name: str, columns: Columns) -> SlicedTa
 def record(table: SlicedTable, rows: DataFrame, batch_id: int) -> Arrival | None:
     """Write a micro-batch to its slices, replacing any earlier attempt; None if it has no rows."""
     earlier = _batches_in(table)
+    if batch_id < max(earlier, default=0):
+        raise RuntimeError(f"{table.path} is ahead of its stream's offsets; rows would count twice")
     table.replace(extend(rows, batch_id=str(batch_id)))
     if batch_id not in _batches_in(table):
         return None

@@ -7,6 +7,7 @@ import pytest
 import loantrail
 from loantrail.catalogue import HORIZONS
 from loantrail.definitions import plain_sql
+from loantrail.functions.arithmetic import Rules
 from loantrail.plans.intake import quarantined_lines, quarantined_snapshots, staged_extract
 from loantrail.plans.recovery import refused_requests
 from loantrail.plans.restatement import quarantined_corrections
@@ -204,6 +205,18 @@ def test_a_later_restatement_takes_back_what_a_superseded_one_gave(spark, book,
         assert rows_of(table.read(), "customer_id") == [(3,)]
 
 
+def test_a_store_without_the_growth_factor_is_restated_without_it(spark, book, store):
+    def secured(when, disbursed):
+        return loan(when, original=1, disbursed=disbursed, ltv=1)
+
+    data_dir = book(
+        loan_snapshots=[secured(-1, 1), secured(0, 2)],
+        loan_corrections=[correction(1, "U", secured(0, 4))],
+    )
+    loantrail.restate_features(spark, data_dir, store.path, Rules(growth_factor=False))
+    assert rows_of(store.horizon(3).read([ROOT]), "d19") == [(1.0,)]
+
+
 def test_restating_a_partly_filled_store_leaves_no_partial_month(spark, book, store):
     data_dir = book(
         loan_snapshots=[loan(when, n, n, average=3) for when in (-1, 0, 1) for n in (1, 2)],

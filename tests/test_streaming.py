@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 import loantrail
 from loantrail.streaming.feeds import intake_quarantine, intake_staged, quarantined_messages
-from loantrail.streaming.ledger import Arrival
+from loantrail.streaming.ledger import Arrival, batch_table, record
 from tests.odd_book import odd_tables
 from tests.support import arrow_table, assert_same, defined, files_in, loan, month, query, rows_of
 
@@ -68,6 +68,14 @@ def test_batches_order_and_a_stop_change_nothing(
         assert_same(quarantined_messages(store).read().drop("batch_id"), query(odd_book, unknown))
 
 
+def test_a_ledger_that_is_ahead_of_the_offsets_is_refused(spark, store):
+    ledger = batch_table(store, "ledger", {"id": "bigint"})
+    rebuilds = [record(ledger, spark.range(1), batch_id).rebuild for batch_id in (0, 1, 1)]
+    assert rebuilds == [True, False, True]
+    with pytest.raises(RuntimeError, match="count twice"):
+        record(ledger, spark.range(1), 0)
+
+
 def test_a_late_row_revises_its_month_and_the_next_and_no_other(spark, store, tmp_path):
     def run():
         return loantrail.stream_monthly_features(spark, str(tmp_path), store.path)
