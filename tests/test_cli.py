@@ -23,3 +23,9 @@ def test_every_job_explains_itself(name, capsys):
     with pytest.raises(SystemExit, match="0"):
         cli.main([name, "--help"])
     assert getattr(loantrail, name).__doc__.split()[0] in capsys.readouterr().out
+
+
+def test_the_overview_lists_every_job(capsys):
+    with pytest.raises(SystemExit, match="0"):
+        cli.main(["--help"])
+    assert set(loantrail.__all__) <= set(capsys.readouterr().out.split())
