@@ -9,11 +9,19 @@ import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from loantrail.llm import personal_data
+from loantrail.llm.chat import INSTRUCTION_TEMPLATE, ChatTemplate, format_conversations, parse_turns
 from loantrail.llm.compression_bands import assess_quality
+from loantrail.llm.decontamination import flag_contamination
+from loantrail.llm.licences import scan_licences, train_licence_model
+from loantrail.llm.line_dedup import deduplicate_lines
 from loantrail.llm.packing import ID_BYTES, pack_sequences
+from loantrail.llm.sanitisation import sanitise
 from loantrail.llm.secret_ledger import BASE_RULES, BlobLedger, scan_history
 from loantrail.llm.simhash import simhash_components
+from loantrail.llm.substring_dedup import remove_repeated_passages
 from loantrail.sources.tables import table_path
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
@@ -23,11 +31,32 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "documents"))
 
 
+def read_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.parquet(table_path(data_dir, "benchmark"))
+
+
+def read_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.parquet(table_path(data_dir, "conversations"))
+
+
 def default_tokenizer_file() -> str:
     """The byte-level BPE vocabulary in the folder that ``TOKENIZER_DIR`` names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
 
 
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, whether it holds benchmark items, which ones, and how much of them."""
+    flagged = flag_contamination(read_documents(spark, data_dir), read_benchmark(spark, data_dir))
+    return flagged.selectExpr(
+        "doc_id",
+        "contaminated",
+        "bigint(size(items)) AS n_items",
+        "array_join(CAST(items.item_id AS array<string>), ',') AS items",
+        "aggregate(items, 0L, (total, item) -> total + item.matched_tokens) AS matched_tokens",
+        "aggregate(items, 0L, (total, item) -> total + item.changed_slots) AS changed_slots",
+    )
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its word counts and compression measures, and whether it is kept."""
     return assess_quality(read_documents(spark, data_dir))
@@ -64,6 +93,64 @@ def pieces_of(sequences: DataFrame) -> DataFrame:
     )
 
 
+def chat_round_trip(turns: DataFrame, template: ChatTemplate = INSTRUCTION_TEMPLATE) -> DataFrame:
+    """Format conversations and read them back: digests of their turns and of the learned text.
+
+    Comparing these with the source shows that a template loses nothing and masks the right text.
+    """
+    learned = F.filter("segments", lambda segment: segment["loss"])
+    unescaped = F.transform(learned, lambda segment: template.unescape(segment["text"]))
+    read_back = format_conversations(turns, template).withColumns(
+        {"turns": parse_turns(F.col("text"), template), "learned": F.array_join(unescaped, "")}
+    )
+    listed = r"array_join(transform(turns, t -> concat(t.role, '\n', t.text, '\n')), '')"
+    return read_back.selectExpr(
+        "conv_id",
+        "bigint(size(turns)) AS n_turns",
+        f"sha2({listed}, 256) AS turns_sha256",
+        "bigint(length(learned)) AS loss_chars",
+        "sha2(learned, 256) AS loss_sha256",
+        "bigint(length(text)) AS formatted_chars",
+        "final_state",
+        "valid",
+    )
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines that are at most one edit away from an earlier line."""
+    return deduplicate_lines(read_documents(spark, data_dir))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how much of it repeats 50 bytes or more of an earlier one, and what is left."""
+    return remove_repeated_passages(read_documents(spark, data_dir)).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - octet_length(kept) AS n_removed",
+        "bigint(size(spans)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, where it holds personal data or terms that disclose some."""
+    summary = _span_summary("spans", personal_data.KINDS)
+    sanitised = sanitise(read_documents(spark, data_dir))
+    return sanitised.selectExpr("doc_id", *summary, "sha2(text, 256) AS sanitised_sha256")
+
+
+def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the licence families that it names and the strongest evidence for them."""
+    docs = read_documents(spark, data_dir)
+    return scan_licences(docs, train_licence_model(docs)).selectExpr(
+        "doc_id",
+        "array_join(families, ',') AS families",
+        "bigint(size(notices)) AS n_notices",
+        "array_max(notices.probability) AS probability",
+        "array_max(notices.similarity) AS similarity",
+    )
+
+
 def document_secrets(
     spark: SparkSession, data_dir: str, ledger_dir: str | None = None
 ) -> DataFrame:
