@@ -61,10 +61,11 @@ def remove_repeated_passages(
         raise ValueError("min_bytes must be at least 8")
     texts = keyed(docs).selectExpr(*KEY, "binary(text) AS text")
     with Scratch(docs.sparkSession) as scratch:
-        fragments = scratch.table(_fragments(texts, min_bytes, hot_anchor, scratch))
+        with Scratch(docs.sparkSession) as anchor_tables:
+            fragments = scratch.table(_fragments(texts, min_bytes, hot_anchor, anchor_tables))
         first = scratch.table(_matches(fragments, min_bytes, shard_fragments))
         survivors = first.where("fragment IS NOT NULL").selectExpr(
-            "xxhash64(fragment) AS key", "false AS spread", *KEY, "start", "fragment"
+            "hash(fragment) AS key", "false AS spread", *KEY, "start", "fragment"
         )
         spans = first.where("fragment IS NULL").union(
             _matches(survivors, min_bytes, shard_fragments)
@@ -102,7 +103,7 @@ def _fragments(texts: DataFrame, min_bytes: int, hot_anchor: int, scratch: Scrat
         *KEY, "key", "start", f"substring(text, start + 1, windows + {min_bytes - 1}) AS fragment"
     )
     return fragments.join(broadcast_if_small(hot), "key", "left").selectExpr(
-        "xxhash64(key, pmod(xxhash64(doc_key, start), salts)) AS key",
+        "hash(key, pmod(xxhash64(doc_key, start), salts)) AS key",
         "salts IS NOT NULL AS spread",
         *KEY,
         "start",
