@@ -90,8 +90,8 @@ class BlobLedger:
 
     def per_blob(self, column: str) -> DataFrame:
         """A blob's ``rule_versions`` or ``findings`` over all runs, if it has any."""
-        merged = {column: f"array_distinct(flatten(collect_list({column})))"}
-        return aggregate(self.entries().where(f"size({column}) > 0"), ["blob_id"], **merged)
+        items = self.entries().selectExpr("blob_id", f"explode({column}) AS item")
+        return aggregate(items, ["blob_id"], **{column: "collect_set(item)"})
 
     def add(self, entries: DataFrame) -> None:
         append(entries.select(*_LEDGER).write, self.path)
