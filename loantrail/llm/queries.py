@@ -26,6 +26,19 @@ from loantrail.sources.tables import table_path
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
+# What ``chat_round_trip`` must read back, in DuckDB SQL over the unformatted conversations.
+CHAT_DIGESTS_SQL = """
+    WITH joined AS (
+        SELECT conv_id, count(*) AS n_turns,
+               string_agg(concat(role, chr(10), text, chr(10)), '' ORDER BY turn) AS turns,
+               string_agg(concat(if(role = 'assistant', text, '')), '' ORDER BY turn) AS learned
+        FROM conversations
+        GROUP BY conv_id
+    )
+    SELECT conv_id, n_turns, sha256(turns) AS turns_sha256,
+           length(learned) AS loss_chars, sha256(learned) AS loss_sha256
+    FROM joined"""
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "documents"))
