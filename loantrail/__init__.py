@@ -9,6 +9,7 @@ from loantrail.models.components import feature_components
 from loantrail.models.cure import cure_probability
 from loantrail.models.forecast import balance_forecast
 from loantrail.models.points import points_scorecard
+from loantrail.models.ratings import rate_customers
 from loantrail.models.scorecard import default_scorecard
 from loantrail.models.segments import behaviour_segments
 from loantrail.plans.backfill import backfill_all_roots, backfill_monthly_features
@@ -45,6 +46,8 @@ from loantrail.plans.month_end import (
 )
 from loantrail.plans.recovery import resume_interrupted_runs, run_requested_months
 from loantrail.plans.restatement import merge_corrections, rerun_month_slice, restate_features
+from loantrail.plans.rule_switch import switch_feature_rules
+from loantrail.plans.schedules import run_single_steps, run_store_cycle
 from loantrail.plans.serving import (
     cohort_at_root,
     customer_feature_vector,
@@ -81,6 +84,7 @@ from loantrail.reports.monitoring import (
 )
 from loantrail.reports.peers import peer_percentile_ranks
 from loantrail.reports.portfolio import balance_movement, bureau_class_gap, portfolio_rollup
+from loantrail.reports.recoveries import default_recoveries
 from loantrail.reports.selection import (
     default_rate_by_band,
     feature_correlation,
@@ -116,6 +120,7 @@ __all__ = [
     "cure_probability",
     "customer_feature_vector",
     "default_rate_by_band",
+    "default_recoveries",
     "default_scorecard",
     "default_survival_curve",
     "default_term_structure",
@@ -155,18 +160,22 @@ __all__ = [
     "points_scorecard",
     "portfolio_rollup",
     "prev_month_ratio",
+    "rate_customers",
     "repeated_row_impact",
     "rerun_month_slice",
     "restate_features",
     "resume_interrupted_runs",
     "roll_rate_matrix",
     "run_requested_months",
+    "run_single_steps",
+    "run_store_cycle",
     "stream_apply_corrections",
     "stream_delinquency_alerts",
     "stream_extract_intake",
     "stream_latest_features",
     "stream_load_monitor",
     "stream_monthly_features",
+    "switch_feature_rules",
     "time_window",
     "time_window_lag",
     "top_exposures",

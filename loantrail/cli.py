@@ -12,8 +12,24 @@ from typing import get_type_hints
 from pyspark.sql import DataFrame
 
 import loantrail
+from loantrail.functions.arithmetic import NAMED_RULES, Rules
 from loantrail.session import build_session
 
+
+def _rules(name: str) -> Rules:
+    if name not in NAMED_RULES:
+        raise argparse.ArgumentTypeError(f"choose from {', '.join(NAMED_RULES)}")
+    return NAMED_RULES[name]
+
+
+def _pair(text: str) -> tuple[int, int]:
+    first, second = text.split(":")
+    return int(first), int(second)
+
+
+_RULES_OPTION = {"type": _rules, "metavar": "{" + ",".join(NAMED_RULES) + "}"}
+_RULE_NAMES = {rules: name for name, rules in NAMED_RULES.items()}
+
 # A job's parameters of these types become options; the others are for callers in Python.
 _OPTION_BY_TYPE = {
     date: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
@@ -21,6 +37,10 @@ _OPTION_BY_TYPE = {
     int | None: {"type": int},
     str | None: {},
     Sequence[int]: {"type": int, "nargs": "+"},
+    Sequence[float]: {"type": float, "nargs": "+"},
+    Sequence[tuple[int, int]]: {"type": _pair, "nargs": "+", "metavar": "LAG:LENGTH"},
+    Rules: _RULES_OPTION,
+    Rules | None: _RULES_OPTION,
     bool: {"action": "store_true"},
 }
 
@@ -45,7 +65,7 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable[..., DataFr
         if types[name] in _OPTION_BY_TYPE:
             command.add_argument(
                 "--" + name.replace("_", "-"),
-                default=parameter.default,
+                default=_RULE_NAMES.get(parameter.default, parameter.default),
                 help="default: %(default)s",
                 **_OPTION_BY_TYPE[types[name]],
             )

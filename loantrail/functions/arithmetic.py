@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import hashlib
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 
@@ -11,11 +12,26 @@ def nonzero(value: str) -> str:
     return f"if({value} = 0, 1, {value})"
 
 
+def nonzero_nonnull(value: str) -> str:
+    """Like ``nonzero``, but a missing value becomes 1 as well."""
+    return f"coalesce(nullif({value}, 0), 1)"
+
+
 def ratio(numerator: str, denominator: str) -> str:
     """Divide in floating point, because decimal division would cut digits off."""
     return f"(double({numerator}) / double({denominator}))"
 
 
+def ratio_around_one(numerator: str, denominator: str) -> str:
+    """A ratio of amounts that compares with 1 exactly as the amounts compare with each other.
+
+    Where a cent is lost in rounding the quotient to 1, it moves to the next double on that side.
+    """
+    quotient = ratio(numerator, denominator)
+    side = f"signum({numerator} - {denominator}) * signum({denominator})"
+    return f"if({quotient} = 1, 1 + {side} * {2.0**-52!r}D, {quotient})"
+
+
 def ratio_above(numerator: str, denominator: str, percent: int) -> str:
     """Compare a ratio of amounts without dividing, so exactly 80% is never above 80%."""
     scaled, bar = f"100 * {numerator}", f"{percent} * {denominator}"
@@ -66,5 +82,29 @@ class Rules:
     growth: Callable[[str, str], str] = growth
     growth_factor: bool = True
 
+    def written_out(self) -> dict[str, str | bool]:
+        """The rules as SQL over placeholders, in which form they are stored and compared."""
+        return {
+            "divisor": self.divisor("{0}"),
+            "growth": self.growth("{0}", "{1}"),
+            "growth_factor": self.growth_factor,
+        }
+
+    @classmethod
+    def from_written(cls, written: Mapping) -> Rules:
+        return cls(written["divisor"].format, written["growth"].format, written["growth_factor"])
+
+    @property
+    def tag(self) -> str:
+        """A short name for things that are valid under these rules only."""
+        return hashlib.sha256(repr(self.written_out()).encode()).hexdigest()[:8]
+
 
 PUBLISHED = Rules()
+REVISED = Rules(divisor=nonzero_nonnull, growth_factor=False)
+NAMED_RULES = {
+    "published": PUBLISHED,
+    "true-growth": Rules(growth_factor=False),
+    "null-as-one": Rules(divisor=nonzero_nonnull),
+    "revised": REVISED,
+}

@@ -16,6 +16,11 @@ def dated(days: Iterable[date]) -> str:
     return f"snapshot_date IN ({literals})" if literals else "false"
 
 
+def not_dated(days: Iterable[date]) -> str:
+    """The opposite of ``dated``. Parquet can skip row groups on this, but not on a long NOT IN."""
+    return " AND ".join(f"snapshot_date != {date_literal(day)}" for day in sorted(days)) or "true"
+
+
 def is_month_end(day: str) -> str:
     return f"({day} = last_day({day}))"
 

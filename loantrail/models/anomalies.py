@@ -12,8 +12,8 @@ from loantrail.operators.borrowers import with_segment_and_region
 from loantrail.operators.contracts import CUSTOMER_MONTH
 from loantrail.operators.frames import aggregate, extend, feature_name, melt
 from loantrail.operators.monthly import monthly_measures
-from loantrail.operators.ranking import grid_percentiles, running_totals
-from loantrail.operators.skew import looked_up
+from loantrail.operators.ranking import percentiles, running_totals
+from loantrail.operators.skew import broadcast_if_small, looked_up
 from loantrail.periods import DEFAULT_ROOT, as_root, months_ending
 from loantrail.plans.families import active_contracts
 from loantrail.sources.scratch import checkpoint
@@ -23,7 +23,6 @@ from loantrail.sources.tables import read_table
 # even for a customer whose figures have never moved.
 ORDINARY_SPREAD = {"d154": 0.25, "d123_d126": 1.0, "d127": 0.08, "d148": 0.75, "ltv_ratio": 0.05}
 HISTORY_MONTHS = 12
-FEWEST_HISTORY_MONTHS = 3
 
 # A customer is put forward for manual review from this score, within this top percent of the book.
 UNUSUAL_SCORE = 3.0
@@ -31,7 +30,6 @@ UNUSUAL_PERCENT = 2
 
 # The interquartile range of a normal distribution, in standard deviations.
 _NORMAL_QUARTILE_RANGE = 1.349
-_QUARTILE_BOUND = 10.0
 
 _EVIDENCE = ("feature", "feature_value", "usual_value", "own_z", "peer_z")
 
@@ -43,7 +41,8 @@ def unusual_behaviour(spark: SparkSession, data_dir: str, root: date = DEFAULT_R
     ``own_z`` divides that by the customer's own spread; ``peer_z`` compares it with the
     departures in the segment, so a shift of the whole segment is not unusual. A measure scores
     the smaller of the two, and a customer that of their most unusual measure, which the row
-    names. Customers with too little history score 0.
+    names. A measure without any history has no ``own_z``; its level is compared with the levels
+    in the segment instead.
     """
     root = as_root(root)
     active = active_contracts(spark, data_dir).where(dated(months_ending(root, HISTORY_MONTHS + 1)))
@@ -54,7 +53,7 @@ def unusual_behaviour(spark: SparkSession, data_dir: str, root: date = DEFAULT_R
     customers = aggregate(
         _with_z_scores(own),
         [*CUSTOMER_MONTH, "segment"],
-        worst=f"max({finding}) FILTER (WHERE departure IS NOT NULL)",
+        worst=f"max({finding}) FILTER (WHERE peer_z IS NOT NULL)",
     )
     ordered = extend(customers, descending="-coalesce(worst.score, 0)", n="1")
     ranked = running_totals(ordered, ["snapshot_date"], ["descending", "customer_id"], ["n"])
@@ -77,14 +76,14 @@ def _own_departures(monthly: DataFrame, root: date) -> DataFrame:
         is_root=dated([root]),
     )
     now, before = "FILTER (WHERE is_root)", "FILTER (WHERE NOT is_root)"
-    enough = f"count(log_value) {before} >= {FEWEST_HISTORY_MONTHS}"
-    usual = f"if({enough}, avg(log_value) {before}, NULL)"
+    usual = f"avg(log_value) {before}"
     summaries = aggregate(
         levels,
         ["customer_id", "feature_no"],
         snapshot_date="max(snapshot_date)",
         feature_value=f"max(value) {now}",
         usual_value=f"signum({usual}) * expm1(abs({usual}))",
+        level=f"max(log_value) {now}",
         departure=f"max(log_value) {now} - {usual}",
         spread=f"stddev_pop(log_value) {before}",
     )
@@ -92,14 +91,16 @@ def _own_departures(monthly: DataFrame, root: date) -> DataFrame:
 
 
 def _with_z_scores(departures: DataFrame) -> DataFrame:
-    peers = ["segment", "feature_no"]
-    quartiles = grid_percentiles(departures, peers, "departure", [0.25, 0.5, 0.75], _QUARTILE_BOUND)
+    peers = ["segment", "feature_no", "by_level"]
+    both = departures.selectExpr("*", "stack(2, false, departure, true, level) AS (by_level, seen)")
+    quartiles = checkpoint(percentiles(both, peers, "seen", low=0.25, middle=0.5, high=0.75))
     spreads = ", ".join(f"{spread}D" for spread in ORDINARY_SPREAD.values())
     ordinary = f"array({spreads})[feature_no]"
-    peer_spread = f"(percentiles[2] - percentiles[0]) / {_NORMAL_QUARTILE_RANGE}"
+    peer_spread = f"greatest((high - low) / {_NORMAL_QUARTILE_RANGE}, {ordinary})"
+    compared = extend(departures, by_level="departure IS NULL")
     return extend(
-        looked_up(departures, quartiles, peers),
+        looked_up(compared, broadcast_if_small(quartiles), peers),
         feature=feature_name(ORDINARY_SPREAD),
         own_z=f"departure / greatest(spread, {ordinary})",
-        peer_z=f"(departure - percentiles[1]) / greatest({peer_spread}, {ordinary})",
+        peer_z=f"(coalesce(departure, level) - middle) / {peer_spread}",
     )

@@ -10,17 +10,20 @@ from pyspark.sql import functions as F
 from loantrail.functions.months import date_literal, month_after, month_before
 from loantrail.functions.risk import overdue_bucket
 from loantrail.operators.contracts import CUSTOMER_MONTH, customer_totals
-from loantrail.operators.frames import extend
-from loantrail.operators.ranking import grid_percentiles
+from loantrail.operators.frames import aggregate, extend
+from loantrail.operators.ranking import percentiles
 from loantrail.periods import as_root
 from loantrail.plans.families import active_contracts
 from loantrail.sources.scratch import checkpoint
 
 FIRST_FORECAST_MONTH = date(2023, 7, 31)
-FEWEST_EXAMPLES = 10
-LARGEST_MULTIPLE = 2.0
 
-_SITUATION = ["bucket", "direction"]
+# The pooled median weighs as much as this many of a situation's own examples.
+POOLED_WEIGHT = 5
+
+_SITUATION = ["bucket", "closing_trend", "average_trend"]
+_POOL = ["basis", "trend"]
+_FORECAST = "level + multiple * step"
 
 
 def balance_forecast(
@@ -28,16 +31,18 @@ def balance_forecast(
 ) -> DataFrame:
     """From ``first_month`` on, forecast each customer's average balance of the month after.
 
-    The forecast is the closing balance plus a multiple of a step: the last repayment if the
-    balance fell, else the balance itself. The multiple is the median seen up to ``first_month``
-    among customers in the same overdue bucket whose balance moved the same way, so new loans
-    and early repayments do not pull it about.
+    A forecast starts from a basis, the average or the closing balance, and adds a multiple of a
+    step: the basis's last change if it fell, else the basis itself. Both are learned, up to
+    ``first_month``, per situation: the overdue bucket and the way both balances moved. The multiple
+    is a median, so new loans and early repayments do not pull it about, and leans towards the pooled
+    median where examples are few. The basis is the one with the smaller median error. In a situation
+    never seen before, the average balance is repeated.
     """
     first_day = date_literal(as_root(first_month))
     moved = extend(
         customer_totals(active_contracts(spark, data_dir), with_limit=False),
-        closing="double(coalesce(balance, average_balance))",
-        rise=f"double(balance - {month_before('balance')})",
+        average=_basis("average_balance"),
+        closing=_basis("coalesce(balance, average_balance)"),
         actual=month_after("average_balance"),
     )
     months = checkpoint(
@@ -45,21 +50,41 @@ def balance_forecast(
             *CUSTOMER_MONTH,
             "average_balance AS d154",
             "actual",
-            "closing",
-            "if(rise < 0, rise, closing) AS step",
             f"{overdue_bucket('closing_days')} AS bucket",
-            "coalesce(string(signum(rise)), 'unknown') AS direction",
+            "closing.trend AS closing_trend",
+            "average.trend AS average_trend",
+            "array(average, closing) AS bases",
         )
     )
-    seen = "(actual - closing) / nullif(step, 0)"
-    past = months.where(f"snapshot_date < {first_day}")
-    medians = grid_percentiles(past, _SITUATION, seen, [0.5], LARGEST_MULTIPLE)
-    multiples = extend(medians.where(f"n >= {FEWEST_EXAMPLES}"), multiple="percentiles[0]")
-    # Six buckets and four directions: the model has at most 24 rows.
+    model = _learn(months.where(f"snapshot_date < {first_day} AND actual IS NOT NULL"))
     return (
         months.where(f"snapshot_date >= {first_day}")
-        .join(F.broadcast(multiples), _SITUATION, "left")
-        .selectExpr(
-            *CUSTOMER_MONTH, "d154", "actual", "closing + coalesce(multiple, 0) * step AS forecast"
-        )
+        .join(F.broadcast(model), _SITUATION, "left")
+        .fillna(0, ["basis", "multiple"])
+        .selectExpr("*", "bases[basis].level AS level", "bases[basis].step AS step")
+        .selectExpr(*CUSTOMER_MONTH, "d154", "actual", f"{_FORECAST} AS forecast")
     )
+
+
+def _basis(amount: str) -> str:
+    change = f"double({amount} - {month_before(amount)})"
+    return f"""struct(
+        double({amount}) AS level,
+        if({change} < 0, {change}, double({amount})) AS step,
+        coalesce(string(signum({change})), 'unknown') AS trend)"""
+
+
+def _learn(past: DataFrame) -> DataFrame:
+    """Each situation's ``basis`` and ``multiple``. Six buckets and four trends make at most 96."""
+    examples = past.selectExpr(*_SITUATION, "actual", "posexplode(bases) AS (basis, start)")
+    examples = examples.select(*_SITUATION, "actual", "basis", "start.*")
+    seen, case = "(actual - level) / nullif(step, 0)", [*_SITUATION, *_POOL]
+    own = percentiles(examples, case, seen, own=0.5)
+    pooled = percentiles(examples, _POOL, seen, pooled=0.5).drop("n")
+    multiple = f"own + (pooled - own) * {POOLED_WEIGHT} / (n + {POOLED_WEIGHT}) AS multiple"
+    multiples = checkpoint(own.join(pooled, _POOL).selectExpr(*case, multiple))
+
+    tried = examples.join(F.broadcast(multiples), case, "left").fillna(0, ["multiple"])
+    errors = percentiles(tried, [*case, "multiple"], f"abs({_FORECAST} - actual)", error=0.5)
+    chosen = aggregate(errors, _SITUATION, best="min(struct(error, basis, multiple))")
+    return chosen.select(*_SITUATION, "best.basis", "best.multiple")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -21,6 +22,15 @@ TOLERANCE = 1e-4
 _COLUMNS = {"model": "string", "term": "string", "weight": "double"}
 
 
+class ConvergenceWarning(UserWarning):
+    """A fit used up its passes, so its result may not be the best one."""
+
+
+def warn_if_unconverged(fit: str, passes: int, limit: int) -> None:
+    if passes >= limit:
+        warnings.warn(f"{fit} stopped at its limit of {limit} passes", ConvergenceWarning, 2)
+
+
 def model_weights(store: FeatureStore) -> SlicedTable:
     return store.table("model_weights", _COLUMNS, "model")
 
@@ -44,6 +54,7 @@ class LogisticModel:
             labelCol=label, regParam=penalty, maxIter=MAX_PASSES, tol=TOLERANCE
         )
         fitted = regression.fit(examples)
+        warn_if_unconverged(f"the model of {label}", fitted.summary.totalIterations, MAX_PASSES)
         weights = dict(zip(terms, map(float, fitted.coefficients)))
         return cls({INTERCEPT: fitted.intercept, **weights})
 

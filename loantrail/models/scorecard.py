@@ -45,6 +45,31 @@ def report_validation(store: FeatureStore, name: str, scored: DataFrame) -> None
     _logger.info("validation of %s: %s", name, table.read([name]).first())
 
 
+def marked_reviews(
+    spark: SparkSession, data_dir: str, store_dir: str | None, trained_before: date
+) -> DataFrame:
+    """The reviews that have 12-month features, with those, their label and ``is_training``."""
+    reviews = with_training_mark(reviews_with_features(spark, data_dir, store_dir), trained_before)
+    features = (f"double({name}) AS {name}" for name in YEAR_NAMES)
+    return checkpoint(reviews.selectExpr("review_id", "is_training", "defaulted", *features))
+
+
+def stored_scorecard(store: FeatureStore, trained_before: date) -> LogisticModel:
+    return LogisticModel.load(store, _weights_name(store, trained_before))
+
+
+def learn_scorecard(store: FeatureStore, trained_before: date, reviews: DataFrame) -> LogisticModel:
+    terms = [f"coalesce({signed_log(name)}, 0)" for name in YEAR_NAMES]
+    model = LogisticModel.fit(reviews.where("is_training"), "defaulted", terms, PENALTY)
+    model.save(store, _weights_name(store, trained_before))
+    return model
+
+
+def _weights_name(store: FeatureStore, trained_before: date) -> str:
+    """Weights hold only for the cut-off and the feature rules that they were learned with."""
+    return f"{MODEL_NAME}_{trained_before}_{store.rules().tag}"
+
+
 def default_scorecard(
     spark: SparkSession,
     data_dir: str,
@@ -55,19 +80,14 @@ def default_scorecard(
     """Give every review with features a probability of default from the 12-month features.
 
     The model, a penalised logistic regression on logarithmic scales with nulls as 0, is kept in
-    ``model_weights`` and reused unless ``relearn`` is set. Its area under the ROC curve on the
-    later reviews goes to ``model_validation``.
+    ``model_weights`` and reused for the same cut-off unless ``relearn`` is set. Its area under the
+    ROC curve on the later reviews goes to ``model_validation``.
     """
     store = FeatureStore(spark, store_dir)
-    reviews = with_training_mark(reviews_with_features(spark, data_dir, store_dir), trained_before)
-    features = (f"double({name}) AS {name}" for name in YEAR_NAMES)
-    reviews = checkpoint(reviews.selectExpr("review_id", "is_training", "defaulted", *features))
-
-    model = LogisticModel.load(store, MODEL_NAME)
+    reviews = marked_reviews(spark, data_dir, store_dir, trained_before)
+    model = stored_scorecard(store, trained_before)
     if relearn or not model.weights:
-        terms = [f"coalesce({signed_log(name)}, 0)" for name in YEAR_NAMES]
-        model = LogisticModel.fit(reviews.where("is_training"), "defaulted", terms, PENALTY)
-        model.save(store, MODEL_NAME)
+        model = learn_scorecard(store, trained_before, reviews)
 
     scored = checkpoint(extend(reviews, default_probability=model.probability()).drop(*YEAR_NAMES))
     report_validation(store, MODEL_NAME, scored)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from loantrail.catalogue import STACKED_NAMES, YEAR, YEAR_NAMES
 from loantrail.functions.months import date_literal
+from loantrail.models.logistic import warn_if_unconverged
 from loantrail.operators.frames import aggregate, extend
 from loantrail.periods import DEFAULT_ROOT, Span, as_root
 from loantrail.plans.steps import FeatureSteps
@@ -111,6 +112,7 @@ def _centres(points: DataFrame, groups: int) -> list[Point]:
         search = KMeans(k=groups, weightCol="weight", seed=seed, tol=1e-12, maxIter=_MAX_PASSES)
         model = search.fit(vectors)
         if sum(size > 0 for size in model.summary.clusterSizes) == groups:
+            warn_if_unconverged("k-means", model.summary.numIter, _MAX_PASSES)
             return sorted(tuple(map(float, centre)) for centre in model.clusterCenters())
     raise RuntimeError(f"k-means did not find {groups} occupied groups")
 

@@ -22,6 +22,7 @@ IN_FORCE = " AND ".join(
 IS_USABLE = f"customer_id IS NOT NULL AND {is_month_end('snapshot_date')}"
 
 _CREDIT_LIMIT = "coalesce(nullif(authorised, 0), disbursed, balance)"
+_CONTRACT_SALTS = 1024
 
 
 def active_rows(snapshots: DataFrame) -> DataFrame:
@@ -41,6 +42,7 @@ def months_in(rows: DataFrame) -> set[date]:
 
 def _totals(rules: Rules) -> dict[str, tuple[str, str]]:
     """Each total's aggregate and row value. All can be aggregated again at a coarser level."""
+    worth = f"CAST(instr_disburse_original_amt AS decimal(22,6)) / {rules.divisor('ltv_ratio')}"
     return {
         "loan_age": ("max", months_from("instr_disburse_date", "snapshot_date")),
         "remaining_term": ("max", months_from("snapshot_date", "loan_maturity_date")),
@@ -51,7 +53,7 @@ def _totals(rules: Rules) -> dict[str, tuple[str, str]]:
         "payment": ("sum", "instr_payment_lcy_amt"),
         "disbursed": ("sum", "instr_disbur_lcy_amt"),
         "authorised": ("max", "instr_auth_lcy_amt"),
-        "collateral": ("sum", ratio("instr_disburse_original_amt", rules.divisor("ltv_ratio"))),
+        "collateral": ("sum", f"CAST({worth} AS decimal(38,15))"),
         "most_days": ("max", ROW_DAYS),
         "fewest_days": ("min", ROW_DAYS),
         "closing_days": ("max", "instr_dpd_no"),
@@ -66,17 +68,44 @@ def _total_by(active: DataFrame, keys: Iterable[str], rules: Rules) -> DataFrame
     return aggregate(active, list(keys), **totals)
 
 
+def _merged() -> dict[str, str]:
+    return {name: f"{how}({name})" for name, (how, _) in _totals(PUBLISHED).items()}
+
+
+def row_totals(active: DataFrame, rules: Rules = PUBLISHED) -> DataFrame:
+    """Every row as the totals of a contract-month that has no other."""
+    values = (f"{value} AS {name}" for name, (_, value) in _totals(rules).items())
+    return active.selectExpr(*CONTRACT_MONTH, *values)
+
+
+def contract_totals(totals: DataFrame) -> DataFrame:
+    """Merge totals into one row per contract-month. Merging in stages gives exactly the same."""
+    return aggregate(totals, CONTRACT_MONTH, **_merged())
+
+
+def settled_totals(totals: DataFrame) -> DataFrame:
+    """Merge totals into one row per customer-month, with the sum of the contracts' limits.
+
+    The first shuffle deals a customer's contracts over many salts, so a very large customer is
+    reduced by many tasks. The second is by customer alone, and windows over their months share it.
+    """
+    salted = extend(totals, salt=f"pmod(xxhash64(instr_nbr), {_CONTRACT_SALTS})")
+    part = [*CUSTOMER_MONTH, "salt"]
+    contracts = aggregate(salted.repartition(*part), [*part, "instr_nbr"], **_merged())
+    parts = aggregate(contracts, part, **_merged(), credit_limit=f"sum({_CREDIT_LIMIT})")
+    return aggregate(
+        parts.repartition("customer_id"), CUSTOMER_MONTH, **_merged(), credit_limit="sum(credit_limit)"
+    )
+
+
 def customer_totals(active: DataFrame, with_limit: bool, rules: Rules = PUBLISHED) -> DataFrame:
     """One row of totals per customer-month; Catalyst drops the totals that nobody selects.
 
-    Only the credit limit has to be settled per contract, which costs a second shuffle. Both ways
-    aggregate before they shuffle, so a very large customer is reduced by all tasks together.
+    Only the credit limit has to be settled per contract, which costs a second shuffle.
     """
-    if not with_limit:
-        return _total_by(active, CUSTOMER_MONTH, rules)
-    merged = {name: f"{how}({name})" for name, (how, _) in _totals(rules).items()}
-    contracts = _total_by(active, CONTRACT_MONTH, rules)
-    return aggregate(contracts, CUSTOMER_MONTH, **merged, credit_limit=f"sum({_CREDIT_LIMIT})")
+    if with_limit:
+        return settled_totals(row_totals(active, rules))
+    return _total_by(active, CUSTOMER_MONTH, rules)
 
 
 def contract_limits(active: DataFrame, rules: Rules = PUBLISHED) -> DataFrame:

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from loantrail.operators.contracts import CUSTOMER_MONTH, active_rows
+from loantrail.functions.months import dated
+from loantrail.operators.contracts import CUSTOMER_MONTH, active_rows, months_in
 from loantrail.operators.frames import aggregate, extend
 from loantrail.operators.skew import matching, not_matching
 from loantrail.sources.schemas import LOAN_COLUMNS
@@ -33,7 +34,7 @@ def winning_corrections(corrections: DataFrame, /, **aggregates: str) -> DataFra
 
 def restated_rows(corrections: DataFrame) -> DataFrame:
     """The snapshot rows that the corrections bring."""
-    return corrections.where("change_type = 'U'").drop("change_type")
+    return corrections.where("change_type = 'U'").selectExpr(*LOAN_COLUMNS, "correction_id")
 
 
 def apply_corrections(snapshots: DataFrame, winners: DataFrame) -> DataFrame:
@@ -51,6 +52,10 @@ def restated_months(corrections: DataFrame) -> DataFrame:
 
 
 def touched_months(snapshots: DataFrame, winners: DataFrame) -> DataFrame:
-    """The customer-months that lose or gain an active row; a transfer touches both customers."""
-    removed = matching(active_rows(snapshots), winners.selectExpr(*CORRECTED_KEY))
+    """The customer-months that lose or gain an active row; a transfer touches both customers.
+
+    Only the corrected months of the snapshots are read.
+    """
+    concerned = active_rows(snapshots.where(dated(months_in(winners))))
+    removed = matching(concerned, winners.selectExpr(*CORRECTED_KEY))
     return removed.selectExpr(*CUSTOMER_MONTH).union(restated_months(winners)).distinct()

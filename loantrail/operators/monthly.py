@@ -15,12 +15,13 @@ from loantrail.functions.arithmetic import (
     money,
     ratio,
     ratio_above,
+    ratio_around_one,
 )
 from loantrail.functions.months import month_before
 from loantrail.functions.risk import is_bad_debt, overdue_bucket
 from loantrail.operators.contracts import CUSTOMER_MONTH, customer_totals
 from loantrail.operators.frames import extend
-from loantrail.operators.skew import matching, not_matching
+from loantrail.operators.skew import not_matching
 
 # Flags for having reached overdue bucket 1 to 5, and for being in exactly bucket 1 to 4.
 OVERDUE_FLAGS = ("d43_d46", "d63", "d64", "d65", "d66")
@@ -30,6 +31,9 @@ BUCKET_FLAGS = ("d67_d70", "d71_d74", "d75_d78", "d79_d82")
 MONTH_ON_MONTH = {"d149": "d154", "d150": "d123_d126"}
 SINGLE_MONTH_NAMES = tuple(name for name in MONTHLY_NAMES if name not in MONTH_ON_MONTH)
 
+# Rows are rounded to 15 places, so what is left when they cancel is far below the smallest of them.
+_COLLATERAL = "if(abs(double(collateral)) < 1E-11, 0, double(collateral))"
+
 
 def _plain_formulas(rules: Rules) -> dict[str, str]:
     return {
@@ -41,8 +45,8 @@ def _plain_formulas(rules: Rules) -> dict[str, str]:
         "d155": "largest_balance",
         "d123_d126": money("payment"),
         "d119_d122": flag("payment > balance"),
-        "d159": ratio("payment", rules.divisor("balance")),
-        "ltv_ratio": ratio("disbursed", rules.divisor("collateral")),
+        "d159": ratio_around_one("payment", rules.divisor("balance")),
+        "ltv_ratio": ratio("disbursed", rules.divisor(_COLLATERAL)),
         "d32_d35": "most_days",
         "d36_d39": "fewest_days",
         "d148": greater_of_both("closing_days", "peak_days"),
@@ -70,30 +74,33 @@ def monthly_measures(
 ) -> DataFrame:
     """The chosen measures for every customer-month of the active rows, from one scan, no joins.
 
-    It takes one shuffle, one more if a measure needs credit limits and one more if a measure
-    compares with the month before.
+    It takes one shuffle, or two if a measure needs credit limits or the month before.
     """
-    on_limit = _limit_formulas(rules)
-    formulas = _plain_formulas(rules) | on_limit
     compared = [name for name in measures if name in MONTH_ON_MONTH]
-    needed = dict.fromkeys(MONTH_ON_MONTH.get(name, name) for name in measures)
+    needed = list(dict.fromkeys(MONTH_ON_MONTH.get(name, name) for name in measures))
+    with_limit = not _limit_formulas(rules).keys().isdisjoint(needed)
+    months = single_month_measures(customer_totals(active, with_limit, rules), needed, rules)
+    return with_month_on_month(months, compared, rules).selectExpr(*CUSTOMER_MONTH, *measures)
+
 
-    totals = customer_totals(active, with_limit=any(n in on_limit for n in needed), rules=rules)
-    months = extend(totals, bucket=overdue_bucket("most_days")).selectExpr(
-        *CUSTOMER_MONTH, *(f"{formulas[name]} AS {name}" for name in needed)
+def single_month_measures(
+    totals: DataFrame, measures: Sequence[str] = SINGLE_MONTH_NAMES, rules: Rules = PUBLISHED
+) -> DataFrame:
+    """The measures that follow from the totals of a customer-month alone."""
+    formulas = _plain_formulas(rules) | _limit_formulas(rules)
+    return extend(totals, bucket=overdue_bucket("most_days")).selectExpr(
+        *CUSTOMER_MONTH, *(f"{formulas[name]} AS {name}" for name in measures)
     )
-    return with_month_on_month(months, compared, rules).selectExpr(*CUSTOMER_MONTH, *measures)
 
 
 def remeasured(
-    monthly: DataFrame, active: DataFrame, outdated: DataFrame, rules: Rules = PUBLISHED
+    monthly: DataFrame, measured: DataFrame, outdated: DataFrame, rules: Rules = PUBLISHED
 ) -> DataFrame:
-    """Monthly rows with the outdated customer-months measured anew from the active rows.
+    """Monthly rows with newly ``measured`` single months in place of the outdated ones.
 
     All ratios to the month before are taken afresh, within the rows at hand.
     """
     kept = not_matching(monthly, outdated).drop(*MONTH_ON_MONTH)
-    measured = monthly_measures(matching(active, outdated), SINGLE_MONTH_NAMES, rules)
     return with_month_on_month(kept.unionByName(measured), rules=rules)
 
 
@@ -102,5 +109,5 @@ def with_month_on_month(
 ) -> DataFrame:
     """Add the ratios to the previous calendar month; null where ``months`` lacks that month."""
     before = {f"{name}_base": month_before(MONTH_ON_MONTH[name]) for name in measures}
-    ratios = {n: ratio(MONTH_ON_MONTH[n], rules.divisor(f"{n}_base")) for n in measures}
+    ratios = {n: ratio_around_one(MONTH_ON_MONTH[n], rules.divisor(f"{n}_base")) for n in measures}
     return extend(extend(months, **before), **ratios).drop(*before)

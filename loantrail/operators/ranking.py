@@ -9,8 +9,6 @@ from pyspark.sql import DataFrame
 from loantrail.operators.frames import aggregate, extend
 from loantrail.sources.scratch import checkpoint
 
-GRID_STEPS = 10_000
-
 
 def _sum_before(weight: str, within: Sequence[str], order: Sequence[str]) -> str:
     frame = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -18,23 +16,29 @@ def _sum_before(weight: str, within: Sequence[str], order: Sequence[str]) -> str
     return f"coalesce(sum({weight}) OVER ({window}), 0)"
 
 
-def grid_percentiles(
-    rows: DataFrame, groups: Sequence[str], value: str, fractions: Sequence[float], bound: float
+def percentiles(
+    rows: DataFrame, groups: Sequence[str], value: str, /, **fractions: float
 ) -> DataFrame:
-    """Per group, the count ``n`` and the ``percentiles`` of a value that lies within ``bound``.
+    """Per group, the number ``n`` of non-null values and the named exact percentiles.
 
-    Values are counted on a fixed grid from ``-bound`` to ``bound``; outliers count at its ends.
-    A group's histogram is thus of constant size and, unlike a sketch, the same in any row order.
+    Between two neighbouring values a percentile is interpolated linearly.
     """
-    step = f"{bound / GRID_STEPS!r}D"
-    cell = f"least({GRID_STEPS}, greatest(-{GRID_STEPS}, rint(({value}) / {step})))"
-    cells = extend(rows.where(f"({value}) IS NOT NULL"), cell=cell)
-    wanted = ", ".join(f"{fraction}D" for fraction in fractions)
+    values = rows.selectExpr(*groups, f"double({value}) AS value").where("value IS NOT NULL")
+    counts = aggregate(values, [*groups, "value"], hits="count(*)")
+
+    def value_at(position: str) -> str:
+        return f"max(value) FILTER (WHERE hits_below <= {position})"
+
+    def percentile(fraction: float) -> str:
+        position = f"{fraction!r}D * (hits_total - 1)"
+        lower, upper = value_at(f"floor({position})"), value_at(f"ceil({position})")
+        return f"{lower} + ({upper} - {lower}) * max({position} % 1)"
+
     return aggregate(
-        aggregate(cells, [*groups, "cell"], hits="count(*)"),
+        running_totals(counts, groups, ["value"], ["hits"]),
         groups,
         n="sum(hits)",
-        percentiles=f"percentile(cell * {step}, array({wanted}), hits)",
+        **{name: percentile(fraction) for name, fraction in fractions.items()},
     )
 
 

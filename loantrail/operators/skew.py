@@ -10,6 +10,12 @@ from pyspark.sql import functions as F
 from loantrail.operators.frames import aggregate, extend
 
 SALTS = 1024
+BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_small(table: DataFrame, most_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Count a materialised table of short rows; beyond the limit, joins with it shuffle as usual."""
+    return F.broadcast(table) if table.count() <= most_rows else table
 
 
 def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:

@@ -63,7 +63,6 @@ _DERIVED_FLAGS = {"overpaid": flag("d159 > 1"), "paid": flag("d123_d126 > 0")}
 
 # Holding months are the bits of one bigint, each at its month number modulo the width.
 _WORD_BITS = 64
-LONGEST_SPAN = _WORD_BITS
 
 
 def monthly_inputs(measures: Iterable[str]) -> list[str]:
@@ -86,8 +85,8 @@ class SpanMeasures:
 
     def __init__(self, names: Sequence[str], lengths: Iterable[int], rules: Rules):
         self.names, self.lengths, self._rules = list(names), sorted(set(lengths)), rules
-        if not self.lengths or self.lengths[0] < 1 or self.lengths[-1] > LONGEST_SPAN:
-            raise ValueError(f"spans must be 1 to {LONGEST_SPAN} months long, not {self.lengths}")
+        if not self.lengths or self.lengths[0] < 1:
+            raise ValueError(f"spans must be at least one month long, not {self.lengths}")
         self.values: dict[str, str] = {}
         self.aggregates: dict[str, str] = {}
         self._counters = 0
@@ -130,6 +129,8 @@ class SpanMeasures:
         return f"(shiftright({self._aggregate('sum', packed)}, {shift}) & {2**width - 1})"
 
     def _holding(self) -> str:
+        if self.lengths[-1] > _WORD_BITS:
+            raise ValueError(f"growth and gaps span 1 to {_WORD_BITS} months, not {self.lengths}")
         place = f"{month_number('snapshot_date')} % {_WORD_BITS}"
         self.values["holding_bit"] = f"if(d149 >= 1, shiftleft(1L, {place}), 0L)"
         return self._aggregate("bit_or", "holding_bit")

@@ -12,16 +12,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loantrail.catalogue import HORIZONS
-from loantrail.functions.arithmetic import PUBLISHED, Rules
+from loantrail.functions.arithmetic import Rules
 from loantrail.functions.months import dated, is_month_end
-from loantrail.operators.frames import aggregate, extend, union
+from loantrail.operators.frames import aggregate, extend
 from loantrail.operators.monthly import MONTH_ON_MONTH
 from loantrail.periods import Span, shift_months
 from loantrail.plans.steps import FeatureSteps, months_behind
 from loantrail.sources import files
 from loantrail.sources.schemas import INPUT_TABLES
 from loantrail.sources.slices import SlicedTable
-from loantrail.sources.step_log import BEGIN, END, JOB_NAME, MONTHLY_STEP, StepLog, horizon_step
+from loantrail.sources.step_log import (
+    BEGIN,
+    END,
+    FULL_RUN,
+    MONTHLY_STEP,
+    SINGLE_STEP,
+    Step,
+    StepLog,
+    horizon_step,
+)
 from loantrail.sources.store import FeatureStore
 from loantrail.sources.tables import read_table, small_table, table_path
 
@@ -41,14 +50,14 @@ def run_requested_months(
     spark: SparkSession,
     data_dir: str,
     store_dir: str | None = None,
-    rules: Rules = PUBLISHED,
+    rules: Rules | None = None,
 ) -> DataFrame:
     """Carry out the operators' calls for the monthly step, as if one by one in their order.
 
     Only a month's last call leaves a trace, and it compares with the month before only if that
     was stored by then. Calls without a month-end go to ``refused_requests`` with the reason.
     """
-    steps = FeatureSteps.open(spark, data_dir, store_dir, rules)
+    steps = FeatureSteps.for_writing(spark, data_dir, store_dir, rules)
     requests = extend(read_table(spark, data_dir, "run_requests"), reason=_REFUSAL)
     refused_requests(steps.store).add_new(requests.where("reason IS NOT NULL"), ["request_id"])
 
@@ -78,49 +87,67 @@ def run_requested_months(
     )
 
 
-def unfinished_steps(*logs: DataFrame) -> set[tuple[str, date]]:
-    """The (step, root) pairs with no end after their root's last start. Later logs are newer."""
-    entries = union(extend(log, place=f"struct({n} AS log, log_id)") for n, log in enumerate(logs))
+def unfinished_steps(log: DataFrame) -> dict[tuple[str, date], int]:
+    """The (step, root) pairs with no end after their last start, and the ``log_id`` of that start.
 
-    def last(step: str, mark: str) -> str:
-        return f"max(place) FILTER (WHERE step_name = '{step}' AND step_mark = '{mark}')"
+    A full run starts all steps of its root. A step that is called alone starts only itself.
+    """
+
+    def last(condition: str) -> str:
+        return f"max(log_id) FILTER (WHERE {condition})"
+
+    def open_start(step: str) -> str:
+        as_part = f"job_name = '{FULL_RUN}' AND step_name = '{MONTHLY_STEP}'"
+        alone = f"job_name = '{SINGLE_STEP}' AND step_name = '{step}'"
+        start = last(f"step_mark = '{BEGIN}' AND ({as_part} OR {alone})")
+        end = last(f"step_mark = '{END}' AND step_name = '{step}'")
+        return f"if({end} > {start}, NULL, {start})"
 
     names = [MONTHLY_STEP, *map(horizon_step, HORIZONS)]
-    start = last(MONTHLY_STEP, BEGIN)
-    roots = aggregate(
-        entries.where(f"job_name = '{JOB_NAME}' AND {is_month_end('root_date')}"),
-        ["root_date"],
-        started=f"{start} IS NOT NULL",
-        **{name: f"{last(name, END)} > {start}" for name in names},
-    )
-    started = roots.where("started").collect()
-    return {(name, root.root_date) for root in started for name in names if not root[name]}
+    starts = {name: open_start(name) for name in names}
+    roots = aggregate(log.where(is_month_end("root_date")), ["root_date"], **starts).collect()
+    return {(n, root.root_date): root[n] for root in roots for n in names if root[n] is not None}
+
+
+def _left_by_scheduler(scheduler_log: DataFrame, own_log: DataFrame) -> dict[tuple[str, date], int]:
+    """The scheduler's unfinished steps, apart from those resumed since it last started them."""
+    resumed = own_log.where(f"step_mark = '{END}' AND answers IS NOT NULL")
+    latest = aggregate(resumed, ["step_name", "root_date"], answers="max(answers)")
+    answered = {(step, root): log_id for step, root, log_id in latest.collect()}
+    unfinished = unfinished_steps(scheduler_log.where(f"job_name = '{FULL_RUN}'"))
+    return {
+        step: start
+        for step, start in unfinished.items()
+        if step not in answered or answered[step] < start
+    }
 
 
 def resume_interrupted_runs(
     spark: SparkSession,
     data_dir: str,
     store_dir: str | None = None,
-    rules: Rules = PUBLISHED,
+    rules: Rules | None = None,
 ) -> DataFrame:
     """Produce and return only the horizon slices that stopped runs left unfinished.
 
-    The scheduler's ``run_log`` among the inputs, if there is one, is continued by the store's
-    own log. The completed steps are logged there, so resuming again finds nothing to do.
+    Stops show in the store's own log and in the scheduler's ``run_log`` among the inputs, if there
+    is one. Completed steps are logged in the store with the scheduler's entry that they answer, so
+    resuming again finds nothing to do until a run stops anew.
     """
-    steps = FeatureSteps.open(spark, data_dir, store_dir, rules)
-    log = StepLog(steps.store)
-    has_scheduler_log = files.exists(spark, table_path(data_dir, "run_log"))
-    earlier = [read_table(spark, data_dir, "run_log")] if has_scheduler_log else []
-    unfinished = unfinished_steps(*earlier, log.read())
+    steps = FeatureSteps.for_writing(spark, data_dir, store_dir, rules)
+    own_log, scheduled = StepLog(steps.store).read(), {}
+    if files.exists(spark, table_path(data_dir, "run_log")):
+        scheduled = _left_by_scheduler(read_table(spark, data_dir, "run_log"), own_log)
+    unfinished = unfinished_steps(own_log) | scheduled
+    log = StepLog(steps.store, answers=max(scheduled.values(), default=None))
 
     months = sorted(root for step, root in unfinished if step == MONTHLY_STEP)
     horizon_of = {horizon_step(horizon): horizon for horizon in HORIZONS}
     spans = sorted(Span(root, horizon_of[step]) for step, root in unfinished if step in horizon_of)
 
-    with log.running((MONTHLY_STEP, root) for root in months):
+    with log.running(Step(MONTHLY_STEP, root) for root in months):
         steps.replace_months(steps.unstored(months_behind(spans)).union(months))
     if spans:
-        with log.running((horizon_step(length), root) for root, length in spans):
+        with log.running(Step(horizon_step(span.length), *span) for span in spans):
             steps.publish(spans)
     return steps.published(spans)

@@ -54,7 +54,7 @@ def feature_long_table(
 
     ``period_window`` is 1 for the monthly measures. A null feature keeps its row.
     """
-    root, steps = as_root(root), FeatureSteps.open(spark, data_dir, store_dir)
+    root, steps = as_root(root), FeatureSteps.for_writing(spark, data_dir, store_dir)
     windows = ", ".join(str(feature.period_window) for feature in FEATURES.values())
     rows = melt(steps.vectors(root), CUSTOMER_MONTH, FEATURES).selectExpr(
         *CUSTOMER_MONTH,

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loantrail.catalogue import HORIZONS, MONTHLY_NAMES, STACKED_NAMES
 from loantrail.functions.arithmetic import PUBLISHED, Rules
-from loantrail.functions.months import dated
+from loantrail.functions.months import dated, not_dated
 from loantrail.operators.contracts import CUSTOMER_MONTH, active_rows, months_in
 from loantrail.operators.frames import union
 from loantrail.operators.monthly import (
@@ -28,6 +28,7 @@ from loantrail.operators.trailing import (
     vectors_at,
 )
 from loantrail.periods import Span, months_ending, shift_months
+from loantrail.plans.book import LoanBook
 from loantrail.session import run_together
 from loantrail.sources.scratch import checkpoint
 from loantrail.sources.store import FeatureStore
@@ -57,9 +58,31 @@ class FeatureSteps:
 
     @classmethod
     def open(
-        cls, spark: SparkSession, data_dir: str, store_dir: str | None, rules: Rules = PUBLISHED
+        cls,
+        spark: SparkSession,
+        data_dir: str,
+        store_dir: str | None,
+        rules: Rules | None = None,
+        source_table: str | None = None,
     ) -> FeatureSteps:
-        return cls(FeatureStore(spark, store_dir), read_snapshots(spark, data_dir), rules)
+        """Steps on the snapshots as the store sees them, under the rules that it follows."""
+        store = FeatureStore(spark, store_dir)
+        book = LoanBook(store, read_snapshots(spark, data_dir, source_table))
+        return cls(store, book.current(), store.rules(rules))
+
+    @classmethod
+    def for_writing(
+        cls,
+        spark: SparkSession,
+        data_dir: str,
+        store_dir: str | None,
+        rules: Rules | None = None,
+        source_table: str | None = None,
+    ) -> FeatureSteps:
+        """Like ``open``, but a store that follows no rules yet is bound to these."""
+        steps = cls.open(spark, data_dir, store_dir, rules, source_table)
+        steps.store.adopt(steps.rules)
+        return steps
 
     def derive_months(self, months: Iterable[date]) -> DataFrame:
         """Monthly rows from the snapshots, compared with the month before as it is stored.
@@ -92,10 +115,10 @@ class FeatureSteps:
 
     def whole_history(self, measures: Sequence[str] = MONTHLY_NAMES) -> DataFrame:
         """Some measures of all months, as stored or else as derived."""
-        active, stored = active_rows(self.snapshots), self.store.monthly.slices()
-        if not stored:
-            return monthly_measures(active, measures, self.rules)
-        return self.history(stored | months_in(active)).selectExpr(*CUSTOMER_MONTH, *measures)
+        if not (stored := self.store.monthly.slices()):
+            return monthly_measures(active_rows(self.snapshots), measures, self.rules)
+        months = stored | self._active_months_besides(stored)
+        return self.history(months).selectExpr(*CUSTOMER_MONTH, *measures)
 
     def measure(self, spans: Iterable[Span], measures: Sequence[str] = STACKED_NAMES) -> DataFrame:
         """The trailing measures of the spans, stacked."""
@@ -136,12 +159,16 @@ class FeatureSteps:
 
     def complete_monthly(self) -> None:
         """Store every month with active rows that the monthly table lacks."""
-        self.fill_months(months_in(active_rows(self.snapshots)))
+        self.replace_months(self._active_months_besides(self.store.monthly.slices()))
 
-    def complete_horizons(self) -> None:
+    def complete_horizons(self, horizons: Iterable[int] = HORIZONS) -> None:
         """Store every month of the monthly table that a horizon table lacks."""
         months = self.store.monthly.slices()
-        self._roll_horizons({t: months - self.store.horizon(t).slices() for t in HORIZONS})
+        self._roll_horizons({t: months - self.store.horizon(t).slices() for t in horizons})
+
+    def _active_months_besides(self, stored: set[date]) -> set[date]:
+        """The stored months are left out of the scan, so a complete store costs next to nothing."""
+        return months_in(active_rows(self.snapshots.where(not_dated(stored))))
 
     def _derive(self, months: set[date]) -> DataFrame:
         """Measure the months, each against the one before if that is among them or stored."""

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from loantrail.catalogue import MONTHLY_MEASURES, MONTHLY_NAMES
 from loantrail.functions.arithmetic import flag, money, money_total
 from loantrail.functions.months import (
+    dated,
     is_month_end,
     month_before,
     month_end_after,
@@ -20,12 +21,14 @@ from loantrail.operators.contracts import (
     IN_FORCE,
     IS_USABLE,
     active_rows,
+    months_in,
 )
 from loantrail.operators.corrections import apply_corrections, touched_months, winning_corrections
 from loantrail.operators.frames import aggregate, extend, feature_name
 from loantrail.operators.history import shifted_months
 from loantrail.operators.monthly import monthly_measures
 from loantrail.operators.skew import matching
+from loantrail.periods import shift_months
 from loantrail.plans.families import active_contracts
 from loantrail.sources.schemas import LOAN_COLUMNS
 from loantrail.sources.scratch import checkpoint
@@ -164,7 +167,8 @@ def feature_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     active = active_contracts(spark, data_dir)
     winners = checkpoint(winning_corrections(read_table(spark, data_dir, "loan_corrections")))
-    before = checkpoint(matching(active, shifted_months(touched_months(active, winners), -1, 1)))
+    around = active.where(dated(shift_months(months_in(winners), [-1, 0, 1])))
+    before = checkpoint(matching(around, shifted_months(touched_months(active, winners), -1, 1)))
     after = active_rows(apply_corrections(before, winners))
 
     sides = _as_arrays(monthly_measures(before), "old").join(

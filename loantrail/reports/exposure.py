@@ -19,12 +19,15 @@ from loantrail.sources.scratch import checkpoint
 
 TOP_CUSTOMERS = 20
 
+_LONGEST_LIST_CUT_EARLY = "spark.sql.optimizer.windowGroupLimitThreshold"
+
 
 def top_exposures(spark: SparkSession, data_dir: str, top: int = TOP_CUSTOMERS) -> DataFrame:
     """Each month's largest customers by balance, with their shares of the book.
 
-    Only positive balances take part, and ties go to the lower customer number. Spark cuts lists
-    of up to a thousand within every task, so no month's customers ever meet in one.
+    Only positive balances take part, and ties go to the lower customer number. No month's customers
+    ever meet in one task: Spark cuts short lists within every task, and for longer ones the ranks
+    come from running totals.
     """
     contracts = aggregate(
         active_contracts(spark, data_dir), CONTRACT_MONTH, balance="sum(instr_oustanding_lcy_amt)"
@@ -33,20 +36,34 @@ def top_exposures(spark: SparkSession, data_dir: str, top: int = TOP_CUSTOMERS)
         contracts, CUSTOMER_MONTH, contracts="count(*)", balance=money_total("balance")
     )
     exposures = checkpoint(customers.where("balance > 0"))
-    by_size = "PARTITION BY snapshot_date ORDER BY balance DESC, customer_id"
-    largest = extend(exposures, rank_no=f"row_number() OVER ({by_size})").where(f"rank_no <= {top}")
-    book = aggregate(exposures, ["snapshot_date"], book="sum(balance)")
-    return largest.join(book, "snapshot_date").selectExpr(
+    return _ranked_by_balance(exposures, top).selectExpr(
         "snapshot_date",
         "rank_no",
         "customer_id",
         "contracts",
         "balance",
         f"{ratio('balance', 'book')} AS share",
-        f"{ratio(f'sum(balance) OVER ({by_size})', 'book')} AS cumulative_share",
+        f"{ratio('so_far', 'book')} AS cumulative_share",
     )
 
 
+def _ranked_by_balance(exposures: DataFrame, top: int) -> DataFrame:
+    """The first of each month, with ``rank_no``, the balance ``so_far`` and that of the ``book``."""
+    if top > int(exposures.sparkSession.conf.get(_LONGEST_LIST_CUT_EARLY)):
+        ordered = extend(exposures, descending="-balance", n="1")
+        order, weights = ["descending", "customer_id"], ["n", "balance"]
+        return extend(
+            running_totals(ordered, ["snapshot_date"], order, weights).where(f"n_below < {top}"),
+            rank_no="int(n_below + 1)",
+            so_far="balance_below + balance",
+            book="balance_total",
+        )
+    by_size = "PARTITION BY snapshot_date ORDER BY balance DESC, customer_id"
+    largest = extend(exposures, rank_no=f"row_number() OVER ({by_size})").where(f"rank_no <= {top}")
+    book = aggregate(exposures, ["snapshot_date"], book="sum(balance)")
+    return extend(largest.join(book, "snapshot_date"), so_far=f"sum(balance) OVER ({by_size})")
+
+
 def exposure_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month, the Herfindahl index, the top percent's share and the Gini coefficient.
 

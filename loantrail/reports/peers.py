@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from loantrail.functions.arithmetic import money
 from loantrail.operators.borrowers import with_segment_and_region
 from loantrail.operators.contracts import CUSTOMER_MONTH
-from loantrail.operators.frames import aggregate
+from loantrail.operators.frames import aggregate, extend
 from loantrail.operators.ranking import running_totals
-from loantrail.operators.skew import looked_up
+from loantrail.operators.skew import SALTS
 from loantrail.plans.steps import FeatureSteps
 from loantrail.sources.scratch import checkpoint
 from loantrail.sources.tables import read_table
@@ -33,15 +33,22 @@ def peer_percentile_ranks(
         )
     )
     values = customers.selectExpr(
-        *_PEERS, f"posexplode(array({', '.join(_RANKED.values())})) AS (feature_no, value)"
+        *CUSTOMER_MONTH,
+        "segment",
+        f"pmod(xxhash64(customer_id), {SALTS}) AS salt",
+        f"posexplode(array({', '.join(_RANKED.values())})) AS (feature_no, value)",
     )
+    # Most customers are not overdue at all. Counting such a tie per salt keeps the join even.
     group = ["feature_no", *_PEERS]
-    counts = aggregate(values.where("value IS NOT NULL"), [*group, "value"], n="count(*)")
-    ranks = running_totals(counts, group, ["value"], ["n"])
-
-    for feature_no, (name, measure) in enumerate(_RANKED.items()):
-        of_measure = ranks.where(f"feature_no = {feature_no}").selectExpr(
-            *_PEERS, f"value AS {measure}", f"n_below / greatest(n_total - 1, 1) AS {name}"
-        )
-        customers = looked_up(customers, of_measure, [*_PEERS, measure])
-    return customers.select(*CUSTOMER_MONTH, "segment", *_RANKED)
+    tie = [*group, "value"]
+    counts = aggregate(values, [*tie, "salt"], n="count(value)")
+    smaller = f"min(n_below) OVER (PARTITION BY {', '.join(tie)})"
+    ranks = extend(
+        running_totals(counts, group, ["value", "salt"], ["n"]),
+        share_below=f"{smaller} / greatest(n_total - 1, 1)",
+    )
+    return aggregate(
+        values.join(ranks, [*tie, "salt"], "left"),
+        [*CUSTOMER_MONTH, "segment"],
+        **{n: f"max(share_below) FILTER (WHERE feature_no = {no})" for no, n in enumerate(_RANKED)},
+    )

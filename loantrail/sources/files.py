@@ -1,8 +1,10 @@
-"""Read-only looks at the file system, through Hadoop so that any storage Spark reads will do."""
+"""Listings and small files, through Hadoop so that any storage that Spark reads will do."""
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -28,3 +30,19 @@ def names_in(spark: SparkSession, folder: str) -> Iterator[str]:
     if file_system.exists(location):
         for status in file_system.listStatus(location):
             yield status.getPath().getName()
+
+
+def read(spark: SparkSession, path: str) -> bytes:
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes())
+
+
+def create(spark: SparkSession, folder: str, name: str, content: bytes) -> None:
+    """Add a small file. It is written under a hidden name, so readers see all of it or none."""
+    file_system, draft = _locate(spark, f"{folder}/.{uuid.uuid4().hex}")
+    with closing(file_system.create(draft)) as stream:
+        stream.write(content)
+    _, location = _locate(spark, f"{folder}/{name}")
+    if file_system.exists(location) or not file_system.rename(draft, location):
+        raise FileExistsError(f"another job has written {folder}/{name}")

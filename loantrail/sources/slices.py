@@ -21,6 +21,10 @@ _FEW_SLICES = 3
 _FROM_FOLDER_NAME = {"date": date.fromisoformat, "int": int, "bigint": int, "string": str}
 
 
+def _as_tuple(name: Slice) -> tuple:
+    return name if isinstance(name, tuple) else (name,)
+
+
 @dataclass(frozen=True)
 class SlicedTable:
     """A stored table with a fixed schema.
@@ -39,17 +43,20 @@ class SlicedTable:
     slice_by: tuple[str, ...] = ("snapshot_date",)
     gather: bool = True
 
-    def slices(self) -> set[Slice]:
-        """The slices that have been written, from folder names alone."""
-        found: list[tuple] = [()]
-        for column in self.slice_by:
+    def slices(self, among: Iterable[Slice] | None = None) -> set[Slice]:
+        """The slices that have been written, from the names of only those folders that matter."""
+        wanted = None if among is None else set(map(_as_tuple, among))
+        found: set[tuple] = {()}
+        for depth, column in enumerate(self.slice_by, start=1):
             parse, prefix = _FROM_FOLDER_NAME[self.columns[column]], f"{column}="
-            found = [
+            found = {
                 (*parent, parse(name.removeprefix(prefix)))
                 for parent in found
                 for name in files.names_in(self.spark, self._folder(parent))
                 if name.startswith(prefix)
-            ]
+            }
+            if wanted is not None:
+                found &= {values[:depth] for values in wanted}
         return {values if len(values) > 1 else values[0] for values in found}
 
     def read(self, slices: Iterable[Slice] | None = None) -> DataFrame:
@@ -57,7 +64,7 @@ class SlicedTable:
         if slices is None:
             folders = [self.path] if files.exists(self.spark, self.path) else []
         else:
-            folders = [self._folder(name) for name in sorted(self.slices().intersection(slices))]
+            folders = [self._folder(name) for name in sorted(self.slices(slices))]
         if not folders:
             return self._no_rows()
         reader = self.spark.read.schema(ddl(self.columns)).option("basePath", self.path)
@@ -67,7 +74,7 @@ class SlicedTable:
         """Replace the slices that the rows fall in, and empty the rest of ``slices``."""
         slices = set(slices)
         writer = self._writer(rows, few_slices=0 < len(slices) <= _FEW_SLICES)
-        self._overwrite(writer, slices & self.slices())
+        self._overwrite(writer, self.slices(slices))
 
     def replace_all(self, rows: DataFrame) -> None:
         """Make the rows the table's whole content."""
@@ -82,10 +89,15 @@ class SlicedTable:
         kept = self.read(slices).join(keys, keys.columns, "left_anti")
         self.replace(kept.unionByName(rows.selectExpr(*self.columns)), slices)
 
-    def add_new(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Append the rows whose key is not stored yet, so that a repeated load adds nothing."""
-        if self.slices():
-            rows = rows.join(self.read().selectExpr(*key), list(key), "left_anti")
+    def add_new(
+        self, rows: DataFrame, key: Sequence[str], slices: Iterable[Slice] | None = None
+    ) -> None:
+        """Append the rows whose key is not stored yet, so that a repeated load adds nothing.
+
+        If the key decides a row's slice, naming the rows' ``slices`` spares reading the others.
+        """
+        if stored := self.slices(slices):
+            rows = rows.join(self.read(stored).selectExpr(*key), list(key), "left_anti")
         append(self._writer(rows), self.path)
 
     def _overwrite(self, writer: DataFrameWriter, outgoing: set[Slice]) -> None:
@@ -106,8 +118,7 @@ class SlicedTable:
         return typed.write.partitionBy(*self.slice_by)
 
     def _folder(self, name: Slice) -> str:
-        values = name if isinstance(name, tuple) else (name,)
-        return "/".join([self.path, *(f"{c}={v}" for c, v in zip(self.slice_by, values))])
+        return "/".join([self.path, *(f"{c}={v}" for c, v in zip(self.slice_by, _as_tuple(name)))])
 
     def _any_file(self, name: Slice) -> str | None:
         folder = self._folder(name)

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
 
 from loantrail.catalogue import FEATURES, MONTHLY_NAMES, published_names
+from loantrail.functions.arithmetic import PUBLISHED, Rules
+from loantrail.sources import files
 from loantrail.sources.schemas import Columns
 from loantrail.sources.scratch import new_folder
 from loantrail.sources.slices import SlicedTable
@@ -15,6 +18,10 @@ MONTH_KEY = {"customer_id": "bigint", "snapshot_date": "date"}
 HORIZON_KEY = {**MONTH_KEY, "period_window": "int"}
 
 
+class RulesError(ValueError):
+    """A job would mix two definitions of the features in one store."""
+
+
 def feature_columns(names: Iterable[str]) -> dict[str, str]:
     return {name: FEATURES[name].data_type for name in names}
 
@@ -40,3 +47,37 @@ class FeatureStore:
     def horizon(self, months: int) -> SlicedTable:
         columns = HORIZON_KEY | feature_columns(published_names(months))
         return self.table(f"features_{months}m", columns)
+
+    def settings(self) -> dict:
+        """What the store records about itself, such as its rules and the months closed in it."""
+        revision = self._revision()
+        path = f"{self.path}/settings/{revision}.json"
+        return json.loads(files.read(self.spark, path)) if revision else {}
+
+    def remember(self, **changes: object) -> None:
+        """Change some settings at one stroke, by adding a revision."""
+        before = self.settings()
+        if before | changes != before:
+            content = json.dumps(before | changes, indent=2).encode()
+            files.create(self.spark, f"{self.path}/settings", f"{self._revision() + 1}.json", content)
+
+    def rules(self, wanted: Rules | None = None) -> Rules:
+        """The rules that the store follows, or else the wanted ones. The two must not differ."""
+        settings = self.settings()
+        if settings.get("switching_rules"):
+            raise RulesError(f"{self.path} is between two sets of rules; rerun switch_feature_rules")
+        if "rules" not in settings:
+            return wanted or PUBLISHED
+        if wanted and wanted.written_out() != settings["rules"]:
+            raise RulesError(f"{self.path} follows other rules: {settings['rules']}")
+        return Rules.from_written(settings["rules"])
+
+    def adopt(self, wanted: Rules | None) -> Rules:
+        """Like ``rules``, but bind the store to the result, as any job that writes features does."""
+        rules = self.rules(wanted)
+        self.remember(rules=rules.written_out())
+        return rules
+
+    def _revision(self) -> int:
+        names = files.names_in(self.spark, f"{self.path}/settings")
+        return max((int(n.removesuffix(".json")) for n in names if n.endswith(".json")), default=0)

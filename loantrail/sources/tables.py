@@ -6,12 +6,22 @@ import random
 from collections.abc import Sequence
 
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from loantrail.sources import files
-from loantrail.sources.schemas import INPUT_TABLES, LOAN_COLUMNS, Columns, ddl
+from loantrail.sources.schemas import AMOUNT, INPUT_TABLES, LOAN_COLUMNS, Columns, ddl
+
+# Per type, a value that no real file holds in all of its rows.
+_STAND_INS = {
+    "date": "1607-03-11",
+    "bigint": "-7046029254386353131",
+    AMOUNT: "-7046029254386353.13",
+    "decimal(9,4)": "-70460.2925",
+}
 
 
 class SchemaError(ValueError):
@@ -30,24 +40,52 @@ def read_table(
     return spark.read.schema(ddl(columns)).parquet(table_path(data_dir, table)).selectExpr(*columns)
 
 
-def read_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The loan columns of the staged snapshots, which are all that the features depend on."""
-    return read_table(spark, data_dir, "loan_snapshots", LOAN_COLUMNS)
+def read_snapshots(spark: SparkSession, data_dir: str, source_table: str | None = None) -> DataFrame:
+    """The loan columns of the staged snapshots, which are all that the features depend on.
+
+    ``source_table`` names a table or view of the session's catalog to read in place of the folder.
+    """
+    if source_table is None:
+        return read_table(spark, data_dir, "loan_snapshots", LOAN_COLUMNS)
+    typed = (f"CAST({name} AS {data_type}) AS {name}" for name, data_type in LOAN_COLUMNS.items())
+    return spark.table(source_table).selectExpr(*typed)
 
 
 def check_loan_columns(spark: SparkSession, data_dir: str) -> None:
-    """Fail on a missing or mistyped loan column; a missing one would silently read as null."""
-    found = dict(spark.read.parquet(table_path(data_dir, "loan_snapshots")).dtypes)
-    found = {name.lower(): data_type for name, data_type in found.items()}
+    """Fail if any file lacks a loan column, which would silently read as null, or mistypes one.
+
+    Executors look at all files: types are merged from their footers, and a column that a file
+    lacks shows by reading as a stand-in value in all of its rows.
+    """
+    path = table_path(data_dir, "loan_snapshots")
+    try:
+        merged = spark.read.option("mergeSchema", True).parquet(path)
+    except Py4JJavaError as conflict:
+        if "CANNOT_MERGE" not in str(conflict):
+            raise
+        raise SchemaError("loan_snapshots: its files disagree on a column's type") from conflict
+    found = {name.lower(): data_type for name, data_type in merged.dtypes}
     faults = [
         f"{name} should be {expected} but is {found.get(name, 'missing')}"
         for name, expected in LOAN_COLUMNS.items()
         if found.get(name) != expected
     ]
-    if faults:
+    if faults := faults or _columns_missing_from_a_file(spark, path):
         raise SchemaError("loan_snapshots: " + "; ".join(faults))
 
 
+def _columns_missing_from_a_file(spark: SparkSession, path: str) -> list[str]:
+    stand_ins = {name: f"CAST('{_STAND_INS[t]}' AS {t})" for name, t in LOAN_COLUMNS.items()}
+    schema = StructType.fromDDL(ddl(LOAN_COLUMNS))
+    for field in schema:
+        field.metadata = {"EXISTS_DEFAULT": stand_ins[field.name]}
+    rows = spark.read.schema(schema).parquet(path).selectExpr("*", "_metadata.file_path AS file")
+    lacks = (F.expr(f"every({name} <=> {value}) AS {name}") for name, value in stand_ins.items())
+    examples = (f"min(file) FILTER (WHERE {name}) AS {name}" for name in LOAN_COLUMNS)
+    lacking = rows.groupBy("file").agg(*lacks).selectExpr(*examples).first().asDict()
+    return [f"{name} is missing from {file}" for name, file in lacking.items() if file]
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -71,8 +109,11 @@ def append(writer: DataFrameWriter, path: str) -> None:
     writer.mode("append").option("mapreduce.job.application.attempt.id", attempt).parquet(path)
 
 
+def arrow_rows(rows: Sequence[Sequence], columns: Columns) -> pa.Table:
+    records = [dict(zip(columns, row, strict=True)) for row in rows]
+    return pa.Table.from_pylist(records, to_arrow_schema(StructType.fromDDL(ddl(columns))))
+
+
 def small_table(spark: SparkSession, rows: Sequence[Sequence], columns: Columns) -> DataFrame:
     """A few rows, such as log entries or model weights, as a table that needs no Python worker."""
-    schema = StructType.fromDDL(ddl(columns))
-    records = [dict(zip(columns, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+    return spark.createDataFrame(arrow_rows(rows, columns), StructType.fromDDL(ddl(columns)))

@@ -1,25 +1,38 @@
-"""Features and alerts that follow the snapshot rows as they arrive."""
+"""Features and alerts that follow the snapshot rows as they arrive.
+
+``buckets`` is the number of hash slices of the ledgers and of the tables without a date. A batch
+rewrites only those that it touches, so a large book should have thousands.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from itertools import product
+
 from pyspark.sql import DataFrame, SparkSession
 
 from loantrail.catalogue import HORIZONS, STACKED_NAMES
-from loantrail.functions.arithmetic import PUBLISHED, Rules
-from loantrail.functions.months import date_literal, dated
+from loantrail.functions.arithmetic import Rules
+from loantrail.functions.months import dated
 from loantrail.functions.risk import OVERDUE_THRESHOLDS, ROW_DAYS
-from loantrail.operators.contracts import CUSTOMER_MONTH, active_rows
+from loantrail.operators.contracts import (
+    CUSTOMER_MONTH,
+    active_rows,
+    contract_totals,
+    row_totals,
+    settled_totals,
+)
 from loantrail.operators.frames import aggregate, each_of, extend
 from loantrail.operators.history import shifted_months
-from loantrail.operators.monthly import monthly_measures, remeasured
-from loantrail.operators.skew import matching
+from loantrail.operators.monthly import remeasured, single_month_measures, with_month_on_month
+from loantrail.operators.skew import matching, not_matching
 from loantrail.operators.trailing import latest_measures
 from loantrail.periods import months_ending, shift_months
-from loantrail.sources.schemas import LOAN_COLUMNS
+from loantrail.sources.scratch import checkpoint
 from loantrail.sources.slices import SlicedTable
-from loantrail.sources.store import HORIZON_KEY, MONTH_KEY, FeatureStore, feature_columns
+from loantrail.sources.store import HORIZON_KEY, FeatureStore, feature_columns
 from loantrail.sources.tables import stream_table
-from loantrail.streaming.ledger import Arrival, batch_table, bucketed_table, consume, record
+from loantrail.streaming.ledger import Arrival, Ledger, bucket_of, consume, keep_current
 
 _ALERT_COLUMNS = {
     "customer_id": "bigint",
@@ -27,6 +40,7 @@ _ALERT_COLUMNS = {
     "first_date": "date",
     "last_date": "date",
     "months_over": "bigint",
+    "bucket": "int",
 }
 
 
@@ -35,17 +49,26 @@ def stream_monthly_features(
     data_dir: str,
     store_dir: str | None = None,
     files_per_batch: int | None = None,
-    rules: Rules = PUBLISHED,
+    rules: Rules | None = None,
+    buckets: int | None = None,
 ) -> DataFrame:
-    """Keep the monthly table current; a row revises its month and the next month's ratios."""
+    """Keep the monthly table current; a row revises its month and the next month's ratios.
+
+    Customer-months that a batch job has stored stay. The stream has not seen the rows behind them,
+    so it refuses a batch that would revise one, before it writes anything.
+    """
     store = FeatureStore(spark, store_dir)
-    ledger = batch_table(store, "monthly_ledger", LOAN_COLUMNS, "snapshot_date")
+    rules = store.adopt(rules)
 
-    def on_batch(rows: DataFrame, batch_id: int) -> None:
-        if arrival := record(ledger, rows, batch_id):
-            _revise_months(arrival, store.monthly, rules)
+    def on_arrival(arrival: Arrival) -> None:
+        if not arrival.replayed:
+            _refuse_foreign_months(arrival, store.monthly)
+        arrival.record()
+        _revise_months(arrival, store.monthly, rules)
 
-    consume(_active_stream(spark, data_dir, files_per_batch), store, "monthly", on_batch)
+    active = _active_stream(spark, data_dir, files_per_batch)
+    bucket = bucket_of(store, "customer_id", buckets)
+    _follow_contracts(active, store, "monthly", rules, bucket, on_arrival)
     return store.monthly.read()
 
 
@@ -54,7 +77,8 @@ def stream_latest_features(
     data_dir: str,
     store_dir: str | None = None,
     files_per_batch: int | None = None,
-    rules: Rules = PUBLISHED,
+    rules: Rules | None = None,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Keep a serving table with each customer's horizon features at their last active month.
 
@@ -62,23 +86,29 @@ def stream_latest_features(
     revises the measures it reaches but never moves the customer's month back.
     """
     store = FeatureStore(spark, store_dir)
-    ledger = batch_table(store, "latest_ledger", LOAN_COLUMNS, "snapshot_date")
-    monthly = store.table("latest_months", store.monthly.columns)
-    serving = bucketed_table(store, "latest_features", HORIZON_KEY | feature_columns(STACKED_NAMES))
-
-    def on_batch(rows: DataFrame, batch_id: int) -> None:
-        if not (arrival := record(ledger, rows, batch_id)):
+    rules, bucket = store.adopt(rules), bucket_of(store, "customer_id", buckets)
+    columns = {**HORIZON_KEY, **feature_columns(STACKED_NAMES), "bucket": "int"}
+    serving = store.table("latest_features", columns, "bucket")
+
+    def latest(totals: DataFrame) -> DataFrame:
+        monthly = with_month_on_month(_measured(totals, rules), rules=rules)
+        return extend(latest_measures(monthly, rules=rules), bucket=bucket)
+
+    def on_arrival(arrival: Arrival) -> None:
+        dates, touched = map(set, zip(*arrival.slices))
+        history = {(day, part) for day, part in arrival.ledger.slices() if part in touched}
+        arrival.record()
+        if arrival.replayed:
+            serving.replace(latest(arrival.after(history)), touched)
             return
-        _revise_months(arrival, monthly, rules)
+        # No customer of this batch has a last month before the batch's first.
+        oldest = min(months_ending(min(dates), max(HORIZONS) + 1))
         customers = arrival.keys("customer_id")
-        history = arrival.within(monthly.read(), customers)
-        if not arrival.rebuild:
-            # No customer of this batch has a last month before the batch's first.
-            oldest = min(months_ending(min(arrival.dates()), max(HORIZONS) + 1))
-            history = history.where(f"snapshot_date >= {date_literal(oldest)}")
-        arrival.publish_bucketed(serving, latest_measures(history, rules=rules), customers)
-
-    consume(_active_stream(spark, data_dir, files_per_batch), store, "latest", on_batch)
+        recent = arrival.after({name for name in history if name[0] >= oldest}, customers)
+        serving.upsert(latest(recent), customers, touched)
+
+    active = _active_stream(spark, data_dir, files_per_batch)
+    _follow_contracts(active, store, "latest", rules, bucket, on_arrival)
     return serving.read().drop("bucket")
 
 
@@ -87,6 +117,7 @@ def stream_delinquency_alerts(
     data_dir: str,
     store_dir: str | None = None,
     files_per_batch: int | None = None,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Keep one alert per customer and overdue threshold crossed, with its first and last month.
 
@@ -94,47 +125,86 @@ def stream_delinquency_alerts(
     arrival, so a late row can move ``first_date`` back.
     """
     store = FeatureStore(spark, store_dir)
-    ledger = batch_table(store, "alerts_ledger", {**MONTH_KEY, "dpd": "bigint"})
-    table = bucketed_table(store, "delinquency_alerts", _ALERT_COLUMNS)
-
-    def on_batch(rows: DataFrame, batch_id: int) -> None:
-        if arrival := record(ledger, _worst_days(rows), batch_id):
-            customers = arrival.keys("customer_id")
-            arrival.publish_bucketed(table, _alerts(arrival.history(customers)), customers)
-
-    active = _active_stream(spark, data_dir, files_per_batch)
-    days = active.selectExpr(*CUSTOMER_MONTH, f"{ROW_DAYS} AS dpd")
-    consume(days.where(f"dpd > {min(OVERDUE_THRESHOLDS)}"), store, "alerts", on_batch)
+    bucket = bucket_of(store, "customer_id", buckets)
+    overdue = (
+        _active_stream(spark, data_dir, files_per_batch)
+        .selectExpr(*CUSTOMER_MONTH, f"{bucket} AS bucket", f"{ROW_DAYS} AS dpd")
+        .where(f"dpd > {min(OVERDUE_THRESHOLDS)}")
+    )
+    ledger = Ledger(store, "alerts/worst_days", overdue, ("bucket",), _worst_days)
+    table = store.table("delinquency_alerts", _ALERT_COLUMNS, "bucket")
+    consume(overdue, store, "alerts", keep_current(ledger, table, _alerts))
     return table.read().drop("bucket")
 
 
 def _active_stream(spark: SparkSession, data_dir: str, files_per_batch: int | None) -> DataFrame:
-    snapshots = stream_table(spark, data_dir, "loan_snapshots", files_per_batch)
-    return active_rows(snapshots).drop("loaded_at")
+    return active_rows(stream_table(spark, data_dir, "loan_snapshots", files_per_batch))
+
+
+def _follow_contracts(
+    active: DataFrame,
+    store: FeatureStore,
+    job: str,
+    rules: Rules,
+    bucket: str,
+    on_arrival: Callable[[Arrival], None],
+) -> None:
+    """Consume active rows as totals per contract-month, which hold under one set of rules."""
+
+    def merge(totals: DataFrame) -> DataFrame:
+        return extend(contract_totals(totals), bucket=bucket)
+
+    def on_batch(totals: DataFrame, batch_id: int) -> None:
+        if arrival := ledger.receive(totals, batch_id):
+            on_arrival(arrival)
+
+    name, stream = f"{job}_{rules.tag}", row_totals(active, rules)
+    ledger = Ledger(store, f"{name}/contracts", stream, ("snapshot_date", "bucket"), merge)
+    consume(stream, store, name, on_batch)
+
+
+def _measured(contracts: DataFrame, rules: Rules) -> DataFrame:
+    return single_month_measures(settled_totals(contracts), rules=rules)
+
+
+def _refuse_foreign_months(arrival: Arrival, monthly: SlicedTable) -> None:
+    stored = monthly.read({day for day, _ in arrival.slices}).select(*CUSTOMER_MONTH)
+    touched = matching(stored, arrival.keys(*CUSTOMER_MONTH))
+    if foreign := not_matching(touched, arrival.before().select(*CUSTOMER_MONTH)).first():
+        raise RuntimeError(
+            f"customer {foreign.customer_id} is stored for {foreign.snapshot_date} from rows that"
+            " this stream has not seen; stage the new rows and rerun that month instead"
+        )
 
 
 def _revise_months(arrival: Arrival, monthly: SlicedTable, rules: Rules) -> None:
-    """Measure the batch's customer-months anew, and with them the ratios of the months after."""
-    touched, dates = arrival.keys(*CUSTOMER_MONTH), arrival.dates()
-    around = shift_months(dates, [-1, 0, 1])
-    if arrival.rebuild:
-        rows = monthly_measures(arrival.recorded.where(dated(around)), rules=rules)
+    """Upsert the batch's customer-months, and with them the ratios of the months after.
+
+    A stop may have cost whole slices, so a replay upserts all that the ledger knows of them.
+    """
+    months = shift_months({day for day, _ in arrival.slices}, [0, 1])
+    if arrival.replayed:
+        every_bucket = {bucket for _, bucket in arrival.ledger.slices()}
+        contracts = checkpoint(arrival.after(product(months, every_bucket)))
+        touched = contracts.select(*CUSTOMER_MONTH).distinct()
     else:
-        neighbours = matching(monthly.read(around), shifted_months(touched, -1, 1))
-        rows = remeasured(neighbours, arrival.recorded.where(dated(dates)), touched, rules)
-    revised, months = shifted_months(touched, 0, 1), shift_months(dates, [0, 1])
-    arrival.publish(monthly, arrival.within(rows.where(dated(months)), revised), revised, months)
+        touched = arrival.keys(*CUSTOMER_MONTH)
+        contracts = arrival.after(keys=touched)
+    around = monthly.read(shift_months(months, [-1, 0]))
+    neighbours = matching(around, shifted_months(touched, -1, 1))
+    rows = remeasured(neighbours, _measured(contracts, rules), touched, rules)
+    revised = shifted_months(touched, 0, 1)
+    monthly.upsert(matching(rows.where(dated(months)), revised), revised, months)
 
 
 def _worst_days(rows: DataFrame) -> DataFrame:
-    return aggregate(rows, CUSTOMER_MONTH, dpd="max(dpd)")
+    return aggregate(rows, [*CUSTOMER_MONTH, "bucket"], dpd="max(dpd)")
 
 
-def _alerts(overdue: DataFrame) -> DataFrame:
-    months = extend(_worst_days(overdue), threshold=each_of(OVERDUE_THRESHOLDS))
+def _alerts(months: DataFrame) -> DataFrame:
     return aggregate(
-        months.where("dpd > threshold"),
-        ["customer_id", "threshold"],
+        extend(months, threshold=each_of(OVERDUE_THRESHOLDS)).where("dpd > threshold"),
+        ["customer_id", "threshold", "bucket"],
         first_date="min(snapshot_date)",
         last_date="max(snapshot_date)",
         months_over="count(*)",

@@ -7,7 +7,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from loantrail.catalogue import MONEY
-from loantrail.functions.arithmetic import money_total
 from loantrail.operators.corrections import (
     CORRECTED_KEY,
     IS_UNDERSTOOD,
@@ -24,39 +23,55 @@ from loantrail.sources.extract import (
     STAGED_COLUMNS,
     parse_lines,
 )
-from loantrail.sources.schemas import INPUT_TABLES, LOAN_COLUMNS
+from loantrail.sources.schemas import INPUT_TABLES, LOAN_COLUMNS, Columns
 from loantrail.sources.scratch import checkpoint
 from loantrail.sources.slices import SlicedTable
 from loantrail.sources.store import FeatureStore
 from loantrail.sources.tables import stream_table
-from loantrail.streaming.ledger import Arrival, batch_table, bucketed_table, consume, record
-
-_LINE_COUNTS = {
-    "line_count": "count(*)",
-    "skipped": f"count_if({IS_SKIPPED})",
-    "accepted": f"count_if({IS_ACCEPTED})",
-    "rejected": f"count_if({IS_REJECTED})",
+from loantrail.streaming.ledger import Arrival, Ledger, bucket_of, consume, keep_current
+
+# What one line adds to the receipt of its file.
+_RECEIPT_VALUES = {
+    "line_count": "1",
+    "skipped": f"int({IS_SKIPPED})",
+    "accepted": f"int({IS_ACCEPTED})",
+    "rejected": f"int({IS_REJECTED})",
+    "control_total": "coalesce(instr_oustanding_lcy_amt, 0)",
 }
 _RECEIPT_COLUMNS = {
     "file_name": "string",
-    **dict.fromkeys(_LINE_COUNTS, "bigint"),
+    **dict.fromkeys(_RECEIPT_VALUES, "bigint"),
     "control_total": MONEY,
+    "bucket": "int",
 }
 
 _LOAD_DAY = ("snapshot_date", "load_date")
-_LOAD_COUNTS = {**dict.fromkeys(_LOAD_DAY, "date"), "rows_loaded": "bigint", "new_rows": "bigint"}
+_LOAD_COLUMNS = {
+    **dict.fromkeys(_LOAD_DAY, "date"),
+    **dict.fromkeys(["rows_loaded", "new_rows", "repeated_rows"], "bigint"),
+    "completeness": "double",
+}
+
+
+def _batch_table(store: FeatureStore, name: str, columns: Columns, *slice_by: str) -> SlicedTable:
+    """A table to which each micro-batch adds slices of its own; no batch reads or lists it."""
+    return store.table(name, {**columns, "batch_id": "bigint"}, "batch_id", *slice_by, gather=False)
+
+
+def _add_batch(table: SlicedTable, rows: DataFrame, batch_id: int) -> None:
+    table.replace(extend(rows, batch_id=str(batch_id)))
 
 
 def quarantined_messages(store: FeatureStore) -> SlicedTable:
-    return batch_table(store, "quarantined_messages", INPUT_TABLES["loan_corrections"])
+    return _batch_table(store, "quarantined_messages", INPUT_TABLES["loan_corrections"])
 
 
 def intake_staged(store: FeatureStore) -> SlicedTable:
-    return batch_table(store, "intake_staged", STAGED_COLUMNS, "snapshot_date")
+    return _batch_table(store, "intake_staged", STAGED_COLUMNS, "snapshot_date")
 
 
 def intake_quarantine(store: FeatureStore) -> SlicedTable:
-    return batch_table(store, "intake_quarantine", REJECTED_COLUMNS)
+    return _batch_table(store, "intake_quarantine", REJECTED_COLUMNS)
 
 
 def stream_apply_corrections(
@@ -70,21 +85,15 @@ def stream_apply_corrections(
     Messages that neither restate nor withdraw go to ``quarantined_messages``.
     """
     store = FeatureStore(spark, store_dir)
-    message = {**WINNER_COLUMNS, "issued_at": "timestamp_ntz"}
-    ledger = batch_table(store, "corrections_ledger", message, "snapshot_date")
+    stream = stream_table(spark, data_dir, "loan_corrections", files_per_batch)
+    ledger = Ledger(store, "corrections/messages", stream, ("snapshot_date",), _distinct_messages)
     table = store.table("current_corrections", {**WINNER_COLUMNS, "corrections": "bigint"})
+    choose = keep_current(ledger, table, partial(winning_corrections, corrections="count(*)"))
 
     def on_batch(messages: DataFrame, batch_id: int) -> None:
-        record(quarantined_messages(store), messages.where(f"NOT {IS_UNDERSTOOD}"), batch_id)
-        if not (arrival := record(ledger, messages.where(IS_UNDERSTOOD), batch_id)):
-            return
-        keys, dates = arrival.keys(*CORRECTED_KEY), arrival.dates()
-        winners = winning_corrections(
-            arrival.history(keys, dates), corrections="count(DISTINCT correction_id)"
-        )
-        arrival.publish(table, winners, keys, dates)
+        _add_batch(quarantined_messages(store), messages.where(f"NOT {IS_UNDERSTOOD}"), batch_id)
+        choose(messages.where(IS_UNDERSTOOD), batch_id)
 
-    stream = stream_table(spark, data_dir, "loan_corrections", files_per_batch)
     consume(stream, store, "corrections", on_batch)
     return table.read()
 
@@ -94,36 +103,26 @@ def stream_extract_intake(
     data_dir: str,
     store_dir: str | None = None,
     files_per_batch: int | None = None,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Stage extract lines as they land, and keep a receipt per file with a control total.
 
     Accepted rows go to ``intake_staged`` and rejected lines to ``intake_quarantine``.
     """
     store = FeatureStore(spark, store_dir)
-    ledger = batch_table(store, "receipts_ledger", _RECEIPT_COLUMNS)
-    table = bucketed_table(store, "extract_receipts", _RECEIPT_COLUMNS)
-
-    def update_receipts(lines: DataFrame, batch_id: int) -> None:
-        total = money_total("instr_oustanding_lcy_amt")
-        counted = aggregate(lines, ["file_name"], **_LINE_COUNTS, control_total=total)
-        if not (arrival := record(ledger, counted, batch_id)):
-            return
-        names = arrival.keys("file_name")
-        receipts = aggregate(
-            arrival.history(names),
-            ["file_name"],
-            **{name: f"sum({name})" for name in [*_LINE_COUNTS, "control_total"]},
-        )
-        arrival.publish_bucketed(table, receipts, names)
-
-    def on_batch(parsed: DataFrame, batch_id: int) -> None:
-        lines = checkpoint(parsed)
-        stage = partial(record, intake_staged(store), lines.where(IS_ACCEPTED), batch_id)
-        reject = partial(record, intake_quarantine(store), lines.where(IS_REJECTED), batch_id)
+    parsed = parse_lines(stream_table(spark, data_dir, "loan_extract_lines", files_per_batch))
+    stream = extend(parsed, bucket=bucket_of(store, "file_name", buckets), **_RECEIPT_VALUES)
+    ledger = Ledger(store, "intake/receipts", stream, ("bucket",), _receipts)
+    table = store.table("extract_receipts", _RECEIPT_COLUMNS, "bucket")
+    update_receipts = keep_current(ledger, table, lambda receipts: receipts)
+
+    def on_batch(rows: DataFrame, batch_id: int) -> None:
+        lines = checkpoint(rows)
+        stage = partial(_add_batch, intake_staged(store), lines.where(IS_ACCEPTED), batch_id)
+        reject = partial(_add_batch, intake_quarantine(store), lines.where(IS_REJECTED), batch_id)
         run_together(spark, [stage, reject, partial(update_receipts, lines, batch_id)])
 
-    stream = stream_table(spark, data_dir, "loan_extract_lines", files_per_batch)
-    consume(parse_lines(stream), store, "intake", on_batch)
+    consume(stream, store, "intake", on_batch)
     return table.read().drop("bucket")
 
 
@@ -132,60 +131,72 @@ def stream_load_monitor(
     data_dir: str,
     store_dir: str | None = None,
     files_per_batch: int | None = None,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Keep, per snapshot date and day of arrival, the rows loaded, repeats and completeness.
 
     A row is new on the day that its loan columns first arrived, and a repeat after that.
-    ``completeness`` is the share of the date's new rows that had arrived by the day.
+    ``completeness`` is the share of the date's new rows that had arrived by the day. Of each
+    distinct row, only a digest and its first day are kept.
     """
     store = FeatureStore(spark, store_dir)
-    loaded_row = {**LOAN_COLUMNS, "load_date": "date"}
-    ledger = batch_table(store, "load_ledger", loaded_row, "snapshot_date")
-    changes = batch_table(store, "load_changes", _LOAD_COUNTS)
-    columns = {**_LOAD_COUNTS, "repeated_rows": "bigint", "completeness": "double"}
-    table = bucketed_table(store, "load_monitor", columns)
+    loads = stream_table(spark, data_dir, "loan_snapshots", files_per_batch).selectExpr(
+        "snapshot_date",
+        "date(loaded_at) AS load_date",
+        f"unhex(sha2(to_csv(struct({', '.join(LOAN_COLUMNS)})), 256)) AS digest",
+    )
+    stream = extend(loads, bucket=bucket_of(store, "digest", buckets))
+    seen = Ledger(store, "loads/first_days", stream, ("snapshot_date", "bucket"), _first_days)
+    counts = Ledger(store, "loads/counts", _counted(stream), ("snapshot_date",), _sum_by_day)
+    table = store.table("load_monitor", _LOAD_COLUMNS)
+    add_counts = keep_current(counts, table, _load_counts)
 
     def on_batch(rows: DataFrame, batch_id: int) -> None:
-        if not (arrival := record(ledger, rows, batch_id)):
-            return
-        changed = record(changes, _count_changes(arrival), batch_id)
-        dates = changed.keys("snapshot_date")
-        changed.publish_bucketed(table, _load_counts(changed.history(dates)), dates)
-
-    stream = stream_table(spark, data_dir, "loan_snapshots", files_per_batch)
-    consume(extend(stream, load_date="date(loaded_at)"), store, "load_monitor", on_batch)
-    return table.read().drop("bucket")
+        if arrival := seen.receive(rows, batch_id):
+            arrival.record()
+            add_counts(_count_changes(rows, arrival), batch_id)
+
+    consume(stream, store, "loads", on_batch)
+    return table.read()
+
+
+def _distinct_messages(messages: DataFrame) -> DataFrame:
+    return messages.select(*WINNER_COLUMNS, "issued_at").distinct()
+
 
+def _receipts(lines: DataFrame) -> DataFrame:
+    return aggregate(lines, ["file_name", "bucket"], **{n: f"sum({n})" for n in _RECEIPT_VALUES})
 
-def _count_changes(arrival: Arrival) -> DataFrame:
-    """What the batch adds to each day's counts.
+
+def _first_days(loads: DataFrame) -> DataFrame:
+    return aggregate(loads, ["snapshot_date", "bucket", "digest"], load_date="min(load_date)")
+
+
+def _counted(rows: DataFrame, rows_loaded: int = 0, new_rows: int = 0) -> DataFrame:
+    return rows.selectExpr(*_LOAD_DAY, f"{rows_loaded} AS rows_loaded", f"{new_rows} AS new_rows")
+
+
+def _count_changes(loads: DataFrame, first_days: Arrival) -> DataFrame:
+    """What a batch adds to each day's counts.
 
     A copy with an earlier load date than any seen before moves the row's first arrival: it is
     taken from the old day's new rows and added to those of its own day.
     """
-    distinct_rows = aggregate(
-        arrival.history(arrival.keys(*LOAN_COLUMNS), arrival.dates()),
-        list(LOAN_COLUMNS),
-        first_load="min(load_date)",
-        first_load_before=f"min(load_date) FILTER (WHERE batch_id < {arrival.batch_id})",
+    return (
+        _counted(loads, rows_loaded=1)
+        .union(_counted(first_days.after(), new_rows=1))
+        .union(_counted(first_days.before(), new_rows=-1))
     )
-    moves = distinct_rows.selectExpr(
-        "snapshot_date",
-        "0 AS rows_loaded",
-        "stack(2, first_load, 1, first_load_before, -1) AS (load_date, new_rows)",
-    ).where("load_date IS NOT NULL")
-    loads = arrival.rows().selectExpr(*_LOAD_DAY, "1 AS rows_loaded", "0 AS new_rows")
-    return _sum_by_day(loads.unionByName(moves))
 
 
 def _sum_by_day(counts: DataFrame) -> DataFrame:
     return aggregate(counts, _LOAD_DAY, rows_loaded="sum(rows_loaded)", new_rows="sum(new_rows)")
 
 
-def _load_counts(changes: DataFrame) -> DataFrame:
+def _load_counts(days: DataFrame) -> DataFrame:
     so_far = "sum(new_rows) OVER (PARTITION BY snapshot_date ORDER BY load_date)"
     return extend(
-        _sum_by_day(changes),
+        days,
         repeated_rows="rows_loaded - new_rows",
         completeness=f"{so_far} / sum(new_rows) OVER (PARTITION BY snapshot_date)",
     )

@@ -1,63 +1,156 @@
 """Exactly-once upkeep of stored tables from a stream that may revise any month.
 
-No row is ever too late, so no watermark could release streaming state. The jobs therefore keep
-none. Each micro-batch is recorded in a ledger, a Parquet table sliced by batch number, and the
-keys it touches are recomputed from the ledger. A batch that is replayed after a stop replaces its
-own ledger slices and rebuilds what it touches from the ledger alone, so it neither counts twice
-nor depends on how far the stopped attempt got.
+No row is ever too late, so no watermark could release streaming state. The jobs keep a *ledger* in
+its place: a Parquet table of totals per key, sliced by date and by a hash of the key. A micro-batch
+is merged into just the slices that it touches, so its cost does not depend on how many came before.
+
+Each slice has two copies, stamped with the batch that wrote them, and a batch overwrites the older.
+The totals from before a batch thus survive whatever becomes of it, and a replay after a stop starts
+from them again: nothing is lost and nothing counts twice.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, replace
-from datetime import date
-from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from loantrail.functions.months import dated
 from loantrail.operators.frames import extend
 from loantrail.operators.skew import matching
-from loantrail.sources.schemas import Columns
+from loantrail.sources import files
+from loantrail.sources.scratch import checkpoint
 from loantrail.sources.slices import Slice, SlicedTable
 from loantrail.sources.store import FeatureStore
+from loantrail.sources.tables import small_table
+
+DEFAULT_BUCKETS = 4
+
+# Per slice, the batch that wrote each of its copies.
+_Stamps = Mapping[tuple, Mapping[int, int]]
+
+
+def bucket_of(store: FeatureStore, key: str, buckets: int | None) -> str:
+    """The hash bucket of a key. The first stream on a store fixes their number for good."""
+    fixed = store.settings().get("buckets", buckets or DEFAULT_BUCKETS)
+    if fixed < 1 or buckets not in (None, fixed):
+        raise ValueError(f"{store.path} needs a positive number of buckets and keeps it: {fixed}")
+    store.remember(buckets=fixed)
+    return f"int(pmod(xxhash64({key}), {fixed}))"
+
+
+class Ledger:
+    """Totals of a stream. ``merge`` must reduce rows to one per key, in any number of stages."""
+
+    def __init__(
+        self,
+        store: FeatureStore,
+        name: str,
+        like: DataFrame,
+        slice_by: tuple[str, ...],
+        merge: Callable[[DataFrame], DataFrame],
+    ):
+        self.slice_by, self.merge = slice_by, merge
+        self.columns = dict(merge(like).dtypes)
+        stamped = {**self.columns, "copy": "int", "batch_id": "bigint"}
+        self.table = store.table(f"streams/{name}", stamped, *slice_by, "copy")
+
+    def slices(self) -> set[Slice]:
+        return replace(self.table, slice_by=self.slice_by).slices()
+
+    def receive(self, rows: DataFrame, batch_id: int) -> Arrival | None:
+        """Reduce a micro-batch without recording it yet; None if it has no rows."""
+        totals = checkpoint(self.merge(rows))
+        slices = set(map(tuple, totals.select(*self.slice_by).distinct().collect()))
+        return Arrival(self, batch_id, totals, self.stamps(slices, batch_id)) if slices else None
+
+    def stamps(self, slices: Iterable[tuple], batch_id: int) -> _Stamps:
+        stamps: dict[tuple, dict[int, int]] = {name: {} for name in slices}
+        copies = self.table.read((*name, copy) for name in stamps for copy in (0, 1))
+        written = copies.select(*self.slice_by, "copy", "batch_id").distinct()
+        for *name, copy, stamp in written.collect():
+            if stamp > batch_id:
+                raise RuntimeError(f"{self.table.path} is ahead of its offsets; rows would count twice")
+            stamps[tuple(name)][copy] = stamp
+        return stamps
+
+
+@dataclass(frozen=True)
+class Arrival:
+    """A micro-batch, reduced to its own ``totals``, and the ledger slices that it touches."""
+
+    ledger: Ledger
+    batch_id: int
+    totals: DataFrame
+    stamps: _Stamps
+
+    @property
+    def slices(self) -> set[tuple]:
+        return set(self.stamps)
+
+    @property
+    def replayed(self) -> bool:
+        """Whether an earlier attempt got as far as recording this batch."""
+        return any(self.batch_id in copies.values() for copies in self.stamps.values())
 
-# Tables without a date are sliced by a hash of their key. A slice may span any number of files.
-BUCKETS = 8
+    def keys(self, *columns: str) -> DataFrame:
+        return self.totals.select(*columns).distinct()
 
+    def before(self, slices: Iterable[tuple] = ()) -> DataFrame:
+        """The totals without this batch, in the slices that it touches and in any others given."""
+        stamps = self.stamps
+        if others := set(slices) - self.slices:
+            stamps = {**stamps, **self.ledger.stamps(others, self.batch_id)}
+        current = ((*name, self._current(copies)) for name, copies in stamps.items())
+        return self.ledger.table.read(current).select(*self.ledger.columns)
 
-def batch_table(store: FeatureStore, name: str, columns: Columns, *slice_by: str) -> SlicedTable:
-    """A table to which each micro-batch adds slices of its own."""
-    return store.table(name, {**columns, "batch_id": "bigint"}, "batch_id", *slice_by, gather=False)
+    def after(self, slices: Iterable[tuple] = (), keys: DataFrame | None = None) -> DataFrame:
+        """Like ``before``, but with this batch, and optionally for some keys only."""
+        earlier = self.before(slices)
+        earlier = earlier if keys is None else matching(earlier, keys)
+        return self.ledger.merge(earlier.unionByName(self.totals))
 
+    def record(self) -> None:
+        """Write the new totals over the copies that ``before`` does not read."""
+        ledger = self.ledger
+        spare = [(*name, int(self._current(copies) == 0)) for name, copies in self.stamps.items()]
+        columns = {name: ledger.table.columns[name] for name in ledger.table.slice_by}
+        targets = F.broadcast(small_table(ledger.table.spark, spare, columns))
+        placed = self.after().join(targets, list(ledger.slice_by))
+        ledger.table.replace(extend(placed, batch_id=str(self.batch_id)))
 
-def bucketed_table(store: FeatureStore, name: str, columns: Columns) -> SlicedTable:
-    return store.table(name, {**columns, "bucket": "int"}, "bucket")
+    def _current(self, copies: Mapping[int, int]) -> int | None:
+        earlier = (copy for copy, stamp in copies.items() if stamp < self.batch_id)
+        return max(earlier, key=copies.get, default=None)
 
 
-def record(table: SlicedTable, rows: DataFrame, batch_id: int) -> Arrival | None:
-    """Write a micro-batch to its slices, replacing any earlier attempt; None if it has no rows."""
-    earlier = _batches_in(table)
-    if batch_id < max(earlier, default=0):
-        raise RuntimeError(f"{table.path} is ahead of its stream's offsets; rows would count twice")
-    table.replace(extend(rows, batch_id=str(batch_id)))
-    if batch_id not in _batches_in(table):
-        return None
-    return Arrival(table, batch_id, rebuild=not earlier or batch_id in earlier)
+def keep_current(
+    ledger: Ledger, table: SlicedTable, derive: Callable[[DataFrame], DataFrame]
+) -> Callable[[DataFrame, int], None]:
+    """A batch handler for a table that is sliced like the ledger and follows from it slice by slice."""
 
+    def on_batch(rows: DataFrame, batch_id: int) -> None:
+        if arrival := ledger.receive(rows, batch_id):
+            arrival.record()
+            table.replace(derive(arrival.after()), arrival.slices)
 
-def _batches_in(table: SlicedTable) -> set[int]:
-    return replace(table, slice_by=("batch_id",)).slices()
+    return on_batch
 
 
 def consume(
     stream: DataFrame, store: FeatureStore, name: str, on_batch: Callable[[DataFrame, int], None]
 ) -> None:
-    """Hand over everything that has landed since the last run, batch by batch, then stop."""
+    """Hand over everything that has landed since the last run, batch by batch, then stop.
+
+    The stream's offsets lie beside its ledgers, whose names start with ``<name>/``.
+    """
+    folder = f"{store.path}/streams/{name}"
+    if files.exists(store.spark, folder) and not files.exists(store.spark, f"{folder}/offsets"):
+        raise RuntimeError(f"{folder} has lost its offsets; rows would count twice")
     query = (
         stream.writeStream.foreachBatch(on_batch)
-        .option("checkpointLocation", f"{store.path}/stream_offsets/{name}")
+        .option("checkpointLocation", f"{folder}/offsets")
         .trigger(availableNow=True)
         .start()
     )
@@ -65,53 +158,3 @@ def consume(
         query.awaitTermination()
     finally:
         query.stop()
-
-
-@dataclass(frozen=True)
-class Arrival:
-    """A micro-batch that is safely in its ledger.
-
-    ``rebuild`` is set for the first batch and for a replayed one. Then whole slices are computed
-    and replaced; otherwise only the touched keys are, and they are upserted.
-    """
-
-    ledger: SlicedTable
-    batch_id: int
-    rebuild: bool
-
-    @cached_property
-    def recorded(self) -> DataFrame:
-        """The whole ledger, this batch included."""
-        return self.ledger.read()
-
-    def rows(self) -> DataFrame:
-        """This batch alone."""
-        return self.recorded.where(f"batch_id = {self.batch_id}")
-
-    def keys(self, *columns: str) -> DataFrame:
-        return self.rows().selectExpr(*columns).distinct()
-
-    def dates(self) -> set[date]:
-        """The batch's snapshot dates, for a ledger that is sliced by them."""
-        return {day for batch_id, day in self.ledger.slices() if batch_id == self.batch_id}
-
-    def within(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
-        """Those of the rows that have to be computed anew."""
-        return rows if self.rebuild else matching(rows, keys)
-
-    def history(self, keys: DataFrame, dates: Iterable[date] | None = None) -> DataFrame:
-        """All that has arrived for the keys so far, this batch included."""
-        rows = self.recorded if dates is None else self.recorded.where(dated(dates))
-        return self.within(rows, keys)
-
-    def publish(
-        self, table: SlicedTable, rows: DataFrame, keys: DataFrame, slices: Iterable[Slice]
-    ) -> None:
-        if self.rebuild:
-            table.replace(rows, slices)
-        else:
-            table.upsert(rows, keys, slices)
-
-    def publish_bucketed(self, table: SlicedTable, rows: DataFrame, keys: DataFrame) -> None:
-        bucket = f"pmod(xxhash64({', '.join(keys.columns)}), {BUCKETS})"
-        self.publish(table, extend(rows, bucket=bucket), keys, range(BUCKETS))
