@@ -7,6 +7,9 @@ from loantrail.sources.store import FeatureStore
 from tests.odd_book import odd_tables
 from tests.support import write_tables
 
+# The tables are tiny, so the optimising compiler would cost more time than it saves.
+_JVM_OPTIONS = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -19,7 +22,7 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+            "spark.driver.extraJavaOptions": _JVM_OPTIONS,
         },
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -27,19 +30,25 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def sample_tables(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def small_book():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return sample_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_book():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_book():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return sample_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -3,6 +3,7 @@ from pyspark.errors import AnalysisException
 
 import loantrail
 from loantrail import cli
+from loantrail.functions.arithmetic import REVISED, Rules
 from tests.support import loan, month, rows_of
 
 
@@ -29,3 +30,10 @@ def test_the_overview_lists_every_job(capsys):
     with pytest.raises(SystemExit, match="0"):
         cli.main(["--help"])
     assert set(loantrail.__all__) <= set(capsys.readouterr().out.split())
+
+
+def test_rules_and_lags_can_be_chosen():
+    parse = cli.build_parser().parse_args
+    chosen = parse("time_window_lag in --lags-and-lengths 1:3 6:1 --rules true-growth".split())
+    assert (chosen.lags_and_lengths, chosen.rules) == ([(1, 3), (6, 1)], Rules(growth_factor=False))
+    assert parse(["switch_feature_rules", "in"]).rules == REVISED

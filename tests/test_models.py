@@ -8,10 +8,12 @@ import pytest
 
 import loantrail
 from loantrail.catalogue import YEAR_NAMES
-from loantrail.models.logistic import LogisticModel
+from loantrail.models import logistic
+from loantrail.models.logistic import ConvergenceWarning, LogisticModel
 from loantrail.models.points import Band, monotone_bands, points_card
 from loantrail.models.scorecard import model_validation
 from loantrail.models.segments import BEHAVIOUR, assign_groups, segment_profiles
+from loantrail.periods import shift_month
 from loantrail.sources.tables import small_table
 from tests.odd_book import odd_tables
 from tests.support import assert_same, defined, loan, month, query, rows_of, settings
@@ -206,11 +208,65 @@ def test_a_lone_jump_is_unusual_but_one_that_all_peers_share_is_not(spark, book)
 
     rows = [loan(n, c, c, average=balance(c, n)) for c in range(30) for n in range(-8, 1)]
     data_dir = book(
-        loan_snapshots=[*rows, loan(0, 99, 99, average=10**9), loan(-1, 98, 98)],
+        loan_snapshots=[*rows, loan(0, 99, 99, average=1010), loan(-1, 98, 98)],
         borrowers=[{"customer_id": c, "segment_code": "SME"} for c in range(20, 30)],
     )
     ranked = frame(loantrail.unusual_behaviour(spark, data_dir)).sort_values("rank_no")
     assert list(ranked.rank_no) == list(range(1, 32)) and ranked.score.is_monotonic_decreasing
     assert ranked[ranked.is_unusual][["customer_id", "feature"]].values.tolist() == [[7, "d154"]]
     assert ranked.iloc[0].usual_value == pytest.approx(1002.5, abs=0.1)
-    assert ranked.set_index("customer_id").score[99] == 0
+    assert ranked.set_index("customer_id").score[99] < 0.01
+
+
+def test_a_newcomer_is_compared_with_the_level_of_their_peers(spark, book):
+    rows = [loan(n, c, c, average=1000 + c) for c in range(20) for n in (-1, 0)]
+    data_dir = book(loan_snapshots=[*rows, loan(0, 99, 99, average=10**9)])
+    flagged = loantrail.unusual_behaviour(spark, data_dir).where("is_unusual")
+    assert rows_of(flagged, "customer_id", "feature", "own_z") == [(99, "d154", None)]
+
+
+@pytest.mark.parametrize("payment", [5_000, 5_000_000])
+def test_a_shift_of_a_whole_segment_flags_nobody_in_any_currency(spark, book, payment):
+    rows = [loan(n, c, c, payment=payment * (n < 0)) for c in range(100) for n in range(-4, 1)]
+    ranked = loantrail.unusual_behaviour(spark, book(loan_snapshots=rows))
+    assert set(rows_of(ranked, "is_unusual", "score")) == {(False, 0.0)}
+
+
+def test_the_forecast_holds_where_average_and_closing_balances_differ_tenfold(spark, book):
+    rows = [
+        loan(n, c, c, average=1000 + 7 * c - n, balance=100) for c in range(20) for n in range(-14, 1)
+    ]
+    known = loantrail.balance_forecast(spark, book(loan_snapshots=rows)).dropna()
+    assert set(rows_of(known.selectExpr("d154 - actual", "forecast - actual"))) == {(1, 0.0)}
+
+
+def test_a_fit_that_runs_out_of_passes_says_so(spark, monkeypatch):
+    monkeypatch.setattr(logistic, "MAX_PASSES", 1)
+    training = spark.range(20, numPartitions=1).selectExpr("id", "int(id % 5 + id > 12) AS label")
+    with pytest.warns(ConvergenceWarning, match="limit of 1 passes"):
+        LogisticModel.fit(training, "label", ["id"], 0.01)
+
+
+def test_another_cut_off_never_uses_the_stored_weights(spark, odd_book, store):
+    loantrail.default_scorecard(spark, odd_book, store_dir=store.path)
+    later = date(2023, 6, 1)
+    moved = loantrail.default_scorecard(spark, odd_book, later, store.path)
+    assert_same(moved, loantrail.default_scorecard(spark, odd_book, later))
+
+
+def test_ratings_reproduce_the_scorecard_and_follow_the_calendar(spark, odd_book, store, monkeypatch):
+    loantrail.rate_customers(spark, odd_book, store_dir=store.path)
+    monkeypatch.delattr(LogisticModel, "fit")
+    bounds = [0.2, 0.3, 0.5]
+    rated = rows_of(loantrail.rate_customers(spark, odd_book, grade_bounds=bounds, store_dir=store.path))
+    active = rows_of(defined(odd_book, "monthly_ltv"), "customer_id", "snapshot_date")
+    assert sorted(row[:2] for row in rated) == active
+
+    chance, grades = ({row[:2]: row[at] for row in rated} for at in (2, 3))
+    for customer, day, probability, grade, previous in rated:
+        assert grade == 1 + sum(bound < probability for bound in bounds)
+        assert previous == grades.get((customer, shift_month(day, -1)))
+    scored = loantrail.default_scorecard(spark, odd_book, store_dir=store.path)
+    for review in with_review_facts(odd_book, scored).itertuples():
+        expected = chance[review.customer_id, review.snapshot_date]
+        assert review.default_probability == pytest.approx(expected)

@@ -89,3 +89,9 @@ def test_sums_of_the_largest_amounts_stay_exact(spark):
 def test_the_divisor_rule_can_be_exchanged(spark):
     rules = Rules(divisor=lambda value: f"coalesce(nullif({value}, 0), 1)")
     assert measured(spark, [loan(month(0), average=7)], "d149", rules=rules) == [(7.0,)]
+
+
+@pytest.mark.parametrize("amounts, ltv", [([0.1, 0.2, -0.3], 1), ([0.1, 0.1, 0.1, -0.3], 0.3)])
+def test_collateral_that_cancels_is_a_zero_divisor(spark, amounts, ltv):
+    rows = [loan(contract=n, original=amount, ltv=ltv) for n, amount in enumerate(amounts)]
+    assert measured(spark, [*rows, loan(disbursed=300)], "ltv_ratio") == [(300.0,)]

@@ -9,7 +9,7 @@ import pytest
 from loantrail.operators import linkage
 from loantrail.operators.banding import decile_cuts
 from loantrail.operators.moments import pairwise_moments
-from loantrail.operators.ranking import GRID_STEPS, grid_percentiles, running_totals
+from loantrail.operators.ranking import percentiles, running_totals
 from loantrail.operators.skew import with_group_totals
 from loantrail.sources.tables import small_table
 from tests.support import rows_of, settings
@@ -35,12 +35,15 @@ def test_running_totals_continue_across_ranges(spark):
     assert rows_of(running_totals(counts, ["grp"], ["value"], ["n"])) == expected
 
 
-def test_grid_percentiles_are_within_a_step_whatever_the_outliers(spark):
-    values = [*np.random.default_rng(4).normal(size=999).tolist(), -1e300, 1e300]
-    rows = small_table(spark, [(1, v) for v in [*values, None]], {"grp": "int", "x": "double"})
-    found = grid_percentiles(rows, ["grp"], "x", [0.25, 0.5], bound=2).first()
-    assert found.n == len(values)
-    assert found.percentiles == pytest.approx(np.quantile(values, [0.25, 0.5]), abs=2 / GRID_STEPS)
+def test_percentiles_are_exact_at_any_scale(spark):
+    spread = [*(1e6 * np.random.default_rng(4).normal(size=998)).tolist(), -1e300, 1e300]
+    groups = [spread, [5.0], [1.0] * 7 + [3.0] * 3]
+    pairs = [(number, v) for number, values in enumerate(groups) for v in [*values, None]]
+    rows = small_table(spark, pairs, {"grp": "int", "x": "double"})
+    found = rows_of(percentiles(rows, ["grp"], "x", least=0.0, half=0.5, high=0.75, most=1.0))
+    for (_, n, *results), values in zip(found, groups, strict=True):
+        assert n == len(values)
+        assert results == pytest.approx(np.quantile(values, [0, 0.5, 0.75, 1]), rel=1e-12)
 
 
 def test_decile_cuts_are_the_distinct_values_at_the_decile_positions(spark):

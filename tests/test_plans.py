@@ -2,6 +2,7 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 
 import loantrail
@@ -11,7 +12,7 @@ from loantrail.operators.skew import matching
 from loantrail.plans.steps import FeatureSteps, spans_at
 from loantrail.sources.scratch import checkpoint
 from loantrail.sources.tables import read_snapshots, read_table
-from tests.support import ROOT, correction, loan, settings
+from tests.support import ROOT, arrow_table, assert_same, correction, loan, month, rows_of, settings
 
 # As on a cluster: nothing is small enough to broadcast, and a hot key is large enough to split.
 LIKE_A_CLUSTER = {
@@ -44,9 +45,9 @@ def count(operator: str, text: str) -> int:
         ("monthly_utilisation", 2),
         ("prev_month_ratio", 2),
         ("growth_gap_corrected", 2),
-        ("trailing_utilisation", 3),
-        ("customer_feature_vector", 3),
-        ("feature_profile", 4),
+        ("trailing_utilisation", 2),
+        ("customer_feature_vector", 2),
+        ("feature_profile", 3),
     ],
 )
 def test_features_take_one_scan_and_no_join(spark, small_book, plan, name, shuffles):
@@ -79,6 +80,35 @@ def test_the_top_list_is_cut_before_it_is_shuffled(spark, small_book, plan):
     assert "row_number(), 20, Partial" in plan(loantrail.top_exposures(spark, small_book))
 
 
+def test_a_long_top_list_needs_no_window_over_a_month(spark, small_book, plan):
+    long_list = loantrail.top_exposures(spark, small_book, top=2000)
+    assert "row_number" not in plan(long_list)
+    assert_same(long_list.where("rank_no <= 20"), loantrail.top_exposures(spark, small_book))
+
+
+def test_one_corrected_month_reads_no_distant_snapshots(spark, store, tmp_path):
+    data_dir, staged = str(tmp_path), tmp_path / "loan_snapshots.parquet"
+    rows = arrow_table("loan_snapshots", [loan(when, average=4) for when in range(-3, 4)])
+    pq.write_to_dataset(rows, staged, ["snapshot_date"])
+    corrections = arrow_table("loan_corrections", [correction(1, "U", loan(0, average=8))])
+    pq.write_table(corrections, tmp_path / "loan_corrections.parquet")
+    loantrail.backfill_all_roots(spark, data_dir, store.path)
+
+    def spoil(*offsets):
+        # Deliberately corrupted for the test: any scan without a month filter now fails.
+        for when in offsets:
+            for file in (staged / f"snapshot_date={month(when)}").iterdir():
+                file.write_bytes(b"not a Parquet file")
+
+    spoil(-3, -2, 2, 3)
+    changed = loantrail.feature_reconciliation(spark, data_dir).where("feature = 'd154'")
+    assert rows_of(changed, "old_value", "new_value") == [(4.0, 8.0)]
+    spoil(-1, 1)
+    loantrail.rerun_month_slice(spark, data_dir, ROOT, store.path)
+    assert loantrail.restate_features(spark, data_dir, store.path).count() == 4 * 4
+    assert FeatureSteps.open(spark, data_dir, store.path).whole_history().count() == 7
+
+
 def test_a_hot_key_is_split_even_between_aggregations_on_it(spark, plan):
     rows = spark.range(30_000, numPartitions=6).selectExpr("if(id % 30 = 0, id, 1) AS key", "id")
     keys = spark.range(100).selectExpr("id % 50 AS key").distinct()

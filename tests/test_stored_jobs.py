@@ -7,12 +7,14 @@ import pytest
 import loantrail
 from loantrail.catalogue import HORIZONS
 from loantrail.definitions import plain_sql
-from loantrail.functions.arithmetic import Rules
+from loantrail.functions.arithmetic import PUBLISHED, REVISED, Rules
 from loantrail.plans.intake import quarantined_lines, quarantined_snapshots, staged_extract
 from loantrail.plans.recovery import refused_requests
 from loantrail.plans.restatement import quarantined_corrections
 from loantrail.plans.steps import FeatureSteps
+from loantrail.plans.workings import working_tables
 from loantrail.sources.step_log import StepLog
+from loantrail.sources.store import RulesError
 from tests.odd_book import extract_line
 from tests.support import (
     ROOT,
@@ -279,3 +281,83 @@ def test_validation_quarantines_unusable_rows_with_the_reason(spark, book, store
     loantrail.validate_snapshots(spark, book(loan_snapshots=rows), store.path)
     quarantined = rows_of(quarantined_snapshots(store).read(), "instr_nbr", "reason")
     assert quarantined == [(2, "no_customer"), (3, "not_month_end")]
+
+
+def test_a_file_name_may_be_used_again_and_only_the_new_dates_are_read(spark, book, store):
+    july = extract("loans.txt", extract_line(loan(5)), CUT_SHORT)
+    loantrail.load_snapshot_extract(spark, book(loan_extract_lines=july), store.path)
+    # Deliberately corrupted for the test: reading July again would fail.
+    for file in files_in(staged_extract(store).path):
+        file.write_bytes(b"not a Parquet file")
+    august = extract("loans.txt", extract_line(loan(6)), CUT_SHORT + "er")
+    loantrail.load_snapshot_extract(spark, book(loan_extract_lines=august), store.path)
+    assert staged_extract(store).read([month(6)]).count() == 1
+    assert quarantined_lines(store).read().count() == 2
+
+
+def test_a_closed_month_and_its_corrections_are_seen_by_all_later_jobs(spark, book, store):
+    july = [extract_line(loan(5, contract=number, average=100)) for number in (1, 2)]
+    data_dir = book(
+        loan_snapshots=[loan(4, average=30), loan(5, customer=2)],
+        loan_extract_lines=extract("july", *july),
+        loan_corrections=[correction(1, "U", loan(5, 1, 2, average=50)), correction(2, "X", loan())],
+    )
+    cycled = loantrail.run_store_cycle(spark, data_dir, month(5), store.path).toArrow()
+    assert rows_of(store.monthly.read([month(5)]), "customer_id", "d154", "d149") == [(1, 150, 5.0)]
+    assert rows_of(quarantined_corrections(store).read(), "correction_id") == [(2,)]
+    assert_same(loantrail.backfill_all_roots(spark, data_dir, store.path), cycled)
+
+
+def test_a_second_stop_of_a_root_is_resumed_as_well(spark, book, store):
+    begin = {"logged_at": datetime(2024, 3, 1), "job_name": "LOAN_FEATURES", "root_date": ROOT}
+    begin |= {"step_name": "MONTHLY", "step_mark": "BEGIN"}
+    for stops in (1, 2):
+        log = [{"log_id": number, **begin} for number in range(stops)]
+        data_dir = book(loan_snapshots=[loan(0, average=stops)], run_log=log)
+        assert loantrail.resume_interrupted_runs(spark, data_dir, store.path).count() == 4
+        assert rows_of(store.monthly.read(), "d154") == [(stops,)]
+
+
+def test_a_stopped_lone_step_leaves_its_begin_and_only_it_is_resumed(spark, book, store, monkeypatch):
+    data_dir = book(loan_snapshots=[loan(0)])
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(FeatureSteps, "replace_months", stop)
+        loantrail.monthly_features(spark, data_dir, ROOT, store.path)
+    assert logged(store) == [("MONTHLY", "BEGIN")]
+    assert loantrail.resume_interrupted_runs(spark, data_dir, store.path).isEmpty()
+    assert (store.monthly.slices(), store.horizon(3).slices()) == ({ROOT}, set())
+
+
+def test_single_steps_from_a_named_table_end_like_a_month_end_run(spark, odd_book, store):
+    spark.read.parquet(f"{odd_book}/loan_snapshots.parquet").createOrReplaceTempView("staging")
+    loantrail.run_single_steps(spark, "unused", ROOT, store.path, source_table="staging")
+    published = FeatureSteps.open(spark, odd_book, store.path).published()
+    assert_same(published, defined(odd_book, "main_all_horizons"))
+    assert all(table.slices() and table.read().isEmpty() for table in working_tables(store))
+
+
+def test_a_stopped_switch_of_rules_blocks_the_store_until_it_is_finished(
+    spark, book, store, monkeypatch
+):
+    rows = [loan(n, average=4, original=1, disbursed=n + 2, ltv=1) for n in (-1, 0)]
+    data_dir = book(loan_snapshots=rows)
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(FeatureSteps, "rebuild_horizons", stop)
+        loantrail.switch_feature_rules(spark, data_dir, store.path)
+    with pytest.raises(RulesError, match="between"):
+        loantrail.features_3m(spark, data_dir, ROOT, store.path, REVISED)
+
+    for _ in range(2):
+        effect = loantrail.switch_feature_rules(spark, data_dir, store.path)
+        changes = effect.where("changed > 0 AND feature IN ('d19', 'd103', 'd149', 'd154')")
+        assert rows_of(changes) == [
+            (month(-1), "d103", 1, 1, 3.0, 2.0),
+            (month(-1), "d149", 1, 1, None, 4.0),
+            (ROOT, "d103", 1, 1, 2.0, 1.0),
+            (ROOT, "d19", 1, 1, 1.0, 1 / 3),
+        ]
+    assert effect.count() == 2 * 164
+    assert rows_of(store.horizon(3).read([ROOT]), "d19") == [(1 / 3,)]
+    assert rows_of(loantrail.growth_gap(spark, data_dir, ROOT, [3], store.path), "d19") == [(1 / 3,)]
+    with pytest.raises(RulesError, match="other rules"):
+        loantrail.features_3m(spark, data_dir, ROOT, store.path, PUBLISHED)

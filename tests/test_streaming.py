@@ -9,8 +9,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 import loantrail
+from loantrail.operators.frames import aggregate
+from loantrail.sources import files
+from loantrail.sources.slices import SlicedTable
 from loantrail.streaming.feeds import intake_quarantine, intake_staged, quarantined_messages
-from loantrail.streaming.ledger import Arrival, batch_table, record
+from loantrail.streaming.ledger import Ledger
 from tests.odd_book import odd_tables
 from tests.support import arrow_table, assert_same, defined, files_in, loan, month, query, rows_of
 
@@ -30,9 +33,11 @@ def land(folder: Path, table: str, rows: list[dict]) -> None:
     pq.write_table(arrow_table(table, rows), target / f"{len(files_in(target))}.parquet")
 
 
-def publish_and_lose_the_slices(self, table, rows, keys, slices):
-    """The worst moment to stop: the old slices are gone and the new ones not yet in."""
-    table.replace(table.read(()), slices)
+def publish_and_lose_the_slices(table, rows, slices=(), replace=SlicedTable.replace):
+    """The worst moment to stop: the result's old slices are gone and the new ones not yet in."""
+    if not slices:
+        return replace(table, rows)
+    replace(table, table.read(()), slices)
     raise OSError("stopped")
 
 
@@ -52,7 +57,7 @@ def test_batches_order_and_a_stop_change_nothing(
     run()
     land(landing, table, rows[half:-20])
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
-        patch.setattr(Arrival, "publish", publish_and_lose_the_slices)
+        patch.setattr(SlicedTable, "replace", publish_and_lose_the_slices)
         run()
     for late_rows in (rows[-20:-3], [], rows[-3:]):
         land(landing, table, late_rows)
@@ -68,12 +73,62 @@ def test_batches_order_and_a_stop_change_nothing(
         assert_same(quarantined_messages(store).read().drop("batch_id"), query(odd_book, unknown))
 
 
-def test_a_ledger_that_is_ahead_of_the_offsets_is_refused(spark, store):
-    ledger = batch_table(store, "ledger", {"id": "bigint"})
-    rebuilds = [record(ledger, spark.range(1), batch_id).rebuild for batch_id in (0, 1, 1)]
-    assert rebuilds == [True, False, True]
+def test_a_ledger_counts_a_replay_once_and_refuses_to_go_further_back(spark, store):
+    row = spark.range(1).selectExpr("0 AS bucket", "1 AS n")
+    ledger = Ledger(store, "sums", row, ("bucket",), lambda rows: aggregate(rows, ["bucket"], n="sum(n)"))
+    seen = []
+    for batch_id in (0, 1, 1, 2):
+        arrival = ledger.receive(row, batch_id)
+        arrival.record()
+        seen.append((arrival.replayed, arrival.after().first().n))
+    assert seen == [(False, 1), (False, 2), (True, 2), (False, 3)]
     with pytest.raises(RuntimeError, match="count twice"):
-        record(ledger, spark.range(1), 0)
+        ledger.receive(row, 0)
+
+
+def test_streaming_into_a_backfilled_store_keeps_its_rows(spark, book, store, tmp_path, monkeypatch):
+    def run():
+        return loantrail.stream_monthly_features(spark, str(tmp_path), store.path)
+
+    def stop(*_):
+        raise OSError("stopped")
+
+    rows = [loan(when, customer, customer) for when in (-1, 0, 1) for customer in (1, 2, 3)]
+    loantrail.backfill_monthly_features(spark, book(loan_snapshots=rows), store.path)
+    land(tmp_path, "loan_snapshots", [loan(0, 4, 4)])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+        patch.setattr(SlicedTable, "upsert", stop)
+        run()
+    assert run().count() == 10
+
+    stored = files_in(store.path)
+    land(tmp_path, "loan_snapshots", [loan(0, 1, 99)])
+    with pytest.raises(StreamingQueryException, match="has not seen"):
+        run()
+    assert files_in(store.path) == stored
+
+
+def test_a_one_row_batch_costs_the_same_after_any_number_of_others(spark, store, tmp_path, monkeypatch):
+    def run(*rows):
+        land(tmp_path, "loan_snapshots", [row | {"instr_dpd_no": 5, "instr_dpd_max_no": 5} for row in rows])
+        listed.append([])
+        return loantrail.stream_delinquency_alerts(spark, str(tmp_path), store.path, buckets=8)
+
+    def names_in(session, folder, names_in=files.names_in):
+        names = list(names_in(session, folder))
+        listed[-1] += names
+        return iter(names)
+
+    listed = []
+    monkeypatch.setattr(files, "names_in", names_in)
+    run(*(loan(0, customer) for customer in range(100)))
+    first = files_in(f"{store.path}/delinquency_alerts")
+    for when in (1, 2, 3):
+        alerts = run(loan(when, 7))
+    assert len(first) == 8 and len(first - files_in(store.path)) == 1
+    assert len(listed[-1]) == len(listed[-2])
+    assert len(files_in(f"{store.path}/streams")) == 8 + 1
+    assert rows_of(alerts.where("months_over > 1")) == [(7, 0, month(0), month(3), 4)]
 
 
 def test_a_late_row_revises_its_month_and_the_next_and_no_other(spark, store, tmp_path):

@@ -89,7 +89,18 @@ def test_overdue_counts_nest_and_add_up(spark, odd_book):
     assert rows_of(measures.selectExpr(f"{consistent} AS holds").distinct()) == [(True,)]
 
 
-@pytest.mark.parametrize("length", [0, 65])
-def test_impossible_span_lengths_are_refused(spark, length):
-    with pytest.raises(ValueError, match="1 to 64"):
-        at_root(spark, [loan()], length, "d1")
+@pytest.mark.parametrize("length, measure", [(0, "d1"), (65, "d103")])
+def test_impossible_span_lengths_are_refused(spark, length, measure):
+    with pytest.raises(ValueError, match="month"):
+        at_root(spark, [loan()], length, measure)
+
+
+def test_summaries_span_any_number_of_months(spark):
+    rows = [loan(-when, average=2, payment=1) for when in range(90)]
+    assert at_root(spark, rows, 120, "d1", "d123") == [(1.5, 0.75)]
+
+
+def test_one_cent_counts_against_the_largest_amounts(spark):
+    less, more = "900000000000000.00", "900000000000000.01"
+    rows = [loan(-1, average=more), loan(0, average=less, balance=less, payment=more)]
+    assert at_root(spark, rows, 1, "d119", "holding_months") == [(1.0, 0)]
