@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from loantrail.operators.frames import aggregate, extend
 
 SALTS = 1024
-BROADCAST_ROWS = 1_000_000
+BROADCAST_ITEMS = 1_000_000
 
 
-def broadcast_if_small(table: DataFrame, most_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Count a materialised table of short rows; beyond the limit, joins with it shuffle as usual."""
-    return F.broadcast(table) if table.count() <= most_rows else table
+def broadcast_if_small(table: DataFrame, items_per_row: str = "1") -> DataFrame:
+    """Count the short items of a materialised table; beyond the limit, joins with it shuffle."""
+    n_items = table.selectExpr(f"coalesce(sum({items_per_row}), 0)").first()[0]
+    return F.broadcast(table) if n_items <= BROADCAST_ITEMS else table
 
 
 def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
