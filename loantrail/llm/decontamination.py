@@ -15,8 +15,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from loantrail.llm.documents import KEY, keyed, with_findings
-from loantrail.llm.scratch import Scratch, broadcast_if_small, stored
+from loantrail.llm.scratch import Scratch, stored
 from loantrail.operators.frames import aggregate, each_of, extend
+from loantrail.operators.skew import broadcast_if_small
 
 # English number words, and common units of length, mass, volume, time, speed and money.
 NUMBER_WORDS = """zero one two three four five six seven eight nine ten eleven twelve thirteen

@@ -3,12 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from loantrail.sources.scratch import new_folder
 
-BROADCAST_ROWS = 1_000_000
-
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -37,11 +34,6 @@ class Scratch:
         return _written(rows, f"{self._folder}/{self._tables}")
 
 
-def broadcast_if_small(table: DataFrame, most_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Count a stored table of short rows; beyond the limit, joins with it shuffle as usual."""
-    return F.broadcast(table) if table.count() <= most_rows else table
-
-
 def _written(rows: DataFrame, path: str) -> DataFrame:
     """Nothing is recomputed from a written table's shuffles, so Spark may free them at once."""
     spark = rows.sparkSession

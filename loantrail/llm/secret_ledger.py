@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loantrail.llm.expressions import let
-from loantrail.llm.scratch import Scratch, broadcast_if_small, stored
+from loantrail.llm.scratch import Scratch, stored
 from loantrail.operators.frames import aggregate
 from loantrail.operators.skew import looked_up
 from loantrail.sources import files
@@ -27,7 +27,6 @@ from loantrail.sources.tables import append
 
 _FINDINGS = "array<struct<rule_version: bigint, start: bigint, end: bigint>>"
 _LEDGER = {"blob_id": "binary", "rule_versions": "array<bigint>", "findings": _FINDINGS}
-_BROADCAST_BLOBS = 100_000
 
 
 @dataclass(frozen=True)
@@ -126,8 +125,8 @@ def scan_history(
         unseen = scratch.table(_unseen(paths, ledger, rules))
         if not unseen.isEmpty():
             # Joining on one holder per blob spreads a much-copied text and keeps a single copy.
-            wanted = broadcast_if_small(unseen, _BROADCAST_BLOBS)
-            found = _scan(addressed.join(wanted, ["blob_id", "holder"]), rules)
+            # Spark knows the stored table's size, so a small increment shuffles no text at all.
+            found = _scan(addressed.join(unseen, ["blob_id", "holder"]), rules)
             entries = unseen.join(found, "blob_id", "left")
             ledger.add(entries.withColumn("findings", F.expr("coalesce(findings, array())")))
 

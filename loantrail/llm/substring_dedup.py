@@ -31,9 +31,10 @@ from loantrail.llm.documents import (
     with_findings,
 )
 from loantrail.llm.groups import repeated_records, whole_groups
-from loantrail.llm.scratch import Scratch, broadcast_if_small, stored
+from loantrail.llm.scratch import Scratch, stored
 from loantrail.llm.suffix_array import permuted_lcp, suffix_array, words_at_every_byte
 from loantrail.operators.frames import aggregate
+from loantrail.operators.skew import broadcast_if_small
 
 _FRAGMENT = np.dtype([("key", "i8"), *KEY_FIELDS, ("start", "i4"), ("windows", "i1")])
 _MATCHES = "doc_key long, version int, start int, end int, fragment binary"
