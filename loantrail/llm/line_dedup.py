@@ -27,7 +27,7 @@ from loantrail.llm.expressions import let
 from loantrail.llm.groups import repeated_records
 from loantrail.llm.scratch import Scratch, stored
 from loantrail.operators.frames import aggregate
-from loantrail.operators.skew import looked_up, matching
+from loantrail.operators.skew import broadcast_if_small, looked_up, matching
 
 _PLACE = "struct(doc_key, version, line_no)"
 _VARIANT = np.dtype(
@@ -73,7 +73,8 @@ def _cleaned(docs: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
 
     text = F.col("row.text")
     shortened = F.when(F.col("removed").isNotNull(), let(F.split(text, "\n"), remaining))
-    return with_findings(docs, _removed_lines(keyed(docs), max_edits, min_chars)).select(
+    removed = _removed_lines(keyed(docs), max_edits, min_chars)
+    return with_findings(docs, broadcast_if_small(removed, "size(removed)")).select(
         "row",
         shortened.otherwise(text).alias("text"),
         F.expr(r"bigint(if(row.text != '', size(split(row.text, '\n')), 0)) AS n_lines"),
@@ -143,7 +144,8 @@ def _text_of(wanted: DataFrame, texts: DataFrame) -> DataFrame:
     def picked(lines: Column) -> Column:
         return F.transform("line_nos", lambda n: F.struct(n.alias("line_no"), lines[n].alias("line")))
 
-    lines = texts.join(wanted, KEY).select(*KEY, F.inline(let(F.split("text", "\n"), picked)))
+    holders = texts.join(broadcast_if_small(wanted, "size(line_nos)"), KEY)
+    lines = holders.select(*KEY, F.inline(let(F.split("text", "\n"), picked)))
     return lines.selectExpr(f"{_PLACE} AS place", "line").distinct()
 
 
