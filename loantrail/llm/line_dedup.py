@@ -16,8 +16,10 @@ in Large Dictionaries", 2007). Three refinements keep this small without losing
 from __future__ import annotations
 
 from collections.abc import Iterator
+from os.path import commonprefix
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -174,10 +176,22 @@ def _candidates(lines: DataFrame, max_edits: int) -> DataFrame:
 
 
 def _verified(candidates: DataFrame, lines: DataFrame, max_edits: int) -> DataFrame:
-    earlier_lines = lines.toDF("earlier", "earlier_line")
-    pairs = candidates.join(lines, "place").join(earlier_lines, "earlier")
-    close = pairs.where(f"levenshtein(line, earlier_line, {max_edits}) >= 0")
-    return close.select("place").distinct()
+    # The time of the built-in levenshtein is quadratic in the length, even under a threshold.
+    @F.pandas_udf("boolean")
+    def close(left: pd.Series, right: pd.Series) -> pd.Series:
+        return pd.Series([_within(*pair, max_edits) for pair in zip(left, right)], dtype=bool)
+
+    pairs = candidates.join(lines, "place").join(lines.toDF("earlier", "earlier_line"), "earlier")
+    return pairs.where(close("line", "earlier_line")).select("place").distinct()
+
+
+def _within(one: str, other: str, edits: int) -> bool:
+    """Whether so many edits suffice. Only the first difference needs each kind of edit tried."""
+    same = len(commonprefix([one, other]))
+    if max(len(one), len(other)) - same <= edits:
+        return True
+    rests = ((one[same + a :], other[same + b :]) for a, b in ((1, 1), (1, 0), (0, 1)))
+    return edits > 0 and any(_within(*rest, edits - 1) for rest in rests)
 
 
 def _variants(codes: np.ndarray, max_edits: int) -> Iterator[tuple[np.ndarray, int, int]]:
