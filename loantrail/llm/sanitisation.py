@@ -13,18 +13,20 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loantrail.llm.documents import KEY, keyed, with_findings
 from loantrail.llm.personal_data import Mention, mentions
 from loantrail.llm.scratch import Scratch, stored
-from loantrail.operators.frames import aggregate
-from loantrail.operators.skew import broadcast_if_small, looked_up
+from loantrail.operators.frames import aggregate, extend
+from loantrail.operators.skew import broadcast_if_small, looked_up, matching
 
 TERM_KIND = "term"
 
@@ -88,34 +90,53 @@ def sanitise(docs: DataFrame, rules: DisclosureRules = DisclosureRules()) -> Dat
         rows = (_masked(text, set(risky), rules) for text, risky in zip(texts, risky_terms))
         return pd.DataFrame(rows, columns=["text", "spans"])
 
-    rows = with_findings(docs.select("doc_id", "text"), _risky_terms(keyed(docs), rules))
+    found = broadcast_if_small(_risky_terms(keyed(docs), rules), "length(concat_ws(' ', risky))")
+    rows = with_findings(docs.select("doc_id", "text"), found)
     result = masked(F.expr("coalesce(row.text, '')"), F.expr("coalesce(risky, array())"))
     return rows.select("row.doc_id", result.alias("result")).select("doc_id", "result.*")
 
 
 def _risky_terms(texts: DataFrame, rules: DisclosureRules) -> DataFrame:
-    """Per document that has any, the terms in it that disclose an entity."""
-
-    @F.pandas_udf("array<string>")
-    def terms_of(column: pd.Series) -> pd.Series:
-        return column.map(lambda text: rules.implied(_WORD.findall(_without(mentions(text), text))))
+    """Per document that has any, the terms in it that disclose an entity.
 
+    Solved for a term's document count, the threshold is a ``limit`` up to which the term is risky.
+    A term that passes it within one batch is safe, so its documents need not be remembered.
+    """
+    n_docs = texts.count()
     with Scratch(texts.sparkSession) as scratch:
-        pairs = scratch.table(_pairs(scratch.table(_contexts(texts, rules)), rules))
-        candidates = scratch.table(pairs.selectExpr("xxhash64(term) AS term_key").distinct())
-        terms = texts.select(*KEY, F.explode_outer(terms_of("text")).alias("term"))
-        terms = terms.withColumn("term_key", F.xxhash64("term"))
+        pairs = _pairs(scratch.table(_contexts(texts, rules)), rules)
+        limit = f"max(together * pow({n_docs} / with_entity, 1 - {rules.threshold}D))"
+        informative = extend(pairs.where(f"with_entity < {n_docs}"), term_key="xxhash64(term)")
+        limits = scratch.table(aggregate(informative, ["term_key"], limit=limit))
+
+        postings = extend(_postings(texts, rules), term_key="xxhash64(term)")
         postings = scratch.table(
-            terms.join(broadcast_if_small(candidates), "term_key", "left_semi").drop("term_key")
+            postings.join(broadcast_if_small(limits), "term_key").selectExpr(
+                "term", "limit", "size(docs) AS n", "if(size(docs) <= limit, docs, NULL) AS docs"
+            )
+        )
+        counts = aggregate(postings, ["term", "limit"], with_term="sum(n)")
+        risky = matching(postings, counts.where("with_term <= limit").select("term"))
+        return stored(
+            aggregate(risky.selectExpr("term", "inline(docs)"), KEY, risky="collect_set(term)")
         )
-        counted = looked_up(pairs, aggregate(postings, ["term"], with_term="count(*)"), ["term"])
-
-        information = f"ln({texts.count()} / with_entity)"
-        disclosed = f"{information} + ln(together / with_term)"
-        too_much = f"{disclosed} > 0 AND {disclosed} >= {rules.threshold} * {information}"
-        risky = scratch.table(counted.where(too_much).select("term").distinct())
-        found = postings.join(risky, "term", "left_semi")
-        return stored(aggregate(found, KEY, risky="collect_set(term)"))
+
+
+def _postings(texts: DataFrame, rules: DisclosureRules) -> DataFrame:
+    """One row per batch of documents and ``term``, with the keys of the ``docs`` that have it."""
+
+    def invert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows_with = defaultdict(list)
+            for row, text in enumerate(batch["text"].to_pylist()):
+                for term in rules.implied(_WORD.findall(_without(mentions(text), text))):
+                    rows_with[term].append(row)
+            rows = pa.array(rows_with.values(), pa.list_(pa.int32()))
+            keys = batch.select(KEY).to_struct_array().take(rows.values)
+            docs = pa.ListArray.from_arrays(rows.offsets, keys)
+            yield pa.record_batch({"term": pa.array(rows_with.keys(), pa.string()), "docs": docs})
+
+    return texts.mapInArrow(invert, "term string, docs array<struct<doc_key: long, version: int>>")
 
 
 def _contexts(texts: DataFrame, rules: DisclosureRules) -> DataFrame:
