@@ -26,11 +26,15 @@ _LOOKUP_BUCKETS = 1024
 def train_licence_model(docs: DataFrame, sample_size: int = 400) -> LicenceModel:
     """Fit the classifier, with the opening of at most ``sample_size`` documents as ordinary text.
 
-    The sample is chosen by a hash of the text, so the same corpus always gives the same model.
+    The sample is drawn by a hash of id and text, so the same corpus always gives the same model.
+    Most lots are discarded where they are read, so the task that sorts the rest has little to do.
     """
-    openings = keyed(docs).orderBy("version", "doc_key").selectExpr("left(text, 1000) AS text")
-    ordinary = openings.limit(sample_size).where(~F.col("text").rlike(_LEGAL_WORDS))
-    return fit(sorted(row.text for row in ordinary.collect()))
+    lots = keyed(docs).selectExpr(
+        "xxhash64(doc_key, version) / pow(2, 64) + 0.5 AS lot", "left(text, 1000) AS opening"
+    )
+    likely = lots.where(F.col("lot") * docs.count() <= 2 * sample_size)
+    sample = likely.orderBy("lot").limit(sample_size).where(~F.col("opening").rlike(_LEGAL_WORDS))
+    return fit(sorted(row.opening for row in sample.collect()))
 
 
 def scan_licences(docs: DataFrame, model: LicenceModel, min_similarity: float = 0.6) -> DataFrame:
