@@ -114,8 +114,8 @@ def format_turns(turns: DataFrame, template: ChatTemplate = INSTRUCTION_TEMPLATE
     and ``valid`` whether the template accepts it. Invalid conversations are formatted too.
 
     A null text or role is empty. An unknown role, and a turn number that is null or repeated, lead
-    to ``REJECTED``; gaps between numbers do not. Rows with a null ``conv_id`` form one conversation.
-    Other columns are ignored.
+    to ``REJECTED``; gaps between numbers do not. Rows with a null ``conv_id`` form one
+    conversation. Other columns are ignored.
     """
     rows = turns.selectExpr(
         "conv_id",

@@ -33,6 +33,7 @@ UNITS += ["inch", "inches", "foot", "feet"]
 # A token is coded as a hash of its lower-case form, with its type in the two lowest bits.
 _WORD, _NUMBER, _NAME, _UNIT = range(4)
 _TOKEN = r"[a-z\p{L}\p{M}]+|[0-9]+(?:[.,][0-9]+){0,8}|[%$€£¥]"
+_MAX_SLOT_SHARE = 5 / 8
 
 
 @dataclass(frozen=True)
@@ -110,11 +111,13 @@ def _windows(coded: DataFrame, widths: list[int]) -> DataFrame:
         codes = [f"codes[at + {offset}]" for offset in range(width)]
         n_slots = " + ".join(f"int({code} & 3 != {_WORD})" for code in codes)
         template = ", ".join(f"if({code} & 3 = {_WORD}, {code}, {code} & 3)" for code in codes)
-        return f"if({n_slots} > {width * 5 // 8}, xxhash64({', '.join(codes)}), xxhash64({template}))"
+        too_vague = f"{n_slots} > {int(width * _MAX_SLOT_SHARE)}"
+        return f"if({too_vague}, xxhash64({', '.join(codes)}), xxhash64({template}))"
 
     others = [name for name in coded.columns if name != "codes"]
     # The outer form keeps Catalyst from tokenising twice to see whether there are any tokens.
-    starts = extend(coded, width=each_of(widths)).selectExpr("*", "posexplode_outer(codes) AS (at, _)")
+    positions = "posexplode_outer(codes) AS (at, _)"
+    starts = extend(coded, width=each_of(widths)).selectExpr("*", positions)
     by_width = " ".join(f"WHEN {width} THEN {key(width)}" for width in widths)
     return starts.where("at + width <= size(codes)").selectExpr(
         *others,

@@ -50,8 +50,8 @@ def scan_licences(docs: DataFrame, model: LicenceModel, min_similarity: float =
     """
     split = F.posexplode(F.split("text", _PARAGRAPH_BREAK)).alias("paragraph_no", "paragraph")
     place = [*KEY, "paragraph_no"]
-    paragraphs = keyed(docs).select(*KEY, split)
-    featured = paragraphs.select(*place, once(_features(F.col("paragraph"), model)).alias("features"))
+    features = once(_features(F.col("paragraph"), model)).alias("features")
+    featured = keyed(docs).select(*KEY, split).select(*place, features)
     scored = featured.select("*", once(_best_class(F.col("features"), model)).alias("best"))
     predicted = scored.where(f"best.class > 0 AND best.probability >= {model.threshold}D").select(
         *place,

@@ -45,17 +45,17 @@ def drop_repeated_lines(docs: DataFrame, max_edits: int = 1, min_chars: int = 16
     A row goes if it loses every line that is not blank.
     """
     cleaned = _cleaned(docs, max_edits, min_chars).where(r"n_removed = 0 OR text RLIKE r'\S'")
-    return cleaned.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
+    return cleaned.withColumn("row", F.col("row").withField("text", F.col("text"))).select("row.*")
 
 
 def deduplicate_lines(docs: DataFrame, max_edits: int = 1, min_chars: int = 16) -> DataFrame:
     """One row per input row: ``doc_id``, the remaining ``text``, ``n_lines`` and ``n_removed``.
 
     A line is removed if the input has an earlier one, by id and then by position, that is equal to
-    it or at most ``max_edits`` insertions, deletions or substitutions of characters away. ``n_near``
-    counts the removed lines of the second kind. Lines shorter than ``min_chars`` match only exactly,
-    and blank lines always stay. A line has about ``(2 * length) ** max_edits`` variants, so bounds
-    above one are for short lines.
+    it or at most ``max_edits`` insertions, deletions or substitutions of characters away.
+    ``n_near`` counts the removed lines of the second kind. Lines shorter than ``min_chars`` match
+    only exactly, and blank lines always stay. A line has about ``(2 * length) ** max_edits``
+    variants, so bounds above one are for short lines.
 
     A null text has no lines and stays null. A null id is later than any other. Rows that share an
     id are ordered by a hash of their text, and identical rows are not held against each other.
@@ -144,7 +144,9 @@ def _sharing_a_segment(firsts: DataFrame) -> DataFrame:
 
 def _text_of(wanted: DataFrame, texts: DataFrame) -> DataFrame:
     def picked(lines: Column) -> Column:
-        return F.transform("line_nos", lambda n: F.struct(n.alias("line_no"), lines[n].alias("line")))
+        return F.transform(
+            "line_nos", lambda at: F.struct(at.alias("line_no"), lines[at].alias("line"))
+        )
 
     holders = texts.join(broadcast_if_small(wanted, "size(line_nos)"), KEY)
     lines = holders.select(*KEY, F.inline(let(F.split("text", "\n"), picked)))

@@ -74,7 +74,8 @@ def pack_sequences(
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         documents = _documents(batches, tokenizer_json, end_id)
-        for some in batched(packed(documents, capacity, max_slack, pool_size), _SEQUENCES_PER_BATCH):
+        sequences = packed(documents, capacity, max_slack, pool_size)
+        for some in batched(sequences, _SEQUENCES_PER_BATCH):
             rows = [_sequence(pieces, capacity, pad_id) for pieces in some]
             yield pa.RecordBatch.from_pylist(rows, _SEQUENCE)
 

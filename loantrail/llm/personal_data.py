@@ -19,7 +19,7 @@ _NOT_DIGIT = re.compile("[^0-9]")
 
 
 class Mention(NamedTuple):
-    """Code points ``start`` to ``end`` name an entity; ``value`` is the same however it is written."""
+    """Code points ``start`` to ``end`` name an entity; ``value`` is its normal form."""
 
     start: int
     end: int

@@ -179,12 +179,13 @@ def _steps(rule: SecretRule) -> Column:
             (F.length(parts["value"]) >= rule.min_length).alias("passes"),
         )
 
-    pieces = F.struct(
-        F.split("text", F.lit(rule.pattern)).alias("gap"),
-        groups(0).alias("match"),
-        groups(rule.group).alias("value"),
-    )
-    zipped = let(pieces, lambda p: F.arrays_zip(*(p[n].alias(n) for n in ("gap", "match", "value"))))
+    columns = {
+        "gap": F.split("text", F.lit(rule.pattern)),
+        "match": groups(0),
+        "value": groups(rule.group),
+    }
+    pieces = F.struct(*(values.alias(name) for name, values in columns.items()))
+    zipped = let(pieces, lambda lists: F.arrays_zip(*(lists[n].alias(n) for n in columns)))
     matched = F.filter(zipped, lambda parts: parts["match"].isNotNull())
     due = F.array_contains("rule_versions", rule.version) & F.col("text").rlike(rule.pattern)
     return F.when(due, F.transform(matched, step))
@@ -195,8 +196,8 @@ def _current(rules: Sequence[SecretRule]) -> Column:
     kinds = F.array(*(F.lit(rule.kind) for rule in rules))
 
     def ranked(found: Column) -> Column:
-        rank = F.array_position(_versions(rules), found["rule_version"]).cast("int")
-        return F.struct(found["start"].alias("start"), rank.alias("rank"), found["end"].alias("end"))
+        rank = F.array_position(_versions(rules), found["rule_version"]).cast("int").alias("rank")
+        return F.struct(found["start"].alias("start"), rank, found["end"].alias("end"))
 
     def named(found: Column) -> Column:
         kind = F.element_at(kinds, found["rank"]).alias("kind")

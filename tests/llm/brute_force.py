@@ -41,8 +41,8 @@ def components(ids: list[int | None], prints: list[int], distance: int = 3) -> l
         if seed not in names:
             reached = [seed]
             for row in reached:
-                close = (n for n, p in enumerate(prints) if (p ^ prints[row]).bit_count() <= distance)
-                reached += set(close).difference(reached)
+                apart = enumerate((other ^ prints[row]).bit_count() for other in prints)
+                reached += {n for n, bits in apart if bits <= distance}.difference(reached)
             smallest = min((ids[row] for row in reached if ids[row] is not None), default=None)
             names |= dict.fromkeys(reached, smallest)
     return [names[row] for row in range(len(ids))]

@@ -18,7 +18,8 @@ def prose(seed: int, n_words: int = 60) -> str:
     """Words of an invented language, different for every seed."""
     chance = random.Random(seed)
     syllables = "an ber co dis en fa gor hi ka lo mer nu pe ros ta ve".split()
-    return " ".join("".join(chance.choices(syllables, k=chance.randint(1, 3))) for _ in range(n_words))
+    words = (chance.choices(syllables, k=chance.randint(1, 3)) for _ in range(n_words))
+    return " ".join(map("".join, words))
 
 
 def documents(spark, rows, partitions: int = 1):

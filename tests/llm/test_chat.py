@@ -32,7 +32,8 @@ def turns(spark, rows):
 
 def test_the_output_reads_back_as_the_input(spark, medium_book):
     with duckdb.connect() as connection:
-        connection.execute(f"CREATE VIEW conversations AS FROM '{medium_book}/conversations.parquet'")
+        path = f"{medium_book}/conversations.parquet"
+        connection.execute(f"CREATE VIEW conversations AS FROM '{path}'")
         source = connection.sql(CHAT_DIGESTS_SQL)
         columns, expected = source.columns, Counter(source.fetchall())
     result = chat_round_trip(read_conversations(spark, medium_book))
@@ -60,7 +61,8 @@ def test_the_machine_accepts_exactly_its_language_also_across_blocks(spark):
     orders = ["".join(roles) for n in range(1, 5) for roles in product(ROLES, repeat=n)]
     orders += ["s" + "ua" * 300, "ua" * 150 + "a" + "ua" * 150, "ua" * 200 + "u"]
     rows = [(n, 3 * at - 200, ROLES[r], "") for n, o in enumerate(orders) for at, r in enumerate(o)]
-    assert bag(format_turns(turns(spark, rows)), "conv_id", "valid", "state = 'answered'") == Counter(
+    formatted = format_turns(turns(spark, rows))
+    assert bag(formatted, "conv_id", "valid", "state = 'answered'") == Counter(
         (n, *(bool(re.fullmatch("s?(ua)+", said)) for said in (order, order[: at + 1])))
         for n, order in enumerate(orders)
         for at in range(len(order))
@@ -83,7 +85,7 @@ def test_nulls_ties_and_repeats_are_formatted_but_not_valid(spark):
 def test_a_template_can_add_roles_and_states(spark):
     template = replace(
         INSTRUCTION_TEMPLATE,
-        roles={"tool": RoleFormat("(tool)", "(done)", learn_closing=True)} | INSTRUCTION_TEMPLATE.roles,
+        roles={"tool": RoleFormat("(tool)", "(done)", learn_closing=True)},
         transitions={"new": {"tool": "answered"}},
     )
     found = format_turns(turns(spark, [(1, 0, "tool", "42")]), template).first()

@@ -47,7 +47,8 @@ def test_consistent_rewrites_are_caught_and_lookalikes_are_not(spark, monkeypatc
 
 def test_sample_leaks_are_found_and_nothing_else(spark, medium_book):
     items = [text.lower() for (text,) in stored_rows(medium_book, "benchmark", "text")]
-    docs = ((n, text.lower()) for n, text in stored_rows(medium_book, "documents", "doc_id", "text"))
+    rows = stored_rows(medium_book, "documents", "doc_id", "text")
+    docs = ((doc_id, text.lower()) for doc_id, text in rows)
     result = benchmark_contamination(spark, medium_book)
     assert runs_in_the_jvm(result)
     expected = Counter((n, any(item in text for item in items)) for n, text in docs)

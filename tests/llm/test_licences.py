@@ -17,9 +17,9 @@ from tests.llm.support import (
 
 # Notices and look-alikes in wordings that the model has not seen, made up for the tests.
 HELD_OUT = {
-    "# This code is made available under the Apache Licence,\n# Version 2.0, see NOTICE.": ["apache"],
+    "# Code made available under the Apache Licence,\n# Version 2.0, see NOTICE.": ["apache"],
     "Everything here ships under the MIT license.": ["mit"],
-    "Copyright 2011 Example Ltd. All rights reserved. Shared under the BSD 3-Clause License.": ["bsd"],
+    "(c) Example Ltd. All rights reserved. Shared under the BSD 3-Clause License.": ["bsd"],
     "You may share it under the GNU General Public License, version 2.": ["gpl"],
     "The parser falls under the GNU Lesser General Public License, version 2.": ["lgpl"],
     "THE SERVER COMES UNDER THE GNU AFFERO GENERAL PUBLIC LICENSE.": ["agpl"],
@@ -42,13 +42,15 @@ def model():
 
 
 def test_held_out_wordings_get_their_family(spark, model):
-    docs = documents(spark, [f"{prose(n)}.\n{text}\n\n{prose(-n)}" for n, text in enumerate(HELD_OUT)])
-    found = [row.families for row in scan_licences(docs, model).orderBy("doc_id").collect()]
-    assert [[f for f in families if f != "unknown"] for families in found] == list(HELD_OUT.values())
+    texts = [f"{prose(n)}.\n{text}\n\n{prose(-n)}" for n, text in enumerate(HELD_OUT)]
+    found = scan_licences(documents(spark, texts), model).orderBy("doc_id").collect()
+    confirmed = [[family for family in row.families if family != "unknown"] for row in found]
+    assert confirmed == list(HELD_OUT.values())
 
 
 def test_a_prediction_that_no_template_confirms_is_unknown(spark, model):
-    docs = documents(spark, ["Intro.\nPermission is hereby granted, free of charge, to deal in the Software without restriction."])
+    grant = "Permission is hereby granted, free of charge, to deal in the Software"
+    docs = documents(spark, [f"Intro.\n{grant} without restriction."])
     (notice,) = scan_licences(docs, model).first().notices
     assert (notice.paragraph_no, notice.family, notice.predicted) == (1, "unknown", "mit")
     assert notice.probability >= model.threshold and notice.similarity < 0.6

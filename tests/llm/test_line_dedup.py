@@ -21,7 +21,8 @@ def test_crowded_neighbourhoods_match_brute_force(spark, edits, alphabet):
     lines = ["".join(chance.choices(alphabet, k=chance.randint(0, 11))) for _ in range(600)]
     texts = ["\n".join(lines[at : at + 6]) for at in range(0, len(lines), 6)]
     result = deduplicate_lines(documents(spark, texts, partitions=2), edits, min_chars=4)
-    assert bag(result, "doc_id", "text") == Counter(enumerate(without_repeated_lines(texts, edits, 4)))
+    expected = without_repeated_lines(texts, edits, min_chars=4)
+    assert bag(result, "doc_id", "text") == Counter(enumerate(expected))
 
 
 def test_one_edit_anywhere_in_a_huge_line_is_found_but_a_swap_is_two(spark):

@@ -10,9 +10,10 @@ from loantrail.llm.personal_data import KINDS, mentions
 from loantrail.llm.queries import personal_data_spans
 from loantrail.llm.sanitisation import sanitise
 from tests.llm import brute_force
-from tests.llm.support import bag, documents, odd_documents, odd_rows, prose, stored_rows
+from tests.llm.support import bag, documents, odd_documents, odd_rows, stored_rows
 
-PARTS = [*"a@._+- (0é🙂", "x@example.org", "10.0.0.1", ".256", "4111 1111 1111 1111", "+1 555 010 0199"]
+PARTS = [*"a@._+- (0é🙂", "x@example.org", "10.0.0.1", ".256"]
+PARTS += ["4111 1111 1111 1111", "+1 555 010 0199"]
 
 
 @settings(deadline=None, max_examples=500)
@@ -50,7 +51,8 @@ def test_revealing_terms_are_generalised_or_removed_also_far_from_the_entity(spa
 
 def test_overlapping_mentions_leave_nothing_behind(spark):
     found = sanitise(documents(spark, ["🙂 +1 555.010.0.199.7@example.org!"])).first()
-    assert (found.text, [span.kind for span in found.spans]) == ("🙂 [PHONE][EMAIL]!", ["phone", "email"])
+    assert found.text == "🙂 [PHONE][EMAIL]!"
+    assert [span.kind for span in found.spans] == ["phone", "email"]
 
 
 def test_odd_rows_and_empty_tables_pass_through(spark):

@@ -11,7 +11,8 @@ from loantrail.sources.tables import small_table
 from tests.llm import brute_force
 from tests.llm.support import bag, documents, odd_documents, odd_rows, runs_in_the_jvm, stored_rows
 
-PARTS = ["token", "API_KEY", "Passwd", "ſecret", *"=: \"'\n🙂", "AKIA", "EXAMPLE0", "0123456789ab"]
+PARTS = ["token", "API_KEY", "Passwd", "ſecret", *"=: \"'\n🙂"]
+PARTS += ["AKIA", "EXAMPLE0", "0123456789ab"]
 
 
 def test_sample_documents_match_the_plain_patterns(spark, medium_book):
@@ -53,7 +54,8 @@ def test_only_unseen_pairs_of_blob_and_rule_are_scanned(spark, tmp_path):
     history = [("a", 1, "pin 1234"), ("b", 1, "pin 1234"), ("a", 2, "key abc")]
 
     def scan(rules):
-        versions = small_table(spark, history, {"file": "string", "commit": "int", "text": "string"})
+        columns = {"file": "string", "commit": "int", "text": "string"}
+        versions = small_table(spark, history, columns)
         result = scan_history(versions, ledger, ["file", "commit"], rules)
         n_pairs = ledger.entries().selectExpr("sum(size(rule_versions))").first()[0]
         return n_pairs, set(bag(result, "path.*", "explode(secrets.kind)"))

@@ -26,7 +26,8 @@ def test_induced_sorting_and_common_prefixes_match_plain_sorting(part, repeats):
     suffixes = suffix_array(data)
     assert list(suffixes) == sorted(range(len(text)), key=lambda at: text[at:])
     neighbours = pairwise([b"", *(text[at:] for at in suffixes)])
-    assert list(permuted_lcp(data, suffixes)[suffixes]) == [len(commonprefix(p)) for p in neighbours]
+    shared = [len(commonprefix(pair)) for pair in neighbours]
+    assert list(permuted_lcp(data, suffixes)[suffixes]) == shared
 
 
 def test_sample_documents_match_brute_force(spark, small_book):
