@@ -34,9 +34,9 @@ def balance_forecast(
     A forecast starts from a basis, the average or the closing balance, and adds a multiple of a
     step: the basis's last change if it fell, else the basis itself. Both are learned, up to
     ``first_month``, per situation: the overdue bucket and the way both balances moved. The multiple
-    is a median, so new loans and early repayments do not pull it about, and leans towards the pooled
-    median where examples are few. The basis is the one with the smaller median error. In a situation
-    never seen before, the average balance is repeated.
+    is a median, so new loans and early repayments do not pull it about, and leans towards the
+    pooled median where examples are few. The basis is the one with the smaller median error. In a
+    situation never seen before, the average balance is repeated.
     """
     first_day = date_literal(as_root(first_month))
     moved = extend(

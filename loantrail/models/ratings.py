@@ -9,7 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loantrail.catalogue import YEAR
 from loantrail.functions.months import month_before
-from loantrail.models.scorecard import TRAINED_BEFORE, learn_scorecard, marked_reviews, stored_scorecard
+from loantrail.models.scorecard import (
+    TRAINED_BEFORE,
+    learn_scorecard,
+    marked_reviews,
+    stored_scorecard,
+)
 from loantrail.operators.contracts import CUSTOMER_MONTH
 from loantrail.operators.frames import extend
 from loantrail.plans.steps import FeatureSteps

@@ -93,9 +93,8 @@ def settled_totals(totals: DataFrame) -> DataFrame:
     part = [*CUSTOMER_MONTH, "salt"]
     contracts = aggregate(salted.repartition(*part), [*part, "instr_nbr"], **_merged())
     parts = aggregate(contracts, part, **_merged(), credit_limit=f"sum({_CREDIT_LIMIT})")
-    return aggregate(
-        parts.repartition("customer_id"), CUSTOMER_MONTH, **_merged(), credit_limit="sum(credit_limit)"
-    )
+    by_customer = parts.repartition("customer_id")
+    return aggregate(by_customer, CUSTOMER_MONTH, **_merged(), credit_limit="sum(credit_limit)")
 
 
 def customer_totals(active: DataFrame, with_limit: bool, rules: Rules = PUBLISHED) -> DataFrame:

@@ -16,12 +16,14 @@ calls AS (
     FROM (FROM per_horizon UNION ALL SELECT 0, 0, 'MONTHLY', NULL, NULL)
 ),
 stored AS (
-    SELECT 'MONTHLY' AS step_name, NULL::INT AS period_window, NULL::INT AS lag FROM {monthly_features}
+    SELECT 'MONTHLY' AS step_name, NULL::INT AS period_window, NULL::INT AS lag
+    FROM {monthly_features}
     UNION ALL SELECT 'WINDOW', period_window, NULL FROM {time_window}
     UNION ALL SELECT 'WINDOW_LAG', period_window, lag FROM {time_window_lag}
     UNION ALL SELECT 'SUMMARY', period_window, NULL FROM {trailing_summary}
     UNION ALL SELECT 'GROWTH', period_window, NULL FROM {growth_gap}
-    UNION ALL SELECT 'FEATURES_' || period_window || 'M', period_window, NULL FROM {main_all_horizons}
+    UNION ALL SELECT 'FEATURES_' || period_window || 'M', period_window, NULL
+    FROM {main_all_horizons}
 ),
 counts AS (SELECT step_name, period_window, lag, count(*) AS n FROM stored GROUP BY ALL)
 SELECT call_no, step_mark, c.step_name,

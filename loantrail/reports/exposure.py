@@ -48,7 +48,7 @@ def top_exposures(spark: SparkSession, data_dir: str, top: int = TOP_CUSTOMERS)
 
 
 def _ranked_by_balance(exposures: DataFrame, top: int) -> DataFrame:
-    """The first of each month, with ``rank_no``, the balance ``so_far`` and that of the ``book``."""
+    """Each month's first, with ``rank_no``, the balance ``so_far`` and that of the ``book``."""
     if top > int(exposures.sparkSession.conf.get(_LONGEST_LIST_CUT_EARLY)):
         ordered = extend(exposures, descending="-balance", n="1")
         order, weights = ["descending", "customer_id"], ["n", "balance"]

@@ -18,8 +18,8 @@ def default_recoveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A contract defaults at its first month-end over 90 days past due. All its month-end rows count,
     whoever holds it and also after its formal end, since that is when debts are collected.
-    ``recovered`` sums the payments of all later months; ``recovery_rate`` relates them to a positive
-    ``exposure``. ``is_open`` marks a contract that is still reported in the latest month.
+    ``recovered`` sums the payments of all later months; ``recovery_rate`` relates them to a
+    positive ``exposure``. ``is_open`` marks a contract that is still reported in the latest month.
     """
     rows = read_snapshots(spark, data_dir).where(is_month_end("snapshot_date"))
     months = aggregate(

@@ -59,13 +59,14 @@ class FeatureStore:
         before = self.settings()
         if before | changes != before:
             content = json.dumps(before | changes, indent=2).encode()
-            files.create(self.spark, f"{self.path}/settings", f"{self._revision() + 1}.json", content)
+            name = f"{self._revision() + 1}.json"
+            files.create(self.spark, f"{self.path}/settings", name, content)
 
     def rules(self, wanted: Rules | None = None) -> Rules:
         """The rules that the store follows, or else the wanted ones. The two must not differ."""
         settings = self.settings()
         if settings.get("switching_rules"):
-            raise RulesError(f"{self.path} is between two sets of rules; rerun switch_feature_rules")
+            raise RulesError(f"{self.path} is between two sets of rules; finish the switch first")
         if "rules" not in settings:
             return wanted or PUBLISHED
         if wanted and wanted.written_out() != settings["rules"]:
@@ -73,7 +74,7 @@ class FeatureStore:
         return Rules.from_written(settings["rules"])
 
     def adopt(self, wanted: Rules | None) -> Rules:
-        """Like ``rules``, but bind the store to the result, as any job that writes features does."""
+        """Like ``rules``, but bind the store to the result, as jobs that write features do."""
         rules = self.rules(wanted)
         self.remember(rules=rules.written_out())
         return rules

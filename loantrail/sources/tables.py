@@ -40,7 +40,9 @@ def read_table(
     return spark.read.schema(ddl(columns)).parquet(table_path(data_dir, table)).selectExpr(*columns)
 
 
-def read_snapshots(spark: SparkSession, data_dir: str, source_table: str | None = None) -> DataFrame:
+def read_snapshots(
+    spark: SparkSession, data_dir: str, source_table: str | None = None
+) -> DataFrame:
     """The loan columns of the staged snapshots, which are all that the features depend on.
 
     ``source_table`` names a table or view of the session's catalog to read in place of the folder.

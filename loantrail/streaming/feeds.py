@@ -7,12 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from loantrail.catalogue import MONEY
-from loantrail.operators.corrections import (
-    CORRECTED_KEY,
-    IS_UNDERSTOOD,
-    WINNER_COLUMNS,
-    winning_corrections,
-)
+from loantrail.operators.corrections import IS_UNDERSTOOD, WINNER_COLUMNS, winning_corrections
 from loantrail.operators.frames import aggregate, extend
 from loantrail.session import run_together
 from loantrail.sources.extract import (

@@ -71,7 +71,7 @@ class Ledger:
         written = copies.select(*self.slice_by, "copy", "batch_id").distinct()
         for *name, copy, stamp in written.collect():
             if stamp > batch_id:
-                raise RuntimeError(f"{self.table.path} is ahead of its offsets; rows would count twice")
+                raise RuntimeError(f"batch {batch_id} would count twice in {self.table.path}")
             stamps[tuple(name)][copy] = stamp
         return stamps
 
@@ -128,7 +128,7 @@ class Arrival:
 def keep_current(
     ledger: Ledger, table: SlicedTable, derive: Callable[[DataFrame], DataFrame]
 ) -> Callable[[DataFrame, int], None]:
-    """A batch handler for a table that is sliced like the ledger and follows from it slice by slice."""
+    """A batch handler for a table whose every slice follows from the ledger's of the same name."""
 
     def on_batch(rows: DataFrame, batch_id: int) -> None:
         if arrival := ledger.receive(rows, batch_id):

@@ -234,7 +234,9 @@ def test_a_shift_of_a_whole_segment_flags_nobody_in_any_currency(spark, book, pa
 
 def test_the_forecast_holds_where_average_and_closing_balances_differ_tenfold(spark, book):
     rows = [
-        loan(n, c, c, average=1000 + 7 * c - n, balance=100) for c in range(20) for n in range(-14, 1)
+        loan(n, c, c, average=1000 + 7 * c - n, balance=100)
+        for c in range(20)
+        for n in range(-14, 1)
     ]
     known = loantrail.balance_forecast(spark, book(loan_snapshots=rows)).dropna()
     assert set(rows_of(known.selectExpr("d154 - actual", "forecast - actual"))) == {(1, 0.0)}
@@ -254,11 +256,12 @@ def test_another_cut_off_never_uses_the_stored_weights(spark, odd_book, store):
     assert_same(moved, loantrail.default_scorecard(spark, odd_book, later))
 
 
-def test_ratings_reproduce_the_scorecard_and_follow_the_calendar(spark, odd_book, store, monkeypatch):
+def test_ratings_reproduce_the_stored_scorecard(spark, odd_book, store, monkeypatch):
     loantrail.rate_customers(spark, odd_book, store_dir=store.path)
     monkeypatch.delattr(LogisticModel, "fit")
     bounds = [0.2, 0.3, 0.5]
-    rated = rows_of(loantrail.rate_customers(spark, odd_book, grade_bounds=bounds, store_dir=store.path))
+    again = loantrail.rate_customers(spark, odd_book, grade_bounds=bounds, store_dir=store.path)
+    rated = rows_of(again)
     active = rows_of(defined(odd_book, "monthly_ltv"), "customer_id", "snapshot_date")
     assert sorted(row[:2] for row in rated) == active
 

@@ -300,7 +300,10 @@ def test_a_closed_month_and_its_corrections_are_seen_by_all_later_jobs(spark, bo
     data_dir = book(
         loan_snapshots=[loan(4, average=30), loan(5, customer=2)],
         loan_extract_lines=extract("july", *july),
-        loan_corrections=[correction(1, "U", loan(5, 1, 2, average=50)), correction(2, "X", loan())],
+        loan_corrections=[
+            correction(1, "U", loan(5, contract=2, average=50)),
+            correction(2, "X", loan()),
+        ],
     )
     cycled = loantrail.run_store_cycle(spark, data_dir, month(5), store.path).toArrow()
     assert rows_of(store.monthly.read([month(5)]), "customer_id", "d154", "d149") == [(1, 150, 5.0)]
@@ -318,7 +321,7 @@ def test_a_second_stop_of_a_root_is_resumed_as_well(spark, book, store):
         assert rows_of(store.monthly.read(), "d154") == [(stops,)]
 
 
-def test_a_stopped_lone_step_leaves_its_begin_and_only_it_is_resumed(spark, book, store, monkeypatch):
+def test_a_stopped_lone_step_is_logged_and_resumed_alone(spark, book, store, monkeypatch):
     data_dir = book(loan_snapshots=[loan(0)])
     with monkeypatch.context() as patch, pytest.raises(Stop):
         patch.setattr(FeatureSteps, "replace_months", stop)
@@ -358,6 +361,7 @@ def test_a_stopped_switch_of_rules_blocks_the_store_until_it_is_finished(
         ]
     assert effect.count() == 2 * 164
     assert rows_of(store.horizon(3).read([ROOT]), "d19") == [(1 / 3,)]
-    assert rows_of(loantrail.growth_gap(spark, data_dir, ROOT, [3], store.path), "d19") == [(1 / 3,)]
+    following_the_store = loantrail.growth_gap(spark, data_dir, ROOT, [3], store.path)
+    assert rows_of(following_the_store, "d19") == [(1 / 3,)]
     with pytest.raises(RulesError, match="other rules"):
         loantrail.features_3m(spark, data_dir, ROOT, store.path, PUBLISHED)

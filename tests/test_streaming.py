@@ -75,7 +75,8 @@ def test_batches_order_and_a_stop_change_nothing(
 
 def test_a_ledger_counts_a_replay_once_and_refuses_to_go_further_back(spark, store):
     row = spark.range(1).selectExpr("0 AS bucket", "1 AS n")
-    ledger = Ledger(store, "sums", row, ("bucket",), lambda rows: aggregate(rows, ["bucket"], n="sum(n)"))
+    key = ("bucket",)
+    ledger = Ledger(store, "sums", row, key, lambda rows: aggregate(rows, key, n="sum(n)"))
     seen = []
     for batch_id in (0, 1, 1, 2):
         arrival = ledger.receive(row, batch_id)
@@ -86,7 +87,9 @@ def test_a_ledger_counts_a_replay_once_and_refuses_to_go_further_back(spark, sto
         ledger.receive(row, 0)
 
 
-def test_streaming_into_a_backfilled_store_keeps_its_rows(spark, book, store, tmp_path, monkeypatch):
+def test_streaming_into_a_backfilled_store_keeps_its_rows(
+    spark, book, store, tmp_path, monkeypatch
+):
     def run():
         return loantrail.stream_monthly_features(spark, str(tmp_path), store.path)
 
@@ -108,9 +111,12 @@ def test_streaming_into_a_backfilled_store_keeps_its_rows(spark, book, store, tm
     assert files_in(store.path) == stored
 
 
-def test_a_one_row_batch_costs_the_same_after_any_number_of_others(spark, store, tmp_path, monkeypatch):
+def test_a_one_row_batch_costs_the_same_after_any_number_of_others(
+    spark, store, tmp_path, monkeypatch
+):
     def run(*rows):
-        land(tmp_path, "loan_snapshots", [row | {"instr_dpd_no": 5, "instr_dpd_max_no": 5} for row in rows])
+        overdue = {"instr_dpd_no": 5, "instr_dpd_max_no": 5}
+        land(tmp_path, "loan_snapshots", [row | overdue for row in rows])
         listed.append([])
         return loantrail.stream_delinquency_alerts(spark, str(tmp_path), store.path, buckets=8)
 
