@@ -4,10 +4,14 @@ Each stage takes all that the one before it kept. Its result is written as Parqu
 folder and read again, so a lost executor costs no more than a part of one stage. All stages but the
 last return the columns of the documents. The operators in ``loantrail.llm`` say what becomes of
 null texts, null or repeated ids and extra columns; an empty table gives an empty table.
+
+To run it as a job: ``spark-submit corpus_pipeline.py DATA_DIR OUTPUT``.
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +22,7 @@ from loantrail.llm.packing import pack_sequences
 from loantrail.llm.queries import default_tokenizer_file, pieces_of, read_benchmark, read_documents
 from loantrail.llm.scratch import Scratch, stored
 from loantrail.llm.simhash import drop_near_duplicates
+from loantrail.session import build_session
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,3 +70,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for stage in earlier:
             docs = scratch.table(stage(spark, docs, sf_dir))
         return stored(last(spark, docs, sf_dir))
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder with the documents and benchmark tables")
+    parser.add_argument("output", help="new Parquet folder for the packed pieces")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data_dir).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
