@@ -13,10 +13,12 @@ SALTS = 1024
 BROADCAST_ITEMS = 1_000_000
 
 
-def broadcast_if_small(table: DataFrame, items_per_row: str = "1") -> DataFrame:
+def broadcast_if_small(
+    table: DataFrame, items_per_row: str = "1", limit: int = BROADCAST_ITEMS
+) -> DataFrame:
     """Count the short items of a materialised table; beyond the limit, joins with it shuffle."""
     n_items = table.selectExpr(f"coalesce(sum({items_per_row}), 0)").first()[0]
-    return F.broadcast(table) if n_items <= BROADCAST_ITEMS else table
+    return F.broadcast(table) if n_items <= limit else table
 
 
 def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:

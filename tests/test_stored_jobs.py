@@ -1,5 +1,6 @@
 """What the batch jobs leave in the store, also when they are repeated or stopped."""
 
+import re
 from datetime import date, datetime
 
 import pytest
@@ -365,3 +366,20 @@ def test_a_stopped_switch_of_rules_blocks_the_store_until_it_is_finished(
     assert rows_of(following_the_store, "d19") == [(1 / 3,)]
     with pytest.raises(RulesError, match="other rules"):
         loantrail.features_3m(spark, data_dir, ROOT, store.path, PUBLISHED)
+
+
+def test_the_effect_of_a_switch_is_that_of_rewriting_the_plain_sql(spark, odd_book):
+    old = plain_sql("feature_values")
+    new = re.sub(r"if\(([\w.()]+) = 0, 1, \1\)", r"coalesce(nullif(\1, 0), 1)", old)
+    new = new.replace("d19 * (holding_months + 2)", "d19")
+    expected = f"""
+        SELECT snapshot_date, feature, count(*) AS customers,
+               count(*) FILTER (
+                   (o.feature_value IS NULL) != (n.feature_value IS NULL)
+                   OR abs(n.feature_value - o.feature_value) / greatest(1, abs(o.feature_value))
+                      > 1e-6
+               ) AS changed,
+               avg(o.feature_value) AS old_mean, avg(n.feature_value) AS new_mean
+        FROM ({old}) o JOIN ({new}) n USING (customer_id, snapshot_date, feature)
+        GROUP BY ALL"""
+    assert_same(loantrail.switch_feature_rules(spark, odd_book), query(odd_book, expected))
