@@ -18,16 +18,16 @@ from pyspark.sql import DataFrame
 
 LAST_ID = 2**63 - 1
 KEY = ["doc_key", "version"]
-KEY_FIELDS = [("doc_key", "i8"), ("version", "i4")]
+KEY_FIELDS = [("doc_key", "i8"), ("version", "i8")]
 
 _KEY_COLUMNS = (
     f"coalesce(bigint(doc_id), {LAST_ID}) AS doc_key",
-    "hash(coalesce(text, '')) AS version",
+    "xxhash64(doc_id, coalesce(text, '')) AS version",
 )
 
 
 def keyed(docs: DataFrame) -> DataFrame:
-    """``doc_key``, ``version`` and ``text`` of every row; none of them is ever null."""
+    """Every row's ``doc_key``, ``text`` and ``version``, a hash of both; none is ever null."""
     return docs.selectExpr(*_KEY_COLUMNS, "coalesce(text, '') AS text")
 
 

@@ -42,6 +42,7 @@ _COVERS = {
 BROADER_TERMS = {term: broader for broader, terms in _COVERS.items() for term in terms.split()}
 
 _WORD = re.compile(r"\w+")
+_POSTINGS = "term string, docs array<struct<doc_key: long, version: long>>"
 _SANITISED = "text string, spans array<struct<kind: string, start: long, end: long>>"
 
 
@@ -136,7 +137,7 @@ def _postings(texts: DataFrame, rules: DisclosureRules) -> DataFrame:
             docs = pa.ListArray.from_arrays(rows.offsets, keys)
             yield pa.record_batch({"term": pa.array(rows_with.keys(), pa.string()), "docs": docs})
 
-    return texts.mapInArrow(invert, "term string, docs array<struct<doc_key: long, version: int>>")
+    return texts.mapInArrow(invert, _POSTINGS)
 
 
 def _contexts(texts: DataFrame, rules: DisclosureRules) -> DataFrame:

@@ -21,23 +21,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loantrail.llm.documents import (
-    KEY,
-    KEY_FIELDS,
-    LAST_ID,
-    joined_bytes,
-    keyed,
-    ranges,
-    with_findings,
-)
+from loantrail.llm.documents import KEY, LAST_ID, joined_bytes, keyed, ranges, with_findings
 from loantrail.llm.groups import repeated_records, whole_groups
 from loantrail.llm.scratch import Scratch, stored
 from loantrail.llm.suffix_array import permuted_lcp, suffix_array, words_at_every_byte
 from loantrail.operators.frames import aggregate
 from loantrail.operators.skew import broadcast_if_small
 
-_FRAGMENT = np.dtype([("key", "i8"), *KEY_FIELDS, ("start", "i4"), ("windows", "i1")])
-_MATCHES = "doc_key long, version int, start int, end int, fragment binary"
+_FRAGMENT = np.dtype([("key", "i8"), ("version", "i8"), ("start", "i4"), ("windows", "i1")])
+_MATCHES = "doc_key long, version long, start int, end int, fragment binary"
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 _WINDOWS_AT_ONCE = 1 << 16
 
@@ -71,7 +63,7 @@ def remove_repeated_passages(
         spans = first.where("fragment IS NULL").union(
             _matches(survivors, min_bytes, shard_fragments)
         )
-        removed = stored(_per_document(spans, spans="struct(start, end)"))
+        removed = stored(_per_document(spans, KEY, spans="struct(start, end)"))
 
     rows = with_findings(docs.select("doc_id", "text"), removed).selectExpr(
         "row.doc_id", "binary(coalesce(row.text, '')) AS text", "coalesce(spans, array()) AS spans"
@@ -81,10 +73,10 @@ def remove_repeated_passages(
     return cut.select("doc_id", "n_bytes", "cut.*")
 
 
-def _per_document(rows: DataFrame, **lists: str) -> DataFrame:
+def _per_document(rows: DataFrame, key: list[str], **sets: str) -> DataFrame:
     """A document's rows are scattered, so collecting them before the shuffle would gain nothing."""
-    collected = {name: f"collect_list({value})" for name, value in lists.items()}
-    return aggregate(rows.repartition(*KEY), KEY, **collected)
+    collected = {name: f"collect_set({value})" for name, value in sets.items()}
+    return aggregate(rows.repartition(*key), key, **collected)
 
 
 def _fragments(texts: DataFrame, min_bytes: int, hot_anchor: int, scratch: Scratch) -> DataFrame:
@@ -98,11 +90,11 @@ def _fragments(texts: DataFrame, min_bytes: int, hot_anchor: int, scratch: Scrat
     counts = aggregate(places, ["key"], n="count(*)").where(f"n > {hot_anchor}")
     hot = scratch.table(counts.selectExpr("key", "ceil(sqrt(n)) AS salts"))
 
-    wanted = _per_document(places, places="struct(start, windows, key)")
-    fragments = texts.join(wanted, KEY).selectExpr(*KEY, "text", "inline(sort_array(places))")
+    wanted = _per_document(places, ["version"], places="struct(start, windows, key)")
+    fragments = texts.join(wanted, "version").selectExpr(*KEY, "text", "inline(sort_array(places))")
     fragments = fragments.selectExpr(
         *KEY, "key", "start", f"substring(text, start + 1, windows + {min_bytes - 1}) AS fragment"
-    )
+    ).where(f"length(fragment) >= {min_bytes}")
     return fragments.join(broadcast_if_small(hot), "key", "left").selectExpr(
         "hash(key, pmod(xxhash64(doc_key, start), salts)) AS key",
         "salts IS NOT NULL AS spread",
@@ -138,8 +130,7 @@ def _places(batch: pa.RecordBatch, min_bytes: int) -> Iterator[np.ndarray]:
         places["key"] = anchors[starts].view(np.int64)
         places["start"] = low + starts - bounds[docs]
         places["windows"] = np.diff(starts, append=len(anchors))
-        for name in KEY:
-            places[name] = batch[name].to_numpy()[docs]
+        places["version"] = batch["version"].to_numpy()[docs]
         yield places.compress(low + starts + min_bytes <= bounds[docs + 1])
 
 
