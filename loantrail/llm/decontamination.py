@@ -35,6 +35,9 @@ _WORD, _NUMBER, _NAME, _UNIT = range(4)
 _TOKEN = r"[a-z\p{L}\p{M}]+|[0-9]+(?:[.,][0-9]+){0,8}|[%$€£¥]"
 _MAX_SLOT_SHARE = 5 / 8
 
+# Bare window keys are small enough to broadcast for a hundred thousand items and more.
+_BROADCAST_KEYS = 20_000_000
+
 
 @dataclass(frozen=True)
 class MatchRules:
@@ -84,8 +87,9 @@ def _matches(docs: DataFrame, benchmark: DataFrame, rules: MatchRules) -> DataFr
         index = scratch.table(_item_windows(benchmark, rules))
         widths = index.selectExpr("collect_set(size(item_codes))").first()[0] or [rules.window]
         coded = keyed(docs).selectExpr(*KEY, f"{_codes('text')} AS codes")
-        hits = _windows(coded, widths).join(broadcast_if_small(index), "window_key")
-        return stored(_judged(hits, rules))
+        keys = broadcast_if_small(index.select("window_key").distinct(), limit=_BROADCAST_KEYS)
+        hits = _windows(coded, widths).join(keys, "window_key", "left_semi")
+        return stored(_judged(hits.join(index, "window_key"), rules))
 
 
 def _codes(text: str) -> str:
@@ -108,7 +112,7 @@ def _windows(coded: DataFrame, widths: list[int]) -> DataFrame:
     """
 
     def key(width: int) -> str:
-        codes = [f"codes[at + {offset}]" for offset in range(width)]
+        codes = [f"get(codes, at + {offset})" for offset in range(width)]
         n_slots = " + ".join(f"int({code} & 3 != {_WORD})" for code in codes)
         template = ", ".join(f"if({code} & 3 = {_WORD}, {code}, {code} & 3)" for code in codes)
         too_vague = f"{n_slots} > {int(width * _MAX_SLOT_SHARE)}"

@@ -37,7 +37,7 @@ def test_consistent_rewrites_are_caught_and_lookalikes_are_not(spark, monkeypatc
     docs = documents(spark, [f"{prose(n)}. {text} {prose(-n)}" for n, text in enumerate(cases)])
     items = benchmark(spark, [ITEM, SHORT_ITEM, " ".join(map(str, range(20))), "an", "", None])
     if not broadcast:
-        monkeypatch.setattr(decontamination, "broadcast_if_small", lambda table: table)
+        monkeypatch.setattr(decontamination, "broadcast_if_small", lambda table, limit: table)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         flagged = flag_contamination(docs, items).orderBy("doc_id").collect()
     found = [[(item.item_id, item.changed_slots) for item in row["items"]] for row in flagged]

@@ -26,7 +26,7 @@ HELD_OUT = {
     "// SPDX-License-Identifier: MPL-2.0": ["mpl"],
     "Photos are shared under CC BY-SA 4.0.": ["cc-by-sa"],
     "Text offered under a Creative Commons Attribution-NonCommercial 4.0 license.": ["cc-by-nc"],
-    "Data provided under CC BY 4.0 by the survey office.": ["cc-by"],
+    "Data provided under CC BY 4.0 by the mapping office.": ["cc-by"],
     "© 2019 Example Press, all rights reserved": ["proprietary"],
     "Code is under the ISC License.\n\nMaps are under CC BY-ND 4.0.": ["cc-by-nd", "isc"],
     "The general public may apply for a fishing license under the new act.": [],
