@@ -12,13 +12,16 @@ from __future__ import annotations
 import math
 from collections import Counter
 from dataclasses import dataclass
-from typing import NamedTuple
+from typing import NamedTuple, get_type_hints
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
+
+from loantrail.llm.workers import release_memory
 
 # Length in bytes, then the lowest and the highest ratio that prose of this length has at level 3.
 PROSE_BANDS = (
@@ -61,11 +64,8 @@ class _Assessment(NamedTuple):
     reason: str | None
 
 
-_ASSESSMENT = (
-    "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
-    "base_failed boolean, kept boolean, ratio double, n_chunks long, n_odd_chunks long, "
-    "reason string"
-)
+_ARROW_TYPES = {int: "int64", bool: "bool", float | None: "double", str | None: "string"}
+_ASSESSMENT = pa.struct({name: _ARROW_TYPES[t] for name, t in get_type_hints(_Assessment).items()})
 
 
 def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -87,9 +87,11 @@ def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> D
 
 
 def _assessment(rules: QualityRules) -> Column:
-    @F.pandas_udf(_ASSESSMENT)
-    def assess(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(map(_Assessor(rules).assess, texts), columns=_Assessment._fields)
+    @F.arrow_udf(from_arrow_type(_ASSESSMENT))
+    def assess(texts: pa.Array) -> pa.Array:
+        release_memory()
+        assessor = _Assessor(rules)
+        return pa.array([assessor.assess(text.as_py()) for text in texts], _ASSESSMENT)
 
     return assess(F.coalesce("text", F.lit("")))
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from loantrail.llm.documents import joined_bytes
+from loantrail.llm.workers import release_memory
 
 _RECORDS_AT_ONCE = 1 << 19
 _RECORDS_PER_BUCKET = 1 << 17
@@ -53,6 +54,7 @@ def repeated_records(
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for records in _gathered(part for batch in batches for part in make_records(batch)):
             yield _packed(records, n_buckets)
+        release_memory()
 
     def sift(bucket: pa.Table) -> pa.Table:
         records = joined_bytes(bucket["records"].combine_chunks())[0].view(record_type)

@@ -12,15 +12,16 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import batched
-from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
+from tokenizers import Tokenizer
 
 from loantrail.llm.tokens import Encoder
+from loantrail.llm.workers import release_memory
 
 ID_BYTES = 4
 
@@ -70,14 +71,16 @@ def pack_sequences(
     """
     if capacity < 1 or pool_size < 1 or max_slack < 0:
         raise ValueError("capacity and pool_size must be positive, and max_slack not negative")
-    tokenizer_json = Path(tokenizer_file).read_text(encoding="utf-8")
+    # A worker loads a broadcast once. Every further tokenizer would leave its word cache behind.
+    tokenizer = docs.sparkSession.sparkContext.broadcast(Tokenizer.from_file(tokenizer_file))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        documents = _documents(batches, tokenizer_json, end_id)
+        documents = _documents(batches, tokenizer.value, end_id)
         sequences = packed(documents, capacity, max_slack, pool_size)
         for some in batched(sequences, _SEQUENCES_PER_BATCH):
             rows = [_sequence(pieces, capacity, pad_id) for pieces in some]
             yield pa.RecordBatch.from_pylist(rows, _SEQUENCE)
+        release_memory()
 
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "coalesce(text, '') AS text")
     in_order = texts.sortWithinPartitions("doc_id", "text")
@@ -163,9 +166,9 @@ class _Pool:
 
 
 def _documents(
-    batches: Iterable[pa.RecordBatch], tokenizer_json: str, end_id: int
+    batches: Iterable[pa.RecordBatch], tokenizer: Tokenizer, end_id: int
 ) -> Iterator[Piece]:
-    encoder, end = Encoder(tokenizer_json), np.array([end_id], "<u4")
+    encoder, end = Encoder(tokenizer), np.array([end_id], "<u4")
     for batch in batches:
         for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"])):
             yield Piece(doc_id, len(ids) + 1, 0, np.concatenate([ids, end]))

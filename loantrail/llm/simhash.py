@@ -15,7 +15,6 @@ from collections.abc import Iterator
 from itertools import combinations, repeat
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
@@ -24,6 +23,7 @@ from pyspark.sql import functions as F
 from loantrail.llm.documents import KEY, LAST_ID, keyed, with_findings
 from loantrail.llm.groups import whole_groups
 from loantrail.llm.scratch import Scratch, stored
+from loantrail.llm.workers import release_memory
 from loantrail.operators.frames import aggregate, union
 from loantrail.operators.linkage import connected_components
 from loantrail.operators.skew import looked_up, with_group_totals
@@ -73,9 +73,10 @@ def fingerprint(text: Column, shingle_words: int = 3) -> Column:
     A text with fewer words than a shingle is one shingle.
     """
 
-    @F.pandas_udf("long")
-    def simhash(texts: pd.Series) -> pd.Series:
-        return pd.Series([_simhash(text, shingle_words) for text in texts], dtype="int64")
+    @F.arrow_udf("long")
+    def simhash(texts: pa.Array) -> pa.Array:
+        release_memory()
+        return pa.array([_simhash(text.as_py(), shingle_words) for text in texts], pa.int64())
 
     return simhash(F.coalesce(text, F.lit("")).cast("binary"))
 

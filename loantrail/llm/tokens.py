@@ -12,6 +12,7 @@ import pyarrow as pa
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from loantrail.llm.documents import joined_bytes, ranges
+from loantrail.llm.workers import release_memory
 
 _BYTES_AT_ONCE = 16 << 20
 _WORDS_PER_CALL = 512
@@ -30,10 +31,10 @@ _PUNCTUATION = _byte_class(b".,;:!?")
 class Encoder:
     """A ``tokenizers`` model that adds no special tokens and reads their strings as plain text."""
 
-    def __init__(self, tokenizer_json: str):
+    def __init__(self, tokenizer: Tokenizer):
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = tokenizer = Tokenizer.from_str(tokenizer_json)
+        self._tokenizer = tokenizer
         tokenizer.encode_special_tokens = True
         tokenizer.no_truncation()
         tokenizer.no_padding()
@@ -50,19 +51,16 @@ class Encoder:
             return
         portions = joined_bytes(texts)[1][:-1] // _BYTES_AT_ONCE
         for first, end in pairwise(np.flatnonzero(np.diff(portions, prepend=-1, append=-1))):
+            release_memory()
             yield from self._encode_by_word(texts[first:end])
 
     def _encode_by_word(self, texts: pa.Array) -> Iterator[np.ndarray]:
-        """Words are cut only where the byte-level pre-tokenizer cuts in every context."""
         data, text_bounds = joined_bytes(texts)
-        before, after = data[:-1], data[1:]
-        cuts = np.zeros(len(data) + 1, bool)
-        cuts[1:-1] = _GAP[after] & ~_MAY_END_SPACE[before] | _PUNCTUATION[after] & _LETTER[before]
-        cuts[text_bounds] = True
-        word_bounds = np.flatnonzero(cuts)
+        word_bounds = _word_bounds(data, text_bounds)
         buffers = [None, pa.py_buffer(word_bounds), pa.py_buffer(data)]
         words = pa.Array.from_buffers(pa.large_string(), len(word_bounds) - 1, buffers)
         words = words.dictionary_encode()
+        release_memory()
 
         ids, id_bounds = self._encode_words(words.dictionary)
         sizes, entries = np.diff(id_bounds), words.indices.to_numpy()
@@ -81,6 +79,16 @@ class Encoder:
         return ids, np.searchsorted(token_ends, joined_bytes(words)[1], side="right")
 
 
+def _word_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
+    """Cut only where the byte-level pre-tokenizer cuts in every context."""
+    before, after = data[:-1], data[1:]
+    cuts = np.zeros(len(data) + 1, bool)
+    cuts[1:-1] = _GAP[after] & ~_MAY_END_SPACE[before]
+    cuts[1:-1] |= _PUNCTUATION[after] & _LETTER[before]
+    cuts[text_bounds] = True
+    return np.flatnonzero(cuts)
+
+
 def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
     """Whether words are encoded on their own and each character of a token is one byte of text."""
     splitter, model = tokenizer.pre_tokenizer, tokenizer.model

@@ -1,7 +1,6 @@
 import zlib
 from collections import Counter, defaultdict
 from itertools import accumulate, combinations
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +24,7 @@ def ids_of():
 
 @pytest.fixture(scope="module")
 def encoder():
-    return Encoder(Path(default_tokenizer_file()).read_text(encoding="utf-8"))
+    return Encoder(Tokenizer.from_file(default_tokenizer_file()))
 
 
 @settings(deadline=None)
