@@ -101,12 +101,14 @@ def _risky_terms(texts: DataFrame, rules: DisclosureRules) -> DataFrame:
     """Per document that has any, the terms in it that disclose an entity.
 
     Solved for a term's document count, the threshold is a ``limit`` up to which the term is risky.
-    A term that passes it within one batch is safe, so its documents need not be remembered.
+    Further copies of a context tell nothing new, so they count neither for nor against the term.
+    A term that passes its limit in one batch is safe, so its documents need not be remembered.
     """
     n_docs = texts.count()
     with Scratch(texts.sparkSession) as scratch:
         pairs = _pairs(scratch.table(_contexts(texts, rules)), rules)
-        limit = f"max(together * pow({n_docs} / with_entity, 1 - {rules.threshold}D))"
+        allowed_per_wording = f"pow({n_docs} / with_entity, 1 - {rules.threshold}D)"
+        limit = f"max(together - wordings + wordings * {allowed_per_wording})"
         informative = extend(pairs.where(f"with_entity < {n_docs}"), term_key="xxhash64(term)")
         limits = scratch.table(aggregate(informative, ["term_key"], limit=limit))
 

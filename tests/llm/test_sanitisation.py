@@ -39,7 +39,8 @@ def test_revealing_terms_are_generalised_or_removed_also_far_from_the_entity(spa
     texts = ["the Midwife of Quarrytown met the surgeon at the market, said Oncely of Copyville"]
     texts += [f"the midwife of Quarrytown, Jo@example.org, met word{n}" for n in range(8)]
     texts += ["Oncely jo@example.org", *["Copyville 10.0.0.1"] * 9]
-    texts += [f"the surgeon of the market met word{n}" for n in range(200)]
+    texts += [f"Nearcopy 10.0.0.2 edit{n % 3}" for n in range(30)]
+    texts += [f"the surgeon of the market met word{n}" for n in range(197)] + ["Nearcopy"] * 3
     found = sanitise(documents(spark, texts, partitions=2)).orderBy("doc_id").collect()
     assert [row.text for row in found[:2]] == [
         "the [clinician] of [REMOVED] met the surgeon at the market, said Oncely of Copyville",
