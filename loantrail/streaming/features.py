@@ -54,15 +54,15 @@ def stream_monthly_features(
 ) -> DataFrame:
     """Keep the monthly table current; a row revises its month and the next month's ratios.
 
-    Customer-months that a batch job has stored stay. The stream has not seen the rows behind them,
-    so it refuses a batch that would revise one, before it writes anything.
+    Customer-months that a batch job has stored or restated stay. The stream has not seen the rows
+    behind them, so it refuses a batch that would revise one, before it writes anything.
     """
     store = FeatureStore(spark, store_dir)
     rules = store.adopt(rules)
 
     def on_arrival(arrival: Arrival) -> None:
         if not arrival.replayed:
-            _refuse_foreign_months(arrival, store.monthly)
+            _refuse_foreign_months(arrival, store.monthly, rules)
         arrival.record()
         _revise_months(arrival, store.monthly, rules)
 
@@ -167,10 +167,12 @@ def _measured(contracts: DataFrame, rules: Rules) -> DataFrame:
     return single_month_measures(settled_totals(contracts), rules=rules)
 
 
-def _refuse_foreign_months(arrival: Arrival, monthly: SlicedTable) -> None:
-    stored = monthly.read({day for day, _ in arrival.slices}).select(*CUSTOMER_MONTH)
-    touched = matching(stored, arrival.keys(*CUSTOMER_MONTH))
-    if foreign := not_matching(touched, arrival.before().select(*CUSTOMER_MONTH)).first():
+def _refuse_foreign_months(arrival: Arrival, monthly: SlicedTable, rules: Rules) -> None:
+    """A stored row may be revised only if it is just what the ledger gave before this batch."""
+    touched = arrival.keys(*CUSTOMER_MONTH)
+    stored = matching(monthly.read({day for day, _ in arrival.slices}), touched)
+    known = _measured(matching(arrival.before(), touched), rules)
+    if foreign := not_matching(stored, known).first():
         raise RuntimeError(
             f"customer {foreign.customer_id} is stored for {foreign.snapshot_date} from rows that"
             " this stream has not seen; stage the new rows and rerun that month instead"

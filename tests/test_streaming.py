@@ -111,6 +111,15 @@ def test_streaming_into_a_backfilled_store_keeps_its_rows(
     assert files_in(store.path) == stored
 
 
+def test_a_stream_does_not_undo_a_restated_month(spark, book, store, tmp_path):
+    land(tmp_path, "loan_snapshots", [loan(average=10)])
+    loantrail.stream_monthly_features(spark, str(tmp_path), store.path)
+    loantrail.monthly_features(spark, book(loan_snapshots=[loan(average=7)]), month(0), store.path)
+    land(tmp_path, "loan_snapshots", [loan(contract=11)])
+    with pytest.raises(StreamingQueryException, match="has not seen"):
+        loantrail.stream_monthly_features(spark, str(tmp_path), store.path)
+
+
 def test_a_one_row_batch_costs_the_same_after_any_number_of_others(
     spark, store, tmp_path, monkeypatch
 ):
