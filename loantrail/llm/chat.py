@@ -4,17 +4,18 @@ The template says how each role's turn is marked, whether the model learns from
 finite-state machine, in which order roles may speak. Everything runs in the JVM.
 
 The machine never holds a conversation in one place. Each block of turn numbers is reduced to its
-effect on every state; composing these effects gives the state in which each block is entered.
+effect on every state, and blocks of blocks likewise, up to the conversation. The start state is then
+handed down this tree, so no row lists more than a few hundred items however long a conversation is.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from itertools import product
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loantrail.llm.expressions import constant
@@ -22,7 +23,8 @@ from loantrail.operators.skew import looked_up
 
 REJECTED = "rejected"
 
-_BLOCK_TURNS = 128
+_BLOCK_BITS = 7
+_BLOCK = ["conv_id", "block"]
 
 
 @dataclass(frozen=True)
@@ -122,10 +124,10 @@ def format_turns(turns: DataFrame, template: ChatTemplate = INSTRUCTION_TEMPLATE
         "turn",
         "coalesce(role, '') AS role",
         "coalesce(text, '') AS text",
-        f"bigint(turn) DIV {_BLOCK_TURNS} AS block",
+        f"shiftright(bigint(turn), {_BLOCK_BITS}) AS block",
     )
     machine = _Machine(template)
-    rows = looked_up(rows, machine.blocks(rows), ["conv_id", "block"])
+    rows = looked_up(rows, machine.blocks(rows), _BLOCK)
     so_far = F.filter("steps", lambda step: F.coalesce(step["turn"] <= F.col("turn"), F.lit(True)))
     return rows.select(
         "conv_id",
@@ -210,25 +212,47 @@ class _Machine:
         return F.aggregate(steps, state, lambda now, step: self._table[now][step["symbol"]])
 
     def blocks(self, turns: DataFrame) -> DataFrame:
-        """Per block, its ``steps``, the state it is ``entered`` in, and the ``final_state``."""
+        """Per block, its ``steps``, the state it is ``entered`` in, and the ``final_state``.
+
+        The tree gets as many tiers as the turn number farthest from zero needs.
+        """
+        farthest = turns.selectExpr("max(greatest(block, ~block))").first()[0] or 0
+        tiers = [self._of_turns(turns)]
+        while farthest := farthest >> _BLOCK_BITS:
+            tiers.append(self._of_blocks(tiers[-1], F.shiftright("block", _BLOCK_BITS)))
+        known = self._of_blocks(tiers[-1], F.lit(0)).withColumns(
+            {"entered": self._start, "final_state": self.name(F.col("effect")[self._start])}
+        )
+        for tier in reversed(tiers):
+            known = looked_up(tier, _handed_down(known), _BLOCK)
+        return known.drop("effect")
+
+    def _of_turns(self, turns: DataFrame) -> DataFrame:
         role = F.array_position(F.lit(self._roles), F.col("role")).cast("int")
         sound = (F.count("*") == 1) & F.col("turn").isNotNull()
         symbol = F.when(sound, F.max(role)).otherwise(0).alias("symbol")
         steps = F.sort_array(F.collect_list(F.struct("turn", "symbol"))).alias("steps")
-        block = ["conv_id", "block"]
-        blocks = turns.groupBy(*block, "turn").agg(symbol).groupBy(*block).agg(steps)
+        blocks = turns.groupBy(*_BLOCK, "turn").agg(symbol).groupBy(*_BLOCK).agg(steps)
+        return self._with_effect(blocks, lambda state: self.run(state, F.col("steps")))
 
-        def after(frame: Window) -> Column:
-            effects = F.collect_list("effect").over(frame)
-            return F.aggregate(effects, self._start, lambda state, effect: effect[state])
+    def _of_blocks(self, blocks: DataFrame, outer: Column) -> DataFrame:
+        """The next tier, whose blocks list their ``parts`` in order, the null block last."""
+        part = F.struct(F.col("block").isNull(), "block", "effect").alias("part")
+        nested = blocks.select("conv_id", outer.alias("block"), part).groupBy(*_BLOCK)
+        tier = nested.agg(F.sort_array(F.collect_list("part")).alias("parts"))
+        return self._with_effect(tier, lambda state: _after(state, F.col("parts")))
 
+    def _with_effect(self, blocks: DataFrame, leads_to: Callable[[Column], Column]) -> DataFrame:
         every_state = F.lit(list(range(len(self._states))))
-        effect = F.transform(every_state, lambda state: self.run(state, F.col("steps")))
-        order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("block"))
-        first, last = Window.unboundedPreceding, Window.unboundedFollowing
-        states = blocks.select(*block, effect.alias("effect")).select(
-            *block,
-            after(order.rowsBetween(first, -1)).alias("entered"),
-            self.name(after(order.rowsBetween(first, last))).alias("final_state"),
-        )
-        return looked_up(blocks, states, block)
+        return blocks.withColumn("effect", F.transform(every_state, leads_to))
+
+
+def _after(state: Column, parts: Column) -> Column:
+    return F.aggregate(parts, state, lambda now, part: part["effect"][now])
+
+
+def _handed_down(blocks: DataFrame) -> DataFrame:
+    """Each part of the blocks, ``entered`` in the state that the parts before it leave."""
+    parts = blocks.select("*", F.posexplode("parts").alias("n_before", "part"))
+    entered = _after(F.col("entered"), F.slice("parts", 1, F.col("n_before")))
+    return parts.select("conv_id", "part.block", entered.alias("entered"), "final_state")

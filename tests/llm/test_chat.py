@@ -57,10 +57,15 @@ def test_any_text_and_role_survive_the_round_trip(spark):
     assert bag(parsed, "conv_id", "0", "role", "text") == Counter(rows)
 
 
-def test_the_machine_accepts_exactly_its_language_also_across_blocks(spark):
+@pytest.mark.parametrize("gap", [3, 1000])
+def test_the_machine_accepts_exactly_its_language_also_across_blocks(spark, gap):
     orders = ["".join(roles) for n in range(1, 5) for roles in product(ROLES, repeat=n)]
     orders += ["s" + "ua" * 300, "ua" * 150 + "a" + "ua" * 150, "ua" * 200 + "u"]
-    rows = [(n, 3 * at - 200, ROLES[r], "") for n, o in enumerate(orders) for at, r in enumerate(o)]
+    rows = [
+        (n, gap * at - 200, ROLES[role], "")
+        for n, order in enumerate(orders)
+        for at, role in enumerate(order)
+    ]
     formatted = format_turns(turns(spark, rows))
     assert bag(formatted, "conv_id", "valid", "state = 'answered'") == Counter(
         (n, *(bool(re.fullmatch("s?(ua)+", said)) for said in (order, order[: at + 1])))
@@ -69,6 +74,29 @@ def test_the_machine_accepts_exactly_its_language_also_across_blocks(spark):
     )
 
 
+def test_a_very_long_conversation_is_rejected_from_its_first_fault_on(spark):
+    n_turns, fault = 100_000, 77_777
+    long = spark.range(n_turns).selectExpr(
+        "1L AS conv_id",
+        "200 * id AS turn",
+        f"if(id % 2 = 0 OR id = {fault}, 'user', 'assistant') AS role",
+        "'' AS text",
+    )
+    states = format_turns(long).groupBy("state", "valid").agg(F.min("turn"), F.count("*"))
+    assert bag(states, "*") == {
+        ("asked", False, 0, fault // 2 + 1): 1,
+        ("answered", False, 200, fault // 2): 1,
+        ("rejected", False, 200 * fault, n_turns - fault): 1,
+    }
+
+
+def test_turn_numbers_may_span_all_of_a_long(spark):
+    said = {-(2**63): "system", -1: "user", 0: "assistant", 2**63 - 1: "user", None: "assistant"}
+    formatted = format_turns(turns(spark, [(1, turn, role, "") for turn, role in said.items()]))
+    states = ["briefed", "asked", "answered", "asked", "rejected"]
+    assert bag(formatted, "turn", "state") == Counter(zip(said, states))
+
+
 def test_nulls_ties_and_repeats_are_formatted_but_not_valid(spark):
     rows = [(1, 0, "user", "q"), (1, 1, "assistant", "a"), (1, 1, "assistant", "a")]
     rows += [(2, None, "assistant", "a"), (2, 5, "user", None), (3, 0, None, "x")]
