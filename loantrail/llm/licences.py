@@ -23,18 +23,31 @@ _LEGAL_WORDS = "(?i)licen[sc]|copyright|rights|permi|public domain|redistribut|p
 _LOOKUP_BUCKETS = 1024
 
 
-def train_licence_model(docs: DataFrame, sample_size: int = 400) -> LicenceModel:
-    """Fit the classifier, with the opening of at most ``sample_size`` documents as ordinary text.
+def train_licence_model(
+    docs: DataFrame, sample_size: int = 400, longest_example: int = 20_000
+) -> LicenceModel:
+    """Fit the classifier, with ``ordinary_paragraphs`` of the corpus as its unknown class."""
+    return fit(ordinary_paragraphs(docs, sample_size, longest_example))
 
-    The sample is drawn by a hash of id and text, so the same corpus always gives the same model.
-    Most lots are discarded where they are read, so the task that sorts the rest has little to do.
+
+def ordinary_paragraphs(docs: DataFrame, sample_size: int, longest_example: int) -> list[str]:
+    """At most ``sample_size`` different whole paragraphs without legal wording, one per document.
+
+    They are cut as ``scan_licences`` cuts them, so the model is calibrated on what it will score.
+    Blank ones and those of over ``longest_example`` characters are not drawn. The lots are hashes,
+    so the same corpus always gives the same sample, and most are discarded where they are read.
     """
-    lots = keyed(docs).selectExpr(
-        "xxhash64(doc_key, version) / pow(2, 64) + 0.5 AS lot", "left(text, 1000) AS opening"
-    )
+    lots = keyed(docs).selectExpr("xxhash64(doc_key, version) / pow(2, 64) + 0.5 AS lot", "text")
     likely = lots.where(F.col("lot") * docs.count() <= 2 * sample_size)
-    sample = likely.orderBy("lot").limit(sample_size).where(~F.col("opening").rlike(_LEGAL_WORDS))
-    return fit(sorted(row.opening for row in sample.collect()))
+    paragraph = F.col("paragraph")
+    usable = likely.select("lot", _paragraphs()).where(
+        (F.length(paragraph) <= longest_example)
+        & paragraph.rlike(r"\S")
+        & ~paragraph.rlike(_LEGAL_WORDS)
+    )
+    drawn = aggregate(usable, ["lot"], paragraph="min_by(paragraph, xxhash64(lot, paragraph))")
+    sample = aggregate(drawn, ["paragraph"], lot="min(lot)").orderBy("lot").limit(sample_size)
+    return [row.paragraph for row in sample.collect()]
 
 
 def scan_licences(docs: DataFrame, model: LicenceModel, min_similarity: float = 0.6) -> DataFrame:
@@ -48,10 +61,9 @@ def scan_licences(docs: DataFrame, model: LicenceModel, min_similarity: float =
     A null or empty text has no notices. Rows with null or repeated ids are judged by their own
     text. Other columns are ignored.
     """
-    split = F.posexplode(F.split("text", _PARAGRAPH_BREAK)).alias("paragraph_no", "paragraph")
     place = [*KEY, "paragraph_no"]
     features = once(_features(F.col("paragraph"), model)).alias("features")
-    featured = keyed(docs).select(*KEY, split).select(*place, features)
+    featured = keyed(docs).select(*KEY, _paragraphs()).select(*place, features)
     scored = featured.select("*", once(_best_class(F.col("features"), model)).alias("best"))
     predicted = scored.where(f"best.class > 0 AND best.probability >= {model.threshold}D").select(
         *place,
@@ -69,6 +81,10 @@ def scan_licences(docs: DataFrame, model: LicenceModel, min_similarity: float =
     )
 
 
+def _paragraphs() -> Column:
+    return F.posexplode(F.split("text", _PARAGRAPH_BREAK)).alias("paragraph_no", "paragraph")
+
+
 def _features(text: Column, model: LicenceModel) -> Column:
     """The numbers of the model's n-grams that occur in a text."""
     numbers = {ngram: number for number, ngram in enumerate(model.ngrams)}

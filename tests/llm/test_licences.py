@@ -3,7 +3,7 @@ from collections import Counter
 import pytest
 
 from loantrail.llm.licence_model import fit
-from loantrail.llm.licences import scan_licences, train_licence_model
+from loantrail.llm.licences import ordinary_paragraphs, scan_licences, train_licence_model
 from loantrail.llm.queries import document_licences
 from tests.llm.support import (
     bag,
@@ -56,6 +56,14 @@ def test_a_prediction_that_no_template_confirms_is_unknown(spark, model):
     assert notice.probability >= model.threshold and notice.similarity < 0.6
 
 
+def test_the_training_sample_is_bounded_whole_and_independent_of_partitions(spark):
+    wanted = [f"{prose(n, 300)}." for n in range(40)]
+    texts = [f"Under the MIT License.\n{prose(-1, 900)}.\n{text}\n" for text in wanted] * 2
+    sample = ordinary_paragraphs(documents(spark, texts), 10, 3000)
+    assert len(set(sample)) == len(sample) == 10 and set(sample) <= set(wanted)
+    assert ordinary_paragraphs(documents(spark, texts, partitions=3), 10, 3000) == sample
+
+
 def test_sample_notices_are_found_and_nothing_else(spark, medium_book):
     cues = {"apache": "Apache License", "cc-by-nc": "CC BY-NC", "gpl": "GNU General"}
     cues |= {"mit": "MIT License", "proprietary": "All rights reserved"}
