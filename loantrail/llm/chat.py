@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loantrail.llm.expressions import constant
+from loantrail.operators.frames import aggregate
 from loantrail.operators.skew import looked_up
 
 REJECTED = "rejected"
@@ -119,24 +120,17 @@ def format_turns(turns: DataFrame, template: ChatTemplate = INSTRUCTION_TEMPLATE
     to ``REJECTED``; gaps between numbers do not. Rows with a null ``conv_id`` form one
     conversation. Other columns are ignored.
     """
-    rows = turns.selectExpr(
-        "conv_id",
-        "turn",
-        "coalesce(role, '') AS role",
-        "coalesce(text, '') AS text",
-        f"shiftright(bigint(turn), {_BLOCK_BITS}) AS block",
-    )
-    machine = _Machine(template)
+    rows, machine = _in_blocks(turns), _Machine(template)
     rows = looked_up(rows, machine.blocks(rows), _BLOCK)
     so_far = F.filter("steps", lambda step: F.coalesce(step["turn"] <= F.col("turn"), F.lit(True)))
     return rows.select(
         "conv_id",
         "turn",
         "role",
-        _segments(template).alias("segments"),
+        _segments(F.col("role"), F.col("text"), template).alias("segments"),
         machine.name(machine.run(F.col("entered"), so_far)).alias("state"),
         "final_state",
-        F.col("final_state").isin(*template.accepting).alias("valid"),
+        _valid(template),
     )
 
 
@@ -148,11 +142,17 @@ def format_conversations(
     Turns are ordered by number, null last, and ties by role and text. A conversation that is too
     long for one row is served by ``format_turns`` alone.
     """
-    order = F.struct(F.col("turn").isNull(), "turn", "role", "segments")
-    grouped = format_turns(turns, template).groupBy("conv_id", "final_state", "valid")
-    in_order = F.flatten(F.sort_array(F.collect_list(order))["segments"])
-    segments = F.concat(F.array(_segment(F.lit(template.begin))), in_order)
-    joined = grouped.agg(segments.alias("segments"))
+    rows = _in_blocks(turns)
+    sortable = F.struct(F.col("turn").isNull(), "turn", "role", "text").alias("turn")
+    # The verdict travels as one more row of its conversation; a join would shuffle the text again.
+    verdicts = _Machine(template).final_states(rows)
+    both = rows.select("conv_id", sortable).unionByName(verdicts, allowMissingColumns=True)
+    grouped = aggregate(
+        both, ["conv_id"], final_state="max(final_state)", turns="sort_array(collect_list(turn))"
+    )
+    said = F.transform("turns", lambda turn: _segments(turn["role"], turn["text"], template))
+    segments = F.concat(F.array(_segment(F.lit(template.begin))), F.flatten(said))
+    joined = grouped.select("conv_id", "final_state", _valid(template), segments.alias("segments"))
     return joined.withColumn("text", F.array_join("segments.text", ""))
 
 
@@ -173,14 +173,28 @@ def parse_turns(text: Column, template: ChatTemplate = INSTRUCTION_TEMPLATE) ->
     return F.zip_with(*(F.regexp_extract_all(text, pattern, group) for group in (1, 2)), turn)
 
 
+def _in_blocks(turns: DataFrame) -> DataFrame:
+    return turns.selectExpr(
+        "conv_id",
+        "turn",
+        "coalesce(role, '') AS role",
+        "coalesce(text, '') AS text",
+        f"shiftright(bigint(turn), {_BLOCK_BITS}) AS block",
+    )
+
+
+def _valid(template: ChatTemplate) -> Column:
+    return F.col("final_state").isin(*template.accepting).alias("valid")
+
+
 def _segment(text: Column, loss: bool = False) -> Column:
     return F.struct(text.alias("text"), F.lit(loss).alias("loss"))
 
 
-def _segments(template: ChatTemplate) -> Column:
-    text = template.escape(F.col("text"))
+def _segments(speaker: Column, said: Column, template: ChatTemplate) -> Column:
+    text = template.escape(said)
     before_role, after_role, closing = map(F.lit, template.other_role)
-    opening = F.concat(before_role, template.escape(F.col("role")), after_role)
+    opening = F.concat(before_role, template.escape(speaker), after_role)
     segments = F.array(_segment(opening), _segment(text), _segment(closing))
     for name, role in template.roles.items():
         own = F.array(
@@ -188,7 +202,7 @@ def _segments(template: ChatTemplate) -> Column:
             _segment(text, role.learn_text),
             _segment(F.lit(role.closing), role.learn_closing),
         )
-        segments = F.when(F.col("role") == name, own).otherwise(segments)
+        segments = F.when(speaker == name, own).otherwise(segments)
     return segments
 
 
@@ -211,21 +225,26 @@ class _Machine:
     def run(self, state: Column, steps: Column) -> Column:
         return F.aggregate(steps, state, lambda now, step: self._table[now][step["symbol"]])
 
+    def final_states(self, turns: DataFrame) -> DataFrame:
+        return self._tiers(turns)[-1].select("conv_id", "final_state")
+
     def blocks(self, turns: DataFrame) -> DataFrame:
-        """Per block, its ``steps``, the state it is ``entered`` in, and the ``final_state``.
+        """Per block, its ``steps``, the state it is ``entered`` in, and the ``final_state``."""
+        *tiers, known = self._tiers(turns)
+        for tier in reversed(tiers):
+            known = looked_up(tier, _handed_down(known), _BLOCK)
+        return known.drop("effect")
 
-        The tree gets as many tiers as the turn number farthest from zero needs.
-        """
+    def _tiers(self, turns: DataFrame) -> list[DataFrame]:
+        """From blocks of turns up to conversations, in as many steps as the turn numbers need."""
         farthest = turns.selectExpr("max(greatest(block, ~block))").first()[0] or 0
         tiers = [self._of_turns(turns)]
         while farthest := farthest >> _BLOCK_BITS:
             tiers.append(self._of_blocks(tiers[-1], F.shiftright("block", _BLOCK_BITS)))
-        known = self._of_blocks(tiers[-1], F.lit(0)).withColumns(
+        conversations = self._of_blocks(tiers[-1], F.lit(0)).withColumns(
             {"entered": self._start, "final_state": self.name(F.col("effect")[self._start])}
         )
-        for tier in reversed(tiers):
-            known = looked_up(tier, _handed_down(known), _BLOCK)
-        return known.drop("effect")
+        return [*tiers, conversations]
 
     def _of_turns(self, turns: DataFrame) -> DataFrame:
         role = F.array_position(F.lit(self._roles), F.col("role")).cast("int")

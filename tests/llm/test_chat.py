@@ -72,6 +72,9 @@ def test_the_machine_accepts_exactly_its_language_also_across_blocks(spark, gap)
         for n, order in enumerate(orders)
         for at in range(len(order))
     )
+    assert bag(format_conversations(turns(spark, rows)), "conv_id", "valid") == Counter(
+        (n, bool(re.fullmatch("s?(ua)+", order))) for n, order in enumerate(orders)
+    )
 
 
 def test_a_very_long_conversation_is_rejected_from_its_first_fault_on(spark):
