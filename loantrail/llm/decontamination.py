@@ -5,7 +5,9 @@ Both sides are reduced to templates, in which each number, name and unit is a ty
 and item form an *alignment*, and an alignment counts if it fills the slots consistently, as a
 re-parameterised question does: equal values of the item stay equal, and different names different.
 
-Everything runs in the JVM. The corpus is read once, and only the hits are shuffled.
+Everything runs in the JVM. The corpus is read once, and only the hits are shuffled. A stock phrase
+that many items share does not pair each of them with every document that uses it: where it is too
+short to make a match alone, it is looked up only for the items that a document hits elsewhere too.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from pyspark.sql import DataFrame
 from loantrail.llm.documents import KEY, keyed, with_findings
 from loantrail.llm.scratch import Scratch, stored
 from loantrail.operators.frames import aggregate, each_of, extend
-from loantrail.operators.skew import broadcast_if_small
+from loantrail.operators.skew import broadcast_if_small, matching, not_matching
 
 # English number words, and common units of length, mass, volume, time, speed and money.
 NUMBER_WORDS = """zero one two three four five six seven eight nine ten eleven twelve thirteen
@@ -37,6 +39,8 @@ _MAX_SLOT_SHARE = 5 / 8
 
 # Bare window keys are small enough to broadcast for a hundred thousand items and more.
 _BROADCAST_KEYS = 20_000_000
+# A window that the items have more often than this is common. The number changes no result.
+_COMMON_WINDOW = 16
 
 
 @dataclass(frozen=True)
@@ -89,7 +93,36 @@ def _matches(docs: DataFrame, benchmark: DataFrame, rules: MatchRules) -> DataFr
         coded = keyed(docs).selectExpr(*KEY, f"{_codes('text')} AS codes")
         keys = broadcast_if_small(index.select("window_key").distinct(), limit=_BROADCAST_KEYS)
         hits = _windows(coded, widths).join(keys, "window_key", "left_semi")
-        return stored(_judged(hits.join(index, "window_key"), rules))
+        return stored(_judged(_paired(hits, index, rules, scratch), rules))
+
+
+def _paired(hits: DataFrame, index: DataFrame, rules: MatchRules, scratch: Scratch) -> DataFrame:
+    """Each hit with its equal item windows, but for items that only a stock phrase leads to."""
+    stock = scratch.table(_stock_phrases(index, rules))
+    if stock.isEmpty():
+        return hits.join(index, "window_key")
+    hits = scratch.table(hits)
+    telling = hits.join(not_matching(index, stock), "window_key")
+    wanted = telling.select(*KEY, "form").distinct().join(matching(index, stock), "form")
+    return telling.unionByName(wanted.join(hits, [*KEY, "window_key"]))
+
+
+def _stock_phrases(index: DataFrame, rules: MatchRules) -> DataFrame:
+    """The common windows of each ``form``, if even all of them together are not enough."""
+    common = aggregate(index, ["window_key"], n="count(*)").where(f"n > {_COMMON_WINDOW}")
+    positions = "explode(sequence(item_at, item_at + size(item_codes) - 1)) AS position"
+    covered = aggregate(
+        matching(index, common.drop("n")).selectExpr("*", positions),
+        ["form", "item_tokens"],
+        matched_tokens="size(collect_set(position))",
+        window_keys="collect_set(window_key)",
+    )
+    too_short = covered.where(f"NOT ({_enough(rules)})")
+    return too_short.selectExpr("form", "explode(window_keys) AS window_key")
+
+
+def _enough(rules: MatchRules) -> str:
+    return f"matched_tokens >= least({rules.min_tokens}, {rules.min_share} * item_tokens)"
 
 
 def _codes(text: str) -> str:
@@ -174,6 +207,6 @@ def _judged(hits: DataFrame, rules: MatchRules) -> DataFrame:
         matched_tokens="size(collect_set(p))",
         changed_slots="max(size(changed))",
     )
-    enough = f"matched_tokens >= least({rules.min_tokens}, {rules.min_share} * item_tokens)"
+    found = covered.where(_enough(rules))
     best = "max(struct(matched_tokens, item_tokens, changed_slots))"
-    return aggregate(covered.where(enough), item, best=best).select(*KEY, "item_id", "best.*")
+    return aggregate(found, item, best=best).select(*KEY, "item_id", "best.*")

@@ -45,6 +45,35 @@ def test_consistent_rewrites_are_caught_and_lookalikes_are_not(spark, monkeypatc
     assert [row.contaminated for row in flagged] == [bool(some) for some in found]
 
 
+def test_a_stock_phrase_counts_towards_a_match_but_does_not_pair_all_with_all(spark, monkeypatch):
+    phrase = "choose the best answer to the question that follows here"
+    questions = [prose(1000 + n, 20).split() for n in range(50)]
+    items = [" ".join([phrase, *question]) for question in questions]
+    # Ten tokens of the phrase and nine of the question make a match only together.
+    leak = " ".join([phrase, "or", *questions[7][5:14]])
+    texts = [leak, " ".join(questions[8][5:14]), *(f"{phrase} or {prose(n)}" for n in range(200))]
+
+    judged, n_pairs = decontamination._judged, []
+
+    def counted(hits, rules):
+        n_pairs.append(hits.count())
+        return judged(hits, rules)
+
+    monkeypatch.setattr(decontamination, "_judged", counted)
+    flagged = flag_contamination(documents(spark, texts), benchmark(spark, items))
+    found = flagged.selectExpr("doc_id", "inline(items)")
+    assert bag(found, "doc_id", "item_id", "matched_tokens") == {(0, 7, 19): 1}
+    assert n_pairs == [3 + 2 + 2]
+
+
+def test_items_that_all_share_one_template_are_all_found(spark):
+    apples = range(100, 130)
+    items = [QUESTION.format("Tom", 3, "km", "Ann", "Tom", n, "Ann", 3, "days") for n in apples]
+    items += [" ".join([*ITEM.split()[:12], prose(1)])]
+    flagged = flag_contamination(documents(spark, [ITEM]), benchmark(spark, items))
+    assert [item.item_id for item in flagged.first()["items"]] == list(range(30))
+
+
 def test_sample_leaks_are_found_and_nothing_else(spark, medium_book):
     items = [text.lower() for (text,) in stored_rows(medium_book, "benchmark", "text")]
     rows = stored_rows(medium_book, "documents", "doc_id", "text")
