@@ -59,10 +59,15 @@ BASE_RULES = (
     SecretRule("hex", r"[0-9a-f]{24,}"),
 )
 
-# Published formats: PEM key headers, JSON web tokens, HTTP bearer tokens and logins within URLs.
+# A PEM key reaches to its END line. One that was cut off ends with its last line of base64.
+_KEY_LABEL = "[A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
+_WHOLE_KEY = f"(?:[^-]++|-(?!----))*+-----END {_KEY_LABEL}"
+_CUT_OFF_KEY = r"(?:\s++[A-Za-z0-9+/=]{16,}+)*+"
+
+# Published formats: PEM private keys, JSON web tokens, HTTP bearer tokens and logins within URLs.
 DEFAULT_RULES = (
     *BASE_RULES,
-    SecretRule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----"),
+    SecretRule("private_key", f"-----BEGIN {_KEY_LABEL}(?:{_WHOLE_KEY}|{_CUT_OFF_KEY})"),
     SecretRule("jwt", r"eyJ(?<![\w-]eyJ)[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{8,}"),
     SecretRule("bearer", r"Bearer [\w.~+/-]{20,}=*"),
     SecretRule("url_login", r"://[^\s/:@]{1,64}:[^\s/@]{3,128}@"),

@@ -48,6 +48,17 @@ def test_further_formats_are_found(spark):
     assert bag(found, "path.doc_id", "explode(secrets.kind)") == Counter(enumerate(texts))
 
 
+def test_the_span_of_a_private_key_covers_its_body(spark):
+    begin, end = (f"-----{mark} EC PRIVATE KEY-----" for mark in ("BEGIN", "END"))
+    line = "\n" + "MadeUp+/" * 8
+    cut_off, whole = begin + line * 2, f"{begin}\nProc-Type: 4,ENCRYPTED\n{line}\nXY==\n{end}"
+    huge = [begin + line * 20_000, begin + "\nx-y" * 50_000 + end]
+    keys = [[whole], [cut_off, whole, whole], huge]
+    texts = ["🙂 " + " and well-known text ".join(some) + " and so on" for some in keys]
+    found = scan_history(documents(spark, texts), BlobLedger(spark)).orderBy("path").collect()
+    assert [[text[s.start : s.end] for s in row.secrets] for text, row in zip(texts, found)] == keys
+
+
 def test_only_unseen_pairs_of_blob_and_rule_are_scanned(spark, tmp_path):
     ledger = BlobLedger(spark, str(tmp_path / "ledger"))
     pin, key = SecretRule("pin", "pin [0-9]{4}"), SecretRule("key", "key [a-z]+")
