@@ -4,7 +4,7 @@ The template says how each role's turn is marked, whether the model learns from
 finite-state machine, in which order roles may speak. Everything runs in the JVM.
 
 The machine never holds a conversation in one place. Each block of turn numbers is reduced to its
-effect on every state, and blocks of blocks likewise, up to the conversation. The start state is then
+effect on every state, and blocks of blocks likewise, up to the conversation. The start state is
 handed down this tree, so no row lists more than a few hundred items however long a conversation is.
 """
 
@@ -86,7 +86,7 @@ class ChatTemplate:
 
     def _marker_heads(self, backslashes: str) -> str:
         heads = (rf"{re.escape(m[0])}(?=\\{backslashes}{re.escape(m[1:])})" for m in self.markers)
-        return f"({'|'.join(heads)})"
+        return f"{_at_a_first_character(self.markers)}({'|'.join(heads)})"
 
 
 # An optional system turn, then user and assistant in turn; complete once the assistant has spoken.
@@ -162,7 +162,8 @@ def parse_turns(text: Column, template: ChatTemplate = INSTRUCTION_TEMPLATE) ->
     known = {role.opening: name for name, role in template.roles.items()}
     openings = [*map(re.escape, known), f"{re.escape(before_role)}.*?{re.escape(after_role)}"]
     closings = map(re.escape, [other_closing, *(role.closing for role in template.roles.values())])
-    pattern = F.lit(f"(?s)({'|'.join(openings)})(.*?)(?:{'|'.join(closings)})")
+    closed = f"{_at_a_first_character(template.markers)}(?:{'|'.join(closings)})"
+    pattern = F.lit(f"(?s)({'|'.join(openings)})(.*?){closed}")
 
     def turn(opening: Column, content: Column) -> Column:
         n_written = F.length(opening) - len(before_role + after_role)
@@ -173,6 +174,11 @@ def parse_turns(text: Column, template: ChatTemplate = INSTRUCTION_TEMPLATE) ->
     return F.zip_with(*(F.regexp_extract_all(text, pattern, group) for group in (1, 2)), turn)
 
 
+def _at_a_first_character(markers: list[str]) -> str:
+    """A look-ahead that changes no match, but spares trying every marker at every character."""
+    return f"(?=[{''.join(sorted({re.escape(marker[0]) for marker in markers}))}])"
+
+
 def _in_blocks(turns: DataFrame) -> DataFrame:
     return turns.selectExpr(
         "conv_id",
