@@ -11,16 +11,21 @@ in Large Dictionaries", 2007). Three refinements keep this small without losing
 - A deletion that stands for a substitution leaves a blank. Whether two members of a variant are
   close enough then follows from their numbers of deletions, so each needs comparing only with the
   earliest that qualifies, and pairs within a group are never formed.
+
+Edits are counted in characters or in whole words. The method is the same for both, with a word's
+hash in the place of a character's code.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from os.path import commonprefix
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,16 +44,60 @@ _HASH_BASE = 0x9E3779B97F4A7C15
 _BLANK = 0x110001
 
 
-def drop_repeated_lines(docs: DataFrame, max_edits: int = 1, min_chars: int = 16) -> DataFrame:
+@dataclass(frozen=True)
+class _CharacterBound:
+    """How many edits are allowed, and how SQL and Python cut a line into the units they act on."""
+
+    edits: int
+
+    name = "by_character"
+    units_sql, size_sql, slice_sql = "line", "length", "substring"
+    min_units = 1
+
+    def units(self, line: str) -> Sequence:
+        return line
+
+    def codes(self, line: str) -> np.ndarray:
+        return np.frombuffer(line.encode("utf-32-le"), np.uint32).astype(np.uint64) + 1
+
+
+@dataclass(frozen=True)
+class _WordBound:
+    edits: int
+
+    name = "by_word"
+    units_sql, size_sql, slice_sql = r"regexp_extract_all(line, r'\S+', 0)", "size", "slice"
+
+    @property
+    def min_units(self) -> int:
+        """Most words must stay, or any line of one word would be close to any other."""
+        return 2 * self.edits + 1
+
+    def units(self, line: str) -> Sequence:
+        return line.encode().split()
+
+    def codes(self, line: str) -> np.ndarray:
+        return np.fromiter(map(xxhash.xxh64_intdigest, self.units(line)), np.uint64)
+
+
+_Bound = _CharacterBound | _WordBound
+
+
+def drop_repeated_lines(
+    docs: DataFrame, max_edits: int = 1, min_chars: int = 16, max_word_edits: int = 0
+) -> DataFrame:
     """The rows of ``docs`` with all their columns and the text that ``deduplicate_lines`` leaves.
 
     A row goes if it loses every line that is not blank.
     """
-    cleaned = _cleaned(docs, max_edits, min_chars).where(r"n_removed = 0 OR text RLIKE r'\S'")
-    return cleaned.withColumn("row", F.col("row").withField("text", F.col("text"))).select("row.*")
+    cleaned = _cleaned(docs, max_edits, min_chars, max_word_edits)
+    kept = cleaned.where(r"n_removed = 0 OR text RLIKE r'\S'")
+    return kept.withColumn("row", F.col("row").withField("text", F.col("text"))).select("row.*")
 
 
-def deduplicate_lines(docs: DataFrame, max_edits: int = 1, min_chars: int = 16) -> DataFrame:
+def deduplicate_lines(
+    docs: DataFrame, max_edits: int = 1, min_chars: int = 16, max_word_edits: int = 0
+) -> DataFrame:
     """One row per input row: ``doc_id``, the remaining ``text``, ``n_lines`` and ``n_removed``.
 
     A line is removed if the input has an earlier one, by id and then by position, that is equal to
@@ -57,17 +106,24 @@ def deduplicate_lines(docs: DataFrame, max_edits: int = 1, min_chars: int = 16)
     only exactly, and blank lines always stay. A line has about ``(2 * length) ** max_edits``
     variants, so bounds above one are for short lines.
 
+    Near copies of prose differ by whole words. With ``max_word_edits`` above zero, a line is also
+    near if so many insertions, deletions or substitutions of words lead to an earlier one, and both
+    have more than twice that many words. Words are separated by any run of ASCII white space.
+
     A null text has no lines and stays null. A null id is later than any other. Rows that share an
     id are ordered by a hash of their text, and identical rows are not held against each other.
     Other columns are ignored.
     """
-    cleaned = _cleaned(docs, max_edits, min_chars)
+    cleaned = _cleaned(docs, max_edits, min_chars, max_word_edits)
     return cleaned.select("row.doc_id", "text", "n_lines", "n_removed", "n_near")
 
 
-def _cleaned(docs: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
+def _cleaned(docs: DataFrame, max_edits: int, min_chars: int, max_word_edits: int) -> DataFrame:
     if not 0 <= max_edits < min_chars:
         raise ValueError("max_edits must be at least zero and less than min_chars")
+    if max_word_edits < 0:
+        raise ValueError("max_word_edits must be at least zero")
+    bounds = [_CharacterBound(max_edits), *([_WordBound(max_word_edits)] if max_word_edits else [])]
 
     def remaining(lines: Column) -> Column:
         numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "removed")
@@ -75,7 +131,7 @@ def _cleaned(docs: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
 
     text = F.col("row.text")
     shortened = F.when(F.col("removed").isNotNull(), let(F.split(text, "\n"), remaining))
-    removed = _removed_lines(keyed(docs), max_edits, min_chars)
+    removed = _removed_lines(keyed(docs), bounds, min_chars)
     return with_findings(docs, broadcast_if_small(removed, "size(removed)")).select(
         "row",
         shortened.otherwise(text).alias("text"),
@@ -85,59 +141,61 @@ def _cleaned(docs: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
     )
 
 
-def _removed_lines(texts: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
+def _removed_lines(texts: DataFrame, bounds: list[_Bound], min_chars: int) -> DataFrame:
     """Per document that loses lines, their numbers."""
     lines = texts.select(*KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     with Scratch(texts.sparkSession) as scratch:
         occurrences = scratch.table(
             lines.where(r"line RLIKE r'\S'")
             .selectExpr("*", "length(line) AS chars")
+            .selectExpr("*", *(f"{b.units_sql} AS units_{b.name}" for b in bounds))
+            .selectExpr("*", *(f"{b.size_sql}(units_{b.name}) AS size_{b.name}" for b in bounds))
             .selectExpr(
                 f"{_PLACE} AS place",
                 "xxhash64(line) AS hash_1",
                 "xxhash64(chars, line) AS hash_2",
-                f"if(chars >= {min_chars}, {_segments(max_edits)}, NULL) AS segments",
+                *(f"if(chars >= {min_chars}, {_segments(b)}, NULL) AS {b.name}" for b in bounds),
             )
         )
         content = ["hash_1", "hash_2"]
+        segments = {bound.name: f"first({bound.name})" for bound in bounds}
         firsts = scratch.table(
-            aggregate(
-                occurrences, content, first="min(place)", n="count(*)", segments="first(segments)"
-            )
+            aggregate(occurrences, content, first="min(place)", n="count(*)", **segments)
         )
         repeated = firsts.where("n > 1").select(*content, "first")
-        exact = looked_up(occurrences.drop("segments"), repeated, content).where("place > first")
+        exact = looked_up(occurrences.drop(*segments), repeated, content).where("place > first")
 
-        suspects = scratch.table(_text_of(scratch.table(_sharing_a_segment(firsts)), texts))
-        near = _verified(_candidates(suspects, max_edits), suspects, max_edits)
-        removed = exact.selectExpr("place.*", "false AS near").unionByName(
-            near.selectExpr("place.*", "true AS near")
-        )
-        return stored(
-            aggregate(removed, KEY, removed="collect_set(line_no)", n_near="count_if(near)")
-        )
+        removed = exact.selectExpr("place.*", "false AS near")
+        for bound in bounds:
+            wanted = scratch.table(_sharing_a_segment(firsts, bound))
+            suspects = scratch.table(_text_of(wanted, texts))
+            near = _verified(_candidates(suspects, bound), suspects, bound)
+            removed = removed.unionByName(near.selectExpr("place.*", "true AS near"))
+        n_near = "bigint(size(collect_set(if(near, line_no, NULL))))"
+        return stored(aggregate(removed, KEY, removed="collect_set(line_no)", n_near=n_near))
 
 
-def _segments(max_edits: int) -> str:
+def _segments(bound: _Bound) -> str:
     """Hashes of a line's segments, as they would lie in a neighbour of equal or smaller length.
 
     The shifts tried are those of Li et al., "Pass-Join" (2011).
     """
-    hashes, parts = [], max_edits + 1
+    units, size = f"units_{bound.name}", f"size_{bound.name}"
+    hashes, parts = [], bound.edits + 1
     for longer_by in range(parts):
-        length = f"bigint(chars - {longer_by})"
+        length = f"bigint({size} - {longer_by})"
         for part in range(parts):
             start, end = (f"int({length} * {at} DIV {parts})" for at in (part, part + 1))
-            after = max_edits - part
+            after = bound.edits - part
             for shift in range(max(-part, longer_by - after), min(part, longer_by + after) + 1):
-                segment = f"substring(line, {start} + {shift + 1}, {end} - {start})"
+                segment = f"{bound.slice_sql}({units}, {start} + {shift + 1}, {end} - {start})"
                 hashes.append(f"xxhash64({length}, {part}, {segment})")
-    return f"array({', '.join(hashes)})"
+    return f"if({size} >= {bound.min_units}, array({', '.join(hashes)}), NULL)"
 
 
-def _sharing_a_segment(firsts: DataFrame) -> DataFrame:
+def _sharing_a_segment(firsts: DataFrame, bound: _Bound) -> DataFrame:
     """Per document, the numbers of its lines that may have a neighbour."""
-    segments = firsts.selectExpr("first.*", "explode(segments) AS segment")
+    segments = firsts.selectExpr("first.*", f"explode({bound.name}) AS segment")
     shared = aggregate(segments, ["segment"], n="count(*)").where("n > 1").drop("n")
     return aggregate(matching(segments, shared), KEY, line_nos="collect_set(line_no)")
 
@@ -153,23 +211,23 @@ def _text_of(wanted: DataFrame, texts: DataFrame) -> DataFrame:
     return lines.selectExpr(f"{_PLACE} AS place", "line").distinct()
 
 
-def _candidates(lines: DataFrame, max_edits: int) -> DataFrame:
+def _candidates(lines: DataFrame, bound: _Bound) -> DataFrame:
     """Each line's ``place`` with the ``earlier`` places that its variants lead to."""
 
     def neighbourhoods(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
         for place, line in zip(batch["place"].to_pylist(), batch["line"].to_pylist()):
-            codes = np.frombuffer(line.encode("utf-32-le"), np.uint32).astype(np.uint64) + 1
-            for keys, deleted, spare in _variants(codes, max_edits):
+            for keys, deleted, spare in _variants(bound.codes(line), bound.edits):
                 records = np.empty(len(keys), _VARIANT)
                 records[:] = (0, *place.values(), deleted, spare)
                 records["key"] = (keys ^ keys >> 32).view(np.int64)
                 yield records
 
-    expected = lines.selectExpr(f"sum(pow(2 * length(line), {max_edits}))").first()[0] or 0
+    size = f"{bound.size_sql}({bound.units_sql})"
+    expected = lines.selectExpr(f"sum(pow(2 * {size}, {bound.edits}))").first()[0] or 0
     variants = repeated_records(lines, neighbourhoods, _VARIANT, expected)
     earliest_by_deletions = ", ".join(
         f"min(if(deleted <= {most}, {_PLACE}, NULL)) OVER (PARTITION BY key)"
-        for most in range(max_edits + 1)
+        for most in range(bound.edits + 1)
     )
     joined = variants.selectExpr(
         f"{_PLACE} AS place", f"array({earliest_by_deletions})[spare] AS earlier"
@@ -177,17 +235,18 @@ def _candidates(lines: DataFrame, max_edits: int) -> DataFrame:
     return joined.where("earlier < place").distinct()
 
 
-def _verified(candidates: DataFrame, lines: DataFrame, max_edits: int) -> DataFrame:
+def _verified(candidates: DataFrame, lines: DataFrame, bound: _Bound) -> DataFrame:
     # The time of the built-in levenshtein is quadratic in the length, even under a threshold.
     @F.pandas_udf("boolean")
     def close(left: pd.Series, right: pd.Series) -> pd.Series:
-        return pd.Series([_within(*pair, max_edits) for pair in zip(left, right)], dtype=bool)
+        units = zip(map(bound.units, left), map(bound.units, right))
+        return pd.Series([_within(*pair, bound.edits) for pair in units], dtype=bool)
 
     pairs = candidates.join(lines, "place").join(lines.toDF("earlier", "earlier_line"), "earlier")
     return pairs.where(close("line", "earlier_line")).select("place").distinct()
 
 
-def _within(one: str, other: str, edits: int) -> bool:
+def _within(one: Sequence, other: Sequence, edits: int) -> bool:
     """Whether so many edits suffice. Only the first difference needs each kind of edit tried."""
     same = len(commonprefix([one, other]))
     if max(len(one), len(other)) - same <= edits:

@@ -130,8 +130,8 @@ def chat_round_trip(turns: DataFrame, template: ChatTemplate = INSTRUCTION_TEMPL
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the lines that are at most one edit away from an earlier line."""
-    return deduplicate_lines(read_documents(spark, data_dir))
+    """Each document without the lines that are within one character or word of an earlier one."""
+    return deduplicate_lines(read_documents(spark, data_dir), max_word_edits=1)
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

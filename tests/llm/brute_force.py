@@ -58,8 +58,11 @@ def within_edits(one: str, other: str, edits: int) -> bool:
     )
 
 
-def without_repeated_lines(texts: list[str], edits: int = 1, min_chars: int = 16) -> list[str]:
+def without_repeated_lines(
+    texts: list[str], edits: int = 1, min_chars: int = 16, word_edits: int = 0
+) -> list[str]:
     by_length: dict[int, set[str]] = {}
+    wordings: set[tuple[str, ...]] = set()
     results = []
     for text in texts:
         kept = []
@@ -67,6 +70,10 @@ def without_repeated_lines(texts: list[str], edits: int = 1, min_chars: int = 16
             lengths = range(max(min_chars, len(line) - edits), len(line) + edits + 1)
             earlier = (other for n in lengths for other in by_length.get(n, ()))
             near = len(line) >= min_chars and any(within_edits(line, o, edits) for o in earlier)
+            words = tuple(WORD.findall(line))
+            if word_edits and len(line) >= min_chars and len(words) > 2 * word_edits:
+                near = near or any(within_edits(words, other, word_edits) for other in wordings)
+                wordings.add(words)
             if not WORD.search(line):
                 kept.append(line)
                 continue

@@ -12,7 +12,8 @@ from tests.llm.support import bag, documents, odd_documents, prose, stored_rows
 def test_sample_documents_match_brute_force(spark, small_book):
     ids, texts = zip(*sorted(stored_rows(small_book, "documents", "doc_id", "text")))
     result = deduplicated_lines(spark, small_book)
-    assert bag(result, "doc_id", "text") == Counter(zip(ids, without_repeated_lines(texts)))
+    expected = without_repeated_lines(texts, word_edits=1)
+    assert bag(result, "doc_id", "text") == Counter(zip(ids, expected))
 
 
 @pytest.mark.parametrize("edits, alphabet", [(0, "ab"), (1, "aé🙂"), (2, "abcd")])
@@ -32,6 +33,34 @@ def test_one_edit_anywhere_in_a_huge_line_is_found_but_a_swap_is_two(spark):
     assert bag(result, "doc_id", "n_near") == Counter(enumerate([0, 0, 1, 1]))
 
 
+@pytest.mark.parametrize("edits", [1, 2])
+def test_crowded_word_neighbourhoods_match_brute_force(spark, edits):
+    chance, words = random.Random(edits), ["a", "or", "naïve", "🙂\xa0🙂", "whereas"]
+    gaps = chance.choices([" ", " ", "\t ", "\r"], k=600)
+    lines = [gap.join(chance.choices(words, k=chance.randint(0, 10))) for gap in gaps]
+    texts = ["\n".join(lines[at : at + 6]) for at in range(0, len(lines), 6)]
+    docs = documents(spark, texts, partitions=2)
+    result = deduplicate_lines(docs, min_chars=6, max_word_edits=edits)
+    expected = without_repeated_lines(texts, min_chars=6, word_edits=edits)
+    assert bag(result, "doc_id", "text") == Counter(enumerate(expected))
+
+
+def test_a_line_one_word_away_is_removed_and_counted_once(spark, tmp_path):
+    start, end = prose(1, 10_000), prose(2, 10_000)
+    cases = {
+        f"{start} or {end}": 0,
+        f"{start} as {end}": 1,
+        f"{start} {end}": 1,
+        f"moreover {start} or {end}": 1,
+        f"{start} or {end}s": 1,
+        f"{start} or{end}": 1,
+        f"first {start} or {end} last": 0,
+    }
+    documents(spark, list(cases)).write.parquet(f"{tmp_path}/documents.parquet")
+    result = deduplicated_lines(spark, str(tmp_path))
+    assert bag(result, "doc_id", "n_near") == Counter(enumerate(cases.values()))
+
+
 def test_odd_rows_lose_lines_only_to_smaller_ids(spark):
     docs = odd_documents(spark)
     result = deduplicate_lines(docs).collect()

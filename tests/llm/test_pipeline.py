@@ -7,7 +7,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from loantrail.llm.queries import default_tokenizer_file
 from tests.llm import brute_force
-from tests.llm.support import documents, odd_documents, prose
+from tests.llm.support import bag, documents, odd_documents, prose
 
 
 @pytest.fixture
@@ -57,5 +57,12 @@ def test_each_stage_takes_effect_and_the_rest_is_packed(spark, tables, monkeypat
     assert packed == Counter((n, token) for n, text in kept for token in [*encode(text).ids, 0])
 
 
+def test_the_line_stage_removes_a_line_with_one_word_changed(spark):
+    first, second = (f"{prose(1)} {word} {prose(2)}" for word in ("or", "as"))
+    docs = documents(spark, [first, f"{second}\n{prose(3)}"])
+    kept = corpus_pipeline.line_dedup(spark, docs, "")
+    assert bag(kept, "doc_id", "text") == Counter(enumerate([first, prose(3)]))
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, tables):
     assert corpus_pipeline.run(spark, tables(documents(spark, []))).collect() == []
