@@ -6,13 +6,13 @@ discloses ``PMI = log(p(c | t) / p(c))`` of that, and all of it if it never occu
 corpus. A term that discloses too large a share is masked wherever it occurs, also in documents that
 do not name the entity. It becomes the nearest broader term that is safe, or else it is removed.
 
-Only terms seen near a mention can disclose anything, so only those are counted over the corpus.
+Only terms that share documents with a recurring entity can disclose anything, so only those are
+counted over the corpus. A term is paired with an entity only if it is rare enough to disclose it.
 """
 
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
@@ -50,14 +50,13 @@ _SANITISED = "text string, spans array<struct<kind: string, start: long, end: lo
 class DisclosureRules:
     """A term is masked if its PMI with an entity reaches ``threshold`` times the entity's IC.
 
-    They occur together if the term is within ``context_words`` words of a mention. Any word that
-    is seen just once would seem to disclose its neighbour fully, so a pair must be seen in
-    ``min_contexts`` differently worded places; copies of a passage are one. ``broader`` maps
-    lower-case terms to more general ones.
+    They occur together if they are in one document, however far apart. Any word that is seen just
+    once would seem to disclose its document's entities fully, so a pair must be seen in
+    ``min_contexts`` differently worded documents; those with the same terms are one. ``broader``
+    maps lower-case terms to more general ones.
     """
 
     threshold: float = 0.9
-    context_words: int = 10
     min_contexts: int = 3
     broader: Mapping[str, str] = field(default_factory=lambda: BROADER_TERMS)
 
@@ -100,17 +99,19 @@ def sanitise(docs: DataFrame, rules: DisclosureRules = DisclosureRules()) -> Dat
 def _risky_terms(texts: DataFrame, rules: DisclosureRules) -> DataFrame:
     """Per document that has any, the terms in it that disclose an entity.
 
-    Solved for a term's document count, the threshold is a ``limit`` up to which the term is risky.
-    Further copies of a context tell nothing new, so they count neither for nor against the term.
-    A term that passes its limit in one batch is safe, so its documents need not be remembered.
+    A term's ``limit`` is the greatest reach among the entities that it occurs with. A term that
+    passes its limit in one batch is safe, so its documents need not be remembered.
     """
     n_docs = texts.count()
     with Scratch(texts.sparkSession) as scratch:
-        pairs = _pairs(scratch.table(_contexts(texts, rules)), rules)
-        allowed_per_wording = f"pow({n_docs} / with_entity, 1 - {rules.threshold}D)"
-        limit = f"max(together - wordings + wordings * {allowed_per_wording})"
-        informative = extend(pairs.where(f"with_entity < {n_docs}"), term_key="xxhash64(term)")
-        limits = scratch.table(aggregate(informative, ["term_key"], limit=limit))
+        contexts = scratch.table(_contexts(texts, rules))
+        recurring = scratch.table(_recurring(contexts, n_docs, rules))
+        reaches = aggregate(recurring, ["wording"], limit="max(reach)")
+        wordings = contexts.drop("entities").join(reaches, "wording").dropDuplicates(["wording"])
+        worded = scratch.table(wordings).selectExpr("wording", "limit", "explode(terms) AS term")
+        hashed = extend(worded, term_key="xxhash64(term)")
+        limits = aggregate(hashed, ["term_key"], limit="max(limit)", n="count(*)")
+        limits = scratch.table(limits.where(f"n >= {rules.min_contexts}").drop("n"))
 
         postings = extend(_postings(texts, rules), term_key="xxhash64(term)")
         postings = scratch.table(
@@ -119,12 +120,22 @@ def _risky_terms(texts: DataFrame, rules: DisclosureRules) -> DataFrame:
             )
         )
         counts = aggregate(postings, ["term", "limit"], with_term="sum(n)")
-        risky = matching(postings, counts.where("with_term <= limit").select("term"))
+        rare = looked_up(worded, counts.drop("limit"), ["term"]).where("with_term <= limit")
+        risky = matching(postings, _disclosing(rare, recurring, n_docs, rules))
         return stored(
             aggregate(risky.selectExpr("term", "inline(docs)"), KEY, risky="collect_set(term)")
         )
 
 
+def _limit(together: str, n_docs: int, rules: DisclosureRules) -> str:
+    """The threshold, solved for the document count up to which a term is risky.
+
+    Further copies of a wording tell nothing new, so they count neither for nor against the term.
+    """
+    allowed_per_wording = f"pow({n_docs} / with_entity, 1 - {rules.threshold}D)"
+    return f"{together} - wordings + wordings * {allowed_per_wording}"
+
+
 def _postings(texts: DataFrame, rules: DisclosureRules) -> DataFrame:
     """One row per batch of documents and ``term``, with the keys of the ``docs`` that have it."""
 
@@ -143,23 +154,42 @@ def _postings(texts: DataFrame, rules: DisclosureRules) -> DataFrame:
 
 
 def _contexts(texts: DataFrame, rules: DisclosureRules) -> DataFrame:
-    """One row per document and entity in it, with the sorted terms around its mentions."""
+    """Per document with mentions, its ``entities``, its ``terms`` and their hash, ``wording``."""
+
+    @F.pandas_udf("array<struct<entities: array<string>, terms: array<string>>>")
+    def context_of(column: pd.Series) -> pd.Series:
+        return column.map(lambda text: list(_context(text, rules)))
 
-    @F.pandas_udf("array<struct<entity: string, terms: array<string>>>")
-    def contexts_of(column: pd.Series) -> pd.Series:
-        return column.map(lambda text: list(_around_mentions(text, rules)))
+    found = texts.select(F.inline_outer(context_of("text"))).where("entities IS NOT NULL")
+    return extend(found, wording="xxhash64(terms)")
 
-    return texts.select(F.inline_outer(contexts_of("text"))).where("entity IS NOT NULL")
 
+def _recurring(contexts: DataFrame, n_docs: int, rules: DisclosureRules) -> DataFrame:
+    """One row per ``wording`` of each ``entity`` with enough evidence.
 
-def _pairs(contexts: DataFrame, rules: DisclosureRules) -> DataFrame:
-    """Entities and terms with enough evidence, and in how many documents they come ``together``."""
-    near = contexts.selectExpr("entity", "xxhash64(terms) AS wording", "explode(terms) AS term")
+    An entity's ``reach`` is the limit of a term that is in all its documents; none has a higher.
+    """
+    named = contexts.selectExpr("wording", "explode(entities) AS entity")
+    named = aggregate(named, ["entity", "wording"], copies="count(*)")
+    entities = aggregate(named, ["entity"], with_entity="sum(copies)", wordings="count(*)")
+    informative = looked_up(named, entities, ["entity"]).where(
+        f"wordings >= {rules.min_contexts} AND with_entity < {n_docs}"
+    )
+    return extend(informative, reach=_limit("with_entity", n_docs, rules)).drop("wordings")
+
+
+def _disclosing(
+    terms: DataFrame, recurring: DataFrame, n_docs: int, rules: DisclosureRules
+) -> DataFrame:
+    """Of the counted ``terms`` of each wording, those that reach the threshold with some entity."""
     pairs = aggregate(
-        near, ["entity", "term"], together="count(*)", wordings="count(DISTINCT wording)"
+        terms.join(recurring, "wording").where("with_term <= reach"),
+        ["entity", "term", "with_entity", "with_term"],
+        together="sum(copies)",
+        wordings="count(*)",
     )
-    entities = aggregate(contexts, ["entity"], with_entity="count(*)")
-    return looked_up(pairs.where(f"wordings >= {rules.min_contexts}"), entities, ["entity"])
+    evident = pairs.where(f"wordings >= {rules.min_contexts}")
+    return evident.where(f"with_term <= {_limit('together', n_docs, rules)}").select("term")
 
 
 def _without(found: list[Mention], text: str) -> str:
@@ -171,16 +201,12 @@ def _without(found: list[Mention], text: str) -> str:
     return "".join([*parts, text[done:]])
 
 
-def _around_mentions(text: str, rules: DisclosureRules) -> Iterator[dict]:
-    found = mentions(text)
-    words = list(_WORD.finditer(_without(found, text))) if found else []
-    around: dict[str, set[str]] = {}
-    for mention in found:
-        at = bisect_left(words, mention.start, key=lambda word: word.start())
-        near = words[max(0, at - rules.context_words) : at + rules.context_words]
-        around.setdefault(f"{mention.kind}:{mention.value}", set()).update(w[0] for w in near)
-    for entity, near in around.items():
-        yield {"entity": entity, "terms": sorted(rules.implied(near))}
+def _context(text: str, rules: DisclosureRules) -> Iterator[dict]:
+    if found := mentions(text):
+        yield {
+            "entities": sorted({f"{mention.kind}:{mention.value}" for mention in found}),
+            "terms": sorted(rules.implied(_WORD.findall(_without(found, text)))),
+        }
 
 
 def _masked(text: str, risky: set[str], rules: DisclosureRules) -> tuple[str, list[dict]]:

@@ -10,7 +10,7 @@ from loantrail.llm.personal_data import KINDS, mentions
 from loantrail.llm.queries import personal_data_spans
 from loantrail.llm.sanitisation import sanitise
 from tests.llm import brute_force
-from tests.llm.support import bag, documents, odd_documents, odd_rows, stored_rows
+from tests.llm.support import bag, documents, odd_documents, odd_rows, prose, stored_rows
 
 PARTS = [*"a@._+- (0é🙂", "x@example.org", "10.0.0.1", ".256"]
 PARTS += ["4111 1111 1111 1111", "+1 555 010 0199"]
@@ -50,6 +50,17 @@ def test_revealing_terms_are_generalised_or_removed_also_far_from_the_entity(spa
     assert [row.text for row in found[-200:]] == texts[-200:]
 
 
+def test_a_name_at_the_top_is_tied_to_the_address_in_the_signature(spark):
+    body = prose(1, 200)
+    texts = [f"Quillfeather Often note{n} {body} jo@example.org" for n in range(3)]
+    texts += [f"Spread note{n} {body} user{n % 3}@example.org" for n in range(9)]
+    texts += [f"Often note{n} {body}" for n in range(40)]
+    found = sanitise(documents(spark, texts, partitions=2)).orderBy("doc_id").collect()
+    assert found[0].text == f"[REMOVED] Often note0 {body} [EMAIL]"
+    kinds = [[span.kind for span in row.spans] for row in found]
+    assert kinds == [["term", "email"]] * 3 + [["email"]] * 9 + [[]] * 40
+
+
 def test_overlapping_mentions_leave_nothing_behind(spark):
     found = sanitise(documents(spark, ["🙂 +1 555.010.0.199.7@example.org!"])).first()
     assert found.text == "🙂 [PHONE][EMAIL]!"
