@@ -5,6 +5,10 @@ Both sides are reduced to templates, in which each number, name and unit is a ty
 and item form an *alignment*, and an alignment counts if it fills the slots consistently, as a
 re-parameterised question does: equal values of the item stay equal, and different names different.
 
+A window that is mostly slots is *vague*: alone it would match any table of figures. With changed
+values it counts only within an unbroken run of hits that has as many words as other windows do, or
+that covers the whole item.
+
 Everything runs in the JVM. The corpus is read once, and only the hits are shuffled. A stock phrase
 that many items share does not pair each of them with every document that uses it: where it is too
 short to make a match alone, it is looked up only for the items that a document hits elsewhere too.
@@ -36,6 +40,8 @@ UNITS += ["inch", "inches", "foot", "feet"]
 _WORD, _NUMBER, _NAME, _UNIT = range(4)
 _TOKEN = r"[a-z\p{L}\p{M}]+|[0-9]+(?:[.,][0-9]+){0,8}|[%$€£¥]"
 _MAX_SLOT_SHARE = 5 / 8
+# Which of a window's slots keep their values in its key.
+_NO_SLOTS, _ALL_SLOTS, _FIRST_NAME = range(3)
 
 # Bare window keys are small enough to broadcast for a hundred thousand items and more.
 _BROADCAST_KEYS = 20_000_000
@@ -93,7 +99,8 @@ def _matches(docs: DataFrame, benchmark: DataFrame, rules: MatchRules) -> DataFr
         coded = keyed(docs).selectExpr(*KEY, f"{_codes('text')} AS codes")
         keys = broadcast_if_small(index.select("window_key").distinct(), limit=_BROADCAST_KEYS)
         hits = _windows(coded, widths).join(keys, "window_key", "left_semi")
-        return stored(_judged(_paired(hits, index, rules, scratch), rules))
+        pairs = _paired(_with_value_keys(hits).drop("keeps"), index, rules, scratch)
+        return stored(_judged(_widened(pairs, rules), rules))
 
 
 def _paired(hits: DataFrame, index: DataFrame, rules: MatchRules, scratch: Scratch) -> DataFrame:
@@ -108,17 +115,22 @@ def _paired(hits: DataFrame, index: DataFrame, rules: MatchRules, scratch: Scrat
 
 
 def _stock_phrases(index: DataFrame, rules: MatchRules) -> DataFrame:
-    """The common windows of each ``form``, if even all of them together are not enough."""
+    """The common windows of each ``form``, if even all of them together are not enough.
+
+    Windows of nothing but placeholders never make a match alone, so they are always among them.
+    """
     common = aggregate(index, ["window_key"], n="count(*)").where(f"n > {_COMMON_WINDOW}")
+    bare = index.where(f"n_words = 0 AND keeps = {_NO_SLOTS}")
     positions = "explode(sequence(item_at, item_at + size(item_codes) - 1)) AS position"
     covered = aggregate(
-        matching(index, common.drop("n")).selectExpr("*", positions),
+        matching(index, common.drop("n")).unionByName(bare).selectExpr("*", positions),
         ["form", "item_tokens"],
         matched_tokens="size(collect_set(position))",
         window_keys="collect_set(window_key)",
     )
     too_short = covered.where(f"NOT ({_enough(rules)})")
-    return too_short.selectExpr("form", "explode(window_keys) AS window_key")
+    phrases = too_short.selectExpr("form", "explode(window_keys) AS window_key")
+    return phrases.unionByName(bare.select("form", "window_key")).distinct()
 
 
 def _enough(rules: MatchRules) -> str:
@@ -139,17 +151,12 @@ def _codes(text: str) -> str:
 
 
 def _windows(coded: DataFrame, widths: list[int]) -> DataFrame:
-    """One row per window: its position ``at``, its ``window_codes`` and its ``window_key``.
-
-    A window that is mostly slots would match every table of figures, so it keeps its values.
-    """
+    """One row per window: its position ``at``, ``window_codes`` and template's ``window_key``."""
 
     def key(width: int) -> str:
         codes = [f"get(codes, at + {offset})" for offset in range(width)]
-        n_slots = " + ".join(f"int({code} & 3 != {_WORD})" for code in codes)
         template = ", ".join(f"if({code} & 3 = {_WORD}, {code}, {code} & 3)" for code in codes)
-        too_vague = f"{n_slots} > {int(width * _MAX_SLOT_SHARE)}"
-        return f"if({too_vague}, xxhash64({', '.join(codes)}), xxhash64({template}))"
+        return f"xxhash64({template})"
 
     others = [name for name in coded.columns if name != "codes"]
     # The outer form keeps Catalyst from tokenising twice to see whether there are any tokens.
@@ -164,6 +171,20 @@ def _windows(coded: DataFrame, widths: list[int]) -> DataFrame:
     )
 
 
+def _with_value_keys(windows: DataFrame) -> DataFrame:
+    """Repeat each window without words under keys with values; ``keeps`` says which they hold.
+
+    An item such as "Add 3, 4, 5, 6" has no word but its first, which looks like a name.
+    """
+    keys = f"""if(exists(window_codes, code -> code & 3 = {_WORD}), array(window_key), array(
+        window_key,
+        xxhash64(window_codes),
+        if(window_codes[0] & 3 = {_NAME}, xxhash64(window_key, window_codes[0]), NULL)))"""
+    others = [name for name in windows.columns if name != "window_key"]
+    repeated = windows.selectExpr(*others, f"posexplode({keys}) AS (keeps, window_key)")
+    return repeated.where("window_key IS NOT NULL")
+
+
 def _item_windows(benchmark: DataFrame, rules: MatchRules) -> DataFrame:
     """The windows of each item as written, and as it reads once its capitals no longer show."""
     items = benchmark.selectExpr(
@@ -176,7 +197,44 @@ def _item_windows(benchmark: DataFrame, rules: MatchRules) -> DataFrame:
     widths = list(range(min(rules.shortest_item, rules.window), rules.window + 1))
     windows = _windows(coded.where(f"item_tokens >= {rules.shortest_item}"), widths)
     full = windows.where(f"size(window_codes) = least(item_tokens, {rules.window})")
-    return full.withColumnsRenamed({"at": "item_at", "window_codes": "item_codes"})
+    is_word = f"int(window_codes[0] & 3 = {_WORD})"
+    so_far = "PARTITION BY item_id, wording, form ORDER BY at"
+    counted = extend(
+        full,
+        n_words=f"size(filter(window_codes, code -> code & 3 = {_WORD}))",
+        words_before=f"sum({is_word}) OVER ({so_far}) - {is_word}",
+    )
+    index = _with_value_keys(counted).where(f"keeps != {_FIRST_NAME} OR at = 0")
+    return index.withColumnsRenamed({"at": "item_at", "window_codes": "item_codes"})
+
+
+def _widened(hits: DataFrame, rules: MatchRules) -> DataFrame:
+    """The hits that count, alone or within their run.
+
+    An alignment that gains vague hits is judged both ``widened`` by them and without them, so
+    figures that disagree cannot hide the prose beside them.
+    """
+    alignment = f"PARTITION BY {', '.join(KEY)}, item_id, wording, form, at - item_at"
+    vague = f"size(item_codes) - n_words > size(item_codes) * {_MAX_SLOT_SHARE}"
+    numbered = extend(
+        hits,
+        alone=f"NOT ({vague}) OR item_codes = window_codes",
+        run=f"item_at - dense_rank() OVER ({alignment} ORDER BY item_at)",
+    )
+    run = f"OVER ({alignment}, run)"
+    measured = extend(
+        numbered,
+        all_alone=f"min(alone) OVER ({alignment})",
+        run_tokens=f"max(item_at + size(item_codes)) {run} - min(item_at) {run}",
+        run_words=f"max(words_before + n_words) {run} - min(words_before) {run}",
+        worded=f"max(n_words > 0 OR keeps = {_FIRST_NAME}) {run}",
+    )
+    enough_words = rules.window - int(rules.window * _MAX_SLOT_SHARE)
+    counting = measured.where(
+        f"alone OR run_words >= {enough_words} OR (worded AND run_tokens = item_tokens)"
+    )
+    readings = "if(alone AND NOT all_alone, array(false, true), array(NOT alone))"
+    return counting.selectExpr(*hits.columns, f"explode({readings}) AS widened")
 
 
 def _judged(hits: DataFrame, rules: MatchRules) -> DataFrame:
@@ -186,13 +244,14 @@ def _judged(hits: DataFrame, rules: MatchRules) -> DataFrame:
         *item,
         "form",
         "item_tokens",
+        "widened",
         "at - item_at AS shift",
         """inline(transform(item_codes, (code, offset) ->
             struct(item_at + offset AS position, code AS old, window_codes[offset] AS new)))""",
     )
     alignments = aggregate(
         pairs,
-        [*item, "form", "item_tokens", "shift"],
+        [*item, "form", "item_tokens", "widened", "shift"],
         positions="collect_set(position)",
         changed="collect_set(if(old != new, position, NULL))",
         fills=f"collect_set(if(old & 3 != {_WORD}, struct(old, new), NULL))",

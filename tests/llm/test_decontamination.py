@@ -45,6 +45,35 @@ def test_consistent_rewrites_are_caught_and_lookalikes_are_not(spark, monkeypatc
     assert [row.contaminated for row in flagged] == [bool(some) for some in found]
 
 
+def test_items_that_are_mostly_slots_are_found_with_other_values(spark):
+    def figures(start, count=20):
+        return " ".join(map(str, range(start, start + count)))
+
+    items = [
+        "What is 15% of 200?",
+        "Add 3 hours 20 minutes to 4 hours 55 minutes.",
+        f"Sort {figures(0)}",
+        f"take {figures(30, 9)} less {figures(40, 9)} plus {figures(50, 9)} {prose(50, 30)}",
+        f"{prose(51, 20)} {figures(60, 9)} 7 7 7 7",
+    ]
+    cases = {
+        "What is 25% of 300?": [0],
+        "What is 25% off 300?": [],
+        "Add 5 hours 10 minutes to 2 hours 45 minutes.": [1],
+        "Add 5 hours 10 minutes to 2 days 45 minutes.": [],
+        "5 hours 10 minutes to 2 hours 45 minutes": [],
+        f"Sort {figures(100)}": [2],
+        f"Table {figures(100)}": [],
+        figures(0): [2],
+        f"take {figures(130, 9)} less {figures(140, 9)} plus": [3],
+        f"{figures(130, 9)} less {figures(140, 9)}": [],
+        f"{prose(51, 20)} {figures(160, 13)}": [4],
+    }
+    docs = documents(spark, [f"{prose(n)}. {text} {prose(-n)}" for n, text in enumerate(cases)])
+    flagged = flag_contamination(docs, benchmark(spark, items)).orderBy("doc_id").collect()
+    assert [[item.item_id for item in row["items"]] for row in flagged] == list(cases.values())
+
+
 def test_a_stock_phrase_counts_towards_a_match_but_does_not_pair_all_with_all(spark, monkeypatch):
     phrase = "choose the best answer to the question that follows here"
     questions = [prose(1000 + n, 20).split() for n in range(50)]
