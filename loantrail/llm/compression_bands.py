@@ -26,20 +26,27 @@ from loantrail.llm.workers import release_memory
 # Length in bytes, then the lowest and the highest ratio that prose of this length has at level 3.
 PROSE_BANDS = (
     (64, 0.35, 1.00),
-    (256, 0.29, 0.97),
-    (512, 0.24, 0.84),
-    (1024, 0.20, 0.77),
-    (4096, 0.17, 0.70),
-    (65536, 0.12, 0.62),
+    (128, 0.32, 0.95),
+    (256, 0.29, 0.83),
+    (512, 0.24, 0.75),
+    (1024, 0.20, 0.66),
+    (2048, 0.185, 0.58),
+    (4096, 0.17, 0.55),
+    (65536, 0.12, 0.52),
 )
 
 _SYMBOLS = b"#*$%&|<>"
+_ASCII = bytes(range(128))
 _FRAME_BYTES = 9
 
 
 @dataclass(frozen=True)
 class QualityRules:
-    """Between two lengths of ``bands`` the limits are interpolated; beyond them they stay level."""
+    """Between two lengths of ``bands`` the limits are interpolated; beyond them they stay level.
+
+    Prose in scripts with many characters compresses less, so the upper limit rises by
+    ``non_ascii_allowance`` times the share of bytes outside ASCII.
+    """
 
     min_words: int = 20
     repeat_window: int = 8
@@ -48,6 +55,7 @@ class QualityRules:
     level: int = 3
     chunk_bytes: int = 1024
     max_odd_chunk_share: float = 0.3
+    non_ascii_allowance: float = 0.12
 
 
 class _Assessment(NamedTuple):
@@ -115,12 +123,15 @@ class _Assessor:
         ratio = self._ratio(data) if data else math.nan
         low, high = self._band(max(1, len(data)))
         chunks, odd_chunks = self._count_chunks(data)
+        too_odd = odd_chunks > rules.max_odd_chunk_share * chunks
+        # Where sound chunks remain, the odd ones are the reason for a high ratio.
+        partly_odd = too_odd and odd_chunks < chunks
         faults = {
             "few_words": too_short,
             "repeated_words": too_repetitive,
             "repetitive": ratio < low,
-            "incompressible": ratio > high,
-            "odd_chunks": odd_chunks > rules.max_odd_chunk_share * chunks,
+            "incompressible": ratio > high + self._allowance(data) and not partly_odd,
+            "odd_chunks": too_odd,
         }
         reason = next((name for name, found in faults.items() if found), None)
         return _Assessment(
@@ -143,9 +154,15 @@ class _Assessor:
         if len(data) < size:
             return 0, 0
         starts = [*range(0, len(data) - size, size), len(data) - size]
-        inside = sum(low <= self._ratio(data[start : start + size]) <= high for start in starts)
+        chunks = (data[start : start + size] for start in starts)
+        inside = sum(low <= self._ratio(chunk) <= high + self._allowance(chunk) for chunk in chunks)
         return len(starts), len(starts) - inside
 
+    def _allowance(self, data: bytes) -> float:
+        if data.isascii():
+            return 0.0
+        return self._rules.non_ascii_allowance * len(data.translate(None, _ASCII)) / len(data)
+
     def _ratio(self, data: bytes) -> float:
         return (len(self._compressor.compress(data)) - _FRAME_BYTES) / len(data)
 

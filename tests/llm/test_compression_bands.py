@@ -1,5 +1,6 @@
 import base64
 import random
+import string
 from collections import Counter
 
 from loantrail.llm.compression_bands import assess_quality, drop_low_quality
@@ -39,6 +40,24 @@ def test_each_rule_gives_its_reason(spark):
     assert found == Counter((n, reason, not reason) for n, reason in enumerate(cases.values()))
 
 
+def test_random_words_fall_outside_the_band_and_prose_stays(spark):
+    # Junk, and an imitation of Chinese prose, made up for the test.
+    chance = random.Random(1)
+
+    def words(alphabet, count, weights=None):
+        sizes = chance.choices(range(2, 11), k=count)
+        return " ".join("".join(chance.choices(alphabet, weights, k=size)) for size in sizes)
+
+    junk = [words(string.ascii_lowercase, count) for count in (350, 1000, 4000)]
+    junk += [words(string.ascii_letters + string.digits + "+/", count) for count in (30, 60, 100)]
+    hanzi = [chr(code) for code in chance.sample(range(0x4E00, 0x9FA0), 2000)]
+    clean = [prose(count, count) for count in (30, 100, 350, 4000)]
+    clean += [words(hanzi, 250, [1 / (rank + 3) for rank in range(len(hanzi))])]
+    reasons = ["incompressible"] * len(junk) + [None] * len(clean)
+    found = bag(assess_quality(documents(spark, junk + clean)), "doc_id", "reason")
+    assert found == Counter(enumerate(reasons))
+
+
 def test_odd_rows_are_judged_one_by_one(spark):
     docs = odd_documents(spark)
     expected = Counter((n, *quality_measures(text)) for n, text in odd_rows())
