@@ -70,7 +70,7 @@ DEFAULT_RULES = (
     SecretRule("private_key", f"-----BEGIN {_KEY_LABEL}(?:{_WHOLE_KEY}|{_CUT_OFF_KEY})"),
     SecretRule("jwt", r"eyJ(?<![\w-]eyJ)[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{8,}"),
     SecretRule("bearer", r"Bearer [\w.~+/-]{20,}=*"),
-    SecretRule("url_login", r"://[^\s/:@]{1,64}:[^\s/@]{3,128}@"),
+    SecretRule("url_login", r"://[^\s/:@]++:[^\s/@]{3,}+@"),
 )
 
 

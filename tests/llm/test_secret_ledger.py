@@ -48,6 +48,14 @@ def test_further_formats_are_found(spark):
     assert bag(found, "path.doc_id", "explode(secrets.kind)") == Counter(enumerate(texts))
 
 
+def test_a_login_in_a_url_is_found_at_any_length(spark):
+    logins = [f"://{'u' * user}:{'x' * word}@" for user, word in [(6, 129), (65, 6), (9, 500_000)]]
+    texts = [f"https{login}example.org/" for login in logins] + ["https://" + "x:" * 500_000]
+    found = scan_history(documents(spark, texts), BlobLedger(spark))
+    expected = Counter((n, "url_login", 5, 5 + len(login)) for n, login in enumerate(logins))
+    assert bag(found, "path.doc_id", "inline(secrets)") == expected
+
+
 def test_the_span_of_a_private_key_covers_its_body(spark):
     begin, end = (f"-----{mark} EC PRIVATE KEY-----" for mark in ("BEGIN", "END"))
     line = "\n" + "MadeUp+/" * 8
