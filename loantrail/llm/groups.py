@@ -12,9 +12,11 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from loantrail.llm.documents import joined_bytes
 from loantrail.llm.workers import release_memory
+from loantrail.operators.sizing import widened
 
 _RECORDS_AT_ONCE = 1 << 19
 _RECORDS_PER_BUCKET = 1 << 17
+_BUCKETS_PER_TASK = 32
 
 
 def whole_groups(
@@ -64,6 +66,7 @@ def repeated_records(
 
     fields = [(name, pa.from_numpy_dtype(record_type[name])) for name in record_type.names]
     packed = source.mapInArrow(deal, "bucket long, records binary, known binary")
+    packed = widened(packed, math.ceil(n_buckets / _BUCKETS_PER_TASK), "bucket")
     return packed.groupBy("bucket").applyInArrow(sift, from_arrow_schema(pa.schema(fields)))
 
 

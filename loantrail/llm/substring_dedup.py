@@ -3,7 +3,8 @@
 A *window* is a string of ``min_bytes`` bytes. Equal windows must meet in one shard, wherever their
 documents lie, so shards are cut by content: a window's *anchor* is the smallest hash of its
 substrings of about half its length, and consecutive windows with the same anchor travel as one
-*fragment*. A fragment whose anchor occurs nowhere else cannot match, and stays behind.
+*fragment*. A fragment whose anchor occurs nowhere else cannot match, and stays behind. Copies of
+a whole text are searched once, under the smallest of their ids.
 
 Each shard's fragments are laid end to end and suffix-sorted. A run of suffixes with long enough
 common prefixes is one repeated window, and the run's smallest document id owns it.
@@ -14,6 +15,7 @@ second pass, now keyed by their own bytes, so the result is exact and no shard g
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,12 +28,14 @@ from loantrail.llm.groups import repeated_records, whole_groups
 from loantrail.llm.scratch import Scratch, stored
 from loantrail.llm.suffix_array import permuted_lcp, suffix_array, words_at_every_byte
 from loantrail.operators.frames import aggregate
-from loantrail.operators.skew import broadcast_if_small
+from loantrail.operators.sizing import tasks_for, widened
+from loantrail.operators.skew import broadcast_if_small, looked_up
 
 _FRAGMENT = np.dtype([("key", "i8"), ("version", "i8"), ("start", "i4"), ("windows", "i1")])
 _MATCHES = "doc_key long, version long, start int, end int, fragment binary"
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 _WINDOWS_AT_ONCE = 1 << 16
+_TEXT_BYTES_PER_TASK = 1 << 26
 
 
 def remove_repeated_passages(
@@ -54,8 +58,16 @@ def remove_repeated_passages(
         raise ValueError("min_bytes must be at least 8")
     texts = keyed(docs).selectExpr(*KEY, "binary(text) AS text")
     with Scratch(docs.sparkSession) as scratch:
+        digests = scratch.table(
+            texts.selectExpr(*KEY, "octet_length(text) AS n_bytes", "sha2(text, 256) AS digest")
+        ).where(f"n_bytes >= {min_bytes}")
+        n_bytes = digests.selectExpr("sum(n_bytes)").first()[0] or 0
+        copies = scratch.table(_later_copies(digests))
+        originals = texts.join(broadcast_if_small(copies.select("version")), "version", "left_anti")
         with Scratch(docs.sparkSession) as anchor_tables:
-            fragments = scratch.table(_fragments(texts, min_bytes, hot_anchor, anchor_tables))
+            fragments = scratch.table(
+                _fragments(originals, n_bytes, min_bytes, hot_anchor, anchor_tables)
+            )
         first = scratch.table(_matches(fragments, min_bytes, shard_fragments))
         survivors = first.where("fragment IS NOT NULL").selectExpr(
             "hash(fragment) AS key", "false AS spread", *KEY, "start", "fragment"
@@ -63,9 +75,10 @@ def remove_repeated_passages(
         spans = first.where("fragment IS NULL").union(
             _matches(survivors, min_bytes, shard_fragments)
         )
-        removed = stored(_per_document(spans, KEY, spans="struct(start, end)"))
+        tasks = _tasks(first, n_bytes)
+        removed = stored(_per_document(spans.union(copies), tasks, KEY, spans="struct(start, end)"))
 
-    rows = with_findings(docs.select("doc_id", "text"), removed).selectExpr(
+    rows = with_findings(docs.select("doc_id", "text"), widened(removed, tasks, *KEY)).selectExpr(
         "row.doc_id", "binary(coalesce(row.text, '')) AS text", "coalesce(spans, array()) AS spans"
     )
     n_bytes = F.octet_length("text").cast("long").alias("n_bytes")
@@ -73,15 +86,28 @@ def remove_repeated_passages(
     return cut.select("doc_id", "n_bytes", "cut.*")
 
 
-def _per_document(rows: DataFrame, key: list[str], **sets: str) -> DataFrame:
+def _later_copies(digests: DataFrame) -> DataFrame:
+    """A span over each text that a document with a smaller id holds as well."""
+    firsts = aggregate(digests, ["digest"], first="min(doc_key)", n="count(*)").where("n > 1")
+    later = looked_up(digests, firsts, ["digest"]).where("doc_key > first")
+    return later.selectExpr(*KEY, "0 AS start", "n_bytes AS end", "binary(NULL) AS fragment")
+
+
+def _tasks(pieces: DataFrame, n_bytes: int) -> int:
+    """How many tasks it takes to bring stored pieces together with the texts they lie in."""
+    return max(tasks_for(pieces), math.ceil(n_bytes / _TEXT_BYTES_PER_TASK))
+
+
+def _per_document(rows: DataFrame, tasks: int, key: list[str], **sets: str) -> DataFrame:
     """A document's rows are scattered, so collecting them before the shuffle would gain nothing."""
     collected = {name: f"collect_set({value})" for name, value in sets.items()}
-    return aggregate(rows.repartition(*key), key, **collected)
+    return aggregate(widened(rows, tasks, *key), key, **collected)
 
 
-def _fragments(texts: DataFrame, min_bytes: int, hot_anchor: int, scratch: Scratch) -> DataFrame:
+def _fragments(
+    texts: DataFrame, n_bytes: int, min_bytes: int, hot_anchor: int, scratch: Scratch
+) -> DataFrame:
     """The fragments that may hold a repeated window, with the ``key`` that shards them."""
-    n_bytes = texts.selectExpr("sum(octet_length(text))").first()[0] or 0
     expected = 2 * n_bytes / (_anchor_choices(min_bytes) + 1)
     places = scratch.table(
         repeated_records(texts, lambda batch: _places(batch, min_bytes), _FRAGMENT, expected)
@@ -90,7 +116,8 @@ def _fragments(texts: DataFrame, min_bytes: int, hot_anchor: int, scratch: Scrat
     counts = aggregate(places, ["key"], n="count(*)").where(f"n > {hot_anchor}")
     hot = scratch.table(counts.selectExpr("key", "ceil(sqrt(n)) AS salts"))
 
-    wanted = _per_document(places, ["version"], places="struct(start, windows, key)")
+    tasks = _tasks(places, n_bytes)
+    wanted = _per_document(places, tasks, ["version"], places="struct(start, windows, key)")
     fragments = texts.join(wanted, "version").selectExpr(*KEY, "text", "inline(sort_array(places))")
     fragments = fragments.selectExpr(
         *KEY, "key", "start", f"substring(text, start + 1, windows + {min_bytes - 1}) AS fragment"
@@ -157,9 +184,20 @@ def _matches(fragments: DataFrame, min_bytes: int, shard_fragments: int) -> Data
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in whole_groups(batches, "key", shard_fragments):
-            yield from _search_shard(shard, min_bytes)
+            if shared := _across_documents(shard):
+                yield from _search_shard(shared, min_bytes)
+
+    by_key = widened(fragments, tasks_for(fragments), "key")
+    return by_key.sortWithinPartitions("key").mapInArrow(search, _MATCHES)
+
 
-    return fragments.repartition("key").sortWithinPartitions("key").mapInArrow(search, _MATCHES)
+def _across_documents(shard: pa.RecordBatch) -> pa.RecordBatch:
+    """Leave out the anchors that repeat only within one document, where nothing is removed."""
+    keys, docs = shard["key"].to_numpy(), shard["doc_key"].to_numpy()
+    groups = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    shared = np.minimum.reduceat(docs, groups) < np.maximum.reduceat(docs, groups)
+    spread = shard["spread"].to_numpy(zero_copy_only=False)
+    return shard.filter(np.repeat(shared, np.diff(groups, append=len(keys))) | spread)
 
 
 def _search_shard(shard: pa.RecordBatch, min_bytes: int) -> Iterator[pa.RecordBatch]:

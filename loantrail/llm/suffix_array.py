@@ -3,6 +3,9 @@
 Suffixes are sorted by induction (Nong, Zhang and Chan, "Linear Suffix Array Construction by Almost
 Pure Induced-Sorting", 2009). Common prefixes are computed in text order (Kärkkäinen, Manzini and
 Puglisi, "Permuted Longest-Common-Prefix Array", 2009).
+
+Induction starts from the sorted leftmost-smaller suffixes. Where their first few bytes tell them
+apart they are sorted by those, and otherwise by recursion, which takes linear time on any text.
 """
 
 from __future__ import annotations
@@ -11,13 +14,16 @@ import numpy as np
 
 _PENDING = -1
 
+# Sorting by prefixes gives way to recursion after so many steps, for any suffix or on average.
+_MOST_STEPS, _MEAN_STEPS = 128, 8
+
 
 def suffix_array(data: np.ndarray) -> np.ndarray:
     """The start positions of the suffixes of some bytes, in lexical order."""
     text = np.zeros(len(data) + 1, np.uint16)
     text[:-1] = data
     text[:-1] += 1
-    return _sorted_suffixes(text)[1:] if len(data) else np.zeros(0, np.intp)
+    return _sorted_suffixes(text, data)[1:] if len(data) else np.zeros(0, np.intp)
 
 
 def permuted_lcp(data: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
@@ -51,11 +57,13 @@ def words_at_every_byte(data: np.ndarray) -> np.ndarray:
     return np.ndarray(len(data) + 1, "<u8", padded, strides=1).copy()
 
 
-def _sorted_suffixes(text: np.ndarray) -> np.ndarray:
-    """``text`` has at least two symbols and ends with the only zero."""
+def _sorted_suffixes(text: np.ndarray, data: np.ndarray | None = None) -> np.ndarray:
+    """``text`` has at least two symbols and ends with the only zero; it may stand for ``data``."""
     smaller = _smaller_than_next(text)
     is_leftmost = np.append(False, smaller[1:] & ~smaller[:-1])
     leftmost = np.flatnonzero(is_leftmost)
+    if data is not None and (seeds := _sorted_by_prefixes(data, leftmost[:-1])) is not None:
+        return _induced(text, smaller, np.append(len(data), seeds))
 
     roughly = _induced(text, smaller, leftmost[np.argsort(text[leftmost], kind="stable")])
     in_order = roughly[is_leftmost[roughly]]
@@ -65,6 +73,28 @@ def _sorted_suffixes(text: np.ndarray) -> np.ndarray:
     return _induced(text, smaller, in_order)
 
 
+def _sorted_by_prefixes(data: np.ndarray, starts: np.ndarray) -> np.ndarray | None:
+    """Sort some suffixes, a few more bytes of the tied ones at a time; None if ties persist."""
+    words, order = words_at_every_byte(data), starts.copy()
+    tied, groups = np.arange(len(starts)), np.zeros(len(starts), np.uint64)
+    depth, budget = 0, _MEAN_STEPS * len(starts)
+    for _ in range(_MOST_STEPS):
+        if not 0 < len(tied) <= budget:
+            break
+        suffixes, group_bytes = order[tied], (int(groups[-1]).bit_length() + 7) // 8
+        keys = words.take(suffixes + depth, mode="clip").byteswap()
+        if group_bytes:
+            keys = groups << (64 - 8 * group_bytes) | keys >> (8 * group_bytes)
+        by_key = keys.argsort()
+        order[tied], keys = suffixes[by_key], keys[by_key]
+        depth, budget = depth + 8 - group_bytes, budget - len(tied)
+
+        opens = np.append(True, keys[1:] != keys[:-1])
+        shared = ~(opens & np.roll(opens, -1))
+        tied, groups = tied[shared], np.cumsum(opens[shared], dtype=np.uint64)
+    return None if len(tied) else order
+
+
 def _smaller_than_next(text: np.ndarray) -> np.ndarray:
     """Classify the suffixes; those in a run of one symbol are of the same type as its last."""
     run_ends = np.flatnonzero(text[:-1] != text[1:])

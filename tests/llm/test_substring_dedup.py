@@ -9,6 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from loantrail.llm import substring_dedup
 from loantrail.llm.queries import repeated_passages
 from loantrail.llm.substring_dedup import remove_repeated_passages
 from loantrail.llm.suffix_array import permuted_lcp, suffix_array
@@ -53,6 +54,32 @@ def test_tiny_shards_and_spread_anchors_change_nothing(spark, width):
     assert bag(result, *RESULT) == Counter(without_repeated_passages(rows, width))
 
 
+def test_prose_is_sorted_without_recursion_and_long_repeats_with_it(monkeypatch):
+    def check(text: bytes):
+        expected = sorted(range(len(text)), key=lambda at: text[at:])
+        assert list(suffix_array(np.frombuffer(text, np.uint8))) == expected
+
+    check(prose(1, 400).encode() * 3)
+    monkeypatch.delattr("loantrail.llm.suffix_array._substring_names")
+    check((prose(1, 1500) + prose(1, 12)).encode())
+
+
+def test_copies_of_a_text_are_searched_once_and_in_tasks_of_bounded_size(spark, monkeypatch):
+    def recorded(fragments, *limits, matches=substring_dedup._matches):
+        found = matches(fragments, *limits)
+        passes.append((bag(fragments, "doc_key"), found.rdd.getNumPartitions()))
+        return found
+
+    passes, text = [], prose(1, 400)
+    monkeypatch.setattr(substring_dedup, "_matches", recorded)
+    monkeypatch.setattr("loantrail.operators.sizing.ROWS_PER_TASK", 16)
+    rows = [(1, text), (1, text), (2, text), (3, prose(2) + text), (None, text), (4, "a"), (5, "a")]
+    result = remove_repeated_passages(documents(spark, rows))
+    assert bag(result, *RESULT) == Counter(without_repeated_passages(rows))
+    searched, tasks = passes[0]
+    assert set(searched) == {(1,), (3,)} and searched.total() <= 16 * tasks
+
+
 def test_odd_rows_match_brute_force(spark):
     result = remove_repeated_passages(odd_documents(spark))
     assert bag(result, *RESULT) == Counter(without_repeated_passages(odd_rows()))
