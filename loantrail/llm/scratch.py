@@ -4,14 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loantrail.sources.scratch import new_folder
-
-_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+from loantrail.sources.scratch import new_folder, written
 
 
 def stored(rows: DataFrame) -> DataFrame:
     """Compute the rows now and read them from a new table, which stays for as long as needed."""
-    return _written(rows, new_folder(rows.sparkSession))
+    return written(rows, new_folder(rows.sparkSession))
 
 
 class Scratch:
@@ -31,16 +29,4 @@ class Scratch:
 
     def table(self, rows: DataFrame) -> DataFrame:
         self._tables += 1
-        return _written(rows, f"{self._folder}/{self._tables}")
-
-
-def _written(rows: DataFrame, path: str) -> DataFrame:
-    """Nothing is recomputed from a written table's shuffles, so Spark may free them at once."""
-    spark = rows.sparkSession
-    before = spark.conf.get(_FREE_SHUFFLE_FILES)
-    spark.conf.set(_FREE_SHUFFLE_FILES, "true")
-    try:
-        rows.write.parquet(path, compression="zstd")
-    finally:
-        spark.conf.set(_FREE_SHUFFLE_FILES, before)
-    return spark.read.schema(rows.schema).parquet(path)
+        return written(rows, f"{self._folder}/{self._tables}")
