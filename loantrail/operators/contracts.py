@@ -11,6 +11,7 @@ from loantrail.functions.arithmetic import PUBLISHED, Rules, money, money_total,
 from loantrail.functions.months import is_month_end, months_from
 from loantrail.functions.risk import ROW_DAYS
 from loantrail.operators.frames import aggregate, extend
+from loantrail.operators.sizing import tasks_for
 
 CUSTOMER_MONTH = ("customer_id", "snapshot_date")
 CONTRACT_MONTH = (*CUSTOMER_MONTH, "instr_nbr")
@@ -78,9 +79,12 @@ def row_totals(active: DataFrame, rules: Rules = PUBLISHED) -> DataFrame:
     return active.selectExpr(*CONTRACT_MONTH, *values)
 
 
-def contract_totals(totals: DataFrame) -> DataFrame:
-    """Merge totals into one row per contract-month. Merging in stages gives exactly the same."""
-    return aggregate(totals, CONTRACT_MONTH, **_merged())
+def contract_totals(totals: DataFrame, *kept: str) -> DataFrame:
+    """Merge totals into one row per contract-month. Merging in stages gives exactly the same.
+
+    ``kept`` names further columns that follow from the contract-month.
+    """
+    return aggregate(totals, [*CONTRACT_MONTH, *kept], **_merged())
 
 
 def settled_totals(totals: DataFrame) -> DataFrame:
@@ -88,12 +92,14 @@ def settled_totals(totals: DataFrame) -> DataFrame:
 
     The first shuffle deals a customer's contracts over many salts, so a very large customer is
     reduced by many tasks. The second is by customer alone, and windows over their months share it.
+    The rows are counted first, so that both take enough tasks to keep the hash tables small.
     """
+    tasks = tasks_for(totals)
     salted = extend(totals, salt=f"pmod(xxhash64(instr_nbr), {_CONTRACT_SALTS})")
     part = [*CUSTOMER_MONTH, "salt"]
-    contracts = aggregate(salted.repartition(*part), [*part, "instr_nbr"], **_merged())
+    contracts = aggregate(salted.repartition(tasks, *part), [*part, "instr_nbr"], **_merged())
     parts = aggregate(contracts, part, **_merged(), credit_limit=f"sum({_CREDIT_LIMIT})")
-    by_customer = parts.repartition("customer_id")
+    by_customer = parts.repartition(tasks, "customer_id")
     return aggregate(by_customer, CUSTOMER_MONTH, **_merged(), credit_limit="sum(credit_limit)")
 
 

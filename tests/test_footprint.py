@@ -58,3 +58,7 @@ def assert_bounded_tasks(plans: str, months: int = MONTHS) -> None:
 
 def test_a_store_cycle_does_not_shuffle_features_just_to_write_them(plans_of):
     assert not shuffles(plans_of("run_store_cycle"), "snapshot_date")
+
+
+def test_monthly_utilisation_takes_more_tasks_for_more_rows(plans_of):
+    assert_bounded_tasks(plans_of("monthly_utilisation"))
