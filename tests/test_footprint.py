@@ -8,7 +8,7 @@ from pyspark.sql import DataFrameWriter
 import loantrail
 from loantrail.definitions import has_plain_sql
 from loantrail.operators import sizing
-from tests.support import assert_same, correction, defined, loan, write_tables
+from tests.support import assert_same, correction, defined, loan, settings, write_tables
 
 CUSTOMERS, MONTHS, LOAD = 10, 4, 4
 
@@ -60,5 +60,12 @@ def test_a_store_cycle_does_not_shuffle_features_just_to_write_them(plans_of):
     assert not shuffles(plans_of("run_store_cycle"), "snapshot_date")
 
 
+def test_a_rule_switch_compares_features_without_shuffling_them(spark, plans_of):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plans = plans_of("switch_feature_rules")
+    assert "SortMergeJoin" in plans and not shuffles(plans, "customer_id", "snapshot_date")
+    assert not re.search(r"hashpartitioning\(customer_id.*ENSURE_REQUIREMENTS", plans)
+
+
 def test_monthly_utilisation_takes_more_tasks_for_more_rows(plans_of):
     assert_bounded_tasks(plans_of("monthly_utilisation"))
