@@ -67,5 +67,13 @@ def test_a_rule_switch_compares_features_without_shuffling_them(spark, plans_of)
     assert not re.search(r"hashpartitioning\(customer_id.*ENSURE_REQUIREMENTS", plans)
 
 
+def test_a_restatement_rewrites_its_slices_in_bounded_tasks(spark, plans_of):
+    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        plans = plans_of("restate_features")
+    reached_months, tables = 2, 5
+    tasks = shuffles(plans, "customer_id", "snapshot_date")
+    assert sum(LOAD * count >= CUSTOMERS * reached_months for count in tasks) == 2 * tables
+
+
 def test_monthly_utilisation_takes_more_tasks_for_more_rows(plans_of):
     assert_bounded_tasks(plans_of("monthly_utilisation"))
