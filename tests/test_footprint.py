@@ -75,5 +75,11 @@ def test_a_restatement_rewrites_its_slices_in_bounded_tasks(spark, plans_of):
     assert sum(LOAD * count >= CUSTOMERS * reached_months for count in tasks) == 2 * tables
 
 
+def test_a_backfill_shares_one_shuffle_among_the_horizons(plans_of):
+    plans = plans_of("backfill_all_roots")
+    assert plans.count("InMemoryTableScan") == 4
+    assert "REBALANCE" not in plans and "ENSURE_REQUIREMENTS" not in plans
+
+
 def test_monthly_utilisation_takes_more_tasks_for_more_rows(plans_of):
     assert_bounded_tasks(plans_of("monthly_utilisation"))
