@@ -23,8 +23,9 @@ from loantrail.operators.contracts import (
     settled_totals,
 )
 from loantrail.operators.frames import aggregate, each_of, extend
-from loantrail.operators.history import shifted_months
+from loantrail.operators.history import shifted_months, within_reach
 from loantrail.operators.monthly import remeasured, single_month_measures, with_month_on_month
+from loantrail.operators.sizing import gathered
 from loantrail.operators.skew import matching, not_matching
 from loantrail.operators.trailing import latest_measures
 from loantrail.periods import months_ending, shift_months
@@ -150,16 +151,18 @@ def _follow_contracts(
     on_arrival: Callable[[Arrival], None],
 ) -> None:
     """Consume active rows as totals per contract-month, which hold under one set of rules."""
+    slice_by = ("snapshot_date", "bucket")
 
     def merge(totals: DataFrame) -> DataFrame:
-        return extend(contract_totals(totals), bucket=bucket)
+        by_slice = gathered(extend(totals.drop("bucket"), bucket=bucket), slice_by, "instr_nbr")
+        return contract_totals(by_slice, "bucket", "part").drop("part")
 
     def on_batch(totals: DataFrame, batch_id: int) -> None:
         if arrival := ledger.receive(totals, batch_id):
             on_arrival(arrival)
 
     name, stream = f"{job}_{rules.tag}", row_totals(active, rules)
-    ledger = Ledger(store, f"{name}/contracts", stream, ("snapshot_date", "bucket"), merge)
+    ledger = Ledger(store, f"{name}/contracts", stream, slice_by, merge, gather=False)
     consume(stream, store, name, on_batch)
 
 
@@ -195,8 +198,8 @@ def _revise_months(arrival: Arrival, monthly: SlicedTable, rules: Rules) -> None
     around = monthly.read(shift_months(months, [-1, 0]))
     neighbours = matching(around, shifted_months(touched, -1, 1))
     rows = remeasured(neighbours, _measured(contracts, rules), touched, rules)
-    revised = shifted_months(touched, 0, 1)
-    monthly.upsert(matching(rows.where(dated(months)), revised), revised, months)
+    revised = within_reach(rows.where(dated(months)), touched, 1)
+    monthly.upsert(revised, shifted_months(touched, 0, 1), months)
 
 
 def _worst_days(rows: DataFrame) -> DataFrame:

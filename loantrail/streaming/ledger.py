@@ -41,7 +41,10 @@ def bucket_of(store: FeatureStore, key: str, buckets: int | None) -> str:
 
 
 class Ledger:
-    """Totals of a stream. ``merge`` must reduce rows to one per key, in any number of stages."""
+    """Totals of a stream. ``merge`` must reduce rows to one per key, in any number of stages.
+
+    If it also leaves the rows of a slice together, they can be written without ``gather``.
+    """
 
     def __init__(
         self,
@@ -50,11 +53,12 @@ class Ledger:
         like: DataFrame,
         slice_by: tuple[str, ...],
         merge: Callable[[DataFrame], DataFrame],
+        gather: bool = True,
     ):
         self.slice_by, self.merge = slice_by, merge
         self.columns = dict(merge(like).dtypes)
         stamped = {**self.columns, "copy": "int", "batch_id": "bigint"}
-        self.table = store.table(f"streams/{name}", stamped, *slice_by, "copy")
+        self.table = store.table(f"streams/{name}", stamped, *slice_by, "copy", gather=gather)
 
     def slices(self) -> set[Slice]:
         return replace(self.table, slice_by=self.slice_by).slices()

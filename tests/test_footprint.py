@@ -81,5 +81,11 @@ def test_a_backfill_shares_one_shuffle_among_the_horizons(plans_of):
     assert "REBALANCE" not in plans and "ENSURE_REQUIREMENTS" not in plans
 
 
+def test_the_monthly_stream_writes_its_rows_from_where_they_are_computed(plans_of):
+    plans = plans_of("stream_monthly_features")
+    assert "REBALANCE" not in plans and "coalesce(customer_id" not in plans
+    assert_bounded_tasks(plans)
+
+
 def test_monthly_utilisation_takes_more_tasks_for_more_rows(plans_of):
     assert_bounded_tasks(plans_of("monthly_utilisation"))
