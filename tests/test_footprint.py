@@ -89,3 +89,7 @@ def test_the_monthly_stream_writes_its_rows_from_where_they_are_computed(plans_o
 
 def test_monthly_utilisation_takes_more_tasks_for_more_rows(plans_of):
     assert_bounded_tasks(plans_of("monthly_utilisation"))
+
+
+def test_trailing_utilisation_takes_more_tasks_for_more_rows(plans_of):
+    assert_bounded_tasks(plans_of("trailing_utilisation"))
