@@ -93,3 +93,7 @@ def test_monthly_utilisation_takes_more_tasks_for_more_rows(plans_of):
 
 def test_trailing_utilisation_takes_more_tasks_for_more_rows(plans_of):
     assert_bounded_tasks(plans_of("trailing_utilisation"))
+
+
+def test_flag_onsets_takes_more_tasks_for_more_rows(plans_of):
+    assert_bounded_tasks(plans_of("flag_onsets"))
