@@ -97,3 +97,7 @@ def test_trailing_utilisation_takes_more_tasks_for_more_rows(plans_of):
 
 def test_flag_onsets_takes_more_tasks_for_more_rows(plans_of):
     assert_bounded_tasks(plans_of("flag_onsets"))
+
+
+def test_close_month_from_extract_takes_more_tasks_for_more_rows(plans_of):
+    assert_bounded_tasks(plans_of("close_month_from_extract"))
