@@ -101,3 +101,7 @@ def test_flag_onsets_takes_more_tasks_for_more_rows(plans_of):
 
 def test_close_month_from_extract_takes_more_tasks_for_more_rows(plans_of):
     assert_bounded_tasks(plans_of("close_month_from_extract"))
+
+
+def test_main_all_horizons_takes_more_tasks_for_more_rows(plans_of):
+    assert_bounded_tasks(plans_of("main_all_horizons"))
