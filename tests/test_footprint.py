@@ -105,3 +105,10 @@ def test_close_month_from_extract_takes_more_tasks_for_more_rows(plans_of):
 
 def test_main_all_horizons_takes_more_tasks_for_more_rows(plans_of):
     assert_bounded_tasks(plans_of("main_all_horizons"))
+
+
+def test_run_single_steps_takes_more_tasks_for_more_rows(spark, plans_of):
+    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        plans = plans_of("run_single_steps")
+    # The root is a step of its own, so the largest pass is over the months before it.
+    assert_bounded_tasks(plans, MONTHS - 1)
