@@ -112,3 +112,7 @@ def test_run_single_steps_takes_more_tasks_for_more_rows(spark, plans_of):
         plans = plans_of("run_single_steps")
     # The root is a step of its own, so the largest pass is over the months before it.
     assert_bounded_tasks(plans, MONTHS - 1)
+
+
+def test_time_window_lag_takes_more_tasks_for_more_rows(plans_of):
+    assert_bounded_tasks(plans_of("time_window_lag"))
