@@ -120,3 +120,7 @@ def test_time_window_lag_takes_more_tasks_for_more_rows(plans_of):
 
 def test_feature_long_table_takes_more_tasks_for_more_rows(plans_of):
     assert_bounded_tasks(plans_of("feature_long_table"))
+
+
+def test_time_window_takes_more_tasks_for_more_rows(plans_of):
+    assert_bounded_tasks(plans_of("time_window"))
