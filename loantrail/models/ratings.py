@@ -17,6 +17,7 @@ from loantrail.models.scorecard import (
 )
 from loantrail.operators.contracts import CUSTOMER_MONTH
 from loantrail.operators.frames import extend
+from loantrail.operators.sizing import spread
 from loantrail.plans.steps import FeatureSteps
 from loantrail.sources.slices import SlicedTable
 from loantrail.sources.store import MONTH_KEY, FeatureStore
@@ -57,5 +58,5 @@ def rate_customers(
     passed = "".join(f" + int(default_probability > {float(bound)!r}D)" for bound in grade_bounds)
     graded = extend(scored, grade=f"if(default_probability IS NULL, NULL, 1{passed})")
     table = customer_ratings(store)
-    table.replace_all(extend(graded, previous_grade=month_before("grade")))
+    table.replace_all(extend(spread(graded, "customer_id"), previous_grade=month_before("grade")))
     return table.read()

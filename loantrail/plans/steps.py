@@ -114,7 +114,9 @@ class FeatureSteps:
         """
         needed = shift_months(months, [-1, 0])
         stored, missing = self.store.monthly.read(needed), self.unstored(needed)
-        return stored.unionByName(self._derive(missing)) if missing else stored
+        if missing:
+            return stored.unionByName(self._derive(missing))
+        return spread(stored, "customer_id")
 
     def whole_history(self, measures: Sequence[str] = MONTHLY_NAMES) -> DataFrame:
         """Some measures of all months, as stored or else as derived."""

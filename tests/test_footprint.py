@@ -124,3 +124,7 @@ def test_feature_long_table_takes_more_tasks_for_more_rows(plans_of):
 
 def test_time_window_takes_more_tasks_for_more_rows(plans_of):
     assert_bounded_tasks(plans_of("time_window"))
+
+
+def test_ratings_take_every_window_in_bounded_tasks(plans_of):
+    assert LOAD * min(shuffles(plans_of("rate_customers"), "customer_id")) >= CUSTOMERS * MONTHS
