@@ -112,6 +112,8 @@ class Arrival:
     def after(self, slices: Iterable[tuple] = (), keys: DataFrame | None = None) -> DataFrame:
         """Like ``before``, but with this batch, and optionally for some keys only."""
         earlier = self.before(slices)
+        if not earlier.inputFiles():
+            return self.totals
         earlier = earlier if keys is None else matching(earlier, keys)
         return self.ledger.merge(earlier.unionByName(self.totals))
 

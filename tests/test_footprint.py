@@ -128,3 +128,8 @@ def test_time_window_takes_more_tasks_for_more_rows(plans_of):
 
 def test_ratings_take_every_window_in_bounded_tasks(plans_of):
     assert LOAD * min(shuffles(plans_of("rate_customers"), "customer_id")) >= CUSTOMERS * MONTHS
+
+
+def test_a_batch_for_new_ledger_slices_is_merged_only_once(plans_of):
+    plans = plans_of("stream_latest_features")
+    assert not re.search(r"hashpartitioning\(.*(instr_nbr|part)#", plans)
