@@ -133,3 +133,7 @@ def test_ratings_take_every_window_in_bounded_tasks(plans_of):
 def test_a_batch_for_new_ledger_slices_is_merged_only_once(plans_of):
     plans = plans_of("stream_latest_features")
     assert not re.search(r"hashpartitioning\(.*(instr_nbr|part)#", plans)
+
+
+def test_customer_feature_vector_takes_more_tasks_for_more_rows(plans_of):
+    assert_bounded_tasks(plans_of("customer_feature_vector"))
