@@ -30,18 +30,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loantrail.llm.documents import KEY, KEY_FIELDS, keyed, with_findings
-from loantrail.llm.expressions import let
+from loantrail.llm.expressions import let, once
 from loantrail.llm.groups import repeated_records
 from loantrail.llm.scratch import Scratch, stored
 from loantrail.operators.frames import aggregate
-from loantrail.operators.skew import broadcast_if_small, looked_up, matching
+from loantrail.operators.skew import broadcast_if_small, looked_up
 
 _PLACE = "struct(doc_key, version, line_no)"
+_SEGMENT = np.dtype([("key", "i8"), *KEY_FIELDS, ("line_no", "i4")])
 _VARIANT = np.dtype(
     [("key", "i8"), *KEY_FIELDS, ("line_no", "i4"), ("deleted", "i1"), ("spare", "i1")]
 )
 _HASH_BASE = 0x9E3779B97F4A7C15
 _BLANK = 0x110001
+_ODD_GAP = " OR ".join(f"contains(line, '{gap}')" for gap in ("  ", *"\t\v\f\r"))
 
 
 @dataclass(frozen=True)
@@ -51,9 +53,18 @@ class _CharacterBound:
     edits: int
 
     name = "by_character"
-    units_sql, size_sql, slice_sql = "line", "length", "substring"
+    units_sql = "line"
     min_units = 1
 
+    def size_sql(self, units: str) -> str:
+        return f"length({units})"
+
+    def slice_sql(self, units: str, size: str, start: str | None, end: str | None) -> str:
+        """Where characters are bytes, they can be cut without walking the line."""
+        cut = f"{start or 0} + 1, ({end or size}) - ({start or 0})"
+        by_bytes, by_chars = f"substring(binary({units}), {cut})", f"substring({units}, {cut})"
+        return f"if({size} = octet_length({units}), {by_bytes}, binary({by_chars}))"
+
     def units(self, line: str) -> Sequence:
         return line
 
@@ -63,16 +74,25 @@ class _CharacterBound:
 
 @dataclass(frozen=True)
 class _WordBound:
+    """In SQL the words stay one string with single spaces; an array of them costs far more."""
+
     edits: int
 
     name = "by_word"
-    units_sql, size_sql, slice_sql = r"regexp_extract_all(line, r'\S+', 0)", "size", "slice"
+    units_sql = rf"trim(if({_ODD_GAP}, regexp_replace(line, r'\s+', ' '), line))"
 
     @property
     def min_units(self) -> int:
         """Most words must stay, or any line of one word would be close to any other."""
         return 2 * self.edits + 1
 
+    def size_sql(self, units: str) -> str:
+        return f"(octet_length({units}) - octet_length(replace({units}, ' ')) + 1)"
+
+    def slice_sql(self, units: str, size: str, start: str | None, end: str | None) -> str:
+        head = f"substring_index({units}, ' ', {end})" if end else units
+        return f"substring_index({head}, ' ', ({start}) - ({end or size}))" if start else head
+
     def units(self, line: str) -> Sequence:
         return line.encode().split()
 
@@ -143,13 +163,15 @@ def _cleaned(docs: DataFrame, max_edits: int, min_chars: int, max_word_edits: in
 
 def _removed_lines(texts: DataFrame, bounds: list[_Bound], min_chars: int) -> DataFrame:
     """Per document that loses lines, their numbers."""
-    lines = texts.select(*KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    # Generated code would otherwise hash the whole text again for each of its lines.
+    hashed = texts.withColumn("version", once(F.col("version")))
+    lines = hashed.select(*KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     with Scratch(texts.sparkSession) as scratch:
         occurrences = scratch.table(
             lines.where(r"line RLIKE r'\S'")
-            .selectExpr("*", "length(line) AS chars")
             .selectExpr("*", *(f"{b.units_sql} AS units_{b.name}" for b in bounds))
-            .selectExpr("*", *(f"{b.size_sql}(units_{b.name}) AS size_{b.name}" for b in bounds))
+            .selectExpr("*", *(b.size_sql(f"units_{b.name}") + f" size_{b.name}" for b in bounds))
+            .selectExpr("*", f"size_{_CharacterBound.name} AS chars")
             .selectExpr(
                 f"{_PLACE} AS place",
                 "xxhash64(line) AS hash_1",
@@ -188,16 +210,29 @@ def _segments(bound: _Bound) -> str:
             start, end = (f"int({length} * {at} DIV {parts})" for at in (part, part + 1))
             after = bound.edits - part
             for shift in range(max(-part, longer_by - after), min(part, longer_by + after) + 1):
-                segment = f"{bound.slice_sql}({units}, {start} + {shift + 1}, {end} - {start})"
+                # The first and last segments reach the line's ends and need no cut there.
+                low = f"{start} + {shift}" if part else None
+                high = f"{end} + {shift}" if after else None
+                segment = bound.slice_sql(units, size, low, high)
                 hashes.append(f"xxhash64({length}, {part}, {segment})")
     return f"if({size} >= {bound.min_units}, array({', '.join(hashes)}), NULL)"
 
 
 def _sharing_a_segment(firsts: DataFrame, bound: _Bound) -> DataFrame:
     """Per document, the numbers of its lines that may have a neighbour."""
-    segments = firsts.selectExpr("first.*", f"explode({bound.name}) AS segment")
-    shared = aggregate(segments, ["segment"], n="count(*)").where("n > 1").drop("n")
-    return aggregate(matching(segments, shared), KEY, line_nos="collect_set(line_no)")
+
+    def segments(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        rows = batch["hashes"].value_parent_indices().to_numpy()
+        records = np.empty(len(rows), _SEGMENT)
+        records["key"] = batch["hashes"].flatten().to_numpy()
+        for name in (*KEY, "line_no"):
+            records[name] = batch[name].to_numpy()[rows]
+        yield records
+
+    lines = firsts.selectExpr("first.*", f"{bound.name} AS hashes").where("hashes IS NOT NULL")
+    expected = lines.selectExpr("sum(size(hashes))").first()[0] or 0
+    shared = repeated_records(lines, segments, _SEGMENT, expected)
+    return aggregate(shared, KEY, line_nos="collect_set(line_no)")
 
 
 def _text_of(wanted: DataFrame, texts: DataFrame) -> DataFrame:
@@ -222,7 +257,7 @@ def _candidates(lines: DataFrame, bound: _Bound) -> DataFrame:
                 records["key"] = (keys ^ keys >> 32).view(np.int64)
                 yield records
 
-    size = f"{bound.size_sql}({bound.units_sql})"
+    size = bound.size_sql(bound.units_sql)
     expected = lines.selectExpr(f"sum(pow(2 * {size}, {bound.edits}))").first()[0] or 0
     variants = repeated_records(lines, neighbourhoods, _VARIANT, expected)
     earliest_by_deletions = ", ".join(

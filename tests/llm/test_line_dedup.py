@@ -5,6 +5,7 @@ import pytest
 
 from loantrail.llm.line_dedup import deduplicate_lines, drop_repeated_lines
 from loantrail.llm.queries import deduplicated_lines
+from loantrail.llm.scratch import Scratch
 from tests.llm.brute_force import without_repeated_lines
 from tests.llm.support import bag, documents, odd_documents, prose, stored_rows
 
@@ -61,6 +62,23 @@ def test_a_line_one_word_away_is_removed_and_counted_once(spark, tmp_path):
     assert bag(result, "doc_id", "n_near") == Counter(enumerate(cases.values()))
 
 
+def test_suspects_are_found_without_word_arrays_or_a_row_per_segment(spark, monkeypatch, capsys):
+    def explained(scratch, rows, table=Scratch.table):
+        rows.explain()
+        return table(scratch, rows)
+
+    monkeypatch.setattr(Scratch, "table", explained)
+    texts = []
+    for seed, gap in enumerate([" ", "  ", "\t", "\v", "\f", "\r"]):
+        words = prose(seed, 12).split()
+        texts += [" ".join(words), gap + gap.join([*words, "naïve"]) + gap]
+    texts += ["unbroken-line-of-naive-text", "unbroken-line-of-naïve-text"]
+    result = deduplicate_lines(documents(spark, texts), max_word_edits=1)
+    assert bag(result, "doc_id", "n_near") == Counter(enumerate([0, 1] * 7))
+    plans = capsys.readouterr().out
+    assert "regexp_extract_all" not in plans and "explode(by_" not in plans
+
+
 def test_odd_rows_lose_lines_only_to_smaller_ids(spark):
     docs = odd_documents(spark)
     result = deduplicate_lines(docs).collect()
