@@ -11,7 +11,7 @@ from loantrail.functions.arithmetic import PUBLISHED, Rules, money, money_total,
 from loantrail.functions.months import is_month_end, months_from
 from loantrail.functions.risk import ROW_DAYS
 from loantrail.operators.frames import aggregate, extend
-from loantrail.operators.sizing import tasks_for
+from loantrail.operators.sizing import spread
 
 CUSTOMER_MONTH = ("customer_id", "snapshot_date")
 CONTRACT_MONTH = (*CUSTOMER_MONTH, "instr_nbr")
@@ -24,6 +24,8 @@ IS_USABLE = f"customer_id IS NOT NULL AND {is_month_end('snapshot_date')}"
 
 _CREDIT_LIMIT = "coalesce(nullif(authorised, 0), disbursed, balance)"
 _CONTRACT_SALTS = 1024
+# Settling takes two groupings that hardly merge rows, each with a partial and a final hash table.
+_COPIES_WHILE_SETTLING = 4
 
 
 def active_rows(snapshots: DataFrame) -> DataFrame:
@@ -94,12 +96,13 @@ def settled_totals(totals: DataFrame) -> DataFrame:
     reduced by many tasks. The second is by customer alone, and windows over their months share it.
     The rows are counted first, so that both take enough tasks to keep the hash tables small.
     """
-    tasks = tasks_for(totals)
+    n_rows = totals.count()
     salted = extend(totals, salt=f"pmod(xxhash64(instr_nbr), {_CONTRACT_SALTS})")
     part = [*CUSTOMER_MONTH, "salt"]
-    contracts = aggregate(salted.repartition(tasks, *part), [*part, "instr_nbr"], **_merged())
+    by_part = spread(salted, *part, n_rows=n_rows, copies=_COPIES_WHILE_SETTLING)
+    contracts = aggregate(by_part, [*part, "instr_nbr"], **_merged())
     parts = aggregate(contracts, part, **_merged(), credit_limit=f"sum({_CREDIT_LIMIT})")
-    by_customer = parts.repartition(tasks, "customer_id")
+    by_customer = spread(parts, "customer_id", n_rows=n_rows)
     return aggregate(by_customer, CUSTOMER_MONTH, **_merged(), credit_limit="sum(credit_limit)")
 
 

@@ -21,17 +21,20 @@ _SMALLEST_LOAD = 1 / 16
 _PARTS_PER_TASK = 8
 
 
-def tasks_for(rows: DataFrame, n_rows: int | None = None) -> int:
-    """How many tasks the rows call for. They are counted now, unless ``n_rows`` is given."""
+def tasks_for(rows: DataFrame, n_rows: int | None = None, copies: int = 1) -> int:
+    """How many tasks the rows call for. They are counted now, unless ``n_rows`` is given.
+
+    ``copies`` is how many times over a task holds its rows, in hash tables and sorts together.
+    """
     loads = (rows.count() if n_rows is None else n_rows) / ROWS_PER_TASK
     cores = rows.sparkSession.sparkContext.defaultParallelism
     # After a single partition, Spark would leave all later steps in that one task too.
-    return math.ceil(max(2, loads, min(cores, loads / _SMALLEST_LOAD)))
+    return math.ceil(max(2, loads * copies, min(cores, loads / _SMALLEST_LOAD)))
 
 
-def spread(rows: DataFrame, *key: str, n_rows: int | None = None) -> DataFrame:
+def spread(rows: DataFrame, *key: str, n_rows: int | None = None, copies: int = 1) -> DataFrame:
     """Shuffle the rows by the key into as many tasks as they call for."""
-    return rows.repartition(tasks_for(rows, n_rows), *key)
+    return rows.repartition(tasks_for(rows, n_rows, copies), *key)
 
 
 def widened(rows: DataFrame, tasks: int, *key: str) -> DataFrame:

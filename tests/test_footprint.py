@@ -137,3 +137,8 @@ def test_a_batch_for_new_ledger_slices_is_merged_only_once(plans_of):
 
 def test_customer_feature_vector_takes_more_tasks_for_more_rows(plans_of):
     assert_bounded_tasks(plans_of("customer_feature_vector"))
+
+
+def test_settling_tasks_leave_room_for_all_four_hash_tables(plans_of):
+    (tasks,) = shuffles(plans_of("trailing_utilisation"), "customer_id", "snapshot_date", "salt")
+    assert LOAD * tasks >= 4 * CUSTOMERS * MONTHS
