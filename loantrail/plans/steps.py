@@ -107,23 +107,25 @@ class FeatureSteps:
         """Run the monthly step for those of the months that were never stored."""
         self.replace_months(self.unstored(months))
 
-    def history(self, months: Iterable[date]) -> DataFrame:
+    def history(self, months: Iterable[date], by_customer: bool = True) -> DataFrame:
         """Monthly rows as stored; months never stored are derived without being written.
 
         The month before each is included as a base for growth, possibly without its own ratios.
+        A caller that takes no window over a customer's months can do without ``by_customer``.
         """
         needed = shift_months(months, [-1, 0])
         stored, missing = self.store.monthly.read(needed), self.unstored(needed)
-        if missing:
-            return stored.unionByName(self._derive(missing))
-        return spread(stored, "customer_id")
+        rows = stored.unionByName(self._derive(missing)) if missing else stored
+        return self._by_customer(rows, needed - missing, missing) if by_customer else rows
 
-    def whole_history(self, measures: Sequence[str] = MONTHLY_NAMES) -> DataFrame:
+    def whole_history(
+        self, measures: Sequence[str] = MONTHLY_NAMES, by_customer: bool = True
+    ) -> DataFrame:
         """Some measures of all months, as stored or else as derived."""
         if not (stored := self.store.monthly.slices()):
             return monthly_measures(active_rows(self.snapshots), measures, self.rules)
         months = stored | self._active_months_besides(stored)
-        return self.history(months).selectExpr(*CUSTOMER_MONTH, *measures)
+        return self.history(months, by_customer).selectExpr(*CUSTOMER_MONTH, *measures)
 
     def measure(self, spans: Iterable[Span], measures: Sequence[str] = STACKED_NAMES) -> DataFrame:
         """The trailing measures of the spans, stacked."""
@@ -175,9 +177,24 @@ class FeatureSteps:
         """The stored months are left out of the scan, so a complete store costs next to nothing."""
         return months_in(active_rows(self.snapshots.where(not_dated(stored))))
 
+    def _active_in(self, months: set[date]) -> DataFrame:
+        return active_rows(self.snapshots.where(dated(months)))
+
+    def _by_customer(self, rows: DataFrame, stored: set[date], derived: set[date]) -> DataFrame:
+        """Bring together each customer's rows of these months; derived ones alone already are.
+
+        Snapshots are counted in place of the derived rows, which would else be computed twice.
+        """
+        if not stored:
+            return rows
+        n_rows = self.store.monthly.read(stored).count()
+        if derived:
+            n_rows += self._active_in(derived).count()
+        return spread(rows, "customer_id", n_rows=n_rows)
+
     def _derive(self, months: set[date]) -> DataFrame:
         """Measure the months, each against the one before if that is among them or stored."""
-        active = active_rows(self.snapshots.where(dated(months)))
+        active = self._active_in(months)
         before = self.store.monthly.read(shift_months(months, [-1]) - months)
         rows = monthly_measures(active, SINGLE_MONTH_NAMES, self.rules).unionByName(
             before.select(*CUSTOMER_MONTH, *MONTH_ON_MONTH.values()), allowMissingColumns=True

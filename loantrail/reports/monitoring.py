@@ -100,7 +100,8 @@ def approx_feature_quantiles(
 
     Each is a value that occurs, at a rank within 0.05% of the exact one.
     """
-    monthly = FeatureSteps.open(spark, data_dir, store_dir).whole_history(CAPPED_MEASURES)
+    steps = FeatureSteps.open(spark, data_dir, store_dir)
+    monthly = steps.whole_history(CAPPED_MEASURES, by_customer=False)
     percentiles = ", ".join(map(str, PERCENTILES))
     fractions = ", ".join(f"{percentile / 100}D" for percentile in PERCENTILES)
     sketches = ", ".join(

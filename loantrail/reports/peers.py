@@ -26,7 +26,8 @@ def peer_percentile_ranks(
     A rank is the share of the other customers of that month and segment with a smaller value.
     Ties share a rank, and null values neither get one nor count.
     """
-    monthly = FeatureSteps.open(spark, data_dir, store_dir).whole_history(list(_RANKED.values()))
+    steps = FeatureSteps.open(spark, data_dir, store_dir)
+    monthly = steps.whole_history(list(_RANKED.values()), by_customer=False)
     customers = checkpoint(
         with_segment_and_region(monthly, read_table(spark, data_dir, "borrowers")).selectExpr(
             *CUSTOMER_MONTH, "segment", *(f"{money(m)} AS {m}" for m in _RANKED.values())

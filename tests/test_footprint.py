@@ -33,10 +33,10 @@ def plans_of(spark, loans, monkeypatch, capsys):
         writer._df.explain()
         parquet(writer, *path, **options)
 
-    def run(name: str) -> str:
+    def run(name: str, **arguments) -> str:
         monkeypatch.setattr(sizing, "ROWS_PER_TASK", LOAD)
         monkeypatch.setattr(DataFrameWriter, "parquet", explained)
-        result = getattr(loantrail, name)(spark, loans)
+        result = getattr(loantrail, name)(spark, loans, **arguments)
         result.explain()
         if has_plain_sql(name):
             assert_same(result, defined(loans, name))
@@ -142,3 +142,12 @@ def test_customer_feature_vector_takes_more_tasks_for_more_rows(plans_of):
 def test_settling_tasks_leave_room_for_all_four_hash_tables(plans_of):
     (tasks,) = shuffles(plans_of("trailing_utilisation"), "customer_id", "snapshot_date", "salt")
     assert LOAD * tasks >= 4 * CUSTOMERS * MONTHS
+
+
+def test_flag_onsets_on_a_filled_store_takes_more_tasks_for_more_rows(
+    spark, loans, store, plans_of
+):
+    loantrail.backfill_monthly_features(spark, loans, store_dir=store.path)
+    plans = plans_of("flag_onsets", store_dir=store.path)
+    assert "ENSURE_REQUIREMENTS" not in plans
+    assert LOAD * max(shuffles(plans, "customer_id")) >= CUSTOMERS * MONTHS
