@@ -89,12 +89,13 @@ def contract_totals(totals: DataFrame, *kept: str) -> DataFrame:
     return aggregate(totals, [*CONTRACT_MONTH, *kept], **_merged())
 
 
-def settled_totals(totals: DataFrame) -> DataFrame:
+def settled_totals(totals: DataFrame, copies: int = 1) -> DataFrame:
     """Merge totals into one row per customer-month, with the sum of the contracts' limits.
 
     The first shuffle deals a customer's contracts over many salts, so a very large customer is
     reduced by many tasks. The second is by customer alone, and windows over their months share it.
     The rows are counted first, so that both take enough tasks to keep the hash tables small.
+    The second leaves its tasks room for that many ``copies`` of their rows.
     """
     n_rows = totals.count()
     salted = extend(totals, salt=f"pmod(xxhash64(instr_nbr), {_CONTRACT_SALTS})")
@@ -102,17 +103,19 @@ def settled_totals(totals: DataFrame) -> DataFrame:
     by_part = spread(salted, *part, n_rows=n_rows, copies=_COPIES_WHILE_SETTLING)
     contracts = aggregate(by_part, [*part, "instr_nbr"], **_merged())
     parts = aggregate(contracts, part, **_merged(), credit_limit=f"sum({_CREDIT_LIMIT})")
-    by_customer = spread(parts, "customer_id", n_rows=n_rows)
+    by_customer = spread(parts, "customer_id", n_rows=n_rows, copies=copies)
     return aggregate(by_customer, CUSTOMER_MONTH, **_merged(), credit_limit="sum(credit_limit)")
 
 
-def customer_totals(active: DataFrame, with_limit: bool, rules: Rules = PUBLISHED) -> DataFrame:
+def customer_totals(
+    active: DataFrame, with_limit: bool, rules: Rules = PUBLISHED, copies: int = 1
+) -> DataFrame:
     """One row of totals per customer-month; Catalyst drops the totals that nobody selects.
 
     Only the credit limit has to be settled per contract, which costs a second shuffle.
     """
     if with_limit:
-        return settled_totals(row_totals(active, rules))
+        return settled_totals(row_totals(active, rules), copies)
     return _total_by(active, CUSTOMER_MONTH, rules)
 
 

@@ -70,16 +70,21 @@ def _limit_formulas(rules: Rules) -> dict[str, str]:
 
 
 def monthly_measures(
-    active: DataFrame, measures: Sequence[str] = MONTHLY_NAMES, rules: Rules = PUBLISHED
+    active: DataFrame,
+    measures: Sequence[str] = MONTHLY_NAMES,
+    rules: Rules = PUBLISHED,
+    copies: int = 1,
 ) -> DataFrame:
     """The chosen measures for every customer-month of the active rows, from one scan, no joins.
 
     It takes one shuffle, or two if a measure needs credit limits or the month before.
+    With credit limits, the last leaves its tasks room for that many ``copies`` of their rows.
     """
     compared = [name for name in measures if name in MONTH_ON_MONTH]
     needed = list(dict.fromkeys(MONTH_ON_MONTH.get(name, name) for name in measures))
     with_limit = not _limit_formulas(rules).keys().isdisjoint(needed)
-    months = single_month_measures(customer_totals(active, with_limit, rules), needed, rules)
+    totals = customer_totals(active, with_limit, rules, copies)
+    months = single_month_measures(totals, needed, rules)
     return with_month_on_month(months, compared, rules).selectExpr(*CUSTOMER_MONTH, *measures)
 
 

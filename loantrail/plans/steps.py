@@ -37,6 +37,9 @@ from loantrail.sources.scratch import cached, checkpoint
 from loantrail.sources.store import FeatureStore
 from loantrail.sources.tables import read_snapshots
 
+# A task holds its monthly rows in a grouping's two hash tables, a window's sort and a write's sort.
+_COPIES = 4
+
 
 def spans_at(root: date, lengths: Iterable[int] = HORIZONS) -> list[Span]:
     return [Span(root, length) for length in lengths]
@@ -196,7 +199,7 @@ class FeatureSteps:
         """Measure the months, each against the one before if that is among them or stored."""
         active = self._active_in(months)
         before = self.store.monthly.read(shift_months(months, [-1]) - months)
-        rows = monthly_measures(active, SINGLE_MONTH_NAMES, self.rules).unionByName(
+        rows = monthly_measures(active, SINGLE_MONTH_NAMES, self.rules, _COPIES).unionByName(
             before.select(*CUSTOMER_MONTH, *MONTH_ON_MONTH.values()), allowMissingColumns=True
         )
         compared = with_month_on_month(rows, rules=self.rules).where(dated(months))

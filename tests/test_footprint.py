@@ -151,3 +151,8 @@ def test_flag_onsets_on_a_filled_store_takes_more_tasks_for_more_rows(
     plans = plans_of("flag_onsets", store_dir=store.path)
     assert "ENSURE_REQUIREMENTS" not in plans
     assert LOAD * max(shuffles(plans, "customer_id")) >= CUSTOMERS * MONTHS
+
+
+def test_closing_a_month_leaves_room_for_the_hash_tables_and_sorts_of_monthly_rows(plans_of):
+    tasks = shuffles(plans_of("close_month_from_extract"), "customer_id")
+    assert LOAD * tasks[0] >= 4 * CUSTOMERS * MONTHS
