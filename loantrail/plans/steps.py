@@ -193,7 +193,7 @@ class FeatureSteps:
         n_rows = self.store.monthly.read(stored).count()
         if derived:
             n_rows += self._active_in(derived).count()
-        return spread(rows, "customer_id", n_rows=n_rows)
+        return spread(rows, "customer_id", n_rows=n_rows, copies=_COPIES)
 
     def _derive(self, months: set[date]) -> DataFrame:
         """Measure the months, each against the one before if that is among them or stored."""

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrameWriter
 import loantrail
 from loantrail.definitions import has_plain_sql
 from loantrail.operators import sizing
-from tests.support import assert_same, correction, defined, loan, settings, write_tables
+from loantrail.plans.steps import FeatureSteps, spans_at
+from tests.support import ROOT, assert_same, correction, defined, loan, settings, write_tables
 
 CUSTOMERS, MONTHS, LOAD = 10, 4, 4
 
@@ -156,3 +157,12 @@ def test_flag_onsets_on_a_filled_store_takes_more_tasks_for_more_rows(
 def test_closing_a_month_leaves_room_for_the_hash_tables_and_sorts_of_monthly_rows(plans_of):
     tasks = shuffles(plans_of("close_month_from_extract"), "customer_id")
     assert LOAD * tasks[0] >= 4 * CUSTOMERS * MONTHS
+
+
+def test_a_month_end_leaves_as_much_room_for_stored_months_as_for_derived_ones(
+    spark, loans, store, plans_of, capsys
+):
+    (derived,) = shuffles(plans_of("main_all_horizons", store_dir=store.path), "customer_id")
+    FeatureSteps.open(spark, loans, store.path).measure(spans_at(ROOT, [MONTHS - 1])).explain()
+    (stored,) = shuffles(capsys.readouterr().out, "customer_id")
+    assert LOAD * min(derived, stored) >= 4 * CUSTOMERS * MONTHS
