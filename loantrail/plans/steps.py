@@ -198,10 +198,12 @@ class FeatureSteps:
     def _derive(self, months: set[date]) -> DataFrame:
         """Measure the months, each against the one before if that is among them or stored."""
         active = self._active_in(months)
-        before = self.store.monthly.read(shift_months(months, [-1]) - months)
+        stored = self.store.monthly.slices(shift_months(months, [-1]) - months)
+        before = self.store.monthly.read(stored)
         rows = monthly_measures(active, SINGLE_MONTH_NAMES, self.rules, _COPIES).unionByName(
             before.select(*CUSTOMER_MONTH, *MONTH_ON_MONTH.values()), allowMissingColumns=True
         )
+        rows = self._by_customer(rows, stored, months)
         compared = with_month_on_month(rows, rules=self.rules).where(dated(months))
         return compared.selectExpr(*CUSTOMER_MONTH, *MONTHLY_NAMES)
 

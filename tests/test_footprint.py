@@ -166,3 +166,12 @@ def test_a_month_end_leaves_as_much_room_for_stored_months_as_for_derived_ones(
     FeatureSteps.open(spark, loans, store.path).measure(spans_at(ROOT, [MONTHS - 1])).explain()
     (stored,) = shuffles(capsys.readouterr().out, "customer_id")
     assert LOAD * min(derived, stored) >= 4 * CUSTOMERS * MONTHS
+
+
+def test_a_lone_monthly_step_meets_the_stored_month_before_in_bounded_tasks(
+    spark, loans, store, plans_of
+):
+    loantrail.backfill_monthly_features(spark, loans, store_dir=store.path)
+    plans = plans_of("monthly_features", store_dir=store.path)
+    assert "ENSURE_REQUIREMENTS" not in plans
+    assert LOAD * max(shuffles(plans, "customer_id")) >= 4 * CUSTOMERS * 2
