@@ -175,3 +175,9 @@ def test_a_lone_monthly_step_meets_the_stored_month_before_in_bounded_tasks(
     plans = plans_of("monthly_features", store_dir=store.path)
     assert "ENSURE_REQUIREMENTS" not in plans
     assert LOAD * max(shuffles(plans, "customer_id")) >= 4 * CUSTOMERS * 2
+
+
+def test_lagged_windows_leave_room_for_the_rows_that_they_repeat(plans_of):
+    (tasks,) = shuffles(plans_of("time_window_lag"), "customer_id")
+    held_before_the_write, repeats = 3, 3
+    assert LOAD * tasks >= (held_before_the_write + repeats) * CUSTOMERS * MONTHS
