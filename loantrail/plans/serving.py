@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from loantrail.catalogue import FEATURES, HORIZONS, YEAR, YEAR_NAMES
-from loantrail.operators.contracts import CUSTOMER_MONTH
+from loantrail.functions.months import date_literal
 from loantrail.operators.frames import feature_name, melt
 from loantrail.operators.history import history_lengths
 from loantrail.operators.point_in_time import join_as_of
@@ -56,8 +56,10 @@ def feature_long_table(
     """
     root, steps = as_root(root), FeatureSteps.for_writing(spark, data_dir, store_dir)
     windows = ", ".join(str(feature.period_window) for feature in FEATURES.values())
-    rows = melt(steps.vectors(root), CUSTOMER_MONTH, FEATURES).selectExpr(
-        *CUSTOMER_MONTH,
+    # With a constant for the slice column, Spark writes the rows without first sorting them by it.
+    rows = melt(steps.vectors(root), ["customer_id"], FEATURES).selectExpr(
+        "customer_id",
+        f"{date_literal(root)} AS snapshot_date",
         f"{feature_name(FEATURES)} AS feature",
         f"array({windows})[feature_no] AS period_window",
         "value AS feature_value",

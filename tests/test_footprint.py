@@ -57,6 +57,16 @@ def assert_bounded_tasks(plans: str, months: int = MONTHS) -> None:
         assert LOAD * max(shuffles(plans, *key)) >= CUSTOMERS * months
 
 
+def assert_repeated_rows_are_not_sorted(spark, loans: str, name: str) -> None:
+    """A write's own sort shows only in the plan that the session records when it runs."""
+    assert_same(getattr(loantrail, name)(spark, loans), defined(loans, name))
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    runs = spark._jsparkSession.sharedState().statusStore().executionsList()
+    plans = (runs.apply(n).physicalPlanDescription() for n in reversed(range(runs.size())))
+    write = next(plan for plan in plans if "WriteFiles" in plan and "Generate" in plan)
+    assert "Sort" not in write.partition("Generate")[0]
+
+
 def test_a_store_cycle_does_not_shuffle_features_just_to_write_them(plans_of):
     assert not shuffles(plans_of("run_store_cycle"), "snapshot_date")
 
@@ -181,3 +191,7 @@ def test_lagged_windows_leave_room_for_the_rows_that_they_repeat(plans_of):
     (tasks,) = shuffles(plans_of("time_window_lag"), "customer_id")
     held_before_the_write, repeats = 3, 3
     assert LOAD * tasks >= (held_before_the_write + repeats) * CUSTOMERS * MONTHS
+
+
+def test_the_long_table_is_written_without_sorting_its_rows(spark, loans):
+    assert_repeated_rows_are_not_sorted(spark, loans, "feature_long_table")
