@@ -195,3 +195,7 @@ def test_lagged_windows_leave_room_for_the_rows_that_they_repeat(plans_of):
 
 def test_the_long_table_is_written_without_sorting_its_rows(spark, loans):
     assert_repeated_rows_are_not_sorted(spark, loans, "feature_long_table")
+
+
+def test_the_window_table_is_written_without_sorting_its_rows(spark, loans):
+    assert_repeated_rows_are_not_sorted(spark, loans, "time_window")
