@@ -199,3 +199,10 @@ def test_the_long_table_is_written_without_sorting_its_rows(spark, loans):
 
 def test_the_window_table_is_written_without_sorting_its_rows(spark, loans):
     assert_repeated_rows_are_not_sorted(spark, loans, "time_window")
+
+
+def test_vectors_over_stored_and_derived_months_take_bounded_tasks(spark, loans, store, plans_of):
+    loantrail.monthly_features(spark, loans, store_dir=store.path)
+    plans = plans_of("customer_feature_vector", store_dir=store.path)
+    assert "ENSURE_REQUIREMENTS" not in plans
+    assert LOAD * max(shuffles(plans, "customer_id")) >= 4 * CUSTOMERS * MONTHS
