peer_percentile_ranks: rank values without joining them back

Symptom: Ranking 2.6 million snapshots (0.08 GB) wrote 646 MB of shuffle and read 741 MB.
Evidence: Amounts rarely tie, so counting ties only took 4.6 million values to 3.4 million; that grouping, a window per tie and the join back to the customers wrote 332 MB.
Fix: running_totals now accepts tied rows and splits a large tie over ranges, so values keep their customer and need no join back; the number of tasks follows the row count.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1226 -> 801 s, shuffle 6.07 -> 2.64 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 15 -> 8 s, peak JVM execution memory of a task 537 -> 307 MB; at 6 GB of input CPU 5875 -> 3544 s, shuffle 37.97 -> 17.16 GB, spill 0.00 -> 0.00 GB, read 2.34 -> 2.34 GB, longest task 25 -> 11 s, peak JVM execution memory of a task 604 -> 638 MB; with hot keys, at 1 GB of input CPU 1073 -> 659 s, shuffle 5.30 -> 2.31 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 470 -> 307 MB.

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from loantrail.operators.frames import aggregate, extend
+from loantrail.operators.sizing import tasks_for
+from loantrail.operators.skew import broadcast_if_small
 from loantrail.sources.scratch import checkpoint
 
 
@@ -43,14 +45,24 @@ def percentiles(
 
 
 def running_totals(
-    counts: DataFrame, groups: Sequence[str], order: Sequence[str], weights: Sequence[str]
+    counts: DataFrame,
+    groups: Sequence[str],
+    order: Sequence[str],
+    weights: Sequence[str],
+    split_ties_by: str | None = None,
 ) -> DataFrame:
     """Add ``<weight>_below``, the sum over the group's earlier rows, and ``<weight>_total``.
 
     ``counts`` must have one row per group and ``order``, so aggregate ties first; that also
     removes hot values. The rows are cut into sorted ranges of equal size, each range is summed on
     its own, and only one subtotal per range passes through a window over the whole group.
+
+    With ``split_ties_by``, rows may tie in a single ``order`` column and keep their identity. Tied
+    rows get the same sums, and that column deals a large tie over as many ranges as it fills.
     """
+    if split_ties_by:
+        (value,) = order
+        return _tied_totals(counts, groups, value, weights, split_ties_by)
     in_range = [*groups, "range_no"]
     # Range bounds come from a sample, so they are fixed before two branches depend on them.
     ranged = checkpoint(
@@ -67,3 +79,54 @@ def running_totals(
         *(f"{w}_offset + {_sum_before(w, in_range, order)} AS {w}_below" for w in weights),
         *(f"{w}_total" for w in weights),
     )
+
+
+def _tied_totals(
+    rows: DataFrame, groups: Sequence[str], value: str, weights: Sequence[str], split_by: str
+) -> DataFrame:
+    """Below a row lies the sum up to its range's end, less the part that is at least as large."""
+    in_range, tasks = [*groups, "range_no"], tasks_for(rows)
+    ranged = rows.repartitionByRange(tasks, *groups, value, split_by)
+    numbered = extend(ranged, range_no="spark_partition_id()").repartitionById(tasks, "range_no")
+    downwards = f"OVER (PARTITION BY {', '.join(in_range)} ORDER BY {value} DESC)"
+    # Range bounds come from a sample, so they are fixed before two branches depend on them.
+    summed = checkpoint(
+        extend(numbered, **{f"{w}_at_least": f"sum({w}) {downwards}" for w in weights})
+    )
+    offsets = checkpoint(_tied_offsets(summed, groups, value, weights))
+
+    def below(w: str) -> str:
+        tied_earlier = f"if({value} = lowest, {w}_carried, 0)"
+        return f"if({value} IS NULL, 0, {w}_to_end - {w}_at_least - {tied_earlier})"
+
+    return summed.join(broadcast_if_small(offsets), in_range).selectExpr(
+        *rows.columns,
+        *(f"{below(w)} AS {w}_below" for w in weights),
+        *(f"{w}_total" for w in weights),
+    )
+
+
+def _tied_offsets(
+    summed: DataFrame, groups: Sequence[str], value: str, weights: Sequence[str]
+) -> DataFrame:
+    """One row per group and range; ``_carried`` is what earlier ranges hold of its lowest value."""
+    in_range, group = [*groups, "range_no"], f"PARTITION BY {', '.join(groups)}"
+    subtotals = aggregate(
+        summed,
+        in_range,
+        lowest=f"min({value})",
+        highest=f"max({value})",
+        **{w: f"sum({w})" for w in weights},
+        **{f"{w}_top": f"max_by({w}_at_least, {value})" for w in weights},
+    )
+    along_tie = f"OVER ({group}, highest ORDER BY range_no)"
+    ties = extend(subtotals, **{f"{w}_tied": f"sum({w}_top) {along_tie}" for w in weights})
+    in_turn = f"OVER ({group} ORDER BY range_no)"
+    continues = f"lowest = lag(highest) {in_turn}"
+    return ties.selectExpr(
+        *in_range,
+        "lowest",
+        *(f"if({continues}, lag({w}_tied) {in_turn}, 0) AS {w}_carried" for w in weights),
+        *(f"sum({w}) {in_turn} AS {w}_to_end" for w in weights),
+        *(f"sum({w}) OVER ({group}) AS {w}_total" for w in weights),
+    )

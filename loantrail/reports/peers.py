@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loantrail.functions.arithmetic import money
+from loantrail.functions.arithmetic import flag, money
 from loantrail.operators.borrowers import with_segment_and_region
 from loantrail.operators.contracts import CUSTOMER_MONTH
 from loantrail.operators.frames import aggregate, extend
 from loantrail.operators.ranking import running_totals
-from loantrail.operators.skew import SALTS
+from loantrail.operators.sizing import spread
 from loantrail.plans.steps import FeatureSteps
 from loantrail.sources.scratch import checkpoint
 from loantrail.sources.tables import read_table
@@ -36,20 +36,23 @@ def peer_percentile_ranks(
     values = customers.selectExpr(
         *CUSTOMER_MONTH,
         "segment",
-        f"pmod(xxhash64(customer_id), {SALTS}) AS salt",
         f"posexplode(array({', '.join(_RANKED.values())})) AS (feature_no, value)",
     )
-    # Most customers are not overdue at all. Counting such a tie per salt keeps the join even.
-    group = ["feature_no", *_PEERS]
-    tie = [*group, "value"]
-    counts = aggregate(values, [*tie, "salt"], n="count(value)")
-    smaller = f"min(n_below) OVER (PARTITION BY {', '.join(tie)})"
-    ranks = extend(
-        running_totals(counts, group, ["value", "salt"], ["n"]),
-        share_below=f"{smaller} / greatest(n_total - 1, 1)",
+    # Values keep their customer, so ranks need no join to find their way back. Most customers are
+    # not overdue at all; such a tie is split by customer.
+    ranked = running_totals(
+        extend(values, n=flag("value IS NOT NULL")),
+        [*_PEERS, "feature_no"],
+        ["value"],
+        ["n"],
+        split_ties_by="customer_id",
     )
+    share_below = "n_below / greatest(n_total - 1, 1)"
     return aggregate(
-        values.join(ranks, [*tie, "salt"], "left"),
+        spread(ranked, *CUSTOMER_MONTH, n_rows=len(_RANKED) * customers.count()),
         [*CUSTOMER_MONTH, "segment"],
-        **{n: f"max(share_below) FILTER (WHERE feature_no = {no})" for no, n in enumerate(_RANKED)},
+        **{
+            name: f"max({share_below}) FILTER (WHERE feature_no = {no} AND n = 1)"
+            for no, name in enumerate(_RANKED)
+        },
     )

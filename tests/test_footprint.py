@@ -206,3 +206,10 @@ def test_vectors_over_stored_and_derived_months_take_bounded_tasks(spark, loans,
     plans = plans_of("customer_feature_vector", store_dir=store.path)
     assert "ENSURE_REQUIREMENTS" not in plans
     assert LOAD * max(shuffles(plans, "customer_id")) >= 4 * CUSTOMERS * MONTHS
+
+
+def test_peer_ranks_return_to_their_customers_in_one_bounded_shuffle(plans_of):
+    plans = plans_of("peer_percentile_ranks")
+    (tasks,) = shuffles(plans, "customer_id", "snapshot_date")
+    assert plans.count("Exchange hashpartitioning") == 1 and "SortMergeJoin" not in plans
+    assert LOAD * tasks >= 3 * CUSTOMERS * MONTHS

@@ -6,7 +6,7 @@ from itertools import accumulate, combinations_with_replacement
 import numpy as np
 import pytest
 
-from loantrail.operators import linkage
+from loantrail.operators import linkage, sizing
 from loantrail.operators.banding import decile_cuts
 from loantrail.operators.moments import pairwise_moments
 from loantrail.operators.ranking import percentiles, running_totals
@@ -35,6 +35,29 @@ def test_running_totals_continue_across_ranges(spark):
     assert rows_of(running_totals(counts, ["grp"], ["value"], ["n"])) == expected
 
 
+def test_tied_rows_get_the_same_running_totals_in_every_range_they_fill(spark, monkeypatch):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 50)
+    pick = random.Random(6)
+    values = {
+        "hot": [None] * 120 + [0] * 300 + [1] * 130 + pick.choices(range(-30, 30), k=300),
+        "level": [7] * 120,
+        "single": [1],
+        "unknown": [None] * 3,
+    }
+    rows = [(g, no, v, pick.randint(0, 9)) for g in values for no, v in enumerate(values[g])]
+
+    def totals(group, value):
+        peers = [(v, n) for g, _, v, n in rows if g == group]
+        below = sum(n for v, n in peers if value is not None and (v is None or v < value))
+        return below, sum(n for _, n in peers)
+
+    table = small_table(spark, rows, {"grp": "string", "no": "int", "value": "int", "n": "int"})
+    found = running_totals(table, ["grp"], ["value"], ["n"], split_ties_by="no")
+    assert rows_of(found) == [(g, no, v, n, *totals(g, v)) for g, no, v, n in rows]
+    per_task = found.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    assert max(size for _, size in per_task.collect()) <= 2 * sizing.ROWS_PER_TASK
+
+
 def test_percentiles_are_exact_at_any_scale(spark):
     spread = [*(1e6 * np.random.default_rng(4).normal(size=998)).tolist(), -1e300, 1e300]
     groups = [spread, [5.0], [1.0] * 7 + [3.0] * 3]

@@ -84,3 +84,23 @@ def test_an_unpaid_loan_past_maturity_shows_as_dropped_exposure(spark, book):
     rows = [loan(0, 1, 1, **unpaid), loan(0, 2, 2, **unpaid), overdue(0, 2, 95), loan(0, 3, 3)]
     dropped = loantrail.dropped_exposure(spark, book(loan_snapshots=rows))
     assert rows_of(dropped) == [(ROOT, 2, 200, 1, 1)]
+
+
+def test_peer_ranks_skip_nulls_and_count_a_customer_as_often_as_they_are_listed(spark, book):
+    rows = [
+        loan(0, 1, average=5, dpd=0, peak_dpd=0),
+        *[loan(0, 2, average=5, dpd=0, peak_dpd=0)] * 2,
+        loan(0, 3, average=7, payment=1, dpd=9, peak_dpd=9),
+        loan(0, 4),
+        loan(0, 5, average=1),
+        loan(0, None, average=2),
+    ]
+    borrowers = [{"customer_id": n, "segment_code": "SME"} for n in (1, 1, 2, 3, 4, None)]
+    ranks = loantrail.peer_percentile_ranks(spark, book(loan_snapshots=rows, borrowers=borrowers))
+    assert rows_of(ranks) == [
+        (1, ROOT, "SME", 0.0, None, 0.0),
+        (2, ROOT, "SME", 1.0, None, 0.0),
+        (3, ROOT, "SME", 2 / 3, 0.0, 1.0),
+        (4, ROOT, "SME", None, None, None),
+        (5, ROOT, "UNKNOWN", 0.0, None, None),
+    ]
