@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 import loantrail
 from loantrail.functions.arithmetic import NAMED_RULES, Rules
 from loantrail.session import build_session
+from loantrail.sources.store import FeatureStore
 
 
 def _rules(name: str) -> Rules:
@@ -36,6 +37,7 @@ _OPTION_BY_TYPE = {
     int: {"type": int},
     int | None: {"type": int},
     str | None: {},
+    str | FeatureStore | None: {},
     Sequence[int]: {"type": int, "nargs": "+"},
     Sequence[float]: {"type": float, "nargs": "+"},
     Sequence[tuple[int, int]]: {"type": _pair, "nargs": "+", "metavar": "LAG:LENGTH"},
