@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from loantrail.functions.arithmetic import PUBLISHED, Rules, money, money_total, ratio
 from loantrail.functions.months import is_month_end, months_from
 from loantrail.functions.risk import ROW_DAYS
 from loantrail.operators.frames import aggregate, extend
-from loantrail.operators.sizing import spread
+from loantrail.operators.sizing import rows_per_part, spread
+from loantrail.operators.skew import salted_where_hot
 
 CUSTOMER_MONTH = ("customer_id", "snapshot_date")
 CONTRACT_MONTH = (*CUSTOMER_MONTH, "instr_nbr")
@@ -75,10 +78,10 @@ def _merged() -> dict[str, str]:
     return {name: f"{how}({name})" for name, (how, _) in _totals(PUBLISHED).items()}
 
 
-def row_totals(active: DataFrame, rules: Rules = PUBLISHED) -> DataFrame:
-    """Every row as the totals of a contract-month that has no other."""
+def row_totals(active: DataFrame, rules: Rules = PUBLISHED, kept: Iterable[str] = ()) -> DataFrame:
+    """Every row as the totals of a contract-month that has no other, with the ``kept`` columns."""
     values = (f"{value} AS {name}" for name, (_, value) in _totals(rules).items())
-    return active.selectExpr(*CONTRACT_MONTH, *values)
+    return active.selectExpr(*CONTRACT_MONTH, *kept, *values)
 
 
 def contract_totals(totals: DataFrame, *kept: str) -> DataFrame:
@@ -89,33 +92,50 @@ def contract_totals(totals: DataFrame, *kept: str) -> DataFrame:
     return aggregate(totals, [*CONTRACT_MONTH, *kept], **_merged())
 
 
-def settled_totals(totals: DataFrame, copies: int = 1) -> DataFrame:
+def settled_totals(
+    rows: DataFrame,
+    copies: int = 1,
+    to_totals: Callable[..., DataFrame] | None = None,
+    salt_all: bool = True,
+) -> DataFrame:
     """Merge totals into one row per customer-month, with the sum of the contracts' limits.
 
     The first shuffle deals a customer's contracts over many salts, so a very large customer is
     reduced by many tasks. The second is by customer alone, and windows over their months share it.
     The rows are counted first, so that both take enough tasks to keep the hash tables small.
     The second leaves its tasks room for that many ``copies`` of their rows.
+
+    Snapshot rows are narrower than their totals, so ``to_totals`` turns them after the first.
+    Without ``salt_all``, all but the very large customers enter the second as one row per month.
     """
-    n_rows = totals.count()
-    salted = extend(totals, salt=f"pmod(xxhash64(instr_nbr), {_CONTRACT_SALTS})")
+    if salt_all:
+        n_rows = rows.count()
+        salted = rows.withColumn("salt", F.expr(f"pmod(xxhash64(instr_nbr), {_CONTRACT_SALTS})"))
+    else:
+        rows_per_salt = rows_per_part(_COPIES_WHILE_SETTLING)
+        salted, n_rows = salted_where_hot(rows, "customer_id", "instr_nbr", rows_per_salt)
     part = [*CUSTOMER_MONTH, "salt"]
     by_part = spread(salted, *part, n_rows=n_rows, copies=_COPIES_WHILE_SETTLING)
-    contracts = aggregate(by_part, [*part, "instr_nbr"], **_merged())
+    totals = to_totals(by_part, kept=["salt"]) if to_totals else by_part
+    contracts = aggregate(totals, [*part, "instr_nbr"], **_merged())
     parts = aggregate(contracts, part, **_merged(), credit_limit=f"sum({_CREDIT_LIMIT})")
     by_customer = spread(parts, "customer_id", n_rows=n_rows, copies=copies)
     return aggregate(by_customer, CUSTOMER_MONTH, **_merged(), credit_limit="sum(credit_limit)")
 
 
 def customer_totals(
-    active: DataFrame, with_limit: bool, rules: Rules = PUBLISHED, copies: int = 1
+    active: DataFrame,
+    with_limit: bool,
+    rules: Rules = PUBLISHED,
+    copies: int = 1,
+    salt_all: bool = True,
 ) -> DataFrame:
     """One row of totals per customer-month; Catalyst drops the totals that nobody selects.
 
     Only the credit limit has to be settled per contract, which costs a second shuffle.
     """
     if with_limit:
-        return settled_totals(row_totals(active, rules), copies)
+        return settled_totals(active, copies, partial(row_totals, rules=rules), salt_all)
     return _total_by(active, CUSTOMER_MONTH, rules)
 
 

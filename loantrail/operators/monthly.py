@@ -83,7 +83,9 @@ def monthly_measures(
     compared = [name for name in measures if name in MONTH_ON_MONTH]
     needed = list(dict.fromkeys(MONTH_ON_MONTH.get(name, name) for name in measures))
     with_limit = not _limit_formulas(rules).keys().isdisjoint(needed)
-    totals = customer_totals(active, with_limit, rules, copies)
+    # Salts set the order of a customer's months, and with it the last digits of sums over them.
+    # They may follow the customers' sizes only where comparing the months sorts them again.
+    totals = customer_totals(active, with_limit, rules, copies, salt_all=not compared)
     months = single_month_measures(totals, needed, rules)
     return with_month_on_month(months, compared, rules).selectExpr(*CUSTOMER_MONTH, *measures)
 

@@ -32,6 +32,11 @@ def tasks_for(rows: DataFrame, n_rows: int | None = None, copies: int = 1) -> in
     return math.ceil(max(2, loads * copies, min(cores, loads / _SMALLEST_LOAD)))
 
 
+def rows_per_part(copies: int = 1) -> float:
+    """How many rows may share a shuffle key before the tasks' loads become uneven."""
+    return ROWS_PER_TASK / copies / _PARTS_PER_TASK
+
+
 def spread(rows: DataFrame, *key: str, n_rows: int | None = None, copies: int = 1) -> DataFrame:
     """Shuffle the rows by the key into as many tasks as they call for."""
     return rows.repartition(tasks_for(rows, n_rows, copies), *key)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -11,6 +12,7 @@ from loantrail.operators.frames import aggregate, extend
 
 SALTS = 1024
 BROADCAST_ITEMS = 1_000_000
+HOT_KEYS = 1000
 
 
 def broadcast_if_small(
@@ -21,6 +23,23 @@ def broadcast_if_small(
     return F.broadcast(table) if n_items <= limit else table
 
 
+def salted_where_hot(
+    rows: DataFrame, key: str, spread_by: str, rows_per_salt: float
+) -> tuple[DataFrame, int]:
+    """Add a ``salt`` that splits only the large groups of an integer key, and count the rows.
+
+    A sketch of fixed size finds those groups in the pass that counts. Its estimates decide only
+    where rows go. With too many large groups to list, all groups are salted.
+    """
+    n_rows, frequent = rows.selectExpr("count(*)", f"approx_top_k({key}, {HOT_KEYS})").first()
+    large = {value: size for value, size in frequent if size > rows_per_salt}
+    salts = min(SALTS, math.ceil(max(large.values(), default=rows_per_salt) / rows_per_salt))
+    salt = F.expr(f"pmod(xxhash64({spread_by}), {salts})")
+    if 0 < len(large) < HOT_KEYS:
+        salt = F.when(F.col(key).isNull() | F.col(key).isin(list(large)), salt).otherwise(0)
+    return rows.withColumn("salt", salt), n_rows
+
+
 def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that agree with some row of ``keys`` in all of its columns; null matches null."""
     return _splittable_join(rows, keys, keys.columns, "left_semi")
